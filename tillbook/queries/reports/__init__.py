@@ -1,0 +1,161 @@
+"""The daily sales report in all its forms, and the totals that it is built from."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.jobs.backfill import backfill_reports, read_reports
+from tillbook.jobs.incremental_totals import read_totals, update_totals
+from tillbook.jobs.monthly_report import CELLS, WORKBOOK, ReportOptions, ReportRun, write_report
+from tillbook.operators.calendar import Period, daily_series
+from tillbook.operators.columns import sums, with_doubles
+from tillbook.operators.ranking import value_ranges
+from tillbook.plans import report, totals
+from tillbook.plans.lines import sales_lines
+from tillbook.queries.defaults import BRANCH, MONTH
+from tillbook.rules import MEASURES
+from tillbook.sources.tables import Tables
+from tillbook.storage.branch_files import DEFAULT_PREFIX, branch_file_name
+from tillbook.storage.scratch import materialize, scratch_location
+from tillbook.storage.store import Store
+from tillbook.storage.workbook import load_template
+
+
+def daily_sales_report(
+    spark: SparkSession, data_dir: str, *, month: str = MONTH, output_dir: str | None = None
+) -> DataFrame:
+    """Write and return every branch's daily sales of a month, by channel and payment type."""
+    return with_doubles(_run(spark, data_dir, month, output_dir, ReportOptions()).report.summary())
+
+
+def daily_sales_report_legacy(
+    spark: SparkSession, data_dir: str, *, month: str = MONTH, output_dir: str | None = None
+) -> DataFrame:
+    """The daily sales report with the zeros that the earlier spreadsheet tool showed."""
+    run = _run(spark, data_dir, month, output_dir, ReportOptions(legacy=True))
+    return with_doubles(run.report.summary())
+
+
+def single_branch_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    branch: str = BRANCH,
+    month: str = MONTH,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write one branch's sheet for a month, and return its days."""
+    run = _run(spark, data_dir, month, output_dir, ReportOptions(form=CELLS, branch=branch))
+    return with_doubles(run.report.summary())
+
+
+def report_cells(
+    spark: SparkSession, data_dir: str, *, month: str = MONTH, output_dir: str | None = None
+) -> DataFrame:
+    """Write and return each branch's monthly sheet as a table of cells."""
+    return _run(spark, data_dir, month, output_dir, ReportOptions(form=CELLS)).report.cells()
+
+
+def branch_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: str = MONTH,
+    template: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write each branch's month as an XLSX workbook; list the files with their control totals."""
+    options = ReportOptions(WORKBOOK, template=load_template(spark, template) if template else None)
+    cells = _run(spark, data_dir, month, output_dir, options).report.cells()
+    return cells.groupBy("branch", branch_file_name(DEFAULT_PREFIX, "xlsx").alias("file_name")).agg(
+        F.count("*").alias("cell_count"),
+        F.expr("double(sum(cast(num_value AS decimal(38,8)))) AS control_total"),
+    )
+
+
+def report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_month: str = "2020-01",
+    last_month: str = "2021-12",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Store the daily reports of a range of months, and return them as read back."""
+    store_dir = store_dir or scratch_location(spark, "reports")
+    export_location = Tables(spark, data_dir).export_location
+    backfill_reports(spark, export_location, store_dir, first_month, last_month)
+    months = Period.month_range(first_month, last_month).month_keys()
+    return with_doubles(read_reports(spark, store_dir, months).drop("app_sales"))
+
+
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and adjustments by day, branch, salesperson, payment type and sale type."""
+    return with_doubles(totals.order_totals(_lines(spark, data_dir)).drop("channel"))
+
+
+def incremental_order_totals(
+    spark: SparkSession, data_dir: str, *, runs: int = 3, store_dir: str | None = None
+) -> DataFrame:
+    """Build the stored order totals in several runs, each of which reads only its new rows."""
+    store_dir = store_dir or scratch_location(spark, "totals")
+    for new_rows in value_ranges(Tables(spark, data_dir).export(), "row_id", runs):
+        update_totals(new_rows, store_dir)
+    return with_doubles(read_totals(spark, store_dir))
+
+
+def branch_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three channels of every branch and trading day, with the amounts that sheets omit."""
+    return with_doubles(totals.branch_days(_lines(spark, data_dir)))
+
+
+def app_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app payment types in first-seen order, which is that of the sheet's app columns."""
+    return report.app_payment_types(_lines(spark, data_dir))
+
+
+def channel_row_counts(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Store the order totals as a product, a grooming and an app table, and count their rows."""
+    order_sums = materialize(totals.order_totals(_lines(spark, data_dir)))
+    store = Store(spark, store_dir or scratch_location(spark, "channels"))
+    for channel, table in totals.channel_tables(order_sums).items():
+        store.replace(channel, table)
+    store.commit()
+    return totals.channel_row_counts(order_sums)
+
+
+def pivot_with_totals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    payment_types: tuple[str, ...] = ("Cash", "Card", "Credit|Note", "Credit", ""),
+) -> DataFrame:
+    """Each channel's salesperson-days with a sales column per payment type beside the totals."""
+    return with_doubles(totals.payment_pivot(_lines(spark, data_dir), payment_types))
+
+
+def join_channel_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product, grooming and app figures of each salesperson's day, side by side."""
+    return with_doubles(totals.salesperson_days(_lines(spark, data_dir)))
+
+
+def fill_missing_dates(
+    spark: SparkSession, data_dir: str, *, start_day: str = "2020-02-10"
+) -> DataFrame:
+    """Every salesperson's daily sales from a day to the end of its month, with zeros for gaps."""
+    period = Period.rest_of_month(start_day)
+    lines = _lines(spark, data_dir)
+    return with_doubles(daily_series(lines, ["branch", "salesperson"], sums(MEASURES), period))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_lines(Tables(spark, data_dir).export())
+
+
+def _run(
+    spark: SparkSession, data_dir: str, month: str, output_dir: str | None, options: ReportOptions
+) -> ReportRun:
+    output_dir = output_dir or scratch_location(spark, "report")
+    export_location = Tables(spark, data_dir).export_location
+    return write_report(spark, export_location, output_dir, month, options=options)

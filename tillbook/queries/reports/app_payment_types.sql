@@ -1,0 +1,2 @@
+-- uses: export_source, app_types
+FROM app_types

@@ -1,0 +1,2 @@
+-- uses: export_source, report_days
+FROM july_report

@@ -1,0 +1,9 @@
+-- uses: export_source, channel_days
+SELECT branch, date, salesperson,
+    total_p IS NOT NULL AS has_p,
+    coalesce(COLUMNS('^(total|loyalty|discount|refunds)_p$'), 0),
+    total_g IS NOT NULL AS has_g,
+    coalesce(COLUMNS('^(total|loyalty|discount|refunds)_g$'), 0),
+    total_app IS NOT NULL AS has_app,
+    coalesce(COLUMNS('^(total|loyalty|discount|refunds)_app$'), 0)
+FROM joined_days

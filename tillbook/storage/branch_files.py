@@ -1,0 +1,97 @@
+"""One named file per branch, for people to open.
+
+Tasks write the files to a staging folder; they are then renamed over those of the previous run. A
+manifest, written last, lists the files of the current run. A file of a branch that has since
+disappeared drops out of the manifest and is reported, but never deleted.
+"""
+
+import json
+import logging
+import re
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillbook.storage.files import Folder
+
+DEFAULT_PREFIX = "DSR_"
+
+_LOG = logging.getLogger(__name__)
+_LONGEST_STEM = 120
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def branch_file_name(prefix: str, extension: str) -> Column:
+    """``<prefix><branch>.<extension>``, with the branch percent-encoded so that any name is safe.
+
+    A name too long for a file system is shortened and made unique again by its hash.
+    """
+    if not re.fullmatch(r"([A-Za-z0-9][A-Za-z0-9_. -]{0,39})?", prefix):
+        raise ValueError(
+            f"a prefix is a letter or digit and up to 39 of those or '_. -', not {prefix!r}"
+        )
+    stem = F.replace(F.url_encode("branch"), F.lit("*"), F.lit("%2A"))
+    shortened = F.concat(F.substring(stem, 1, _LONGEST_STEM - 41), F.lit("~"), F.sha1("branch"))
+    fitting = F.when(F.length(stem) <= _LONGEST_STEM, stem).otherwise(shortened)
+    name = F.concat(F.lit(prefix), fitting, F.lit(f".{extension}"))
+    # Without a prefix, a name could start like a hidden file, which readers skip.
+    return F.regexp_replace(name, r"\A(?=[._])", "~")
+
+
+def write_branch_csv(
+    table: DataFrame, output_dir: str, order_by: Sequence[str], prefix: str = DEFAULT_PREFIX
+) -> list[str]:
+    """Write each ``branch`` of the table as one headed CSV file, and return the file names."""
+    folder = Folder(table.sparkSession, output_dir)
+    named = table.withColumn("file", branch_file_name(prefix, "csv"))
+    with folder.new_temporary_folder("_staging") as staging:
+        parts = f"{staging}/parts"
+        in_order = named.repartition("file").sortWithinPartitions("file", *order_by)
+        in_order.write.partitionBy("file").options(**_CSV_OPTIONS).csv(
+            folder.child(parts), compression="none"
+        )
+        staged = {}
+        for partition in folder.entries(parts):
+            (part,) = folder.entries(f"{parts}/{partition}")
+            staged[unquote(partition.partition("=")[2])] = f"{parts}/{partition}/{part}"
+        return publish(folder, staged, prefix, "csv", schema=table.schema.jsonValue())
+
+
+def read_branch_csv(spark: SparkSession, output_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The rows of the files that the latest run wrote."""
+    folder = Folder(spark, output_dir)
+    manifest = json.loads(folder.read(_manifest_name(prefix, "csv")))
+    schema = StructType.fromJson(manifest["schema"])
+    if not manifest["files"]:
+        return spark.createDataFrame([], schema)
+    # With any null word other than the empty one, a quoted empty field stays empty text.
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, nullValue="\0")
+    return reader.csv([folder.child(name) for name in manifest["files"]])
+
+
+def publish(
+    folder: Folder, staged: Mapping[str, str], prefix: str, extension: str, **details: object
+) -> list[str]:
+    """Move staged files to their final names and record them as the current outputs."""
+    manifest = _manifest_name(prefix, extension)
+    previous = json.loads(folder.read(manifest))["files"] if folder.exists(manifest) else []
+    for name, source in staged.items():
+        folder.move(source, name, replace=True)
+    names = sorted(staged)
+    folder.write(manifest, json.dumps({"files": names, **details}).encode(), replace=True)
+    outdated = sorted(set(previous) - set(names))
+    if outdated:
+        _LOG.warning("no longer part of the outputs in %s: %s", folder.location, outdated)
+    return names
+
+
+def _manifest_name(prefix: str, extension: str) -> str:
+    return f"_{prefix}{extension}_manifest.json"

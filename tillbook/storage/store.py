@@ -1,0 +1,173 @@
+"""Parquet tables that a job changes together, all at once or not at all.
+
+A write always goes to a new folder. A numbered JSON file then lists the folders that make up each
+table, along with the job's progress. Readers follow the newest list, so they never see half of a
+run, and a run that stops before its commit leaves the previous state in force. Nothing is deleted:
+:meth:`Store.unused_folders` names what a retention job may clear.
+"""
+
+import json
+from collections.abc import Collection, Iterable, Sequence
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillbook.errors import ConcurrentWriteError, TillbookError
+from tillbook.operators.columns import sums
+from tillbook.storage.files import Folder, unique_name
+
+_COMMITS = "commits"
+_TABLES = "tables"
+_PARTITION = "store_partition"
+_UNPARTITIONED = "all"
+
+
+class Store:
+    """The newest committed state of a store, plus the changes made through this object.
+
+    A partition is named by a non-empty text expression with few values, such as the month.
+    One run writes to a store at a time.
+
+    Attributes:
+        progress: What the job recorded about itself; saved by :meth:`commit`.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, location)
+        commits = self._folder.entries(_COMMITS)
+        state = json.loads(self._folder.read(f"{_COMMITS}/{commits[-1]}")) if commits else {}
+        self._version: int = state.get("version", 0)
+        self._schemas: dict[str, dict] = state.get("schemas", {})
+        self._folders: dict[str, dict[str, list[str]]] = state.get("folders", {})
+        self.progress: dict[str, Any] = state.get("progress", {})
+
+    def has(self, table: str) -> bool:
+        """Whether the table has been written, even if with no rows."""
+        return table in self._schemas
+
+    def partitions(self, table: str) -> list[str]:
+        """The names of the table's partitions."""
+        return sorted(self._folders.get(table, {}))
+
+    def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table, or only the named partitions; the files of the others are not touched."""
+        if not self.has(table):
+            raise TillbookError(f"{self._folder.location} holds no table {table!r}")
+        schema = StructType.fromJson(self._schemas[table])
+        stored = self._folders[table]
+        chosen = stored if partitions is None else sorted(set(partitions))
+        paths = [self._folder.child(name) for key in chosen for name in stored.get(key, [])]
+        if not paths:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def with_stored(
+        self, table: str, rows: DataFrame, partitions: Iterable[str] | None = None
+    ) -> DataFrame:
+        """``rows`` together with whatever the table already holds in the given partitions."""
+        return rows.unionByName(self.read(table, partitions)) if self.has(table) else rows
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column | None = None,
+        *,
+        rebalance: bool = True,
+    ) -> None:
+        """Add rows. ``rebalance`` shuffles them into few, evenly sized files per partition."""
+        target = f"{_TABLES}/{table}/{unique_name(f'v{self._version + 1}')}"
+        if partition is None:
+            rows.write.parquet(self._folder.child(target))
+            written = {_UNPARTITIONED: target}
+        else:
+            keyed = rows.withColumn(_PARTITION, partition)
+            if rebalance:
+                keyed = keyed.hint("rebalance", _PARTITION)
+            keyed.write.partitionBy(_PARTITION).parquet(self._folder.child(target))
+            written = {
+                unquote(name.partition("=")[2]): f"{target}/{name}"
+                for name in self._folder.entries(target)
+            }
+        self._schemas[table] = rows.schema.jsonValue()
+        stored = self._folders.setdefault(table, {})
+        for key, name in written.items():
+            stored.setdefault(key, []).append(name)
+
+    def forget(self, table: str, partitions: Iterable[str] | None = None) -> None:
+        """Take the named partitions, or all, out of the table. Their files stay."""
+        for key in self.partitions(table) if partitions is None else partitions:
+            self._folders.get(table, {}).pop(key, None)
+
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column | None = None,
+        only: Iterable[str] | None = None,
+    ) -> None:
+        """Make ``rows`` the content of the table, or ``only`` of the named partitions."""
+        self.forget(table, only)
+        self.append(table, rows, partition)
+
+    def accumulate(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition: Column,
+        touched: Collection[str],
+    ) -> None:
+        """Upsert sums: add the other columns of ``rows`` to the stored rows with the same keys.
+
+        Only the ``touched`` partitions, which are those that the rows fall in, are rewritten.
+        """
+        amounts = sums(name for name in rows.columns if name not in keys)
+        merged = self.with_stored(table, rows, touched).groupBy(*keys).agg(*amounts)
+        # Without the fixed schema, every run would widen the decimals of what it rewrites.
+        typed = (F.col(field.name).cast(field.dataType) for field in rows.schema)
+        self.replace(table, merged.select(*typed), partition, only=touched)
+
+    def commit(self, **progress: Any) -> None:
+        """Publish all changes, together with the given progress.
+
+        Raises:
+            ConcurrentWriteError: If another run has committed since this object was opened.
+        """
+        self.progress.update(progress)
+        version = self._version + 1
+        state = {
+            "version": version,
+            "progress": self.progress,
+            "schemas": self._schemas,
+            "folders": self._folders,
+        }
+        try:
+            self._folder.write(f"{_COMMITS}/{version:012d}.json", json.dumps(state).encode())
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"another run has written {error}") from error
+        self._version = version
+
+    def unused_folders(self) -> list[str]:
+        """Locations written by earlier or abandoned runs that no table refers to any more."""
+        in_use = {
+            "/".join(name.split("/")[:3])
+            for partitions in self._folders.values()
+            for names in partitions.values()
+            for name in names
+        }
+        written = (
+            f"{_TABLES}/{table}/{name}"
+            for table in self._folder.entries(_TABLES)
+            for name in self._folder.entries(f"{_TABLES}/{table}")
+        )
+        return [self._folder.child(name) for name in written if name not in in_use]
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
+    """The partitions that the rows fall in."""
+    return sorted(row[0] for row in rows.select(partition).distinct().collect())
