@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillbook.queries.statements import with_relations
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database in which each table of the folder is a view."""
@@ -16,8 +18,8 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """Assert the same column names, types and rows, in any row order."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
+    """Assert the same column names, types and rows, in any row order; return the row count."""
     with connect(data_dir) as database:
         expected = pa.table(database.sql(sql))
     actual = result.toArrow()
@@ -27,6 +29,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     for found, wanted in zip(actual_rows, expected_rows):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
     assert len(actual_rows) == len(expected_rows)
+    return len(actual_rows)
+
+
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a statement, which may start with a ``-- uses:`` line."""
+    with connect(data_dir) as database:
+        return database.sql(with_relations(sql)).fetchall()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

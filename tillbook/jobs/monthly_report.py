@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import RejectedRowsError
-from tillbook.jobs.quarantine import publish_quarantine
+from tillbook.jobs.quarantine import UNREADABLE_FILES, publish_quarantine
 from tillbook.jobs.standard_template import standard_template
 from tillbook.operators.calendar import Period
 from tillbook.operators.layout import Block
@@ -26,8 +26,6 @@ from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Store
 from tillbook.storage.workbook import Template, write_branch_workbooks
 
-UNREADABLE_FILES = "unreadable_files"
-
 # The forms that a branch's output can take.
 TABLE = "table"
 CELLS = "cells"

@@ -1,13 +1,16 @@
-"""Jobs on uploaded exports: screening them, and merging them into one export."""
+"""Jobs on uploaded exports: reading and screening them, and merging them into one export."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_key
-from tillbook.jobs.quarantine import QUARANTINE
+from tillbook.jobs.quarantine import QUARANTINE, UNREADABLE_FILES
 from tillbook.plans.uploads import order_versions, refused_uploads, upload_digest, upload_verdicts
 from tillbook.rules import DEFAULT_RULES, SalesRules
-from tillbook.sources.schemas import EXPORT_COLUMNS
+from tillbook.sources.schemas import EXPORT_COLUMNS, NULL_WORDS
+from tillbook.sources.uploads import scan_uploads, unreadable_uploads
 from tillbook.storage.scratch import materialize, scratch_scope
 from tillbook.storage.store import Store, partitions_of
 
@@ -18,6 +21,16 @@ MERGED_EXPORT = "merged_export"
 _VERSION = ["uploaded_at", "upload_id", "first_record"]
 
 
+def read_uploads(
+    uploads: DataFrame, store_dir: str, null_words: Sequence[str] = NULL_WORDS
+) -> DataFrame:
+    """Store the list of unreadable uploads with their faults; return the records of the others."""
+    store = Store(uploads.sparkSession, store_dir)
+    store.replace(UNREADABLE_FILES, unreadable_uploads(uploads))
+    store.commit()
+    return scan_uploads(uploads, null_words)
+
+
 def screen_uploads(
     uploads: DataFrame, store_dir: str, rules: SalesRules = DEFAULT_RULES
 ) -> DataFrame:

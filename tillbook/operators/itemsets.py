@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizing import spread
 from tillbook.storage.scratch import materialize
 
 # Baskets are cut into tiles of about this many items; a unit of work is one tile against another.
@@ -90,10 +91,8 @@ def _count_candidates(coded: DataFrame) -> DataFrame:
     later = pieces.where("tile > 0").selectExpr(
         "basket", "explode(sequence(0, tile - 1)) AS first", "tile AS second", "codes AS partners"
     )
-    # A fixed count keeps Spark from merging partitions that are small in bytes but long in work.
-    partitions = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across_tiles = (
-        earlier.repartition(partitions, "basket", "first", "second")
+        spread(earlier, "basket", "first", "second")
         .join(later, ["basket", "first", "second"])
         .selectExpr("explode(codes) AS code", "partners")
         .selectExpr("1L AS weight", "code", "explode(partners) AS partner")

@@ -16,10 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.columns import quoted
+from tillbook.operators.sizing import estimated_bytes
 
 # A block spans 2^14 ids and a group of blocks 2^32, so a window holds at most 16,384 rows or
 # 262,144 summaries. The top window has one row per 4 billion ids in use.
-ID_BLOCK_BITS = (32, 14)
+ID_BLOCK_BITS = 14
+ID_GROUP_BITS = 32
+# Up to this size, a table has so few blocks that their summaries need no groups.
+UNGROUPED_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -38,9 +42,10 @@ class Ordering:
     within: Sequence[str] = ()
 
     @classmethod
-    def by_id(cls, name: str, block_bits: Sequence[int] = ID_BLOCK_BITS) -> "Ordering":
-        """One sequence in the order of a unique integer column, which may have any gaps."""
-        return cls([name], [F.shiftright(quoted(name), bits) for bits in block_bits])
+    def by_id(cls, rows: DataFrame, name: str) -> "Ordering":
+        """All rows as one sequence, by a unique integer column that may have any gaps."""
+        groups = [ID_GROUP_BITS] if estimated_bytes(rows) > UNGROUPED_BYTES else []
+        return cls([name], [F.shiftright(quoted(name), bits) for bits in [*groups, ID_BLOCK_BITS]])
 
 
 @dataclass(frozen=True)
@@ -105,7 +110,7 @@ def _scan_level(
     fold: _Fold,
     frame_end: str,
 ) -> DataFrame:
-    keys = [*within, *levels]
+    keys = [*within, *reversed(levels)]
     values = [quoted(name) for name in names]
     others = [quoted(name) for name in rows.columns if name not in names]
     order = ", ".join(map(quoted, by))

@@ -52,7 +52,7 @@ def fill_fields(
     rows: DataFrame, ordering: Ordering | None = None, also: Sequence[str] = ()
 ) -> DataFrame:
     """Fill each order and product field down on its own, regardless of where orders end."""
-    return fill_down(rows, [*INHERITED_COLUMNS, *also], ordering or Ordering.by_id("row_id"))
+    return fill_down(rows, [*INHERITED_COLUMNS, *also], ordering or Ordering.by_id(rows, "row_id"))
 
 
 def read_numbers(rows: DataFrame, *, whole_units: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.calendar import Period
+from tillbook.operators.sizing import spread
 from tillbook.plans.orders import latest_headers, with_line_totals
 from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.storage.scratch import materialize
@@ -93,27 +94,31 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 7) -> Da
     Many customers have exactly the same habits, so the distinct points are clustered, weighted.
     """
     habits = materialize(habits)
-    point = _standardised(habits, [F.ln("order_count"), F.col("grooming_share"), F.col("discounted_share")])
-    partitions = int(habits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = (
-        habits.groupBy(F.array(*point).alias("point"))
-        .count()
-        # The seeded start depends on where each point lies, so that is fixed by its value.
-        .repartition(partitions, "point")
-        .sortWithinPartitions("point")
-        .select(array_to_vector(F.col("point")).alias("features"), "count")
-    )
-    if habits.isEmpty():
-        return habits.withColumn("segment", F.lit(1))
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.01).fit(points)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    axes = [F.ln("order_count"), F.col("grooming_share"), F.col("discounted_share")]
+    point = _standardised(habits, axes)
+    centres = _centres(habits.groupBy(F.array(*point).alias("point")).count(), segments, seed)
     distances = F.array(
-        *(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres)
-    )
+        *(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in sorted(centres))
+    ).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances))
     return habits.withColumn("segment", nearest.cast("int"))
 
 
+def _centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    first_points = points.take(count + 1)
+    if len(first_points) <= count:
+        return [row.point for row in first_points]
+    # The seeded start depends on where each point lies, so that is fixed by its value.
+    training = (
+        spread(points, "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector(F.col("point")).alias("features"), "count")
+    )
+    # Each seeding step finds at least one new centre, even among a handful of points.
+    k_means = KMeans(k=count, initSteps=count, seed=seed, weightCol="count", maxIter=30, tol=0.01)
+    return [centre.tolist() for centre in k_means.fit(training).clusterCenters()]
+
+
 def _standardised(table: DataFrame, axes: list[Column]) -> list[Column]:
     """Each axis moved to mean 0 and variance 1 over the table, or 0 if it is constant."""
     moments = table.agg(

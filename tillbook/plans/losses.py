@@ -83,7 +83,7 @@ def match_refunds(export: DataFrame) -> DataFrame:
     )
     in_time = Ordering(
         by=["date", "row_id"],
-        blocks=[F.unix_date("date"), F.shiftright("row_id", ID_BLOCK_BITS[-1])],
+        blocks=[F.unix_date("date"), F.shiftright("row_id", ID_BLOCK_BITS)],
         within=keys,
     )
     return (

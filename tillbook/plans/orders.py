@@ -53,7 +53,7 @@ def latest_headers(export: DataFrame, *required: str) -> DataFrame:
 def order_lines(export: DataFrame) -> DataFrame:
     """The rows with a readable subtotal that stand in an order, with their own unfilled values."""
     marked = export.selectExpr(*_LINE_FIELDS, f"if({_OPENS_ORDER}, row_id, NULL) AS order_row")
-    assigned = fill_down(marked, ["order_row"], Ordering.by_id("row_id"))
+    assigned = fill_down(marked, ["order_row"], Ordering.by_id(marked, "row_id"))
     numbers = {name: cleaning.exact_number(name) for name in cleaning.LINE_NUMBERS}
     subtotal = {"subtotal": numbers.pop("subtotal")}
     return (

@@ -10,6 +10,7 @@ from tillbook.plans.cleaning import clean_export
 from tillbook.plans.lines import LINE_COLUMNS, sales_lines
 from tillbook.plans.orders import summarize_nested
 from tillbook.queries.defaults import BRANCH
+from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.sources.tables import Tables
 from tillbook.storage.scratch import scratch_location
 
@@ -27,10 +28,16 @@ def export_rejects(
     return validate_export(spark, Tables(spark, data_dir).export_location, store_dir, strict=strict)
 
 
-def report_lines(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def report_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: SalesRules = DEFAULT_RULES,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Store and return the sales lines, with branch, day, payment type, channel and measures."""
     store_dir = store_dir or scratch_location(spark, "lines")
-    warehouse.store_lines(spark, Tables(spark, data_dir).export_location, store_dir)
+    warehouse.store_lines(spark, Tables(spark, data_dir).export_location, store_dir, rules)
     return with_doubles(warehouse.read_lines(spark, store_dir).select(*LINE_COLUMNS))
 
 
@@ -41,9 +48,11 @@ def order_summary(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     return with_doubles(summarize_nested(warehouse.read_orders(spark, store_dir)))
 
 
-def payment_type_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_type_map(
+    spark: SparkSession, data_dir: str, *, rules: SalesRules = DEFAULT_RULES
+) -> DataFrame:
     """Which payment type each journal name becomes."""
-    return profiling.payment_type_map(Tables(spark, data_dir).export())
+    return profiling.payment_type_map(Tables(spark, data_dir).export(), rules)
 
 
 def lookup_raw_rows(

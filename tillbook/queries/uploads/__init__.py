@@ -2,18 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.uploads import merge_uploads, read_merged_export, screen_uploads
+from tillbook.jobs.uploads import merge_uploads, read_merged_export, read_uploads, screen_uploads
 from tillbook.operators.columns import with_doubles
 from tillbook.operators.ranking import value_ranges
 from tillbook.plans import uploads as plans
 from tillbook.sources import uploads as source
+from tillbook.sources.schemas import NULL_WORDS
 from tillbook.sources.tables import Tables
 from tillbook.storage.scratch import materialize, scratch_location
 
 
-def scan_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all readable uploads, by heading name and in file order."""
-    return source.scan_uploads(Tables(spark, data_dir).uploads())
+def scan_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    null_words: tuple[str, ...] = NULL_WORDS,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """The records of all uploads, by heading name and in file order; faulty files are listed."""
+    store_dir = store_dir or scratch_location(spark, "faults")
+    return read_uploads(Tables(spark, data_dir).uploads(), store_dir, null_words)
 
 
 def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,9 @@ def read_csv_export(
 
 
 def _decoded_path(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    # Spark spells a local file both as file:/x and as file:///x.
+    plain = F.regexp_replace(uri, r"\Afile:/+", "file:/")
+    return F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_text
+from tillbook.operators.sizing import spread
 from tillbook.sources import records
 from tillbook.sources.schemas import EXPORT_HEADINGS, NULL_WORDS
 
@@ -56,10 +57,8 @@ def _inspected(uploads: DataFrame) -> DataFrame:
         .when(csv_text.is_well_formed(text), records.LONG_RECORD)
         .otherwise(records.BROKEN_QUOTING)
     )
-    # A fixed count keeps Spark from merging partitions that are small in bytes but long in work.
-    partitions = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        uploads.repartition(partitions, "upload_id")
+        spread(uploads, "upload_id")
         .withColumn("text", csv_text.without_byte_order_mark(F.col("csv_text")))
         .withColumn("header", csv_text.first_record(text))
         .withColumn("header", csv_text.split_fields(header))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.sizing import spread
 from tillbook.storage.files import Folder
 
 DEFAULT_PREFIX = "DSR_"
@@ -54,7 +55,7 @@ def write_branch_csv(
     named = table.withColumn("file", branch_file_name(prefix, "csv"))
     with folder.new_temporary_folder("_staging") as staging:
         parts = f"{staging}/parts"
-        in_order = named.repartition("file").sortWithinPartitions("file", *order_by)
+        in_order = spread(named, "file").sortWithinPartitions("file", *order_by)
         in_order.write.partitionBy("file").options(**_CSV_OPTIONS).csv(
             folder.child(parts), compression="none"
         )
