@@ -47,6 +47,17 @@ def test_partitions_are_read_and_replaced_alone(spark, tmp_path):
     assert store.read("sales", ["never"]).isEmpty()
 
 
+def test_many_appends_leave_few_files_and_all_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.storage.store.MERGE_FACTOR", 3)
+    for batch in range(11):
+        store = Store(spark, tmp_path)
+        store.append("ids", spark.range(batch, batch + 1, numPartitions=1))
+        store.commit()
+    stored = Store(spark, tmp_path).read("ids")
+    assert tuples(stored) == [(batch,) for batch in range(11)]
+    assert len(stored.inputFiles()) == 3
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     one, other = Store(spark, tmp_path), Store(spark, tmp_path)
     one.commit(writer="one")

@@ -5,13 +5,14 @@ files. Exports need the opposite: each file has its own header, and a damaged fi
 recognised. The quantifiers are possessive, so matching takes linear time and no stack.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf'(?>{_QUOTED}|[^",\n]*+)'
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -46,27 +47,23 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The unquoted fields of a well-formed record."""
+    """The fields of a well-formed record without their outer quotes; see :func:`field_text`."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
-    def unquote(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(
-        F.split(record, ",")
-    )
+def field_text(fields: Column, index: Column) -> Column:
+    """One of the split fields with its doubled quotes made single; null if there is none."""
+    return F.replace(F.get(fields, index), F.lit('""'), F.lit('"'))
 
 
-def heading_positions(header: Column, headings: Sequence[str]) -> Column:
+def heading_positions(header: Column, headings: Iterable[str]) -> Column:
     """For each heading, the index from 0 of its first occurrence in the header, or -1."""
     return F.transform(
         F.lit(list(headings)), lambda heading: F.array_position(header, heading).cast("int") - 1
     )
 
 
-def missing_headings(header: Column, headings: Sequence[str]) -> Column:
+def missing_headings(header: Column, headings: Iterable[str]) -> Column:
     """The headings that the header lacks."""
     return F.array_except(F.lit(list(headings)), header)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_key
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.operators.columns import sums
-from tillbook.plans.cleaning import clean_export, export_tail
-from tillbook.plans.lines import judge_rows, rejected_rows, with_raw_text
+from tillbook.plans.cleaning import clean_export, handed_down
+from tillbook.plans.lines import JUDGED_FIELDS, judge_rows, rejected_rows, with_raw_text
 from tillbook.plans.totals import TOTALS_KEYS
 from tillbook.rules import DEFAULT_RULES, MEASURES, SalesRules
 from tillbook.sources.tables import require_export_columns
@@ -68,8 +68,8 @@ def add_new_rows(
     changed = sorted(map(tuple, added.select("branch", month).distinct().collect()))
     store.accumulate(TOTALS, added, keys, month, {year_month for _, year_month in changed})
 
-    tail = export_tail(new_rows).first().asDict()
-    handed_down = {name: value for name, value in tail.items() if value is not None}
-    store.progress["last_row_id"] = handed_down.pop("last_row_id", last_row_id)
-    store.progress["inherited"] = inherited | handed_down
+    (newest_row_id,) = new_rows.agg(F.max("row_id")).first()
+    if newest_row_id is not None:
+        store.progress["last_row_id"] = newest_row_id
+        store.progress["inherited"] = inherited | handed_down(new_rows, JUDGED_FIELDS, newest_row_id)
     return changed

@@ -55,16 +55,13 @@ def merge_uploads(uploads: DataFrame, store_dir: str) -> None:
     with scratch_scope(spark):
         incoming = materialize(order_versions(uploads))
         stored = store.read(MERGED_EXPORT) if store.has(MERGED_EXPORT) else incoming.limit(0)
-        updates = materialize(
-            _newest_versions(incoming, "incoming")
-            .join(_stored_versions(stored, incoming), "external_id", "left")
-            .where("stored IS NULL OR incoming > stored")
-        )
+        updates = materialize(_newer_versions(incoming, stored))
         superseded = updates.where("stored IS NOT NULL").select("stored.*")
         months = partitions_of(superseded, month)
         winners = incoming.join(updates.select("incoming.*"), _VERSION, "left_semi")
         rows = store.with_stored(MERGED_EXPORT, winners, months)
-        store.replace(MERGED_EXPORT, rows.join(superseded, _VERSION, "left_anti"), month, only=months)
+        current = rows.join(superseded, _VERSION, "left_anti")
+        store.replace(MERGED_EXPORT, current, month, only=months)
     store.commit()
 
 
@@ -75,12 +72,14 @@ def read_merged_export(spark: SparkSession, store_dir: str) -> DataFrame:
     return merged.select("external_id", "line_no", "upload_id", *others)
 
 
-def _newest_versions(rows: DataFrame, name: str) -> DataFrame:
-    by_order = rows.where("line_no = 1").groupBy("external_id")
-    return by_order.agg(F.max(F.struct(*_VERSION)).alias(name))
-
-
-def _stored_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored version of each incoming order. Only the table's key columns are scanned."""
-    concerned = stored.join(incoming.where("line_no = 1"), "external_id", "left_semi")
-    return concerned.where("line_no = 1").select("external_id", F.struct(*_VERSION).alias("stored"))
+def _newer_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each order's newest ``incoming`` version, if it beats the ``stored`` one or there is none."""
+    version = F.struct(*_VERSION)
+    known = stored.where("line_no = 1").select("external_id", version.alias("stored"))
+    return (
+        incoming.where("line_no = 1")
+        .groupBy("external_id")
+        .agg(F.max(version).alias("incoming"))
+        .join(known, "external_id", "left")
+        .where("stored IS NULL OR incoming > stored")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import read_amount, read_whole_number
 from tillbook.operators.columns import with_columns_once
-from tillbook.operators.ordered import Ordering, fill_down
+from tillbook.operators.ordered import ID_BLOCK_BITS, Ordering, fill_down
 from tillbook.sources.schemas import EXPORT_COLUMNS
 from tillbook.sources.tables import require_export_columns
 
@@ -78,12 +78,15 @@ def whole_quantity() -> Column:
     return read_whole_number(F.col("quantity"))
 
 
-def export_tail(export: DataFrame) -> DataFrame:
-    """One row: the export's ``last_row_id`` and the values that it hands down to later rows."""
-    return export.selectExpr(
-        "max(row_id) AS last_row_id",
-        *(
-            f"max_by({name}, if({name} IS NULL OR subtotal IS NULL, NULL, row_id)) AS {name}"
-            for name in INHERITED_COLUMNS
-        ),
-    )
+def handed_down(export: DataFrame, names: Sequence[str], last_row_id: int) -> dict[str, str]:
+    """The values that rows after the export's last one would inherit, where there is one.
+
+    They nearly always stand in the last few rows, so the rest is only read if one is missing there.
+    """
+    rows = rows_with_subtotal(export)
+    last_values = [f"max_by({name}, if({name} IS NULL, NULL, row_id))" for name in names]
+    near_end = F.col("row_id") >= last_row_id - last_row_id % 2**ID_BLOCK_BITS
+    values = rows.where(near_end).selectExpr(*last_values).first()
+    if None in tuple(values):
+        values = rows.selectExpr(*last_values).first()
+    return {name: value for name, value in zip(names, values) if value is not None}

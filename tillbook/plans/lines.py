@@ -21,6 +21,11 @@ MISSING_FIELD = "missing_field"
 BAD_DATE = "bad_date"
 MISSING_KEY = "missing_key"
 
+_REQUIRED_FIELDS = ("product_name", "product_category", "order_date", "journal")
+_KEY_FIELDS = ("pos_name", "salesperson")
+# The inherited fields that a row's fate, keys and measures depend on.
+JUDGED_FIELDS = (*_REQUIRED_FIELDS, *_KEY_FIELDS)
+
 IS_LINE = "exclusion IS NULL AND reason IS NULL"
 
 LINE_COLUMNS = (
@@ -104,9 +109,9 @@ def _row_columns(rules: SalesRules) -> dict[str, Column]:
     product, category = is_excluded_product(rules), is_excluded_category(rules)
     reason = (
         F.when(lacks(*LINE_NUMBERS), BAD_NUMBER)
-        .when(lacks("product_name", "product_category", "order_date", "journal"), MISSING_FIELD)
+        .when(lacks(*_REQUIRED_FIELDS), MISSING_FIELD)
         .when(lacks("date"), BAD_DATE)
-        .when(lacks("pos_name", "salesperson"), MISSING_KEY)
+        .when(lacks(*_KEY_FIELDS), MISSING_KEY)
     )
     return {
         "exclusion": F.when(product, GIFT_COUPON).when(category, BATHCLUB),

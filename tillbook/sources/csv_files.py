@@ -8,7 +8,7 @@ per-split counts are enough to number all lines and to find the few that must be
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.errors import MissingColumnsError
@@ -20,6 +20,7 @@ from tillbook.storage.scratch import materialize
 # A quote that stays open for more lines than this is reported as broken quoting.
 LONGEST_RECORD_LINES = 1_000_000
 _FILES_NAMED_IN_ERROR = 10
+_PLACE = ("row_id", "source_file", "source_line", "is_header")
 
 
 @dataclass(frozen=True)
@@ -47,31 +48,17 @@ def read_csv_export(
         MissingColumnsError: If a file lacks one of the 15 headings.
     """
     text = spark.read.text(str(location), lineSep="\n", recursiveFileLookup=True)
-    all_records = _records(_numbered_lines(text))
-    headers = materialize(
-        all_records.where("is_header").select(
-            "source_file", csv_text.split_fields(F.col("text")).alias("header")
-        )
+    lines = _numbered_lines(text)
+    continued = materialize(_continued_lines(lines))
+    assembled = materialize(_headers_and_long_records(lines, continued))
+    headers = assembled.where("is_header").select(
+        "source_file", csv_text.split_fields(F.col("record")).alias("header")
     )
     _require_headings(headers, text.inputFiles())
 
-    layouts = headers.select(
-        "source_file",
-        F.size("header").alias("width"),
-        csv_text.heading_positions(F.col("header"), EXPORT_HEADINGS.values()).alias("positions"),
-    )
-    record = F.col("text")
-    fault = F.when(
-        record.contains('"') & ~csv_text.is_well_formed(record), records.BROKEN_QUOTING
-    ).when(F.size("fields") > F.col("width"), records.LONG_RECORD)
-    split = (
-        all_records.join(layouts, "source_file")
-        .withColumn("fields", csv_text.split_fields(record))
-        .withColumn("fault", fault)
-    )
-    keep = ["row_id", "source_file", "source_line", "is_header", "fault"]
-    parsed = materialize(records.export_columns(split, keep, null_words))
-
+    single_lines = lines.where("NOT is_blank AND NOT is_header").join(continued, "row_id", "anti")
+    all_records = assembled.unionByName(_as_records(single_lines))
+    parsed = materialize(_parsed(all_records, headers, null_words))
     unreadable = materialize(
         parsed.where("fault IS NOT NULL")
         .groupBy("source_file")
@@ -98,19 +85,21 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("text"),
+            F.col("value").isin("", "\r").alias("is_blank"),
             csv_text.has_open_quote(F.col("value")).alias("open_quote"),
         )
     )
     per_split = lines.groupBy("uri", "split").agg(
         F.min("counter").alias("first_counter"),
-        F.min(F.when(~F.col("text").isin("", "\r"), F.col("counter"))).alias("first_filled"),
+        F.expr("min(if(is_blank, NULL, counter)) AS first_filled"),
         F.count("*").alias("lines"),
         F.count_if("open_quote").alias("open_quotes"),
     )
+    # These windows hold one row per split: under a million for 100 TB of text.
     in_export = Window.orderBy("source_file", "split")
     in_file = Window.partitionBy("source_file").orderBy("split")
 
-    def before(name: str, window: Window) -> Column:
+    def before(name: str, window: WindowSpec) -> Column:
         return F.sum(name).over(window) - F.col(name)
 
     splits = materialize(
@@ -133,11 +122,11 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Non-empty records, each at the place of its first line."""
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The ``row_id`` of each line of a multi-line record, with the record's ``first_row``."""
     in_split = Window.partitionBy("uri", "split").orderBy("row_id")
     quote_no = F.col("earlier_open_quotes") + F.row_number().over(in_split)
-    continued = materialize(
+    return (
         lines.where("open_quote")
         .withColumn("span", F.shiftright(quote_no - 1, 1))
         .groupBy("uri", "span")
@@ -145,9 +134,13 @@ def _records(lines: DataFrame) -> DataFrame:
         .where(f"last_row - first_row < {LONGEST_RECORD_LINES}")
         .selectExpr("first_row", "explode(sequence(first_row, last_row)) AS row_id")
     )
-    joined = (
-        lines.join(continued, "row_id")
-        .groupBy("source_file", "first_row")
+
+
+def _headers_and_long_records(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    return _as_records(
+        lines.join(continued, "row_id", "left")
+        .where("is_header OR first_row IS NOT NULL")
+        .groupBy("source_file", F.ifnull("first_row", "row_id"))
         .agg(
             F.min("row_id").alias("row_id"),
             F.min("source_line").alias("source_line"),
@@ -156,16 +149,27 @@ def _records(lines: DataFrame) -> DataFrame:
         )
         .withColumn("text", F.array_join("pieces.text", "\n"))
     )
-    columns = ["row_id", "source_file", "source_line", "is_header", "text"]
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
     text = F.col("text")
-    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return (
-        lines.join(continued, "row_id", "left_anti")
-        .select(columns)
-        .unionByName(joined.select(columns))
-        .where(~text.isin("", "\r"))
-        .withColumn("text", without_line_end)
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.select(*_PLACE, record.alias("record"))
+
+
+def _parsed(all_records: DataFrame, headers: DataFrame, null_words: Sequence[str]) -> DataFrame:
+    """Each record's export columns, and the ``fault`` that it brings on its file, if any."""
+    layouts = headers.select(
+        "source_file",
+        F.size("header").alias("width"),
+        csv_text.heading_positions(F.col("header"), EXPORT_HEADINGS.values()).alias("positions"),
     )
+    record = F.col("record")
+    fault = F.when(
+        record.contains('"') & ~csv_text.is_well_formed(record), records.BROKEN_QUOTING
+    ).when(F.size("fields") > F.col("width"), records.LONG_RECORD)
+    split = records.with_fields(all_records.join(materialize(layouts), "source_file"))
+    return records.export_columns(split.withColumn("fault", fault), [*_PLACE, "fault"], null_words)
 
 
 def _require_headings(headers: DataFrame, uris: Sequence[str]) -> None:

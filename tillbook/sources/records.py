@@ -1,10 +1,13 @@
 """What the two CSV readers share: the faults of a file, and the columns of a record."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions import csv_text
+from tillbook.operators.columns import with_columns_once
 from tillbook.sources.schemas import EXPORT_COLUMNS
 
 NO_TEXT = "no_text"
@@ -13,17 +16,28 @@ BROKEN_QUOTING = "broken_quoting"
 LONG_RECORD = "long_record"
 
 
+def with_fields(records: DataFrame) -> DataFrame:
+    """Split each ``record`` into its ``fields``."""
+    return with_columns_once(records, {"fields": csv_text.split_fields(F.col("record"))})
+
+
 def export_columns(records: DataFrame, keep: Sequence[str], null_words: Sequence[str]) -> DataFrame:
     """Pick the 15 export columns out of each record's ``fields``, by its file's ``positions``.
 
     Absent fields, empty fields and null words become null. Other text is left as it is.
     """
-    picked = records.withColumn("_null_words", F.lit(["", *null_words])).selectExpr(
-        *keep,
-        "_null_words",
-        *(f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(EXPORT_COLUMNS)),
-    )
-    return picked.selectExpr(
-        *keep,
-        *(f"if(array_contains(_null_words, {n}), NULL, {n}) AS {n}" for n in EXPORT_COLUMNS),
-    )
+    return records.select(*keep, *_picked_fields()).withColumns(_unless_in(("", *null_words)))
+
+
+@cache
+def _picked_fields() -> list[Column]:
+    return [
+        csv_text.field_text(F.col("fields"), F.col("positions")[index]).alias(name)
+        for index, name in enumerate(EXPORT_COLUMNS)
+    ]
+
+
+@cache
+def _unless_in(words: tuple[str, ...]) -> dict[str, Column]:
+    literals = [F.lit(word) for word in words]
+    return {name: F.when(~F.col(name).isin(literals), F.col(name)) for name in EXPORT_COLUMNS}

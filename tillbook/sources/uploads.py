@@ -26,8 +26,8 @@ def scan_uploads(
         _inspected(uploads)
         .select(*keys, "positions", F.posexplode(readable).alias("record_no", "record"))
         .where("record_no > 0")
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
         .withColumn("record_no", F.expr("bigint(record_no)"))
+        .transform(records.with_fields)
     )
     return records.export_columns(split, [*keys, "record_no"], null_words)
 

@@ -6,6 +6,8 @@ run, and a run that stops before its commit leaves the previous state in force.
 :meth:`Store.unused_folders` names what a retention job may clear.
 """
 
+import bisect
+import itertools
 import json
 from collections.abc import Collection, Iterable, Sequence
 from typing import Any
@@ -19,7 +21,9 @@ from tillbook.errors import ConcurrentWriteError, TillbookError
 from tillbook.operators.columns import sums
 from tillbook.storage.files import Folder, unique_name
 
-_COMMITS = "commits"
+# Once this many appended folders of one size class pile up, they are rewritten as one of the next.
+MERGE_FACTOR = 32
+
 _TABLES = "tables"
 _PARTITION = "store_partition"
 _UNPARTITIONED = "all"
@@ -38,9 +42,8 @@ class Store:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, location)
-        commits = self._folder.entries(_COMMITS)
-        state = json.loads(self._folder.read(f"{_COMMITS}/{commits[-1]}")) if commits else {}
-        self._version: int = state.get("version", 0)
+        self._version = self._newest_version()
+        state = json.loads(self._folder.read(_commit_name(self._version))) if self._version else {}
         self._schemas: dict[str, dict] = state.get("schemas", {})
         self._folders: dict[str, dict[str, list[str]]] = state.get("folders", {})
         self.progress: dict[str, Any] = state.get("progress", {})
@@ -57,13 +60,9 @@ class Store:
         """The table, or only the named partitions; the files of the others are not touched."""
         if not self.has(table):
             raise TillbookError(f"{self._folder.location} holds no table {table!r}")
-        schema = StructType.fromJson(self._schemas[table])
         stored = self._folders[table]
         chosen = stored if partitions is None else sorted(set(partitions))
-        paths = [self._folder.child(name) for key in chosen for name in stored.get(key, [])]
-        if not paths:
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._scan(table, [name for key in chosen for name in stored.get(key, [])])
 
     def with_stored(
         self, table: str, rows: DataFrame, partitions: Iterable[str] | None = None
@@ -80,7 +79,7 @@ class Store:
         rebalance: bool = True,
     ) -> None:
         """Add rows. ``rebalance`` shuffles them into few, evenly sized files per partition."""
-        target = f"{_TABLES}/{table}/{unique_name(f'v{self._version + 1}')}"
+        target = self._new_folder(table)
         if partition is None:
             rows.write.parquet(self._folder.child(target))
             written = {_UNPARTITIONED: target}
@@ -97,6 +96,7 @@ class Store:
         stored = self._folders.setdefault(table, {})
         for key, name in written.items():
             stored.setdefault(key, []).append(name)
+            self._merge_appended(table, stored[key])
 
     def forget(self, table: str, partitions: Iterable[str] | None = None) -> None:
         """Take the named partitions, or all, out of the table. Their files stay."""
@@ -140,14 +140,9 @@ class Store:
         """
         self.progress.update(progress)
         version = self._version + 1
-        state = {
-            "version": version,
-            "progress": self.progress,
-            "schemas": self._schemas,
-            "folders": self._folders,
-        }
+        state = {"progress": self.progress, "schemas": self._schemas, "folders": self._folders}
         try:
-            self._folder.write(f"{_COMMITS}/{version:012d}.json", json.dumps(state).encode())
+            self._folder.write(_commit_name(version), json.dumps(state).encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another run has written {error}") from error
         self._version = version
@@ -167,6 +162,41 @@ class Store:
         )
         return [self._folder.child(name) for name in written if name not in in_use]
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not self._folder.exists(_commit_name(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, key=is_unused)
+
+    def _new_folder(self, table: str, size_class: int = 0) -> str:
+        return f"{_TABLES}/{table}/" + unique_name(f"class{size_class}-v{self._version + 1}")
+
+    def _scan(self, table: str, names: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._schemas[table])
+        if not names:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*map(self._folder.child, names))
+
+    def _merge_appended(self, table: str, names: list[str]) -> None:
+        """Keep a partition's folders few, however long a stream appends to it."""
+        for size_class in itertools.count():
+            marker = f"{_TABLES}/{table}/class{size_class}-"
+            if len(names) < MERGE_FACTOR or not names[-MERGE_FACTOR].startswith(marker):
+                return
+            target = self._new_folder(table, size_class + 1)
+            rows = self._scan(table, names[-MERGE_FACTOR:])
+            rows.hint("rebalance").write.parquet(self._folder.child(target))
+            names[-MERGE_FACTOR:] = [target]
+
+
+def _commit_name(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that the rows fall in."""

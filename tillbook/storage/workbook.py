@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
+from tillbook.operators.sizing import spread
 from tillbook.storage.branch_files import DEFAULT_PREFIX, branch_file_name, publish
 from tillbook.storage.files import Folder
 
@@ -130,7 +131,7 @@ def write_branch_workbooks(
             return pa.table({"file": sheet["file"][:1], "draft": [draft]})
 
         drafts = (
-            cells.withColumn("file", branch_file_name(prefix, "xlsx"))
+            spread(cells.withColumn("file", branch_file_name(prefix, "xlsx")), "file")
             .groupBy("file")
             .applyInArrow(write_workbook, "file string, draft string")
         )
@@ -175,14 +176,16 @@ def _set_cells(sheet: minidom.Document, cells: Cells) -> None:
 
 def _child_at(parent: minidom.Element, tag: str, address: str) -> minidom.Element:
     """The row or cell with the address, inserted in its proper place if it is absent."""
-    following = None
-    for child in reversed([node for node in parent.childNodes if node.nodeName == tag]):
-        found = child.getAttribute("r")
-        if found == address:
-            return child
-        if (len(found), found) < (len(address), address):
-            break
-        following = child
+    child, following = parent.lastChild, None
+    while child is not None:
+        if child.nodeName == tag:
+            found = child.getAttribute("r")
+            if found == address:
+                return child
+            if (len(found), found) < (len(address), address):
+                break
+            following = child
+        child = child.previousSibling
     created = parent.ownerDocument.createElement(tag)
     created.setAttribute("r", address)
     return parent.insertBefore(created, following)
