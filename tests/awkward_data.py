@@ -40,7 +40,8 @@ BAD_DATES = ["2021-02-29 10:00:00", "09/07/2021", "2021-7-9", " 2021-07-09", "00
 TIMES = [" 02:30:00", " 10:00:00", " 10:30:00", " 23:59:59", " 00:00:00", "", " 24:00:00", "T10:00"]
 # Spans of days that cover a leap day, both changes of summer time and a turn of the year.
 SEASONS = [(dt.date(2020, 2, 5), 26), (dt.date(2020, 7, 1), 3), (dt.date(2021, 3, 28), 1)]
-SEASONS += [(dt.date(2021, 6, 1), 91)] * 6 + [(dt.date(2021, 10, 31), 1), (dt.date(2021, 12, 30), 4)]
+SEASONS += [(dt.date(2021, 6, 1), 91)] * 6
+SEASONS += [(dt.date(2021, 10, 31), 1), (dt.date(2021, 12, 30), 4)]
 
 
 def tables(seed: int) -> dict[str, list]:
@@ -73,7 +74,8 @@ def tables(seed: int) -> dict[str, list]:
             (9, 4, "Unused"),
         ],
         "product_prices": [
-            (n, dice.choice(PRODUCTS)[0], _day(dice).replace(day=1), _amount(dice)) for n in range(70)
+            (n, dice.choice(PRODUCTS)[0], _day(dice).replace(day=1), _amount(dice))
+            for n in range(70)
         ],
     }
 
@@ -134,7 +136,7 @@ def _uploads(dice: random.Random) -> list[tuple]:
         columns = [*dice.sample([*EXPORT_COLUMNS, "Note"], 16), *dice.choice([[], ["Total"]])]
         line_end = dice.choice(["\n", "\r\n"])
         text = as_csv(rows, columns, line_end, dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-        damaged = [text + '"cut off', text + 'a"b', text + "," * 17, text.replace("Status", "status")]
+        damaged = [text + '"cut off', text + 'a"b', text + "," * 17, text.replace("Status", "x")]
         padded = line_end + text + line_end + "short,record"
         harmless = ["\N{BYTE ORDER MARK}" + text, padded, text.rstrip()]
         texts.append(dice.choice([text] * 6 + harmless * 3 + damaged))

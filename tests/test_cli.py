@@ -32,8 +32,9 @@ def test_a_stream_and_its_stored_table(tmp_path, capsys):
 
 
 def test_query_parameters(spark, small_dir, tmp_path):
-    assert run("query", "preview_rows", small_dir, "--set", "count=3", "--output", tmp_path / "o") == 0
-    assert spark.read.parquet(str(tmp_path / "o")).count() == 3
+    output = f"{tmp_path}/preview"
+    assert run("query", "preview_rows", small_dir, "--set", "count=3", "--output", output) == 0
+    assert spark.read.parquet(output).count() == 3
 
 
 def test_problems_are_reported_in_one_line(tmp_path, capsys):

@@ -25,10 +25,11 @@ DAMAGE = {
 def random_rows(seed, count):
     dice = random.Random(seed)
     pieces = ["a", "é", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "\U0001f415"]
-    return [
-        {name: "".join(dice.choices(pieces, k=dice.randrange(4))) or None for name in EXPORT_COLUMNS}
-        for _ in range(count)
-    ]
+
+    def value():
+        return "".join(dice.choices(pieces, k=dice.randrange(4))) or None
+
+    return [{name: value() for name in EXPORT_COLUMNS} for _ in range(count)]
 
 
 def in_varied_forms(rows):

@@ -42,7 +42,8 @@ def test_sketches_unite_overlapping_customers(spark):
         "string(id div 150000) AS pos_name",
         "'2021-07-01' AS order_date",
     )
-    assert estimate_customers(customer_sketches(rows)).first()[0] == pytest.approx(200_000, rel=0.03)
+    (estimate,) = estimate_customers(customer_sketches(rows)).first()
+    assert estimate == pytest.approx(200_000, rel=0.03)
 
 
 def test_order_value_quantiles(spark, data_dir):
@@ -68,7 +69,8 @@ def test_frequent_values_of_the_export(spark, data_dir):
 def test_frequent_values_among_more_than_a_sketch_holds(spark):
     value = "CASE WHEN id % 1000 < 10 THEN 'in' WHEN id % 1000 < 17 THEN 'out' ELSE string(id) END"
     table = spark.range(400_000, numPartitions=7).select(F.expr(value).alias("name"))
-    assert tuples(frequent_values(table, ["name"])) == [("name", "in", pytest.approx(4000, abs=200))]
+    found = tuples(frequent_values(table, ["name"]))
+    assert found == [("name", "in", pytest.approx(4000, abs=200))]
 
 
 def test_the_sample_is_complete_and_even(spark, data_dir):
@@ -94,7 +96,8 @@ def test_the_sample_follows_the_seed_and_not_the_storage_order(spark, awkward_di
 
 
 def test_frequent_baskets_against_all_subsets(spark, awkward_dir):
-    listed = "-- uses: export_source, baskets\nSELECT list(product_name) FROM baskets GROUP BY order_row"
+    listed = """-- uses: export_source, baskets
+        SELECT list(product_name) FROM baskets GROUP BY order_row"""
     baskets = [sorted(basket) for (basket,) in sql_rows(listed, awkward_dir)]
     counts = Counter(
         subset

@@ -71,7 +71,8 @@ def test_only_real_iso_dates_and_times_are_read(spark):
 
 def test_months_are_named_exactly(spark):
     cases = [("FEB", "2020", "2020-02"), ("DEC", "9999", "9999-12"), ("Jul", "2021", None)]
-    cases += [("SEPT", "2021", None), ("JAN", "21", None), ("JAN", "0021", None), (None, None, None)]
+    cases += [("SEPT", "2021", None), ("JAN", "21", None), ("JAN", "0021", None)]
+    cases += [(None, "2021", None), ("JAN", None, None)]
     table = frame(spark, cases, "month string, year string, expected string")
     key = dates.month_key(dates.named_month_start(F.col("month"), F.col("year")))
     assert table.where(~key.eqNullSafe(F.col("expected"))).isEmpty()

@@ -33,7 +33,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
 
 def test_the_forecast_learns_weekdays_and_closures_but_not_the_future(spark):
     days = [dt.date(2021, 1, 1) + dt.timedelta(n) for n in range(365)]
-    rows = [("open", day, 999 if day.month == 12 else 30 if day.weekday() == 4 else 10) for day in days]
+    rows = [("open", day, 30 if day.weekday() == 4 else 10) for day in days[:-31]]
+    rows += [("open", day, 999) for day in days[-31:]]
     rows += [("closed", day, 0.001) for day in days[:70]]
     rows += [("refunds", days[333], -5), ("new", days[-1], 1)]
     rows = [(branch, day, Decimal(str(total))) for branch, day, total in rows]
@@ -104,7 +105,9 @@ def test_segments_are_compact(spark, medium_dir):
     assert ((points - means[segment]) ** 2).sum() < 0.4 * (points**2).sum()
 
 
-@pytest.mark.parametrize(("orders", "segments"), [([], []), ([3, 3], [1, 1]), ([1, 1, 9], [1, 1, 2])])
+@pytest.mark.parametrize(
+    ("orders", "segments"), [([], []), ([3, 3], [1, 1]), ([1, 1, 9], [1, 1, 2])]
+)
 def test_segments_of_fewer_points_than_segments(spark, orders, segments):
     schema = "order_count bigint, grooming_share double, discounted_share double"
     habits = frame(spark, [(count, 0.1, 0.0) for count in orders], schema)
@@ -139,7 +142,8 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, medium_dir):
 def test_recommendations_run_out_only_with_the_candidates(spark):
     rows = [("all", f"p{n}", True, False) for n in range(7)]
     rows += [("most", f"p{n}", n > 1, n == 0) for n in range(7)]
-    rows += [("wordless", "?", True, False), ("all", "?", True, False), ("new", "later", False, True)]
+    rows += [("wordless", "?", True, False), ("all", "?", True, False)]
+    rows += [("new", "later", False, True)]
     schema = "customer string, product_name string, bought_before boolean, bought_later boolean"
     assert tuples(recommend(frame(spark, rows, schema))) == [
         *[("most", 1, "?", False), ("most", 2, "p0", True), ("most", 3, "p1", False)],
@@ -156,12 +160,13 @@ def test_slips_are_linked_but_regulars_and_strangers_are_not(spark):
         ("Élara Vimnot", "North", 1, "Élara Vikmont", "typo"),
         ("Élara Vikmond", "North", 6, "Élara Vikmond", "same"),
         ("Clara Vikmont", "West", 1, "Clara Vikmont", "same"),
+        ("Member 1207", "North", 9, "Member 1207", "same"),
+        ("Member 1208", "North", 1, "Member 1208", "same"),
         ("No Branch", None, 1, "No Branch", "same"),
     ]
     rows = [(name, branch) for name, branch, count, *_ in cases for _ in range(count)]
-    assert tuples(resolve_customers(frame(spark, rows, "customer string, branch string"))) == sorted(
-        (name, meant, link, count) for name, _, count, meant, link in cases
-    )
+    resolved = tuples(resolve_customers(frame(spark, rows, "customer string, branch string")))
+    assert resolved == sorted((name, meant, link, count) for name, _, count, meant, link in cases)
 
 
 def test_misuse_is_measured_against_the_own_branch(spark):

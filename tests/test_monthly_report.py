@@ -80,7 +80,8 @@ def test_one_file_per_branch_with_the_expected_figures(spark, export, tmp_path):
     assert written.count() == 3 * 31
     assert written.columns[-5:] == APP_COLUMNS
     assert figures(written) == FIGURES
-    days = [row["date"] for row in csv.DictReader(io.StringIO((tmp_path / run.files[2]).read_text()))]
+    with open(tmp_path / "DSR_West.csv", newline="") as idle_branch:
+        days = [row["date"] for row in csv.DictReader(idle_branch)]
     assert days == [f"2021-07-{day:02d}" for day in range(1, 32)]
 
 
@@ -129,7 +130,8 @@ def test_workbooks_have_totals_and_room_for_targets(spark, export, tmp_path):
     run = write_report(spark, export, tmp_path, "2021-07", options=ReportOptions(WORKBOOK))
     assert run.files == ["DSR_North.xlsx", "DSR_South.xlsx", "DSR_West.xlsx"]
     cells = read_cells((tmp_path / "DSR_North.xlsx").read_bytes())
-    expected = {"A4": "2021-07-01", "D3": "Product cash", "D4": 15, "L4": 11, "Z6": 8, "AD3": "Total"}
+    expected = {"A4": "2021-07-01", "D3": "Product cash", "D4": 15, "L4": 11}
+    expected |= {"Z6": 8, "AD3": "Total"}
     expected |= {"D35": Formula("SUM(D4:D34)"), "B38": None, "C38": Formula("D35+E35+F35")}
     assert {address: cells[address] for address in expected} == expected
 
@@ -154,7 +156,8 @@ def test_a_strict_run_quarantines_and_stops_but_tolerates_missing_keys(spark, tm
     with pytest.raises(RejectedRowsError, match="1 with bad_date .* 1 with bad_number"):
         write_report(spark, write_export(tmp_path / "a", rows), output, "2021-07", options=strict)
     assert not list(output.glob("*.csv"))
-    assert tuples(quarantine_store(spark, output).read(QUARANTINE), "row_id", "reason", "subtotal") == [
+    quarantined = quarantine_store(spark, output).read(QUARANTINE)
+    assert tuples(quarantined, "row_id", "reason", "subtotal") == [
         (1, "missing_key", "5"),
         (2, "bad_number", "1,5"),
         (3, "bad_date", "5"),

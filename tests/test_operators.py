@@ -43,7 +43,7 @@ def test_scans_do_not_depend_on_the_blocks(spark, block_bits):
 
 def test_large_tables_are_filled_across_the_whole_range_of_ids(spark, monkeypatch):
     monkeypatch.setattr(ordered, "UNGROUPED_BYTES", 0)
-    rows = [(-(2**63), None), (-(2**40), "a"), (-1, None), (0, None), (2**33, "b"), (2**63 - 1, None)]
+    rows = zip([-(2**63), -(2**40), -1, 0, 2**33, 2**63 - 1], [None, "a", None, None, "b", None])
     table = frame(spark, rows, "id bigint, value string").withColumnRenamed("value", "odd.name")
     ordering = Ordering.by_id(table, "id")
     assert len(ordering.blocks) == 2
@@ -71,7 +71,8 @@ def test_daily_series_keep_idle_series_and_drop_other_days(spark):
     rows = [("a", day(28), 1), ("a", day(28), -1), ("a", day(1), 5), ("b", day(26), 7)]
     rows += [("c", day(27), 2), ("c", day(29), 3), ("c", dt.date(2020, 3, 1), 4)]
     table = frame(spark, rows, "key string, date date, amount int")
-    assert tuples(daily_series(table, ["key"], sums(["amount"]), Period.rest_of_month(day(27)))) == [
+    series = daily_series(table, ["key"], sums(["amount"]), Period.rest_of_month(day(27)))
+    assert tuples(series) == [
         *[("a", day(27), True, 0), ("a", day(28), False, 0), ("a", day(29), True, 0)],
         *[("b", day(27), True, 0), ("b", day(28), True, 0), ("b", day(29), True, 0)],
         *[("c", day(27), False, 2), ("c", day(28), True, 0), ("c", day(29), False, 3)],
@@ -110,7 +111,8 @@ def test_layout_places_headers_numbers_texts_and_absent_columns(spark):
 
 def test_quantile_scores_count_strictly_smaller_rows(spark):
     dice = random.Random(2)
-    rows = [(dice.choice([1] * 5 + [2, 9]), Decimal(dice.randrange(-900, 900)) / 8) for _ in range(97)]
+    mostly_equal = dice.choices([1, 2, 9], [5, 1, 1], k=97)
+    rows = [(tied, Decimal(dice.randrange(-900, 900)) / 8) for tied in mostly_equal]
     table = frame(spark, rows, "tied int, money decimal(15,3)")
     scored = ranking.with_quantile_scores(table, {"a": F.col("tied"), "b": F.col("money")}, 5)
     assert tuples(scored) == sorted(
@@ -189,7 +191,8 @@ def test_spans_unite_up_to_the_exact_gap(spark):
     spans = [(0, 200), (40, 40), (230, 230), (260.001, 261), (400, 400)]
     rows = [("till", at(start), at(end), 1) for start, end in spans]
     table = frame(spark, rows, "key string, start timestamp_ntz, end timestamp_ntz, n int")
-    assert tuples(intervals.merge_spans(table, ["key"], "start", "end", 30), "start", "end", "n") == [
+    merged = intervals.merge_spans(table, ["key"], "start", "end", 30)
+    assert tuples(merged, "start", "end", "n") == [
         (at(0), at(230), 3),
         (at(260.001), at(261), 1),
         (at(400), at(400), 1),

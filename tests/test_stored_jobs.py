@@ -18,7 +18,8 @@ from tillbook.storage.store import Store
 
 def test_a_stopped_backfill_builds_only_the_unfinished_months(spark, tmp_path, failing_commit):
     rows = [order("a", order_date="2020-01-31"), order("b", order_date="2020-03-01", journal="BEC")]
-    job = (spark, write_export(tmp_path / "e", numbered(rows)), tmp_path / "s", "2020-01", "2020-03")
+    export = write_export(tmp_path / "e", numbered(rows))
+    job = (spark, export, tmp_path / "s", "2020-01", "2020-03")
     failing_commit(skip=2)
     with pytest.raises(InterruptedError):
         backfill_reports(*job, months_per_commit=1)
@@ -103,7 +104,8 @@ def test_refused_uploads_are_quarantined_with_their_bad_records(spark, tmp_path)
     ]
     verdicts = uploads.screen_uploads(frame(spark, batch, UPLOAD_SCHEMA), tmp_path)
     assert tuples(verdicts, "upload_id", "rejected_count") == [(1, 1), (2, 3), (3, 0)]
-    assert tuples(Store(spark, tmp_path).read(QUARANTINE), "upload_id", "verdict", "bad_records") == [
+    quarantined = Store(spark, tmp_path).read(QUARANTINE)
+    assert tuples(quarantined, "upload_id", "verdict", "bad_records") == [
         (2, "bad_rows", [2, 4]),
         (3, "no_lines", []),
     ]

@@ -55,7 +55,10 @@ def test_sales_stream_fills_across_batches(spark, inbox, store_dir, crash_and_re
     deliver(inbox, rows[2:], EXPORT_SCHEMA)
     crash_and_resume(start, after_writing=False)
     result = sales.read_branch_day_sales(spark, store_dir)
-    assert tuples(result, "branch", "channel", "total") == [("North", "app", 4), ("North", "product", 3)]
+    assert tuples(result, "branch", "channel", "total") == [
+        ("North", "app", 4),
+        ("North", "product", 3),
+    ]
     assert tuples(Store(spark, store_dir).read(QUARANTINE), "row_id") == [(2,)]
 
 
@@ -101,7 +104,7 @@ def test_a_late_payment_unites_sessions_of_two_months(spark, inbox, store_dir, c
     ]
 
 
-def test_orders_meet_earlier_and_later_payments(spark, tmp_path, inbox, store_dir, crash_and_resume):
+def test_orders_meet_old_and_new_payments(spark, tmp_path, inbox, store_dir, crash_and_resume):
     orders = tmp_path / "orders"
     start = partial(order_payments.start_order_payments, spark, orders, inbox, store_dir)
     rows = numbered([order("a"), order("a", order_date="2021-07-01 11:00:00"), order("unpaid")])

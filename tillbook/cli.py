@@ -90,7 +90,8 @@ def _build_tables(spark: SparkSession, args: Arguments) -> None:
 
 def _update_totals(spark: SparkSession, args: Arguments) -> None:
     """Add an export's new rows to the stored totals, and list the branch-months that changed."""
-    for branch, year_month in update_totals(read_export(spark, args.export), args.store, args.rules):
+    export = read_export(spark, args.export)
+    for branch, year_month in update_totals(export, args.store, args.rules):
         print(year_month, branch)
 
 
@@ -170,7 +171,7 @@ def _read_rules(path: str) -> SalesRules:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description="Sales reports from till exports.")
+    parser = argparse.ArgumentParser(prog="tillbook", description="Reports from till exports.")
     parser.add_argument("--master", help="Spark master, unless spark-submit provides one")
     parser.add_argument(
         "--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON file of business rules"

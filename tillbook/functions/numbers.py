@@ -55,8 +55,12 @@ def _read_number(
     limit = F.when(digits.rlike(_LEADING_NINE), 2 * MAGNITUDE_LIMIT).otherwise(MAGNITUDE_LIMIT)
     # A decimal cast of 1e-999999999 would spell out all of its digits.
     checked = F.when(size < 1e-4, 0).when(size < limit, general(digits))
-    return F.when(digits.rlike(_PLAIN_NOTATION), plain(digits)).when(
-        is_decimal_notation(digits), checked
+    return (
+        # Most discounts are 0 and most quantities 1, which spares half of all parsing.
+        F.when(text.isin("0", "0.0"), 0)
+        .when(text.isin("1", "1.0"), 1)
+        .when(digits.rlike(_PLAIN_NOTATION), plain(digits))
+        .when(is_decimal_notation(digits), checked)
     )
 
 

@@ -44,9 +44,9 @@ def backfill_reports(
     with scratch_scope(spark):
         whole_range = Period.month_range(pending[0], pending[-1])
         digest = materialize(report_digest(judge_export(export, rules), whole_range))
-        publish_quarantine(store, rejected_rows(digest), export, strict=False)
-        days = _stored_form(DailyReport(digest.where("reason IS NULL"), whole_range, rules))
-        days = materialize(days)
+        publish_quarantine(store, rejected_rows(digest), export)
+        report = DailyReport(digest.where("reason IS NULL"), whole_range, rules)
+        days = materialize(_stored_form(report))
         year_month = F.col("year_month")
         for start in range(0, len(pending), months_per_commit):
             months = pending[start : start + months_per_commit]

@@ -28,13 +28,14 @@ def update_totals(
 ) -> list[tuple[str, str]]:
     """Add the rows that follow those already counted; return the changed ``(branch, month)``.
 
-    ``export`` may hold the earlier rows too: the scan skips them by ``row_id``.
+    ``export`` may hold the earlier rows too: the scan skips them by ``row_id``. The changes are
+    also recorded in the store's progress, for whoever reissues the reports.
     """
     spark = export.sparkSession
     store = Store(spark, store_dir)
     with scratch_scope(spark):
         changed = add_new_rows(store, export, TOTALS_KEYS, rules)
-    store.commit()
+    store.commit(last_changed=changed)
     return changed
 
 
@@ -70,6 +71,6 @@ def add_new_rows(
 
     (newest_row_id,) = new_rows.agg(F.max("row_id")).first()
     if newest_row_id is not None:
-        store.progress["last_row_id"] = newest_row_id
-        store.progress["inherited"] = inherited | handed_down(new_rows, JUDGED_FIELDS, newest_row_id)
+        inherited |= handed_down(new_rows, JUDGED_FIELDS, newest_row_id)
+        store.progress.update(last_row_id=newest_row_id, inherited=inherited)
     return changed

@@ -32,7 +32,9 @@ def validate_export(
     return rejects
 
 
-def publish_quarantine(store: Store, rejects: DataFrame, export: DataFrame, *, strict: bool) -> None:
+def publish_quarantine(
+    store: Store, rejects: DataFrame, export: DataFrame, *, strict: bool = False
+) -> None:
     """Replace the store's quarantine table and commit. A strict run stops only afterwards."""
     store.replace(QUARANTINE, with_raw_text(rejects, export))
     store.commit()

@@ -12,7 +12,7 @@ _LONGEST_MONTH = 31
 
 
 def standard_template(blocks: Sequence[Block], rules: SalesRules) -> Template:
-    """Headings above the blocks, a row of totals below them, and a panel for the month's targets."""
+    """Headings above the blocks, a row of totals below them, and a panel for the targets."""
     totals_row = max(block.row + block.header for block in blocks) + _LONGEST_MONTH
     cells = {}
     total_of = {}

@@ -13,8 +13,14 @@ def quoted(name: str) -> str:
 
 
 def sums(names: Iterable[str]) -> list[Column]:
-    """The sum of each column under its own name; 0 where there is nothing to add."""
-    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in map(quoted, names)]
+    """The sum of each column under its own name; 0 where there is nothing to add.
+
+    Zeros are skipped: most adjustments are 0, and adding to a wide decimal is slow.
+    """
+    return [
+        F.expr(f"coalesce(sum({name}) FILTER (WHERE {name} != 0), 0) AS {name}")
+        for name in map(quoted, names)
+    ]
 
 
 def sum_where(condition: Column, name: str) -> Column:

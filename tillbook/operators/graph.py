@@ -14,8 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every component into a star around its smallest node. Neighbourhoods are only aggregated and
     joined, never collected, so a node may have any degree.
     """
-    first, second = edges.columns
-    ordered = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    ordered = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     links = materialize(ordered.where("high > low").distinct())
     while not _is_stars(links):
         links = materialize(_small_star(_large_star(links)))

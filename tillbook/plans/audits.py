@@ -78,7 +78,7 @@ def line_arithmetic_errors(export: DataFrame) -> DataFrame:
     def units(amount: str, decimals: int) -> str:
         return f"cast(({amount}) * 1e{decimals}BD AS decimal({10 + decimals},0))"
 
-    # The product has up to 25 digits before the point and 11 after it. Spark would round a
+    # The product has up to 25 digits before the point and 11 after it. Spark would shorten a
     # decimal that wide, so it is worked out in whole units of its last place.
     factors = (units(name, 3) for name in ("unit_price", "quantity", "100 - discount_pct"))
     return (

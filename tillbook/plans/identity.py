@@ -1,14 +1,18 @@
 """Linking differently typed names of one customer, so that their history is not split."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import name_key, typo_keys
 from tillbook.operators.graph import ancestors
+from tillbook.operators.sizing import spread
 from tillbook.storage.scratch import materialize
 
 # A spelling is only taken for a slip if it was used once, or the other this many times as often.
 USUAL_SPELLING_FACTOR = 3
+# Typos are looked for in personal names. In a very short or a numbered name, one character is
+# all that tells two customers apart.
+PERSONAL_NAME = r"\A[^0-9]{6,200}\z"
 
 
 def resolve_customers(orders: DataFrame) -> DataFrame:
@@ -23,12 +27,8 @@ def resolve_customers(orders: DataFrame) -> DataFrame:
         orders.groupBy("customer", "branch").count().withColumn("key", name_key(F.col("customer")))
     )
     spellings = typed.groupBy("key", "customer").agg(F.sum("count").alias("order_count"))
-    keys = materialize(
-        spellings.groupBy("key").agg(
-            F.sum("order_count").alias("uses"),
-            F.expr("min_by(customer, struct(-order_count, length(customer), customer)) AS spelling"),
-        )
-    )
+    usual = F.expr("min_by(customer, struct(-order_count, length(customer), customer)) AS spelling")
+    keys = materialize(spellings.groupBy("key").agg(F.sum("order_count").alias("uses"), usual))
     # Corrections lead to ever more used keys, so the most used ancestor ends a chain of them.
     corrected = (
         ancestors(_corrections(typed, keys))
@@ -55,16 +55,20 @@ def _corrections(typed: DataFrame, keys: DataFrame) -> DataFrame:
     All keys of a branch that share a typo hash are one typo apart, and only the most used of them
     can be the one meant. Taking that maximum is exact and needs no comparison of pairs.
     """
-    in_branch = typed.dropna().groupBy("key", "branch").agg(F.sum("count").alias("count"))
-    homes = in_branch.groupBy("key").agg(F.expr("max_by(branch, struct(count, branch)) AS home"))
     hashed = materialize(
-        keys.select("key", "uses", typo_keys(F.col("key")).alias("hashes"))
-        .join(homes, "key")
-        .join(in_branch, "key")
-        .selectExpr("key", "uses", "branch", "branch = home AS at_home", "hashes")
-    ).selectExpr("key", "uses", "at_home", "branch", "explode(hashes) AS hash")
-    shared = hashed.groupBy("branch", "hash").count().where("count > 1")
-    neighbours = materialize(hashed.join(materialize(shared), ["branch", "hash"], "left_semi"))
+        spread(keys.where(F.col("key").rlike(PERSONAL_NAME)), "key").select(
+            "key", "uses", F.explode(typo_keys(F.col("key"))).alias("hash")
+        )
+    )
+    shared = materialize(hashed.groupBy("hash").count().where("count > 1"))
+    most_frequented = Window.partitionBy("key").orderBy(F.desc("count"), "branch")
+    branches = (
+        typed.dropna()
+        .groupBy("key", "branch")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("at_home", F.row_number().over(most_frequented) == 1)
+    )
+    neighbours = materialize(hashed.join(shared, "hash", "left_semi").join(branches, "key"))
     most_used = neighbours.groupBy("branch", "hash").agg(F.expr("max(struct(uses, key)) AS meant"))
     slips = materialize(
         neighbours.where("at_home")

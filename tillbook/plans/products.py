@@ -115,7 +115,7 @@ def discount_response(lines: DataFrame, min_lines: int = 30) -> DataFrame:
         .groupBy("product_category")
         .agg(
             F.count("*").alias("line_count"),
-            F.expr("regr_slope(quantity, discount_pct) AS slope"),
+            F.expr(f"if({varies}, regr_slope(quantity, discount_pct), 0) AS slope"),
             F.expr("regr_intercept(quantity, discount_pct) AS intercept"),
             F.expr(f"if({varies}, regr_r2(quantity, discount_pct), NULL) AS r_squared"),
             F.expr("min(discount_pct) < max(discount_pct) AS has_contrast"),

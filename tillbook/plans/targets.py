@@ -47,7 +47,7 @@ def target_attainment(lines: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def month_to_date_pacing(lines: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each day of a trading month: sales so far, where that pace ends, and the target so far."""
+    """Each day of a trading month with sales and target so far, and where that pace ends."""
     keys = ["branch", "year_month"]
     daily = lines.groupBy(*keys, "date").agg(F.sum("total").alias("sales"))
     so_far = F.sum("sales").over(Window.partitionBy(*keys).orderBy("date"))

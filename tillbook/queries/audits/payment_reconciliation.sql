@@ -1,6 +1,7 @@
 -- uses: export_source, lines, payments
 SELECT branch, date, payment_type, coalesce(sold, 0)::DOUBLE AS reported,
-    coalesce(paid, 0)::DOUBLE AS taken, (coalesce(paid, 0) - coalesce(sold, 0))::DOUBLE AS difference
+    coalesce(paid, 0)::DOUBLE AS taken,
+    (coalesce(paid, 0) - coalesce(sold, 0))::DOUBLE AS difference
 FROM (SELECT branch, date, payment_type, sum(total) AS sold FROM lines GROUP BY ALL)
 FULL JOIN (
     SELECT branch, paid_at::DATE AS date, payment_type, sum(amount) AS paid

@@ -8,5 +8,6 @@ SELECT cohort, CAST(datediff('month', first_date, date) AS INTEGER) AS months_la
     count(DISTINCT customer) AS active_customers, active_customers / cohort_size AS retention,
     sum(amount)::DOUBLE AS sales
 FROM paying
-JOIN (SELECT cohort, count(DISTINCT customer) AS cohort_size FROM paying GROUP BY ALL) USING (cohort)
+JOIN (SELECT cohort, count(DISTINCT customer) AS cohort_size FROM paying GROUP BY ALL)
+    USING (cohort)
 GROUP BY cohort, months_later, cohort_size

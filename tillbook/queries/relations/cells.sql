@@ -6,7 +6,8 @@ cells(branch, row_idx, col_idx, num_value, text_value) AS (
         FROM july_report
         UNION ALL
         SELECT branch, day(date) + 3,
-            unnest([4, 5, 6, 7, 8, 9, 12, 13, 14, 15, 16, 17, 26 + (SELECT count(*) FROM app_types)]),
+            unnest([4, 5, 6, 7, 8, 9, 12, 13, 14, 15, 16, 17,
+                    26 + (SELECT count(*) FROM app_types)]),
             unnest([cash_p, card_p, credit_note_p, loyalty_p, discount_p, refunds_p,
                     cash_g, card_g, credit_note_g, loyalty_g, discount_g, refunds_g, app_total]),
             NULL

@@ -8,11 +8,13 @@ upload_records AS (
             regexp_extract_all(record || ',', '((?:"[^"]*")+|[^,]*),', 1),
             lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
     FROM (
-        SELECT upload_id, unnest(records) AS record, generate_subscripts(records, 1) - 1 AS record_no
+        SELECT upload_id, unnest(records) AS record,
+            generate_subscripts(records, 1) - 1 AS record_no
         FROM (
             SELECT upload_id,
                 list_filter(
-                    regexp_extract_all(text || chr(13) || chr(10), '((?:"[^"]*"|[^"\n])*?)\r?\n', 1),
+                    regexp_extract_all(
+                        text || chr(13) || chr(10), '((?:"[^"]*"|[^"\n])*?)\r?\n', 1),
                     lambda record: record <> '') AS records
             FROM upload_texts
         )

@@ -89,7 +89,7 @@ def zero_fill_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grooming table with the sheet's payment columns, as zeros if the data has no such type."""
+    """The grooming table with the sheet's payment columns, as zeros for an unused type."""
     grooming = totals.channel_pivots(_lines(spark, data_dir))[GROOMING]
     wanted = list(_COUNTER_COLUMNS.values())
     return with_doubles(columns.ensure_columns(grooming, wanted).select(*SALESPERSON_DAY, *wanted))

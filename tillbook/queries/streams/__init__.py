@@ -20,9 +20,9 @@ def stream_branch_day_sales(spark: SparkSession, data_dir: str, *, batches: int
 
 def stream_upload_intake(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """The ledger of uploads, each validated and reported as it comes in."""
-    uploads = Feed(Tables(spark, data_dir).uploads(), "uploaded_at", scratch_location(spark, "inbox"))
-    store_dir = scratch_location(spark, "intake")
-    replay([uploads], partial(intake.start_upload_intake, spark, uploads.inbox, store_dir), batches)
+    inbox, store_dir = scratch_location(spark, "inbox"), scratch_location(spark, "intake")
+    feed = Feed(Tables(spark, data_dir).uploads(), "uploaded_at", inbox)
+    replay([feed], partial(intake.start_upload_intake, spark, inbox, store_dir), batches)
     return with_doubles(intake.read_ledger(spark, store_dir))
 
 

@@ -1,7 +1,8 @@
 -- uses: payments, targets
 WITH running AS (
     SELECT *, strftime(paid_at, '%Y-%m') AS year_month,
-        sum(amount) OVER (PARTITION BY branch, year_month ORDER BY received_at, payment_id) AS so_far
+        sum(amount) OVER (PARTITION BY branch, year_month ORDER BY received_at, payment_id)
+            AS so_far
     FROM payments WHERE pos_name IS NOT NULL AND amount IS NOT NULL AND paid_at IS NOT NULL
 )
 SELECT branch, year_month, t.target::DOUBLE AS target, payment_id, received_at,

@@ -66,7 +66,9 @@ def write_branch_csv(
         return publish(folder, staged, prefix, "csv", schema=table.schema.jsonValue())
 
 
-def read_branch_csv(spark: SparkSession, output_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def read_branch_csv(
+    spark: SparkSession, output_dir: str, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
     """The rows of the files that the latest run wrote."""
     folder = Folder(spark, output_dir)
     manifest = json.loads(folder.read(_manifest_name(prefix, "csv")))

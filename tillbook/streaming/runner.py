@@ -51,8 +51,8 @@ def start_stream(
                 apply_batch(store, rows)
                 store.commit(batch_id=batch_id)
 
-    writer = stream.writeStream.foreachBatch(run_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
     with _settings_unless_chosen(spark, STATE_SETTINGS if stateful else {}):
         return writer.start(checkpointLocation=f"{store_dir}/stream")
 
