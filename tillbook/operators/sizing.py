@@ -1,6 +1,9 @@
 """What the session knows about the size of a table and of the cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Less than this much compressed input is not worth a task of its own.
+_SMALLEST_TASK_BYTES = 32 * 1024
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -8,10 +11,19 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def useful_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions, but on a single machine no more than it has cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return min(configured, context.defaultParallelism)
+    return configured
+
+
 def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Partition by the keys over all shuffle partitions.
+    """Partition by the keys for work that is long in proportion to its bytes.
 
-    With a fixed count, Spark does not merge partitions that are small in bytes but long in work.
+    Left to itself, Spark would merge such partitions by their size and leave cores idle.
     """
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return table.repartition(partitions, *keys)
+    worthwhile = estimated_bytes(table) // _SMALLEST_TASK_BYTES + 1
+    return table.repartition(min(useful_partitions(table.sparkSession), worthwhile), *keys)

@@ -1,11 +1,13 @@
 """Running a stream into a store so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.sizing import useful_partitions
 from tillbook.storage.scratch import materialize, scratch_scope
 from tillbook.storage.store import Store
 
@@ -17,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 def read_stream(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream."""
@@ -53,18 +57,30 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
-    with _settings_unless_chosen(spark, STATE_SETTINGS if stateful else {}):
+    with _state_settings(spark) if stateful else nullcontext():
         return writer.start(checkpointLocation=f"{store_dir}/stream")
 
 
 @contextmanager
-def _settings_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be taken back after."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings for state, except where its owner has chosen others.
+
+    A query copies the settings when it starts, so they are taken back right afterwards.
+    """
+    with _settings_lock:
+        wanted = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        wanted["spark.sql.shuffle.partitions"] = str(useful_partitions(spark))
+        before = {name: spark.conf.get(name, None) for name in wanted}
+        try:
+            _configure(spark, wanted)
+            yield
+        finally:
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
