@@ -9,9 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, line
+from tests.builders import frame, numbered, order, tuples
 from tillbook.functions import dates, numbers, sales, text
-from tillbook.plans.cleaning import read_numbers
+from tillbook.plans.lines import sales_lines
 from tillbook.rules import SalesRules
 from tillbook.sources.schemas import EXPORT_SCHEMA
 
@@ -21,6 +21,11 @@ def applied(spark, function, texts):
     return dict(table.select("value", function(F.col("value"))).collect())
 
 
+def judged(spark, rows, *names):
+    lines = sales_lines(frame(spark, numbered(rows), EXPORT_SCHEMA))
+    return [row[1:] for row in tuples(lines, "row_id", *names)]
+
+
 def plain_number(value):
     digits = value.replace("'", "").strip(" ")
     if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", digits):
@@ -92,11 +97,8 @@ def test_payment_types_and_channels(spark):
         ("Talabat Credit", "Grooming Service", "Credit|Talabat", "grooming"),
         ("Card Terminal", "All / Grooming Service", "Card", "product"),
     ]
-    payment_type = sales.payment_type_of(F.col("journal"))
-    found = frame(spark, cases, "journal string, category string").select(
-        "*", payment_type, sales.channel_of(F.col("category"), payment_type)
-    )
-    assert list(map(tuple, found.collect())) == cases
+    rows = [order("o", journal=journal, product_category=kind) for journal, kind, *_ in cases]
+    assert judged(spark, rows, "payment_type", "channel") == [case[2:] for case in cases]
 
 
 def test_payment_words_are_parameters(spark):
@@ -123,11 +125,9 @@ def test_adjustments_keep_their_signs_and_all_decimals(spark):
         (big, big, big, "0", "Item", "Food", "0", "9999999970000000029999999.99", "0"),
     ]
     names = "unit_price quantity discount_pct discount_fixed product_name product_category".split()
-    rows = frame(spark, [line(**dict(zip(names, case))) for case in cases], EXPORT_SCHEMA)
-    found = read_numbers(rows).withColumns(sales.line_adjustments())
-    assert list(map(tuple, found.select("loyalty", "discount", "refunds").collect())) == [
-        tuple(map(Decimal, case[6:])) for case in cases
-    ]
+    rows = [order("o", **dict(zip(names, case))) for case in cases]
+    expected = [tuple(map(Decimal, case[6:])) for case in cases]
+    assert judged(spark, rows, "loyalty", "discount", "refunds") == expected
 
 
 def test_name_keys_ignore_case_accents_and_spacing(spark):

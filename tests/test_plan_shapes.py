@@ -39,7 +39,7 @@ def test_the_fill_shuffles_rows_once_and_scans_only_twice(plan_at_scale):
 def test_unused_columns_are_not_read_and_numbers_are_parsed_once(plan_at_scale):
     plan = plan_at_scale("order_totals")
     assert not re.search("ReadSchema: .*(customer|status|order_total|external_id)", plan)
-    assert sum("replace(subtotal" in node for node in plan.splitlines()) == 1
+    assert sum("RLIKE(subtotal" in node for node in plan.splitlines()) == 1
 
 
 def test_lookups_reach_the_scan(plan_at_scale):

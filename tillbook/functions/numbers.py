@@ -48,19 +48,25 @@ def read_whole_number(text: Column) -> Column:
 def _read_number(
     text: Column, plain: Callable[[Column], Column], general: Callable[[Column], Column]
 ) -> Column:
-    """Convert ordinary numbers directly; check the size of all others before converting them."""
-    digits = strip_apostrophes(text)
-    size = F.abs(digits.try_cast("double"))
-    # As a double, 999999999.99999999 is the limit itself; its first digit tells the two apart.
-    limit = F.when(digits.rlike(_LEADING_NINE), 2 * MAGNITUDE_LIMIT).otherwise(MAGNITUDE_LIMIT)
-    # A decimal cast of 1e-999999999 would spell out all of its digits.
-    checked = F.when(size < 1e-4, 0).when(size < limit, general(digits))
+    """Convert ordinary numbers directly; clean and check all others first."""
+
+    def unusual(raw: Column) -> Column:
+        digits = strip_apostrophes(raw)
+        size = F.abs(digits.try_cast("double"))
+        # As a double, 999999999.99999999 is the limit itself; its first digit tells the two apart.
+        limit = F.when(digits.rlike(_LEADING_NINE), 2 * MAGNITUDE_LIMIT).otherwise(MAGNITUDE_LIMIT)
+        # A decimal cast of 1e-999999999 would spell out all of its digits.
+        checked = F.when(size < 1e-4, 0).when(size < limit, general(digits))
+        return F.when(is_decimal_notation(digits), checked)
+
     return (
         # Most discounts are 0 and most quantities 1, which spares half of all parsing.
         F.when(text.isin("0", "0.0"), 0)
         .when(text.isin("1", "1.0"), 1)
-        .when(digits.rlike(_PLAIN_NOTATION), plain(digits))
-        .when(is_decimal_notation(digits), checked)
+        .when(text.rlike(_PLAIN_NOTATION), plain(text))
+        # Inside a lambda, the rare case adds nothing to the generated code. Spelt out for five
+        # columns it makes a method so long that the JVM is slow to compile it.
+        .otherwise(F.transform(F.array(text), unusual)[0])
     )
 
 

@@ -47,10 +47,12 @@ def payment_type_of(journal: Column, rules: SalesRules = DEFAULT_RULES) -> Colum
     )
 
 
-def channel_of(category: Column, payment_type: Column, rules: SalesRules = DEFAULT_RULES) -> Column:
+def channel_of(
+    is_grooming: Column, payment_type: Column, rules: SalesRules = DEFAULT_RULES
+) -> Column:
     """Grooming however it was paid; otherwise product at the counter and app elsewhere."""
     return (
-        F.when(category == rules.grooming_category, GROOMING)
+        F.when(is_grooming, GROOMING)
         .when(payment_type.isin(*rules.shop_payment_types), PRODUCT)
         .otherwise(APP)
     )
@@ -65,7 +67,7 @@ def sale_type_of(channel: Column, payment_type: Column) -> Column:
     )
 
 
-def line_adjustments(rules: SalesRules = DEFAULT_RULES) -> dict[str, Column]:
+def line_adjustments(redeems_points: Column) -> dict[str, Column]:
     """What a cleaned line gives away, by kind. Signs are never clamped.
 
     A line with a negative price is a reduction: ``loyalty`` if it redeems points, otherwise
@@ -77,9 +79,6 @@ def line_adjustments(rules: SalesRules = DEFAULT_RULES) -> dict[str, Column]:
     gross = (price * quantity).cast("decimal(22,3)")
     rate = F.expr("cast(discount_pct * 0.01BD as decimal(13,5))")
     is_reduction = price < 0
-    redeems_points = F.col("product_name").contains(rules.loyalty_product_word) & F.col(
-        "product_category"
-    ).contains(rules.loyalty_category_word)
 
     def given_away(condition: Column) -> Column:
         return F.when(condition, -gross).otherwise(0)

@@ -45,10 +45,10 @@ def with_columns_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFr
     The optimizer copies a projected expression into every filter that uses it. It leaves the
     output of a generator alone, so these are computed once per row.
     """
-    order = list(dict.fromkeys([*table.columns, *columns]))
-    kept = [quoted(name) for name in order if name not in columns]
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return table.select(*kept, F.inline(F.array(computed))).selectExpr(*map(quoted, order))
+    computed = table.withColumns(dict(columns))
+    others = [quoted(name) for name in computed.columns if name not in columns]
+    generated = f"inline(array(struct({', '.join(map(quoted, columns))})))"
+    return computed.selectExpr(*others, generated).selectExpr(*map(quoted, computed.columns))
 
 
 def with_doubles(table: DataFrame) -> DataFrame:

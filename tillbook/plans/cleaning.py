@@ -24,18 +24,33 @@ INHERITED_COLUMNS = tuple(name for name in EXPORT_COLUMNS if name not in LINE_NU
 def clean_export(
     export: DataFrame,
     ordering: Ordering | None = None,
-    inherited: Mapping[str, str] | None = None,
+    *,
+    readings: Mapping[str, Column] | None = None,
+    marks: Sequence[str] = (),
 ) -> DataFrame:
     """Drop rows without a subtotal, fill the rest down and read their numbers.
 
     Args:
         export: Raw rows. Columns beyond the export's own are passed through.
         ordering: The order of the rows; by default one sequence by ``row_id``.
-        inherited: Values that earlier rows, which are not part of ``export``, hand down.
+        readings: Further columns that each interpret one inherited field and are null exactly
+            where it is. They are computed on the row that states the field and filled down with
+            it, so a query that needs only them does not shuffle the text.
+        marks: Further columns of ``export`` to fill down, also from rows without a subtotal.
     """
     require_export_columns(export)
-    filled = fill_fields(zero_missing_numbers(rows_with_subtotal(export)), ordering)
-    return read_numbers(filled.fillna(dict(inherited)) if inherited else filled)
+    readings = dict(readings or {})
+    rows = _blank_rows_without_subtotal(export) if marks else rows_with_subtotal(export)
+    ordering = ordering or Ordering.by_id(export, "row_id")
+    filled = fill_fields(rows.withColumns(readings), ordering, also=[*readings, *marks])
+    return read_numbers(zero_missing_numbers(rows_with_subtotal(filled) if marks else filled))
+
+
+def _blank_rows_without_subtotal(export: DataFrame) -> DataFrame:
+    """Keep the rows without a subtotal for the fill, but let them pass on none of their fields."""
+    return export.withColumns(
+        {name: F.expr(f"if(subtotal IS NULL, NULL, {name})") for name in INHERITED_COLUMNS}
+    )
 
 
 def rows_with_subtotal(export: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sorting cleaned rows into excluded rows, rejected rows and reportable sales lines."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import sales
 from tillbook.functions.dates import leading_date
-from tillbook.operators.columns import with_columns_once
+from tillbook.operators.ordered import Ordering
 from tillbook.plans.cleaning import LINE_NUMBERS, clean_export
 from tillbook.rules import DEFAULT_RULES, MEASURES, SalesRules
 
@@ -21,10 +22,20 @@ MISSING_FIELD = "missing_field"
 BAD_DATE = "bad_date"
 MISSING_KEY = "missing_key"
 
-_REQUIRED_FIELDS = ("product_name", "product_category", "order_date", "journal")
-_KEY_FIELDS = ("pos_name", "salesperson")
 # The inherited fields that a row's fate, keys and measures depend on.
-JUDGED_FIELDS = (*_REQUIRED_FIELDS, *_KEY_FIELDS)
+JUDGED_FIELDS = (
+    "pos_name",
+    "order_date",
+    "salesperson",
+    "journal",
+    "product_name",
+    "product_category",
+)
+
+# Bits for the kinds of words that a product's name or category can hold.
+_EXCLUDED, _LOYALTY, _GROOMING = 1, 2, 4
+# An order date that is no real date must be inherited like any other, so it cannot be null.
+_NO_REAL_DAY = -(2**31)
 
 IS_LINE = "exclusion IS NULL AND reason IS NULL"
 
@@ -48,25 +59,20 @@ LINE_COLUMNS = (
 )
 
 
-def judge_rows(cleaned: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
-    """Add to every cleaned row its fate, its report keys and its measures.
+def judge_export(
+    export: DataFrame,
+    rules: SalesRules = DEFAULT_RULES,
+    ordering: Ordering | None = None,
+    marks: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of :func:`clean_export`, each with its fate, its report keys and its measures.
 
     At most one of ``exclusion`` and ``reason`` is set; a row with neither is a sales line. The
     keys are ``branch``, ``date``, ``year_month``, ``payment_type``, ``channel`` and ``sale_type``.
     The measures are ``total`` and those of :func:`tillbook.functions.sales.line_adjustments`.
     """
-    dated = with_columns_once(cleaned, {"date": leading_date(F.col("order_date"))})
-    payment_type = F.col("payment_type")
-    return (
-        dated.withColumns(_row_columns(rules))
-        .withColumn("channel", sales.channel_of(F.col("product_category"), payment_type, rules))
-        .withColumn("sale_type", sales.sale_type_of(F.col("channel"), payment_type))
-    )
-
-
-def judge_export(export: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
-    """Clean a raw export and judge its rows."""
-    return judge_rows(clean_export(export), rules)
+    cleaned = clean_export(export, ordering, readings=_field_readings(rules), marks=marks)
+    return cleaned.withColumns(_judgements(rules)).drop("_day", "_name_words", "_category_words")
 
 
 def sales_lines(export: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
@@ -88,37 +94,71 @@ def with_raw_text(rejects: DataFrame, export: DataFrame) -> DataFrame:
 
 
 def is_excluded_product(rules: SalesRules = DEFAULT_RULES) -> Column:
-    """Whether a row's product name rules it out. A missing name does not."""
-    return F.ifnull(
-        sales.contains_any(F.col("product_name"), rules.excluded_product_words), F.lit(False)
-    )
+    """Whether a row's product name rules it out; null without a name."""
+    return sales.contains_any(F.col("product_name"), rules.excluded_product_words)
 
 
 def is_excluded_category(rules: SalesRules = DEFAULT_RULES) -> Column:
-    """Whether a row's category rules it out. A missing category does not."""
-    return F.ifnull(
-        sales.contains_any(F.col("product_category"), rules.excluded_category_words), F.lit(False)
-    )
+    """Whether a row's category rules it out; null without a category."""
+    return sales.contains_any(F.col("product_category"), rules.excluded_category_words)
 
 
 @cache
-def _row_columns(rules: SalesRules) -> dict[str, Column]:
+def _field_readings(rules: SalesRules) -> dict[str, Column]:
+    """What the report needs of each inherited field, in far fewer bytes than its text."""
+    name, category = F.col("product_name"), F.col("product_category")
+    order_date, journal = F.col("order_date"), F.col("journal")
+
+    def bits(found: dict[int, Column]) -> Column:
+        return sum(F.when(holds, bit).otherwise(0) for bit, holds in found.items())
+
+    name_words = {
+        _EXCLUDED: is_excluded_product(rules),
+        _LOYALTY: name.contains(rules.loyalty_product_word),
+    }
+    category_words = {
+        _EXCLUDED: is_excluded_category(rules),
+        _LOYALTY: category.contains(rules.loyalty_category_word),
+        _GROOMING: category == rules.grooming_category,
+    }
+    day = F.ifnull(F.unix_date(leading_date(order_date)), F.lit(_NO_REAL_DAY))
+    return {
+        "branch": sales.branch_of(F.col("pos_name")),
+        "year_month": F.substring(order_date, 1, 7),
+        "payment_type": F.when(journal.isNotNull(), sales.payment_type_of(journal, rules)),
+        "_day": F.when(order_date.isNotNull(), day),
+        "_name_words": F.when(name.isNotNull(), bits(name_words)),
+        "_category_words": F.when(category.isNotNull(), bits(category_words)),
+    }
+
+
+@cache
+def _judgements(rules: SalesRules) -> dict[str, Column]:
     def lacks(*names: str) -> Column:
         return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 
-    product, category = is_excluded_product(rules), is_excluded_category(rules)
+    def says(words: str, bit: int) -> Column:
+        return F.expr(f"({words} & {bit}) <=> {bit}")
+
+    is_coupon, is_bathclub = says("_name_words", _EXCLUDED), says("_category_words", _EXCLUDED)
+    redeems_points = says("_name_words", _LOYALTY) & says("_category_words", _LOYALTY)
+    has_real_day = F.col("_day") != _NO_REAL_DAY
     reason = (
-        F.when(lacks(*LINE_NUMBERS), BAD_NUMBER)
-        .when(lacks(*_REQUIRED_FIELDS), MISSING_FIELD)
-        .when(lacks("date"), BAD_DATE)
-        .when(lacks(*_KEY_FIELDS), MISSING_KEY)
+        F.when(is_coupon | is_bathclub, None)
+        .when(lacks(*LINE_NUMBERS), BAD_NUMBER)
+        .when(lacks("_name_words", "_category_words", "_day", "payment_type"), MISSING_FIELD)
+        .when(~has_real_day, BAD_DATE)
+        .when(lacks("branch", "salesperson"), MISSING_KEY)
     )
+    payment_type = F.col("payment_type")
+    channel = sales.channel_of(says("_category_words", _GROOMING), payment_type, rules)
     return {
-        "exclusion": F.when(product, GIFT_COUPON).when(category, BATHCLUB),
-        "reason": F.when(reason.isNotNull() & ~product & ~category, reason),
-        "branch": sales.branch_of(F.col("pos_name")),
-        "year_month": F.when(F.isnotnull("date"), F.substring("order_date", 1, 7)),
-        "payment_type": sales.payment_type_of(F.col("journal"), rules),
+        "exclusion": F.when(is_coupon, GIFT_COUPON).when(is_bathclub, BATHCLUB),
+        "reason": reason,
+        "date": F.when(has_real_day, F.date_from_unix_date("_day")),
+        "year_month": F.when(has_real_day, F.col("year_month")),
+        "channel": channel,
+        "sale_type": sales.sale_type_of(channel, payment_type),
         "total": F.col("subtotal"),
-        **sales.line_adjustments(rules),
+        **sales.line_adjustments(redeems_points),
     }

@@ -16,7 +16,7 @@ from tillbook.functions.sales import branch_of
 from tillbook.operators.columns import with_columns_once, zero_fill
 from tillbook.operators.ordered import Ordering, fill_down
 from tillbook.plans import cleaning
-from tillbook.plans.lines import IS_LINE, judge_rows
+from tillbook.plans.lines import IS_LINE, judge_export
 from tillbook.rules import DEFAULT_RULES, SalesRules
 
 SUMMARY_COLUMNS = (
@@ -135,13 +135,8 @@ def sales_lines_with_order(
     header = _header_columns()
     own = [header[name].alias(f"own_{name}") for name in own_fields]
     order = F.when(F.expr(_OPENS_ORDER), F.struct(F.col("row_id").alias("order_row"), *own))
-    # A row without a subtotal opens its order, but hands none of its fields to the report.
-    blanked = {
-        name: F.expr(f"if(subtotal IS NULL, NULL, {name})") for name in cleaning.INHERITED_COLUMNS
-    }
-    filled = cleaning.fill_fields(export.withColumns({"_order": order, **blanked}), also=["_order"])
-    rows = cleaning.zero_missing_numbers(cleaning.rows_with_subtotal(filled))
-    lines = judge_rows(cleaning.read_numbers(rows), rules).where(IS_LINE)
+    marked = export.withColumn("_order", order)
+    lines = judge_export(marked, rules, marks=["_order"]).where(IS_LINE)
     return lines.select("*", "_order.*").drop("_order")
 
 

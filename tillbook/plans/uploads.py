@@ -14,8 +14,8 @@ from tillbook.operators.columns import sum_where, sums, zero_fill
 from tillbook.operators.graph import connected_components
 from tillbook.operators.ordered import Ordering, fill_down, shift_down
 from tillbook.plans import totals
-from tillbook.plans.cleaning import clean_export, exact_number
-from tillbook.plans.lines import MISSING_KEY, judge_rows
+from tillbook.plans.cleaning import exact_number
+from tillbook.plans.lines import MISSING_KEY, judge_export
 from tillbook.plans.report import APP_TOTAL
 from tillbook.rules import ADJUSTMENTS, APP, DEFAULT_RULES, GROOMING, MEASURES, PRODUCT, SalesRules
 from tillbook.sources.uploads import describe_uploads, scan_uploads
@@ -47,9 +47,8 @@ def upload_digest(uploads: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Data
     dated only where the date lies in the month that starts on ``first_day``.
     """
     records = scan_uploads(with_period(uploads), keep=["first_day"])
-    cleaned = clean_export(records.withColumn("row_id", F.col("record_no")), _IN_FILE_ORDER)
     return (
-        judge_rows(cleaned, rules)
+        judge_export(records.withColumn("row_id", F.col("record_no")), rules, _IN_FILE_ORDER)
         .where("exclusion IS NULL")
         .groupBy(
             "upload_id",

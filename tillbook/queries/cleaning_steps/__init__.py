@@ -66,12 +66,13 @@ def normalize_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclude_gift_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows that do not sell a gift coupon."""
     cleaned = cleaning.clean_export(Tables(spark, data_dir).export())
-    return with_doubles(cleaned.where(~lines.is_excluded_product()))
+    return with_doubles(cleaned.where(~lines.is_excluded_product().eqNullSafe(True)))
 
 
 def exclude_bathclub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows that sell neither a gift coupon nor a bath club subscription."""
-    return exclude_gift_coupons(spark, data_dir).where(~lines.is_excluded_category())
+    rows = exclude_gift_coupons(spark, data_dir)
+    return rows.where(~lines.is_excluded_category().eqNullSafe(True))
 
 
 def line_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
