@@ -16,7 +16,8 @@ from tillbook.errors import ConcurrentWriteError, TillbookError
 from tillbook.storage.branch_files import read_branch_csv, write_branch_csv
 from tillbook.storage.scratch import checkpoint_root, materialize, scratch_scope
 from tillbook.storage.store import Store
-from tillbook.storage.workbook import Formula, Template, cell_name, load_template
+from tillbook.storage.workbook import load_template
+from tillbook.storage.xlsx import Formula, Template, cell_name
 
 
 def amounts(spark, *rows):
@@ -120,7 +121,7 @@ def test_filling_a_template_keeps_its_styles_and_other_cells():
         <sheetData><row r="2"><c r="B2" s="7"><f>1+1</f><v>2</v></c><c r="AA2"><v>3</v></c></row>
         <row r="10"><c r="A10"><f>SUM(B2)</f></c></row></sheetData></worksheet>"""
     parts = {"xl/worksheets/sheet1.xml": sheet, "xl/calcChain.xml": "<c/>", "xl/logo.png": "logo"}
-    template = Template(with_parts(Template.blank().content, parts))
+    template = Template(with_parts(Template.blank().filled({}), parts))
     cells = {(2, 2): 1.5, (2, 26): "=A<&>\x07", (9, 1): "", (1, 1): Formula("B2*2")}
     filled = template.filled(cells)
     assert list(read_cells(filled).items()) == [
@@ -137,7 +138,7 @@ def test_filling_a_template_keeps_its_styles_and_other_cells():
 
 def test_a_template_needs_the_report_sheet(spark, tmp_path):
     path = tmp_path / "template.xlsx"
-    path.write_bytes(Template.blank().content)
-    assert load_template(spark, path) == Template.blank()
+    path.write_bytes(Template.blank().filled({(1, 1): "Zürn"}))
+    assert read_cells(load_template(spark, path).filled({})) == {"A1": "Zürn"}
     with pytest.raises(TillbookError, match="sheet JULY"):
         load_template(spark, path, "JULY")

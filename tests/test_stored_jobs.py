@@ -1,11 +1,14 @@
 """Jobs that keep a store: stopped, repeated and reordered runs leave the same result."""
 
 import datetime as dt
+import io
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import as_csv, frame, line, numbered, order, tuples, write_export
+from tests.workbooks import read_cells
 from tillbook.jobs import uploads, warehouse
 from tillbook.jobs.backfill import backfill_reports, read_reports
 from tillbook.jobs.incremental_totals import read_totals, update_totals
@@ -111,6 +114,25 @@ def test_refused_uploads_are_quarantined_with_their_bad_records(spark, tmp_path)
     ]
 
 
+def test_each_accepted_upload_gets_an_archive_with_its_own_app_columns(spark, tmp_path):
+    in_june = order("b", "2", journal="Jebly", order_date="2021-06-30", pos_name="A/B")
+    batch = [upload(1, 8, [order("a", journal="BEC"), in_june]), upload(2, 8, [order("a")])]
+    batch += [upload(3, 8, [])]
+    stored = uploads.answer_uploads(frame(spark, batch, UPLOAD_SCHEMA), tmp_path)
+    found = {}
+    for upload_id, files, content in tuples(stored):
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            assert archive.namelist() == files
+            for file in files:
+                cells = read_cells(archive.read(file))
+                found[upload_id, file] = [cells.get(at) for at in ("D4", "Z3", "AA3", "AA4", "AB3")]
+    assert found == {
+        (1, "DSR_A%2FB.xlsx"): [0, "Jebly", "BEC", 0, "Total"],
+        (1, "DSR_North.xlsx"): [0, "Jebly", "BEC", 5, "Total"],
+        (2, "DSR_North.xlsx"): [5, "Total", None, None, None],
+    }
+
+
 def test_stored_lines_are_read_by_month_and_feed_the_plans(spark, tmp_path):
     rows = [order("a"), line("x"), order("b", "7", order_date="2021-08-01", journal="Jebly")]
     warehouse.store_lines(spark, write_export(tmp_path / "e", numbered(rows)), tmp_path)

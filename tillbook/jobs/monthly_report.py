@@ -24,7 +24,8 @@ from tillbook.sources.tables import read_export
 from tillbook.storage.branch_files import DEFAULT_PREFIX, write_branch_csv
 from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Store
-from tillbook.storage.workbook import Template, write_branch_workbooks
+from tillbook.storage.workbook import write_branch_workbooks
+from tillbook.storage.xlsx import Template
 
 # The forms that a branch's output can take.
 TABLE = "table"

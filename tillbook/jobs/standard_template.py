@@ -6,7 +6,7 @@ from tillbook.operators.layout import Block
 from tillbook.operators.reshape import label_columns
 from tillbook.plans.report import APP_TOTAL
 from tillbook.rules import APP, CHANNEL_SUFFIXES, GROOMING, PRODUCT, SalesRules
-from tillbook.storage.workbook import Cells, Formula, Template, cell_name
+from tillbook.storage.xlsx import Cells, Formula, Template, cell_name
 
 _LONGEST_MONTH = 31
 
@@ -36,15 +36,19 @@ def _heading(name: str) -> str:
 
 
 def _target_panel(top: int, total_of: dict[str, str], rules: SalesRules) -> Cells:
-    """A row per channel: an empty cell for its target, its sales, and the share attained."""
+    """A row per laid-out channel: an empty cell for its target, its sales, and the share attained."""
     counter = label_columns(rules.shop_payment_types).values()
     sales_columns = {
         channel: [name + CHANNEL_SUFFIXES[channel] for name in counter]
         for channel in (PRODUCT, GROOMING)
     } | {APP: [APP_TOTAL]}
     rows = [("Channel", "Monthly target", "Sales", "Attained")]
-    for row, (channel, names) in enumerate(sales_columns.items(), top + 1):
-        sales = "+".join(total_of.get(name, "0") for name in names) or "0"
+    for channel, names in sales_columns.items():
+        totals = [total_of[name] for name in names if name in total_of]
+        if not totals:
+            continue
+        row = top + len(rows)
+        sales = "+".join(totals)
         attained = f'IF(N(B{row})>0,C{row}/B{row},"")'
         rows.append((channel.capitalize(), None, Formula(sales), Formula(attained)))
     return {

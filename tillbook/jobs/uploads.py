@@ -1,4 +1,4 @@
-"""Jobs on uploaded exports: reading and screening them, and merging them into one export."""
+"""Jobs on uploaded exports: reading, screening and answering them, and merging them into one."""
 
 from collections.abc import Sequence
 
@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_key
 from tillbook.jobs.quarantine import QUARANTINE, UNREADABLE_FILES
-from tillbook.plans.uploads import order_versions, refused_uploads, upload_digest, upload_verdicts
+from tillbook.jobs.standard_template import standard_template
+from tillbook.plans.report import FIXED_BLOCKS
+from tillbook.plans.upload_overlaps import order_versions
+from tillbook.plans.uploads import refused_uploads, upload_cells, upload_digest, upload_verdicts
 from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.sources.schemas import EXPORT_COLUMNS, NULL_WORDS
 from tillbook.sources.uploads import scan_uploads, unreadable_uploads
 from tillbook.storage.scratch import materialize, scratch_scope
 from tillbook.storage.store import Store, partitions_of
+from tillbook.storage.workbook import workbook_archives
+from tillbook.storage.xlsx import Template
 
 VERDICTS = "verdicts"
+ARCHIVES = "archives"
 MERGED_EXPORT = "merged_export"
 
 # These identify a version of an order, and order its versions from old to new.
@@ -42,6 +48,27 @@ def screen_uploads(
     return store.read(VERDICTS)
 
 
+def answer_uploads(
+    uploads: DataFrame,
+    store_dir: str,
+    template: Template | None = None,
+    rules: SalesRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store and return, for each accepted upload, a ZIP archive of its branches' workbooks.
+
+    The archives are rows of a table rather than files, as there is no limit to their number.
+    """
+    spark = uploads.sparkSession
+    store = Store(spark, store_dir)
+    template = template or standard_template(FIXED_BLOCKS, rules)
+    with scratch_scope(spark):
+        digest = materialize(upload_digest(uploads, rules))
+        cells = upload_cells(digest, upload_verdicts(uploads, digest), rules)
+        store.replace(ARCHIVES, workbook_archives(cells, "upload_id", template))
+    store.commit()
+    return store.read(ARCHIVES)
+
+
 def merge_uploads(uploads: DataFrame, store_dir: str) -> None:
     """Upsert the uploads' orders into a stored export that holds each in its newest version.
 

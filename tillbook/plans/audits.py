@@ -1,8 +1,11 @@
 """Where the report, which trusts the export blindly, departs from what was really sold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_key
 from tillbook.operators.columns import sum_where
 from tillbook.operators.ranking import top_per_group
 from tillbook.plans import cleaning, orders
@@ -12,6 +15,8 @@ from tillbook.storage.scratch import materialize
 # Amounts that differ by no more than this are taken to agree. A SQL decimal literal.
 TOLERANCE = "0.005BD"
 
+_BOOKING_FIELDS = ("branch", "date", "salesperson")
+
 
 def sales_to_sheet_bridge(judged: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Each branch-month's exported amounts by ``outcome``: shown on the sheet, or why not."""
@@ -31,11 +36,10 @@ def sales_to_sheet_bridge(judged: DataFrame, rules: SalesRules = DEFAULT_RULES)
 
 def misbooked_lines(export: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Lines booked to another branch, day or salesperson than their own order states."""
-    fields = ("branch", "date", "salesperson")
-    pairs = [(f"{name} AS booked_{name}", f"own_{name}") for name in fields]
+    pairs = [(f"{name} AS booked_{name}", f"own_{name}") for name in _BOOKING_FIELDS]
     return (
-        orders.sales_lines_with_order(export, fields, rules)
-        .where(" OR ".join(f"{name} != own_{name}" for name in fields))
+        orders.sales_lines_with_order(export, _BOOKING_FIELDS, rules)
+        .where(" OR ".join(f"{name} != own_{name}" for name in _BOOKING_FIELDS))
         .selectExpr("row_id", "order_row", *(name for pair in pairs for name in pair), "total")
     )
 
@@ -52,23 +56,37 @@ def order_total_mismatches(export: DataFrame) -> DataFrame:
 
 def overcounted_sales(export: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Each branch-month's reported sales, split into repeated, cancelled and remaining orders."""
+    parts = [
+        sum_where(F.col("standing") == name, "total").alias(name)
+        for name in ("repeated", "cancelled", "remaining")
+    ]
+    by_month = _lines_with_standing(export, [], rules).groupBy("branch", "year_month")
+    return by_month.agg(F.sum("total").alias("reported"), *parts)
+
+
+def corrected_lines(export: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
+    """The lines without repeated and cancelled orders, each booked as its own order states."""
+    rebooked = {name: F.ifnull(f"own_{name}", name) for name in _BOOKING_FIELDS}
+    return (
+        _lines_with_standing(export, _BOOKING_FIELDS, rules)
+        .where("standing = 'remaining'")
+        .withColumns(rebooked)
+        .withColumn("year_month", month_key(F.col("date")))
+    )
+
+
+def _lines_with_standing(
+    export: DataFrame, own_fields: Sequence[str], rules: SalesRules
+) -> DataFrame:
     # Stored so that its size is known: as long as repeats are few, the lines are not shuffled.
     repeats = materialize(orders.superseded_rows(export)).withColumn("is_repeated", F.lit(True))
-    kind = (
+    standing = (
         F.when(F.col("is_repeated"), "repeated")
         .when(F.col("own_status") == CANCELLED_STATUS, "cancelled")
         .otherwise("remaining")
     )
-    parts = [
-        sum_where(kind == name, "total").alias(name)
-        for name in ("repeated", "cancelled", "remaining")
-    ]
-    return (
-        orders.sales_lines_with_order(export, ["status"], rules)
-        .join(repeats, "order_row", "left")
-        .groupBy("branch", "year_month")
-        .agg(F.sum("total").alias("reported"), *parts)
-    )
+    lines = orders.sales_lines_with_order(export, ["status", *own_fields], rules)
+    return lines.join(repeats, "order_row", "left").withColumn("standing", standing)
 
 
 def line_arithmetic_errors(export: DataFrame) -> DataFrame:

@@ -29,12 +29,14 @@ APP_SHOWN = "app_shown"
 APP_COLUMNS = "app_*"
 
 # Where the company's sheet has its date, product, grooming and app columns.
-SHEET_LAYOUT = (
+FIXED_BLOCKS = (
     Block(4, 1, ("date",)),
     Block(4, 4, ("cash_p", "card_p", "credit_note_p", "loyalty_p", "discount_p", "refunds_p")),
     Block(4, 12, ("cash_g", "card_g", "credit_note_g", "loyalty_g", "discount_g", "refunds_g")),
-    Block(3, 26, (APP_COLUMNS, APP_TOTAL), header=True),
 )
+APP_BLOCK = Block(3, 26, (APP_COLUMNS, APP_TOTAL), header=True)
+APP_TOTAL_HEADING = "Total"
+SHEET_LAYOUT = (*FIXED_BLOCKS, APP_BLOCK)
 
 
 def report_digest(judged: DataFrame, period: Period) -> DataFrame:
@@ -132,7 +134,8 @@ class DailyReport:
 
     def cells(self, layout: Sequence[Block] = SHEET_LAYOUT) -> DataFrame:
         """Each branch's sheet as a table of cells."""
-        headings = {name: label for label, name in self.app_columns.items()} | {APP_TOTAL: "Total"}
+        headings = {name: label for label, name in self.app_columns.items()}
+        headings[APP_TOTAL] = APP_TOTAL_HEADING
         return layout_cells(self.table(), self.blocks(layout), ["branch"], "date", headings)
 
     def blocks(self, layout: Sequence[Block] = SHEET_LAYOUT) -> list[Block]:

@@ -1,30 +1,24 @@
-"""Uploaded exports: whether each is usable, what it reports, and how they repeat each other.
+"""Uploaded exports: whether each is usable, and the report that it asks for.
 
-Each upload is an export of its own, so nothing fills across uploads. A file is a single value of
-its table and has thus already passed through one task; windows within an upload add no larger
-unit of work than that.
+Each upload is an export of its own, so nothing fills across uploads.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_key, named_month_start, time_slot
+from tillbook.functions.dates import month_key, named_month_start
 from tillbook.operators.calendar import fill_calendar
 from tillbook.operators.columns import sum_where, sums, zero_fill
-from tillbook.operators.graph import connected_components
-from tillbook.operators.ordered import Ordering, fill_down, shift_down
+from tillbook.operators.layout import layout_cells
 from tillbook.plans import totals
-from tillbook.plans.cleaning import exact_number
 from tillbook.plans.lines import MISSING_KEY, judge_export
-from tillbook.plans.report import APP_TOTAL
+from tillbook.plans.report import APP_BLOCK, APP_TOTAL, APP_TOTAL_HEADING, FIXED_BLOCKS
 from tillbook.rules import ADJUSTMENTS, APP, DEFAULT_RULES, GROOMING, MEASURES, PRODUCT, SalesRules
-from tillbook.sources.uploads import describe_uploads, scan_uploads
+from tillbook.sources.uploads import IN_FILE_ORDER, describe_uploads, scan_uploads
 from tillbook.storage.scratch import materialize
 
 ACCEPTED = "accepted"
 
-_IN_FILE_ORDER = Ordering(by=["record_no"], within=["upload_id"])
-
 
 def with_period(uploads: DataFrame) -> DataFrame:
     """Add the requested month as ``year_month``, its bounds and length; all null if invalid."""
@@ -44,11 +38,13 @@ def upload_digest(uploads: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Data
     """What validation and reports need from each upload's records, gathered in one pass.
 
     Rows with a ``reason`` are the rejects, one per ``record_no``. The others are sums of lines,
-    dated only where the date lies in the month that starts on ``first_day``.
+    dated only where the date lies in the month that starts on ``first_day``. App sales also keep
+    any date and the salesperson, which decide the order of their columns.
     """
+    is_app = F.col("channel") == APP
     records = scan_uploads(with_period(uploads), keep=["first_day"])
     return (
-        judge_export(records.withColumn("row_id", F.col("record_no")), rules, _IN_FILE_ORDER)
+        judge_export(records.withColumn("row_id", F.col("record_no")), rules, IN_FILE_ORDER)
         .where("exclusion IS NULL")
         .groupBy(
             "upload_id",
@@ -58,6 +54,8 @@ def upload_digest(uploads: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Data
             "payment_type",
             "reason",
             F.expr("if(trunc(date, 'month') = first_day, date, NULL)").alias("date"),
+            F.when(is_app, F.col("date")).alias("app_date"),
+            F.when(is_app, F.col("salesperson")).alias("app_salesperson"),
             F.expr("if(reason IS NULL, NULL, record_no)").alias("record_no"),
         )
         .agg(F.count("*").alias("row_count"), *sums(MEASURES))
@@ -109,7 +107,7 @@ def upload_reports(
     digest: DataFrame, verdicts: DataFrame, rules: SalesRules = DEFAULT_RULES
 ) -> DataFrame:
     """The daily sales report of every accepted upload, for the month that it asks for."""
-    columns: dict[str, Column] = {}
+    columns = {}
     for channel in (PRODUCT, GROOMING):
         columns |= totals.counter_sales(channel, rules) | totals.channel_sums(channel, ADJUSTMENTS)
     columns[APP_TOTAL] = sum_where(F.col("channel") == APP, "total")
@@ -126,105 +124,45 @@ def upload_reports(
     )
 
 
-def duplicate_uploads(uploads: DataFrame) -> DataFrame:
-    """The uploads whose text repeats an earlier upload's. Only hashes are shuffled, never texts."""
-    hashed = materialize(
-        uploads.where("csv_text IS NOT NULL").select(
-            "upload_id",
-            "uploaded_at",
-            F.struct("month_select", "year_select").alias("request"),
-            F.unhex(F.sha2("csv_text", 256)).alias("content"),
-        )
-    )
-    originals = hashed.groupBy("content").agg(
-        F.min(F.struct("uploaded_at", "upload_id", "request")).alias("original"),
-        F.count("*").alias("copy_count"),
-    )
-    return (
-        hashed.join(originals.where("copy_count > 1"), "content")
-        .where("upload_id != original.upload_id")
-        .selectExpr(
-            "upload_id",
-            "original.upload_id AS original_id",
-            "copy_count",
-            "request <=> original.request AS same_request",
-        )
-    )
-
-
-def order_versions(uploads: DataFrame) -> DataFrame:
-    """The records that stand in an order, with its ``external_id`` on each and a ``line_no``.
-
-    A version of an order is identified by ``upload_id`` and ``first_record``. Newer versions have
-    a greater ``uploaded_at``, then ``upload_id``, then ``first_record``.
-    """
-    records = scan_uploads(uploads, keep=["uploaded_at"]).withColumn(
-        "first_record", F.expr("if(external_id IS NULL, NULL, record_no)")
-    )
-    return (
-        fill_down(records, ["external_id", "first_record"], _IN_FILE_ORDER)
-        .where("first_record IS NOT NULL")
-        .withColumn("line_no", F.expr("record_no - first_record + 1"))
-        .drop("record_no")
-    )
-
-
-def order_changes(uploads: DataFrame) -> DataFrame:
-    """Each upload's version of an order that differs in status, lines or amount from the last."""
-    version = F.struct("upload_id", "status", "line_count", "amount")
-    versions = materialize(
-        order_versions(uploads)
-        .withColumn("subtotal", exact_number("subtotal"))
-        .groupBy("upload_id", "uploaded_at", "external_id", "first_record")
-        .agg(
-            F.expr("max(if(line_no = 1, status, NULL)) AS status"),
-            F.count("subtotal").alias("line_count"),
-            F.expr("coalesce(sum(subtotal), 0) AS amount"),
-        )
-        .groupBy("upload_id", "uploaded_at", "external_id")
-        .agg(F.max_by(version, "first_record").alias("new"))
-    )
-    history = Ordering(
-        by=["uploaded_at", "upload_id"],
-        blocks=[time_slot(F.col("uploaded_at"), minutes=60)],
-        within=["external_id"],
-    )
-    compared = ("status", "line_count", "amount")
-    return (
-        shift_down(versions.withColumn("old", F.col("new")), ["old"], history)
-        .where("old IS NOT NULL")
-        .where(" OR ".join(f"NOT old.{name} <=> new.{name}" for name in compared))
-        .selectExpr(
-            "external_id",
-            "upload_id",
-            "old.upload_id AS previous_upload_id",
-            *(f"{side}.{name} AS {side}_{name}" for name in compared for side in ("old", "new")),
-        )
-    )
-
-
-def overlap_groups(uploads: DataFrame) -> DataFrame:
-    """Each upload's group of uploads that share orders, directly or through a chain of others.
-
-    An upload is linked only to the first upload of each of its orders, so an order that stands in
-    n uploads gives n - 1 links.
-    """
-    holdings = materialize(
-        scan_uploads(uploads).select("upload_id", "external_id").distinct()
-    ).dropna()
-    first_holders = holdings.groupBy("external_id").agg(F.min("upload_id").alias("first_upload"))
-    links = holdings.join(first_holders, "external_id").select("upload_id", "first_upload")
-    components = connected_components(links).toDF("upload_id", "group_id")
-    new_orders = first_holders.groupBy("first_upload").count().toDF("upload_id", "orders")
-    members = materialize(
-        uploads.select("upload_id")
-        .join(components, "upload_id", "left")
-        .join(new_orders, "upload_id", "left")
-        .withColumn("group_id", F.ifnull("group_id", "upload_id"))
-    )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.expr("coalesce(sum(orders), 0) AS group_orders")
-    )
-    return members.join(groups, "group_id").select(
-        "upload_id", "group_id", "group_size", "group_orders"
+def upload_cells(
+    digest: DataFrame, verdicts: DataFrame, rules: SalesRules = DEFAULT_RULES
+) -> DataFrame:
+    """The sheets of :func:`upload_reports` as cells. Each upload has its own app columns."""
+    sheet = ["upload_id", "branch"]
+    reports = materialize(upload_reports(digest, verdicts, rules))
+    app_sales = digest.where(F.isnull("reason") & (F.col("channel") == APP))
+    appearance = F.struct("app_date", "branch", "app_salesperson", "payment_type")
+    # Both collections are bounded by the few dozen payment types that the rules allow.
+    app_types = (
+        app_sales.groupBy("upload_id", "payment_type")
+        .agg(F.min(appearance).alias("first"))
+        .groupBy("upload_id")
+        .agg(F.sort_array(F.collect_list("first"))["payment_type"].alias("types"))
+    )
+    sales_by_type = (
+        app_sales.groupBy(*sheet, "date", "payment_type")
+        .agg(F.sum("total").alias("total"))
+        .groupBy(*sheet, "date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("payment_type", "total"))).alias("sales"))
+    )
+    app_columns = (
+        reports.join(app_types, "upload_id", "left")
+        .join(sales_by_type, [*sheet, "date"], "left")
+        .selectExpr("*", "posexplode(concat(ifnull(types, array()), array(NULL))) AS (at, type)")
+        .withColumn("col_idx", F.col("at") + APP_BLOCK.column)
+    )
+    amounts = app_columns.selectExpr(
+        *sheet,
+        f"{APP_BLOCK.row} + day(date) AS row_idx",
+        "col_idx",
+        f"double(if(type IS NULL, {APP_TOTAL}, ifnull(sales[type], 0))) AS num_value",
+    )
+    headings = app_columns.where("day(date) = 1").select(
+        *sheet,
+        F.lit(APP_BLOCK.row).alias("row_idx"),
+        "col_idx",
+        F.ifnull("type", F.lit(APP_TOTAL_HEADING)).alias("text_value"),
+    )
+    return layout_cells(reports, FIXED_BLOCKS, sheet, "date").unionByName(
+        amounts.unionByName(headings, allowMissingColumns=True)
     )

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.calendar import Period
 from tillbook.operators.columns import with_doubles
 from tillbook.plans import audits, losses, payments
 from tillbook.plans.lines import judge_export, sales_lines
+from tillbook.plans.report import DailyReport
+from tillbook.plans.totals import sum_measures
+from tillbook.queries.defaults import MONTH
 from tillbook.sources.tables import Tables
 
 
@@ -29,6 +33,13 @@ def overcounted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(audits.overcounted_sales(Tables(spark, data_dir).export()))
 
 
+def corrected_sales_report(spark: SparkSession, data_dir: str, *, month: str = MONTH) -> DataFrame:
+    """The daily sales report without overcounted orders, and with misbooked lines put right."""
+    lines = audits.corrected_lines(Tables(spark, data_dir).export())
+    sales = sum_measures(lines, "branch", "date", "channel", "payment_type")
+    return with_doubles(DailyReport(sales, Period.month(month)).summary())
+
+
 def line_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines whose subtotal does not follow from price, quantity and discounts."""
     return with_doubles(audits.line_arithmetic_errors(Tables(spark, data_dir).export()))

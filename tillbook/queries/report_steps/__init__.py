@@ -19,7 +19,7 @@ from tillbook.operators.ordered import Ordering, number_rows
 from tillbook.operators.reshape import join_with_suffixes, label_columns, pivot_sums
 from tillbook.plans import totals
 from tillbook.plans.lines import judge_export, sales_lines
-from tillbook.plans.report import SHEET_LAYOUT, DailyReport, report_digest
+from tillbook.plans.report import APP_BLOCK, FIXED_BLOCKS, DailyReport, report_digest
 from tillbook.plans.totals import SALESPERSON_DAY, TOTALS_KEYS
 from tillbook.plans.uploads import with_period
 from tillbook.queries.defaults import BRANCH, MONTH
@@ -137,18 +137,18 @@ def densify_branch_month(spark: SparkSession, data_dir: str, *, month: str = MON
 def sheet_row_numbers(spark: SparkSession, data_dir: str, *, month: str = MONTH) -> DataFrame:
     """The sheet row on which each of a branch's days stands."""
     days = number_sheet_rows(densify_branch_month(spark, data_dir, month=month), ["branch"], "date")
-    row_idx = F.col("row_offset") + SHEET_LAYOUT[0].row
+    row_idx = F.col("row_offset") + FIXED_BLOCKS[0].row
     return days.select("branch", "date", row_idx.alias("row_idx"), "total")
 
 
 def layout_cells(spark: SparkSession, data_dir: str, *, month: str = MONTH) -> DataFrame:
     """The cells of the sheet's fixed blocks: dates, product sales and grooming sales."""
-    return _report(spark, data_dir, month).cells([b for b in SHEET_LAYOUT if not b.header])
+    return _report(spark, data_dir, month).cells(FIXED_BLOCKS)
 
 
 def prepend_header_cells(spark: SparkSession, data_dir: str, *, month: str = MONTH) -> DataFrame:
     """The cells of the sheet's app block, with its payment types as a header row."""
-    return _report(spark, data_dir, month).cells([b for b in SHEET_LAYOUT if b.header])
+    return _report(spark, data_dir, month).cells([APP_BLOCK])
 
 
 def write_branch_outputs(spark: SparkSession, data_dir: str, *, month: str = MONTH) -> DataFrame:

@@ -1,2 +1,2 @@
 -- uses: export_source, app_types
-FROM app_types
+SELECT * EXCLUDE (source) FROM app_types

@@ -1,2 +1,2 @@
--- uses: export_source, cells
-FROM cells
+-- uses: july_sheets, cells
+SELECT * EXCLUDE (source) FROM cells

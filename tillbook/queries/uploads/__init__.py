@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.uploads import merge_uploads, read_merged_export, read_uploads, screen_uploads
+from tillbook.jobs import uploads as jobs
 from tillbook.operators.columns import with_doubles
 from tillbook.operators.ranking import value_ranges
+from tillbook.plans import upload_overlaps
 from tillbook.plans import uploads as plans
 from tillbook.sources import uploads as source
 from tillbook.sources.schemas import NULL_WORDS
 from tillbook.sources.tables import Tables
 from tillbook.storage.scratch import materialize, scratch_location
+from tillbook.storage.workbook import load_template
 
 
 def scan_csv_export(
@@ -21,7 +23,7 @@ def scan_csv_export(
 ) -> DataFrame:
     """The records of all uploads, by heading name and in file order; faulty files are listed."""
     store_dir = store_dir or scratch_location(spark, "faults")
-    return read_uploads(Tables(spark, data_dir).uploads(), store_dir, null_words)
+    return jobs.read_uploads(Tables(spark, data_dir).uploads(), store_dir, null_words)
 
 
 def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def upload_validation(
 ) -> DataFrame:
     """Whether a report can be made from each upload; refused ones are quarantined."""
     store_dir = store_dir or scratch_location(spark, "verdicts")
-    verdicts = screen_uploads(Tables(spark, data_dir).uploads(), store_dir)
+    verdicts = jobs.screen_uploads(Tables(spark, data_dir).uploads(), store_dir)
     return verdicts.select("upload_id", "verdict", "record_count", "rejected_count", "line_count")
 
 
@@ -52,9 +54,26 @@ def upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(plans.upload_reports(digest, plans.upload_verdicts(uploads, digest)))
 
 
+def upload_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet cells of every accepted upload's report, each upload with its own app columns."""
+    uploads = Tables(spark, data_dir).uploads()
+    digest = materialize(plans.upload_digest(uploads))
+    return plans.upload_cells(digest, plans.upload_verdicts(uploads, digest))
+
+
+def upload_workbooks(
+    spark: SparkSession, data_dir: str, *, template: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Store a ZIP archive of branch workbooks for every accepted upload, and list its files."""
+    store_dir = store_dir or scratch_location(spark, "archives")
+    workbook = load_template(spark, template) if template else None
+    archives = jobs.answer_uploads(Tables(spark, data_dir).uploads(), store_dir, workbook)
+    return archives.selectExpr("upload_id", "explode(files) AS file_name")
+
+
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that repeat an earlier one unchanged."""
-    return plans.duplicate_uploads(Tables(spark, data_dir).uploads())
+    return upload_overlaps.duplicate_uploads(Tables(spark, data_dir).uploads())
 
 
 def merge_uploaded_orders(
@@ -63,15 +82,15 @@ def merge_uploaded_orders(
     """Merge the uploads, batch by batch, into one export with each order's newest version."""
     store_dir = store_dir or scratch_location(spark, "merged")
     for batch in value_ranges(Tables(spark, data_dir).uploads(), "upload_id", batches):
-        merge_uploads(batch, store_dir)
-    return read_merged_export(spark, store_dir)
+        jobs.merge_uploads(batch, store_dir)
+    return jobs.read_merged_export(spark, store_dir)
 
 
 def upload_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders changed from one upload to the next, which explains why a report moved."""
-    return with_doubles(plans.order_changes(Tables(spark, data_dir).uploads()))
+    return with_doubles(upload_overlaps.order_changes(Tables(spark, data_dir).uploads()))
 
 
 def overlapping_upload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of uploads that share orders, whose reports must never be added together."""
-    return plans.overlap_groups(Tables(spark, data_dir).uploads())
+    return upload_overlaps.overlap_groups(Tables(spark, data_dir).uploads())

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_text
+from tillbook.operators.ordered import Ordering
 from tillbook.operators.sizing import spread
 from tillbook.sources import records
 from tillbook.sources.schemas import EXPORT_HEADINGS, NULL_WORDS
 
+# A file is a single value of its table and has thus already passed through one task. A window
+# within an upload is no larger a unit of work than that, so it needs no blocks.
+IN_FILE_ORDER = Ordering(by=["record_no"], within=["upload_id"])
+
 
 def scan_uploads(
     uploads: DataFrame, null_words: Sequence[str] = NULL_WORDS, keep: Sequence[str] = ()

@@ -56,9 +56,8 @@ def write_branch_csv(
     with folder.new_temporary_folder("_staging") as staging:
         parts = f"{staging}/parts"
         in_order = spread(named, "file").sortWithinPartitions("file", *order_by)
-        in_order.write.partitionBy("file").options(**_CSV_OPTIONS).csv(
-            folder.child(parts), compression="none"
-        )
+        writer = in_order.write.options(**_CSV_OPTIONS, compression="none", maxRecordsPerFile=0)
+        writer.partitionBy("file").csv(folder.child(parts))
         staged = {}
         for partition in folder.entries(parts):
             (part,) = folder.entries(f"{parts}/{partition}")

@@ -1,14 +1,10 @@
-"""Writing tables of cells as XLSX workbooks, one per branch, from inside the tasks."""
+"""Turning tables of cells into XLSX workbooks, one per branch, inside the tasks."""
 
-import io
 import posixpath
 import re
 import sys
 import uuid
 import zipfile
-from collections.abc import Mapping
-from dataclasses import dataclass
-from xml.dom import minidom
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -17,80 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
 from tillbook.operators.sizing import spread
+from tillbook.storage import xlsx
 from tillbook.storage.branch_files import DEFAULT_PREFIX, branch_file_name, publish
 from tillbook.storage.files import Folder
+from tillbook.storage.xlsx import SHEET_NAME, Template, zipped
 
-SHEET_NAME = "REPORT"
 # A template is sent to every executor, so its size is checked.
 LARGEST_TEMPLATE_BYTES = 16 * 1024 * 1024
 
-_SCHEMAS = "http://schemas.openxmlformats.org"
-_RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
-_PART_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
-# The parts of a workbook with one empty sheet.
-_BLANK_PARTS = {
-    "[Content_Types].xml": f"""<Types xmlns="{_SCHEMAS}/package/2006/content-types">
-<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
-<Override PartName="/xl/workbook.xml" ContentType="{_PART_TYPE}.sheet.main+xml"/>
-<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_PART_TYPE}.worksheet+xml"/>
-</Types>""",
-    "_rels/.rels": f"""<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">
-<Relationship Id="rId1" Type="{_RELATION}/officeDocument" Target="xl/workbook.xml"/>
-</Relationships>""",
-    "xl/workbook.xml": f"""<workbook xmlns="{_SCHEMAS}/spreadsheetml/2006/main">
-<sheets><sheet xmlns:r="{_RELATION}" name="{SHEET_NAME}" sheetId="1" r:id="rId1"/></sheets>
-<calcPr/></workbook>""",
-    "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">
-<Relationship Id="rId1" Type="{_RELATION}/worksheet" Target="worksheets/sheet1.xml"/>
-</Relationships>""",
-    "xl/worksheets/sheet1.xml": f"""<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main">
-<sheetFormatPr defaultColWidth="14" defaultRowHeight="15"/><sheetData/></worksheet>""",
-}
-
-# Tasks receive this module's code with their function, so executors need no installed copy.
+# Tasks receive the code along with their function, so executors need no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@dataclass(frozen=True)
-class Formula:
-    """A cell that the spreadsheet computes. Plain text is never taken for one."""
-
-    text: str
-
-
-Cells = Mapping[tuple[int, int], float | str | Formula | None]
-
-
-def cell_name(row: int, column: int) -> str:
-    """A cell's address, such as ``AA4``."""
-    letters = ""
-    while column:
-        column, letter = divmod(column - 1, 26)
-        letters = chr(ord("A") + letter) + letters
-    return f"{letters}{row}"
-
-
-@dataclass(frozen=True)
-class Template:
-    """A workbook, and the sheet of it that receives the cells."""
-
-    content: bytes
-    sheet_name: str = SHEET_NAME
-
-    @classmethod
-    def blank(cls) -> "Template":
-        """A workbook with one empty sheet."""
-        return cls(_zipped({name: xml.encode() for name, xml in _BLANK_PARTS.items()}))
-
-    def filled(self, cells: Cells) -> bytes:
-        """The workbook with the cells set. Their formatting and all other content stay."""
-        with zipfile.ZipFile(io.BytesIO(self.content)) as archive:
-            parts = {name: archive.read(name) for name in archive.namelist()}
-        sheet_part = _sheet_part(parts, self.sheet_name)
-        sheet = minidom.parseString(parts[sheet_part])
-        _set_cells(sheet, cells)
-        parts[sheet_part] = sheet.toxml("UTF-8")
-        return _zipped(_recalculated_on_opening(parts))
+cloudpickle.register_pickle_by_value(xlsx)
 
 
 def load_template(spark: SparkSession, location: str, sheet_name: str = SHEET_NAME) -> Template:
@@ -99,46 +32,58 @@ def load_template(spark: SparkSession, location: str, sheet_name: str = SHEET_NA
     folder = Folder(spark, parent or ".")
     if folder.size(name) > LARGEST_TEMPLATE_BYTES:
         raise TillbookError(f"{location} is larger than {LARGEST_TEMPLATE_BYTES} bytes")
-    template = Template(folder.read(name), sheet_name)
     try:
-        template.filled({})
+        return Template(folder.read(name), sheet_name)
     except (KeyError, zipfile.BadZipFile) as error:
         raise TillbookError(f"{location} is no workbook with a sheet {sheet_name}") from error
-    return template
 
 
 def write_branch_workbooks(
     cells: DataFrame, output_dir: str, template: Template, prefix: str = DEFAULT_PREFIX
 ) -> list[str]:
     """Write each ``branch`` of a table of cells into a copy of the template; return the names."""
-    spark = cells.sparkSession
-    folder = Folder(spark, output_dir)
-    content, sheet_name = spark.sparkContext.broadcast(template.content), template.sheet_name
+    folder = Folder(cells.sparkSession, output_dir)
+    named = spread(cells.withColumn("file", branch_file_name(prefix, "xlsx")), "file")
     with folder.new_temporary_folder("_staging") as staging:
         staging_location = folder.child(staging)
 
         def write_workbook(sheet: pa.Table) -> pa.Table:
-            values = {
-                (cell["row_idx"], cell["col_idx"]): (
-                    cell["text_value"] if cell["num_value"] is None else cell["num_value"]
-                )
-                for cell in sheet.to_pylist()
-            }
+            ((name, content),) = _workbooks(sheet, template).items()
             # Each attempt has a file of its own, and only that of the successful one is reported.
             draft = uuid.uuid4().hex
-            workbook = Template(content.value, sheet_name).filled(values)
-            _write_file(f"{staging_location}/{draft}", workbook)
-            return pa.table({"file": sheet["file"][:1], "draft": [draft]})
-
-        drafts = (
-            spread(cells.withColumn("file", branch_file_name(prefix, "xlsx")), "file")
-            .groupBy("file")
-            .applyInArrow(write_workbook, "file string, draft string")
-        )
+            _write_file(f"{staging_location}/{draft}", content)
+            return pa.table({"file": [name], "draft": [draft]})
+
+        drafts = named.groupBy("file").applyInArrow(write_workbook, "file string, draft string")
         staged = {row.file: f"{staging}/{row.draft}" for row in drafts.collect()}
         return publish(folder, staged, prefix, "xlsx")
 
 
+def workbook_archives(
+    cells: DataFrame, key: str, template: Template, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """For each value of a bigint key, its branches' ``files`` and a ZIP ``archive`` of them."""
+
+    def pack(sheets: pa.Table) -> pa.Table:
+        workbooks = _workbooks(sheets, template)
+        return pa.table(
+            {key: sheets[key][:1], "files": [list(workbooks)], "archive": [zipped(workbooks)]}
+        )
+
+    named = spread(cells.withColumn("file", branch_file_name(prefix, "xlsx")), key)
+    return named.groupBy(key).applyInArrow(
+        pack, f"{key} bigint, files array<string>, archive binary"
+    )
+
+
+def _workbooks(cells: pa.Table, template: Template) -> dict[str, bytes]:
+    sheets: dict[str, dict] = {}
+    columns = cells.select(["file", "row_idx", "col_idx", "num_value", "text_value"]).to_pydict()
+    for file, row, column, number, text in zip(*columns.values()):
+        sheets.setdefault(file, {})[row, column] = text if number is None else number
+    return {file: template.filled(sheets[file]) for file in sorted(sheets)}
+
+
 def _write_file(location: str, content: bytes) -> None:
     if location.startswith("file:"):
         system, path = arrow_fs.LocalFileSystem(), location.removeprefix("file:")
@@ -146,72 +91,3 @@ def _write_file(location: str, content: bytes) -> None:
         system, path = arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
     with system.open_output_stream(path) as stream:
         stream.write(content)
-
-
-def _sheet_part(parts: Mapping[str, bytes], sheet_name: str) -> str:
-    def attributes(part: str, tag: str, key: str, value: str) -> dict[str, str]:
-        elements = minidom.parseString(parts[part]).getElementsByTagName(tag)
-        return {element.getAttribute(key): element.getAttribute(value) for element in elements}
-
-    relation = attributes("xl/workbook.xml", "sheet", "name", "r:id")[sheet_name]
-    target = attributes("xl/_rels/workbook.xml.rels", "Relationship", "Id", "Target")[relation]
-    return posixpath.join("xl", target).lstrip("/")
-
-
-def _set_cells(sheet: minidom.Document, cells: Cells) -> None:
-    (data,) = sheet.getElementsByTagName("sheetData")
-    for (row, column), value in sorted(cells.items()):
-        cell = _child_at(_child_at(data, "row", str(row)), "c", cell_name(row, column))
-        while cell.firstChild:
-            cell.removeChild(cell.firstChild)
-        cell.setAttribute("t", "inlineStr" if isinstance(value, str) else "n")
-        if isinstance(value, Formula):
-            _append_text(cell, "f", value.text)
-        elif isinstance(value, str):
-            text = _append_text(cell.appendChild(sheet.createElement("is")), "t", value)
-            text.setAttribute("xml:space", "preserve")
-        elif value is not None:
-            _append_text(cell, "v", repr(value))
-
-
-def _child_at(parent: minidom.Element, tag: str, address: str) -> minidom.Element:
-    """The row or cell with the address, inserted in its proper place if it is absent."""
-    child, following = parent.lastChild, None
-    while child is not None:
-        if child.nodeName == tag:
-            found = child.getAttribute("r")
-            if found == address:
-                return child
-            if (len(found), found) < (len(address), address):
-                break
-            following = child
-        child = child.previousSibling
-    created = parent.ownerDocument.createElement(tag)
-    created.setAttribute("r", address)
-    return parent.insertBefore(created, following)
-
-
-def _append_text(parent: minidom.Element, tag: str, text: str) -> minidom.Element:
-    document = parent.ownerDocument
-    element = parent.appendChild(document.createElement(tag))
-    element.appendChild(document.createTextNode(re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f]", "", text)))
-    return element
-
-
-def _recalculated_on_opening(parts: dict[str, bytes]) -> dict[str, bytes]:
-    """Drop the stored order of calculation, which may name formulas that were overwritten."""
-    parts.pop("xl/calcChain.xml", None)
-    for index in ("[Content_Types].xml", "xl/_rels/workbook.xml.rels"):
-        parts[index] = re.sub(rb"<[^<>]*calcChain[^<>]*/>", b"", parts[index])
-    workbook = minidom.parseString(parts["xl/workbook.xml"])
-    for settings in workbook.getElementsByTagName("calcPr"):
-        settings.setAttribute("fullCalcOnLoad", "1")
-    return {**parts, "xl/workbook.xml": workbook.toxml("UTF-8")}
-
-
-def _zipped(parts: Mapping[str, bytes]) -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, content in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
-    return buffer.getvalue()

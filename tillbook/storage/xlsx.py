@@ -1,0 +1,147 @@
+"""Setting cells in an XLSX template, with the standard library alone."""
+
+import io
+import itertools
+import posixpath
+import re
+import zipfile
+from collections.abc import Mapping
+from dataclasses import dataclass
+from xml.dom import minidom
+from xml.sax.saxutils import escape
+
+SHEET_NAME = "REPORT"
+
+_SCHEMAS = "http://schemas.openxmlformats.org"
+_RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
+_PART_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+# The parts of a workbook with one empty sheet.
+_BLANK_PARTS = {
+    "[Content_Types].xml": f"""<Types xmlns="{_SCHEMAS}/package/2006/content-types">
+<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
+<Override PartName="/xl/workbook.xml" ContentType="{_PART_TYPE}.sheet.main+xml"/>
+<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_PART_TYPE}.worksheet+xml"/>
+</Types>""",
+    "_rels/.rels": f"""<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">
+<Relationship Id="rId1" Type="{_RELATION}/officeDocument" Target="xl/workbook.xml"/>
+</Relationships>""",
+    "xl/workbook.xml": f"""<workbook xmlns="{_SCHEMAS}/spreadsheetml/2006/main">
+<sheets><sheet xmlns:r="{_RELATION}" name="{SHEET_NAME}" sheetId="1" r:id="rId1"/></sheets>
+<calcPr/></workbook>""",
+    "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">
+<Relationship Id="rId1" Type="{_RELATION}/worksheet" Target="worksheets/sheet1.xml"/>
+</Relationships>""",
+    "xl/worksheets/sheet1.xml": f"""<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main">
+<sheetFormatPr defaultColWidth="14" defaultRowHeight="15"/><sheetData/></worksheet>""",
+}
+
+
+@dataclass(frozen=True)
+class Formula:
+    """A cell that the spreadsheet computes. Plain text is never taken for one."""
+
+    text: str
+
+
+CellValue = float | str | Formula | None
+Cells = Mapping[tuple[int, int], CellValue]
+
+
+def cell_name(row: int, column: int) -> str:
+    """A cell's address, such as ``AA4``."""
+    letters = ""
+    while column:
+        column, letter = divmod(column - 1, 26)
+        letters = chr(ord("A") + letter) + letters
+    return f"{letters}{row}"
+
+
+def zipped(files: Mapping[str, bytes]) -> bytes:
+    """A ZIP archive. Its entries carry no time, so equal files give equal bytes."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, content in files.items():
+            archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+    return buffer.getvalue()
+
+
+class Template:
+    """A workbook whose sheet has been taken apart once, so that it is cheap to fill many times.
+
+    Raises:
+        KeyError: If the workbook has no such sheet.
+    """
+
+    def __init__(self, content: bytes, sheet_name: str = SHEET_NAME) -> None:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            parts = {name: archive.read(name) for name in archive.namelist()}
+        self._parts = _recalculated_on_opening(parts)
+        self._sheet_part = _sheet_part(parts, sheet_name)
+        self._row_tags: dict[int, str] = {}
+        self._cells: dict[tuple[int, int], str] = {}
+        self._styles: dict[tuple[int, int], str] = {}
+
+        sheet = minidom.parseString(parts[self._sheet_part])
+        (data,) = sheet.getElementsByTagName("sheetData")
+        for row in data.getElementsByTagName("row"):
+            number = int(row.getAttribute("r"))
+            self._row_tags[number] = row.cloneNode(False).toxml().removesuffix("/>") + ">"
+            for cell in row.getElementsByTagName("c"):
+                place = (number, _column_number(cell.getAttribute("r")))
+                self._cells[place], self._styles[place] = cell.toxml(), cell.getAttribute("s")
+        data.parentNode.replaceChild(sheet.createElement("sheetData"), data)
+        self._head, _, self._tail = sheet.toxml().partition("<sheetData/>")
+
+    @classmethod
+    def blank(cls) -> "Template":
+        """A workbook with one empty sheet."""
+        return cls(zipped({name: xml.encode() for name, xml in _BLANK_PARTS.items()}))
+
+    def filled(self, values: Cells) -> bytes:
+        """The workbook with the cells set. Their formatting and all other content stay."""
+        cells = self._cells | {
+            place: _cell_xml(place, self._styles.get(place), value)
+            for place, value in values.items()
+        }
+        pieces = [self._head, "<sheetData>"]
+        for row, places in itertools.groupby(sorted(cells), key=lambda place: place[0]):
+            start = self._row_tags.get(row, f'<row r="{row}">')
+            pieces += [start, *(cells[place] for place in places), "</row>"]
+        pieces += ["</sheetData>", self._tail]
+        return zipped({**self._parts, self._sheet_part: "".join(pieces).encode()})
+
+
+def _column_number(address: str) -> int:
+    letters = address.rstrip("0123456789")
+    return sum((ord(letter) - ord("A") + 1) * 26**at for at, letter in enumerate(reversed(letters)))
+
+
+def _cell_xml(place: tuple[int, int], style: str | None, value: CellValue) -> str:
+    start = f'<c r="{cell_name(*place)}"' + (f' s="{style}"' if style else "")
+    if isinstance(value, Formula):
+        return f"{start}><f>{escape(value.text)}</f></c>"
+    if isinstance(value, str):
+        text = escape(re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f]", "", value))
+        return f'{start} t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    return f"{start}/>" if value is None else f"{start}><v>{value!r}</v></c>"
+
+
+def _sheet_part(parts: Mapping[str, bytes], sheet_name: str) -> str:
+    def attributes(part: str, tag: str, key: str, value: str) -> dict[str, str]:
+        elements = minidom.parseString(parts[part]).getElementsByTagName(tag)
+        return {element.getAttribute(key): element.getAttribute(value) for element in elements}
+
+    relation = attributes("xl/workbook.xml", "sheet", "name", "r:id")[sheet_name]
+    target = attributes("xl/_rels/workbook.xml.rels", "Relationship", "Id", "Target")[relation]
+    return posixpath.join("xl", target).lstrip("/")
+
+
+def _recalculated_on_opening(parts: dict[str, bytes]) -> dict[str, bytes]:
+    """Drop the stored order of calculation, which may name formulas that were overwritten."""
+    parts.pop("xl/calcChain.xml", None)
+    for index in ("[Content_Types].xml", "xl/_rels/workbook.xml.rels"):
+        parts[index] = re.sub(rb"<[^<>]*calcChain[^<>]*/>", b"", parts[index])
+    workbook = minidom.parseString(parts["xl/workbook.xml"])
+    for settings in workbook.getElementsByTagName("calcPr"):
+        settings.setAttribute("fullCalcOnLoad", "1")
+    return {**parts, "xl/workbook.xml": workbook.toxml("UTF-8")}
