@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tests import awkward_data
 from tests.builders import write_tables
 from tillbook.session import build_session
-from tillbook.storage.store import Store
+from tillbook.sinks.store import Store
 
 
 @pytest.fixture(scope="session")

@@ -39,7 +39,10 @@ def test_query_parameters(spark, small_dir, tmp_path):
 
 def test_problems_are_reported_in_one_line(tmp_path, capsys):
     export = write_export(tmp_path / "e", numbered([order("a"), line("free")]))
+    (tmp_path / "cut.csv").write_text(as_csv([order("a")]) + '"cut off')
     problems = {
+        ("report", "--csv", tmp_path / "cut.csv", tmp_path / "out", "2021-07"): "on line 3",
+        ("validate", tmp_path / "nowhere", tmp_path / "store"): "does not exist",
         ("validate", export, tmp_path / "store", "--strict"): "1 with bad_number",
         ("report", export, tmp_path / "out", "July"): "YYYY-MM",
         ("query", "nothing", tmp_path): "no query 'nothing'",

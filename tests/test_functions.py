@@ -21,7 +21,7 @@ def applied(spark, function, texts):
     return dict(table.select("value", function(F.col("value"))).collect())
 
 
-def judged(spark, rows, *names):
+def classified(spark, rows, *names):
     lines = sales_lines(frame(spark, numbered(rows), EXPORT_SCHEMA))
     return [row[1:] for row in tuples(lines, "row_id", *names)]
 
@@ -98,7 +98,7 @@ def test_payment_types_and_channels(spark):
         ("Card Terminal", "All / Grooming Service", "Card", "product"),
     ]
     rows = [order("o", journal=journal, product_category=kind) for journal, kind, *_ in cases]
-    assert judged(spark, rows, "payment_type", "channel") == [case[2:] for case in cases]
+    assert classified(spark, rows, "payment_type", "channel") == [case[2:] for case in cases]
 
 
 def test_payment_words_are_parameters(spark):
@@ -127,7 +127,7 @@ def test_adjustments_keep_their_signs_and_all_decimals(spark):
     names = "unit_price quantity discount_pct discount_fixed product_name product_category".split()
     rows = [order("o", **dict(zip(names, case))) for case in cases]
     expected = [tuple(map(Decimal, case[6:])) for case in cases]
-    assert judged(spark, rows, "loyalty", "discount", "refunds") == expected
+    assert classified(spark, rows, "loyalty", "discount", "refunds") == expected
 
 
 def test_name_keys_ignore_case_accents_and_spacing(spark):

@@ -19,9 +19,9 @@ from tillbook.jobs.monthly_report import (
 from tillbook.jobs.quarantine import QUARANTINE, UNREADABLE_FILES
 from tillbook.operators.layout import Block
 from tillbook.rules import SalesRules
+from tillbook.sinks.branch_files import read_branch_csv
+from tillbook.sinks.xlsx import Formula, Template
 from tillbook.sources.schemas import EXPORT_COLUMNS
-from tillbook.storage.branch_files import read_branch_csv
-from tillbook.storage.xlsx import Formula, Template
 
 # Made-up orders. Order o8 has no subtotal on its first row, so its line is booked to o7.
 RECORDS = """\

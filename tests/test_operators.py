@@ -46,7 +46,7 @@ def test_large_tables_are_filled_across_the_whole_range_of_ids(spark, monkeypatc
     rows = zip([-(2**63), -(2**40), -1, 0, 2**33, 2**63 - 1], [None, "a", None, None, "b", None])
     table = frame(spark, rows, "id bigint, value string").withColumnRenamed("value", "odd.name")
     ordering = Ordering.by_id(table, "id")
-    assert len(ordering.blocks) == 2
+    assert len(ordering.blocks) == 3
     filled = tuples(ordered.fill_down(table, ["odd.name"], ordering))
     assert [value for _, value in filled] == [None, "a", "a", "a", "b", "b"]
 

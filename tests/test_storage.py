@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tests.builders import frame, tuples
 from tests.workbooks import read_cells, with_parts
 from tillbook.errors import ConcurrentWriteError, TillbookError
-from tillbook.storage.branch_files import read_branch_csv, write_branch_csv
+from tillbook.sinks.branch_files import read_branch_csv, write_branch_csv
+from tillbook.sinks.store import Store
+from tillbook.sinks.workbook import load_template
+from tillbook.sinks.xlsx import Formula, Template, cell_name
 from tillbook.storage.scratch import checkpoint_root, materialize, scratch_scope
-from tillbook.storage.store import Store
-from tillbook.storage.workbook import load_template
-from tillbook.storage.xlsx import Formula, Template, cell_name
 
 
 def amounts(spark, *rows):
@@ -49,7 +49,7 @@ def test_partitions_are_read_and_replaced_alone(spark, tmp_path):
 
 
 def test_many_appends_leave_few_files_and_all_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillbook.storage.store.MERGE_FACTOR", 3)
+    monkeypatch.setattr("tillbook.sinks.store.MERGE_FACTOR", 3)
     for batch in range(11):
         store = Store(spark, tmp_path)
         store.append("ids", spark.range(batch, batch + 1, numPartitions=1))

@@ -15,8 +15,8 @@ from tillbook.jobs.incremental_totals import read_totals, update_totals
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.plans import totals, trends
 from tillbook.plans.orders import summarize_nested
+from tillbook.sinks.store import Store
 from tillbook.sources.schemas import EXPORT_SCHEMA, UPLOAD_SCHEMA
-from tillbook.storage.store import Store
 
 
 def test_a_stopped_backfill_builds_only_the_unfinished_months(spark, tmp_path, failing_commit):

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import as_csv, deliver, frame, line, numbered, order, tuples
 from tillbook.jobs.quarantine import QUARANTINE
+from tillbook.sinks.store import Store
 from tillbook.sources.schemas import EXPORT_SCHEMA, PAYMENT_SCHEMA, TARGET_SCHEMA, UPLOAD_SCHEMA
-from tillbook.storage.store import Store
 from tillbook.streaming import alerts, intake, order_payments, sales, sessions, takings
 
 
@@ -52,7 +52,7 @@ def test_sales_stream_fills_across_batches(spark, inbox, store_dir, crash_and_re
     deliver(inbox, rows[:2], EXPORT_SCHEMA)
     crash_and_resume(start, after_writing=True)
     assert tuples(sales.read_branch_day_sales(spark, store_dir), "total") == [(1,)]
-    deliver(inbox, rows[2:], EXPORT_SCHEMA)
+    deliver(inbox, [*rows[2:], rows[0]], EXPORT_SCHEMA)
     crash_and_resume(start, after_writing=False)
     result = sales.read_branch_day_sales(spark, store_dir)
     assert tuples(result, "branch", "channel", "total") == [
@@ -60,6 +60,7 @@ def test_sales_stream_fills_across_batches(spark, inbox, store_dir, crash_and_re
         ("North", "product", 3),
     ]
     assert tuples(Store(spark, store_dir).read(QUARANTINE), "row_id") == [(2,)]
+    assert tuples(Store(spark, store_dir).read(sales.OUT_OF_SEQUENCE), "row_id") == [(1,)]
 
 
 def test_intake_enters_each_upload_once(spark, inbox, store_dir, crash_and_resume):

@@ -4,7 +4,7 @@ import io
 import zipfile
 from xml.etree import ElementTree
 
-from tillbook.storage.xlsx import Formula
+from tillbook.sinks.xlsx import Formula
 
 
 def read_cells(workbook: bytes) -> dict[str, float | str | Formula | None]:

@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
@@ -18,11 +19,11 @@ from tillbook.jobs.uploads import merge_uploads, screen_uploads
 from tillbook.queries.catalog import all_queries
 from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.session import build_session
+from tillbook.sinks.branch_files import DEFAULT_PREFIX
+from tillbook.sinks.store import Store
+from tillbook.sinks.workbook import load_template
 from tillbook.sources.schemas import TARGET_SCHEMA, UPLOAD_SCHEMA
 from tillbook.sources.tables import read_export
-from tillbook.storage.branch_files import DEFAULT_PREFIX
-from tillbook.storage.store import Store
-from tillbook.storage.workbook import load_template
 from tillbook.streaming import alerts, intake, order_payments, sales, sessions, takings
 
 Arguments = argparse.Namespace
@@ -46,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (TillbookError, ValueError) as error:
+    except (TillbookError, AnalysisException, ValueError) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     return 0

@@ -10,7 +10,7 @@ class MissingColumnsError(TillbookError, ValueError):
 
 
 class RejectedRowsError(TillbookError, ValueError):
-    """A strict run met rows or files that cannot be reported."""
+    """A run met rows or files that it cannot report and may not leave out."""
 
 
 class ConcurrentWriteError(TillbookError, RuntimeError):

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_key
 from tillbook.jobs.quarantine import publish_quarantine
 from tillbook.operators.calendar import Period
-from tillbook.plans.lines import judge_export, rejected_rows
+from tillbook.plans.lines import classify_export, rejected_rows
 from tillbook.plans.report import DailyReport, report_digest
 from tillbook.rules import DEFAULT_RULES, SalesRules
+from tillbook.sinks.store import Store
 from tillbook.sources.tables import read_export
 from tillbook.storage.scratch import materialize, scratch_scope
-from tillbook.storage.store import Store
 
 REPORTS = "reports"
 
@@ -43,7 +43,7 @@ def backfill_reports(
     export = read_export(spark, export_location)
     with scratch_scope(spark):
         whole_range = Period.month_range(pending[0], pending[-1])
-        digest = materialize(report_digest(judge_export(export, rules), whole_range))
+        digest = materialize(report_digest(classify_export(export, rules), whole_range))
         publish_quarantine(store, rejected_rows(digest), export)
         report = DailyReport(digest.where("reason IS NULL"), whole_range, rules)
         days = materialize(_stored_form(report))

@@ -13,12 +13,12 @@ from tillbook.functions.dates import month_key
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.operators.columns import sums
 from tillbook.plans.cleaning import handed_down
-from tillbook.plans.lines import JUDGED_FIELDS, judge_export, rejected_rows, with_raw_text
+from tillbook.plans.lines import DECIDING_FIELDS, classify_export, rejected_rows, with_raw_text
 from tillbook.plans.totals import TOTALS_KEYS
 from tillbook.rules import DEFAULT_RULES, MEASURES, SalesRules
+from tillbook.sinks.store import Store
 from tillbook.sources.tables import require_export_columns
 from tillbook.storage.scratch import materialize, scratch_scope
-from tillbook.storage.store import Store
 
 TOTALS = "totals"
 
@@ -57,7 +57,7 @@ def add_new_rows(
     new_rows = export if last_row_id is None else export.where(F.col("row_id") > last_row_id)
 
     digest = materialize(
-        _judge_continuation(new_rows, last_row_id, inherited, rules)
+        _classify_continuation(new_rows, last_row_id, inherited, rules)
         .where("exclusion IS NULL")
         .groupBy(*keys, "reason", F.expr("if(reason IS NULL, NULL, row_id)").alias("row_id"))
         .agg(F.count("*").alias("line_count"), *sums(MEASURES))
@@ -71,20 +71,20 @@ def add_new_rows(
 
     (newest_row_id,) = new_rows.agg(F.max("row_id")).first()
     if newest_row_id is not None:
-        inherited |= handed_down(new_rows, JUDGED_FIELDS, newest_row_id)
+        inherited |= handed_down(new_rows, DECIDING_FIELDS, newest_row_id)
         store.progress.update(last_row_id=newest_row_id, inherited=inherited)
     return changed
 
 
-def _judge_continuation(
+def _classify_continuation(
     new_rows: DataFrame, last_row_id: int | None, inherited: Mapping[str, str], rules: SalesRules
 ) -> DataFrame:
-    """Judge the new rows behind one stand-in row that hands down what all earlier rows would."""
+    """Classify the new rows behind one stand-in row that hands down what all earlier rows would."""
     if not inherited:
-        return judge_export(new_rows, rules)
+        return classify_export(new_rows, rules)
     fields = {"row_id": last_row_id, "subtotal": "0", **inherited}
     stand_in = new_rows.sparkSession.range(1, numPartitions=1).select(
         *(F.lit(value).alias(name) for name, value in fields.items())
     )
-    judged = judge_export(new_rows.unionByName(stand_in, allowMissingColumns=True), rules)
-    return judged.where(F.col("row_id") > last_row_id)
+    classified = classify_export(new_rows.unionByName(stand_in, allowMissingColumns=True), rules)
+    return classified.where(F.col("row_id") > last_row_id)

@@ -15,17 +15,17 @@ from tillbook.jobs.quarantine import UNREADABLE_FILES, publish_quarantine
 from tillbook.jobs.standard_template import standard_template
 from tillbook.operators.calendar import Period
 from tillbook.operators.layout import Block
-from tillbook.plans.lines import judge_export, rejected_rows
+from tillbook.plans.lines import classify_export, rejected_rows
 from tillbook.plans.report import SHEET_LAYOUT, DailyReport, report_digest
 from tillbook.rules import DEFAULT_RULES, SalesRules
+from tillbook.sinks.branch_files import DEFAULT_PREFIX, write_branch_csv
+from tillbook.sinks.store import Store
+from tillbook.sinks.workbook import write_branch_workbooks
+from tillbook.sinks.xlsx import Template
 from tillbook.sources.csv_files import read_csv_export
 from tillbook.sources.schemas import NULL_WORDS
 from tillbook.sources.tables import read_export
-from tillbook.storage.branch_files import DEFAULT_PREFIX, write_branch_csv
 from tillbook.storage.scratch import materialize
-from tillbook.storage.store import Store
-from tillbook.storage.workbook import write_branch_workbooks
-from tillbook.storage.xlsx import Template
 
 # The forms that a branch's output can take.
 TABLE = "table"
@@ -99,7 +99,8 @@ def write_report_from_csv(
 ) -> ReportRun:
     """Like :func:`write_report`, for a CSV file or a folder of them.
 
-    Quarantined rows name their file and line. Damaged files are listed beside them.
+    Quarantined rows name their file and line. Damaged files are listed beside them, and stop the
+    run if it is strict or if they leave nothing to report.
     """
     period = Period.month(year_month)
     export = read_csv_export(spark, csv_location, null_words)
@@ -108,7 +109,7 @@ def write_report_from_csv(
     store.commit()
     for file, fault, line in export.unreadable_files.take(1):
         problem = f"not every file is readable: {file} has {fault} on line {line}"
-        if options.strict:
+        if options.strict or export.rows.isEmpty():
             raise RejectedRowsError(problem)
         _LOG.warning(problem)
     return _write(export.rows, output_dir, period, prefix, options)
@@ -122,7 +123,7 @@ def quarantine_store(spark: SparkSession, output_dir: str) -> Store:
 def _write(
     export: DataFrame, output_dir: str, period: Period, prefix: str, options: ReportOptions
 ) -> ReportRun:
-    digest = materialize(report_digest(judge_export(export, options.rules), period))
+    digest = materialize(report_digest(classify_export(export, options.rules), period))
     store = quarantine_store(export.sparkSession, output_dir)
     publish_quarantine(store, rejected_rows(digest), export, strict=options.strict)
 

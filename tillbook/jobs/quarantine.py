@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import RejectedRowsError
-from tillbook.plans.lines import MISSING_KEY, judge_export, rejected_rows, with_raw_text
+from tillbook.plans.lines import MISSING_KEY, classify_export, rejected_rows, with_raw_text
 from tillbook.rules import DEFAULT_RULES, SalesRules
+from tillbook.sinks.store import Store
 from tillbook.sources.tables import read_export
 from tillbook.storage.scratch import materialize
-from tillbook.storage.store import Store
 
 QUARANTINE = "quarantine"
 UNREADABLE_FILES = "unreadable_files"
@@ -24,9 +24,9 @@ def validate_export(
 ) -> DataFrame:
     """Quarantine an export's rejected rows; return each with its order's id and date."""
     export = read_export(spark, export_location)
-    judged = judge_export(export, rules)
+    classified = classify_export(export, rules)
     rejects = materialize(
-        rejected_rows(judged).select("row_id", "reason", "external_id", "order_date")
+        rejected_rows(classified).select("row_id", "reason", "external_id", "order_date")
     )
     publish_quarantine(Store(spark, store_dir), rejects, export, strict=strict)
     return rejects

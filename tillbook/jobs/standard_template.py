@@ -6,7 +6,7 @@ from tillbook.operators.layout import Block
 from tillbook.operators.reshape import label_columns
 from tillbook.plans.report import APP_TOTAL
 from tillbook.rules import APP, CHANNEL_SUFFIXES, GROOMING, PRODUCT, SalesRules
-from tillbook.storage.xlsx import Cells, Formula, Template, cell_name
+from tillbook.sinks.xlsx import Cells, Formula, Template, cell_name
 
 _LONGEST_MONTH = 31
 
@@ -36,7 +36,7 @@ def _heading(name: str) -> str:
 
 
 def _target_panel(top: int, total_of: dict[str, str], rules: SalesRules) -> Cells:
-    """A row per laid-out channel: an empty cell for its target, its sales, and the share attained."""
+    """A row per laid-out channel: a cell for its target, its sales, and the share attained."""
     counter = label_columns(rules.shop_payment_types).values()
     sales_columns = {
         channel: [name + CHANNEL_SUFFIXES[channel] for name in counter]

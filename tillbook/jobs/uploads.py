@@ -12,12 +12,12 @@ from tillbook.plans.report import FIXED_BLOCKS
 from tillbook.plans.upload_overlaps import order_versions
 from tillbook.plans.uploads import refused_uploads, upload_cells, upload_digest, upload_verdicts
 from tillbook.rules import DEFAULT_RULES, SalesRules
+from tillbook.sinks.store import Store, partitions_of
+from tillbook.sinks.workbook import workbook_archives
+from tillbook.sinks.xlsx import Template
 from tillbook.sources.schemas import EXPORT_COLUMNS, NULL_WORDS
 from tillbook.sources.uploads import scan_uploads, unreadable_uploads
 from tillbook.storage.scratch import materialize, scratch_scope
-from tillbook.storage.store import Store, partitions_of
-from tillbook.storage.workbook import workbook_archives
-from tillbook.storage.xlsx import Template
 
 VERDICTS = "verdicts"
 ARCHIVES = "archives"

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.plans.customers import customer_sketches
-from tillbook.plans.lines import LINE_COLUMNS, judge_export, with_raw_text
+from tillbook.plans.lines import LINE_COLUMNS, classify_export, with_raw_text
 from tillbook.plans.orders import nested_orders
 from tillbook.rules import DEFAULT_RULES, SalesRules
+from tillbook.sinks.store import Store
 from tillbook.sources.tables import read_export
-from tillbook.storage.store import Store
 
 LINES = "lines"
 ORDERS = "orders"
@@ -26,7 +26,7 @@ def store_lines(
 ) -> None:
     """Replace the table of sales lines, partitioned by month, and the quarantine beside it."""
     export = read_export(spark, export_location)
-    rows = judge_export(export, rules).where("exclusion IS NULL")
+    rows = classify_export(export, rules).where("exclusion IS NULL")
     store = Store(spark, store_dir)
     store.forget(LINES)
     # Rejects leave the same pass as a partition of their own. The fill has spread the rows evenly,

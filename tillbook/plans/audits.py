@@ -18,7 +18,7 @@ TOLERANCE = "0.005BD"
 _BOOKING_FIELDS = ("branch", "date", "salesperson")
 
 
-def sales_to_sheet_bridge(judged: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
+def sales_to_sheet_bridge(classified: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Each branch-month's exported amounts by ``outcome``: shown on the sheet, or why not."""
     has_no_column = (F.col("channel") == GROOMING) & ~F.col("payment_type").isin(
         *rules.shop_payment_types
@@ -29,7 +29,7 @@ def sales_to_sheet_bridge(judged: DataFrame, rules: SalesRules = DEFAULT_RULES)
         .when(has_no_column, "grooming_unshown")
         .otherwise("shown")
     )
-    return judged.groupBy("branch", "year_month", outcome.alias("outcome")).agg(
+    return classified.groupBy("branch", "year_month", outcome.alias("outcome")).agg(
         F.count("*").alias("row_count"), F.expr("coalesce(sum(subtotal), 0) AS amount")
     )
 

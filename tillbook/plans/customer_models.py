@@ -35,7 +35,7 @@ def lapse_risk(orders: DataFrame, horizon: Period) -> DataFrame:
     visits = materialize(orders.groupBy("customer", "date").count())
     length = horizon.last - horizon.first + dt.timedelta(days=1)
     rehearsal = Period(horizon.first - length, horizon.last - length)
-    risk = _fit_risk(materialize(_histories(visits, rehearsal)))
+    risk = _fit_risk(materialize(_histories(visits, rehearsal)), length.days)
     return _histories(visits, horizon).select(
         "customer", F.col("orders").alias("prior_orders"), "lapsed", F.round(risk, 6).alias("risk")
     )
@@ -58,12 +58,12 @@ def _histories(visits: DataFrame, horizon: Period) -> DataFrame:
     )
 
 
-def _fit_risk(examples: DataFrame) -> Column:
+def _fit_risk(examples: DataFrame, horizon_days: int) -> Column:
     """The fitted chance of lapsing as an expression over the columns of :func:`_histories`."""
     count, lapsed = examples.agg(F.count("*"), F.count_if("lapsed")).first()
     if lapsed in (0, count):
         # Nothing to learn from: take the chance that no order comes at the customer's own pace.
-        return F.expr(f"exp(-orders * {_RECENT_DAYS / 2} / (known_days + {_RECENT_DAYS}))")
+        return F.expr(f"exp(-orders * {horizon_days} / (known_days + {_RECENT_DAYS}))")
     features = [F.expr(feature) for feature in _LAPSE_FEATURES]
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"), F.expr("double(lapsed) AS label")

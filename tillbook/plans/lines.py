@@ -12,7 +12,7 @@ from tillbook.operators.ordered import Ordering
 from tillbook.plans.cleaning import LINE_NUMBERS, clean_export
 from tillbook.rules import DEFAULT_RULES, MEASURES, SalesRules
 
-# Why a row is excluded: it sells a voucher or a subscription, which is a sale only when redeemed.
+# Why a row is excluded: it sells a gift coupon or a subscription, which the report leaves out.
 GIFT_COUPON = "gift_coupon"
 BATHCLUB = "bathclub"
 
@@ -23,7 +23,7 @@ BAD_DATE = "bad_date"
 MISSING_KEY = "missing_key"
 
 # The inherited fields that a row's fate, keys and measures depend on.
-JUDGED_FIELDS = (
+DECIDING_FIELDS = (
     "pos_name",
     "order_date",
     "salesperson",
@@ -59,7 +59,7 @@ LINE_COLUMNS = (
 )
 
 
-def judge_export(
+def classify_export(
     export: DataFrame,
     rules: SalesRules = DEFAULT_RULES,
     ordering: Ordering | None = None,
@@ -72,17 +72,18 @@ def judge_export(
     The measures are ``total`` and those of :func:`tillbook.functions.sales.line_adjustments`.
     """
     cleaned = clean_export(export, ordering, readings=_field_readings(rules), marks=marks)
-    return cleaned.withColumns(_judgements(rules)).drop("_day", "_name_words", "_category_words")
+    classified = cleaned.withColumns(_classification(rules))
+    return classified.drop("_day", "_name_words", "_category_words")
 
 
 def sales_lines(export: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """The reportable lines of a raw export. Cancelled and repeated orders count."""
-    return judge_export(export, rules).where(IS_LINE)
+    return classify_export(export, rules).where(IS_LINE)
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
+def rejected_rows(classified: DataFrame) -> DataFrame:
     """The rows that cannot be reported."""
-    return judged.where("reason IS NOT NULL")
+    return classified.where("reason IS NOT NULL")
 
 
 def with_raw_text(rejects: DataFrame, export: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def _field_readings(rules: SalesRules) -> dict[str, Column]:
 
 
 @cache
-def _judgements(rules: SalesRules) -> dict[str, Column]:
+def _classification(rules: SalesRules) -> dict[str, Column]:
     def lacks(*names: str) -> Column:
         return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 

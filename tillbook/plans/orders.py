@@ -16,7 +16,7 @@ from tillbook.functions.sales import branch_of
 from tillbook.operators.columns import with_columns_once, zero_fill
 from tillbook.operators.ordered import Ordering, fill_down
 from tillbook.plans import cleaning
-from tillbook.plans.lines import IS_LINE, judge_export
+from tillbook.plans.lines import IS_LINE, classify_export
 from tillbook.rules import DEFAULT_RULES, SalesRules
 
 SUMMARY_COLUMNS = (
@@ -136,7 +136,7 @@ def sales_lines_with_order(
     own = [header[name].alias(f"own_{name}") for name in own_fields]
     order = F.when(F.expr(_OPENS_ORDER), F.struct(F.col("row_id").alias("order_row"), *own))
     marked = export.withColumn("_order", order)
-    lines = judge_export(marked, rules, marks=["_order"]).where(IS_LINE)
+    lines = classify_export(marked, rules, marks=["_order"]).where(IS_LINE)
     return lines.select("*", "_order.*").drop("_order")
 
 

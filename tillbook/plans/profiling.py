@@ -10,7 +10,7 @@ from tillbook.functions.sales import payment_type_of
 from tillbook.operators.columns import sums
 from tillbook.operators.ordered import Ordering
 from tillbook.plans.cleaning import clean_export, rows_with_subtotal
-from tillbook.plans.lines import BATHCLUB, GIFT_COUPON, IS_LINE, judge_export
+from tillbook.plans.lines import BATHCLUB, GIFT_COUPON, IS_LINE, classify_export
 from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.sources.schemas import EXPORT_COLUMNS
 
@@ -69,12 +69,12 @@ def null_counts(export: DataFrame) -> DataFrame:
 def row_accounting(export: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """One row: how many export rows each step removes, and how many remain."""
     raw = export.selectExpr("count(*) AS raw_rows", "count_if(subtotal IS NULL) AS no_subtotal")
-    judged = judge_export(export, rules).selectExpr(
+    classified = classify_export(export, rules).selectExpr(
         *(f"count_if(exclusion = '{name}') AS {name}" for name in (GIFT_COUPON, BATHCLUB)),
         "count(reason) AS rejected",
         f"count_if({IS_LINE}) AS retained",
     )
-    both = raw.unionByName(judged, allowMissingColumns=True)
+    both = raw.unionByName(classified, allowMissingColumns=True)
     return both.agg(*sums(both.columns))
 
 

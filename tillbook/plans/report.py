@@ -1,6 +1,6 @@
 """The daily sales report: every branch's days of a period, by channel and payment type."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +39,7 @@ APP_TOTAL_HEADING = "Total"
 SHEET_LAYOUT = (*FIXED_BLOCKS, APP_BLOCK)
 
 
-def report_digest(judged: DataFrame, period: Period) -> DataFrame:
+def report_digest(classified: DataFrame, period: Period) -> DataFrame:
     """All that a report needs from the export, gathered in one pass.
 
     Rows with a ``reason`` are the rejects, one per ``row_id``. The others are sums of lines. The
@@ -49,7 +49,7 @@ def report_digest(judged: DataFrame, period: Period) -> DataFrame:
     is_app = F.col("channel") == APP
     date = F.col("date")
     return (
-        judged.where("exclusion IS NULL")
+        classified.where("exclusion IS NULL")
         .groupBy(
             "branch",
             "channel",
@@ -86,6 +86,21 @@ def app_payment_types(sales: DataFrame) -> DataFrame:
     return payment_types_first_seen(sales.where(F.col("channel") == APP)).drop("channel")
 
 
+def counter_columns(rules: SalesRules, zeroed: Collection[str] = ()) -> dict[str, Column]:
+    """The aggregates of the sheet's product and grooming blocks."""
+    return {
+        **totals.counter_sales(PRODUCT, rules, zeroed),
+        **totals.channel_sums(PRODUCT, ADJUSTMENTS),
+        **totals.counter_sales(GROOMING, rules, zeroed),
+        **totals.channel_sums(GROOMING, ADJUSTMENTS),
+    }
+
+
+def app_total() -> Column:
+    """The aggregate of all app sales."""
+    return sum_where(F.col("channel") == APP, "total")
+
+
 class DailyReport:
     """The report of a period in its three shapes: summary, full table and sheet cells.
 
@@ -119,18 +134,15 @@ class DailyReport:
 
         A legacy report ends with ``app_shown``, the amount that its app columns add up to.
         """
-        is_app = F.col("channel") == APP
-        columns = {**self._counter_columns, APP_TOTAL: sum_where(is_app, "total")}
+        columns = {**self._counter_columns, APP_TOTAL: app_total()}
         if self._legacy:
-            shown = [label for label in self._payment_types[APP] if self._is_shown(APP, label)]
-            columns[APP_SHOWN] = sum_where(is_app & F.col("payment_type").isin(shown), "total")
+            columns[APP_SHOWN] = self._app_sales(*self.app_columns)
         return self._daily(columns)
 
     def table(self) -> DataFrame:
         """One row per branch and day, with a column per app payment type before ``app_total``."""
-        app_sales = {name: self._sales_of(APP, label) for label, name in self.app_columns.items()}
-        app_total = sum_where(F.col("channel") == APP, "total")
-        return self._daily({**self._counter_columns, **app_sales, APP_TOTAL: app_total})
+        app_sales = {name: self._app_sales(label) for label, name in self.app_columns.items()}
+        return self._daily({**self._counter_columns, **app_sales, APP_TOTAL: app_total()})
 
     def cells(self, layout: Sequence[Block] = SHEET_LAYOUT) -> DataFrame:
         """Each branch's sheet as a table of cells."""
@@ -165,25 +177,14 @@ class DailyReport:
 
     @cached_property
     def _counter_columns(self) -> dict[str, Column]:
-        columns = {}
-        for channel in (PRODUCT, GROOMING):
-            for label, name in label_columns(self._rules.shop_payment_types).items():
-                columns[name + CHANNEL_SUFFIXES[channel]] = self._sales_of(channel, label)
-            columns.update(totals.channel_sums(channel, ADJUSTMENTS))
-        return columns
-
-    def _sales_of(self, channel: str, payment_type: str) -> Column:
-        if self._is_shown(channel, payment_type):
-            return totals.sales_paid_by(channel, payment_type)
-        return sum_where(F.lit(False), "total")
-
-    def _is_shown(self, channel: str, payment_type: str) -> bool:
         if not self._legacy:
-            return True
-        used_by_grooming = payment_type in self._payment_types[GROOMING]
-        if channel == APP:
-            return not used_by_grooming
-        return used_by_grooming and payment_type in self._payment_types[PRODUCT]
+            return counter_columns(self._rules)
+        shared = set(self._payment_types[PRODUCT]) & set(self._payment_types[GROOMING])
+        return counter_columns(self._rules, zeroed=set(self._rules.shop_payment_types) - shared)
+
+    def _app_sales(self, *payment_types: str) -> Column:
+        zeroed = self._payment_types[GROOMING] if self._legacy else []
+        return totals.sales_paid_by(APP, [name for name in payment_types if name not in zeroed])
 
     def _daily(self, columns: dict[str, Column]) -> DataFrame:
         sales = self._sales

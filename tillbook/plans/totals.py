@@ -3,7 +3,7 @@
 ``sales`` is either the lines themselves or any sums of them that keep the needed keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,19 +83,23 @@ def channel_sums(channel: str, measures: Sequence[str] = MEASURES) -> dict[str,
     return {name + CHANNEL_SUFFIXES[channel]: sum_where(chosen, name) for name in measures}
 
 
-def counter_sales(channel: str, rules: SalesRules = DEFAULT_RULES) -> dict[str, Column]:
-    """Aggregates of one channel's sales by the counter's payment types, such as ``cash_p``."""
+def counter_sales(
+    channel: str, rules: SalesRules = DEFAULT_RULES, zeroed: Collection[str] = ()
+) -> dict[str, Column]:
+    """Aggregates of one channel's sales by the counter's payment types, such as ``cash_p``.
+
+    The ``zeroed`` payment types keep their column, but it shows nothing.
+    """
     return {
-        name + CHANNEL_SUFFIXES[channel]: sales_paid_by(channel, payment_type)
-        for payment_type, name in label_columns(rules.shop_payment_types).items()
+        name + CHANNEL_SUFFIXES[channel]: sales_paid_by(channel, [] if label in zeroed else [label])
+        for label, name in label_columns(rules.shop_payment_types).items()
     }
 
 
-def sales_paid_by(channel: str, payment_type: str) -> Column:
-    """The aggregate of one channel's sales of one payment type."""
-    return sum_where(
-        (F.col("channel") == channel) & (F.col("payment_type") == payment_type), "total"
-    )
+def sales_paid_by(channel: str, payment_types: Sequence[str]) -> Column:
+    """The aggregate of one channel's sales of the given payment types."""
+    is_paid_so = F.col("payment_type").isin(*payment_types)
+    return sum_where((F.col("channel") == channel) & is_paid_so, "total")
 
 
 def salesperson_days(sales: DataFrame) -> DataFrame:

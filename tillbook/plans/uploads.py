@@ -10,10 +10,10 @@ from tillbook.functions.dates import month_key, named_month_start
 from tillbook.operators.calendar import fill_calendar
 from tillbook.operators.columns import sum_where, sums, zero_fill
 from tillbook.operators.layout import layout_cells
-from tillbook.plans import totals
-from tillbook.plans.lines import MISSING_KEY, judge_export
+from tillbook.plans import report
+from tillbook.plans.lines import MISSING_KEY, classify_export
 from tillbook.plans.report import APP_BLOCK, APP_TOTAL, APP_TOTAL_HEADING, FIXED_BLOCKS
-from tillbook.rules import ADJUSTMENTS, APP, DEFAULT_RULES, GROOMING, MEASURES, PRODUCT, SalesRules
+from tillbook.rules import APP, DEFAULT_RULES, MEASURES, SalesRules
 from tillbook.sources.uploads import IN_FILE_ORDER, describe_uploads, scan_uploads
 from tillbook.storage.scratch import materialize
 
@@ -44,7 +44,7 @@ def upload_digest(uploads: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Data
     is_app = F.col("channel") == APP
     records = scan_uploads(with_period(uploads), keep=["first_day"])
     return (
-        judge_export(records.withColumn("row_id", F.col("record_no")), rules, IN_FILE_ORDER)
+        classify_export(records.withColumn("row_id", F.col("record_no")), rules, IN_FILE_ORDER)
         .where("exclusion IS NULL")
         .groupBy(
             "upload_id",
@@ -107,10 +107,7 @@ def upload_reports(
     digest: DataFrame, verdicts: DataFrame, rules: SalesRules = DEFAULT_RULES
 ) -> DataFrame:
     """The daily sales report of every accepted upload, for the month that it asks for."""
-    columns = {}
-    for channel in (PRODUCT, GROOMING):
-        columns |= totals.counter_sales(channel, rules) | totals.channel_sums(channel, ADJUSTMENTS)
-    columns[APP_TOTAL] = sum_where(F.col("channel") == APP, "total")
+    columns = {**report.counter_columns(rules), APP_TOTAL: report.app_total()}
     series = ["upload_id", "first_day", "branch"]
     daily = (
         digest.where("reason IS NULL")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.calendar import Period
 from tillbook.operators.columns import with_doubles
 from tillbook.plans import audits, losses, payments
-from tillbook.plans.lines import judge_export, sales_lines
+from tillbook.plans.lines import classify_export, sales_lines
 from tillbook.plans.report import DailyReport
 from tillbook.plans.totals import sum_measures
 from tillbook.queries.defaults import MONTH
@@ -14,8 +14,8 @@ from tillbook.sources.tables import Tables
 
 def sales_to_sheet_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of a branch-month's exported sales reach the sheet, and why the rest do not."""
-    judged = judge_export(Tables(spark, data_dir).export())
-    return with_doubles(audits.sales_to_sheet_bridge(judged))
+    classified = classify_export(Tables(spark, data_dir).export())
+    return with_doubles(audits.sales_to_sheet_bridge(classified))
 
 
 def misbooked_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: export_source, judged
+-- uses: export_source, classified
 SELECT branch, year_month,
     CASE WHEN exclusion IS NOT NULL THEN exclusion
         WHEN reason IS NOT NULL THEN 'rejected'
@@ -6,4 +6,4 @@ SELECT branch, year_month,
             THEN 'grooming_unshown'
         ELSE 'shown' END AS outcome,
     count(*) AS row_count, coalesce(sum(subtotal), 0)::DOUBLE AS amount
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL

@@ -1,2 +1,2 @@
--- uses: export_source, judged
-SELECT row_id, reason, external_id, order_date FROM judged WHERE reason IS NOT NULL
+-- uses: export_source, classified
+SELECT row_id, reason, external_id, order_date FROM classified WHERE reason IS NOT NULL

@@ -1,5 +1,5 @@
 -- uses: cleaned, journals
-judged AS (
+classified AS (
     SELECT cleaned.*, payment_type,
         split_part(pos_name, ' ', 1) AS branch,
         CAST(date AS VARCHAR)[:7] AS year_month,

@@ -1,4 +1,4 @@
--- uses: judged
+-- uses: classified
 lines AS (
     SELECT *,
         CASE channel WHEN 'grooming' THEN 'Grooming' WHEN 'product' THEN 'Product'
@@ -11,6 +11,6 @@ lines AS (
         gross * CAST(discount_pct * 0.01 AS DECIMAL(13,5)) AS percent_discount,
         price_discount + percent_discount + discount_fixed AS discount,
         CASE WHEN unit_price >= 0 AND quantity < 0 THEN -gross ELSE 0 END AS refunds
-    FROM judged
+    FROM classified
     WHERE exclusion IS NULL AND reason IS NULL
 )

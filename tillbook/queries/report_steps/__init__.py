@@ -18,14 +18,14 @@ from tillbook.operators.layout import number_sheet_rows
 from tillbook.operators.ordered import Ordering, number_rows
 from tillbook.operators.reshape import join_with_suffixes, label_columns, pivot_sums
 from tillbook.plans import totals
-from tillbook.plans.lines import judge_export, sales_lines
+from tillbook.plans.lines import classify_export, sales_lines
 from tillbook.plans.report import APP_BLOCK, FIXED_BLOCKS, DailyReport, report_digest
 from tillbook.plans.totals import SALESPERSON_DAY, TOTALS_KEYS
 from tillbook.plans.uploads import with_period
 from tillbook.queries.defaults import BRANCH, MONTH
 from tillbook.rules import APP, CHANNEL_SUFFIXES, DEFAULT_RULES, GROOMING, MEASURES, PRODUCT
+from tillbook.sinks.branch_files import read_branch_csv
 from tillbook.sources.tables import Tables
-from tillbook.storage.branch_files import read_branch_csv
 from tillbook.storage.scratch import materialize, scratch_location
 
 _COUNTER_COLUMNS = label_columns(DEFAULT_RULES.shop_payment_types)
@@ -184,5 +184,5 @@ def _shop_table(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _report(spark: SparkSession, data_dir: str, month: str) -> DailyReport:
     period = Period.month(month)
-    digest = report_digest(judge_export(Tables(spark, data_dir).export()), period)
+    digest = report_digest(classify_export(Tables(spark, data_dir).export()), period)
     return DailyReport(materialize(digest.where("reason IS NULL")), period)

@@ -13,11 +13,11 @@ from tillbook.plans import report, totals
 from tillbook.plans.lines import sales_lines
 from tillbook.queries.defaults import BRANCH, MONTH
 from tillbook.rules import MEASURES
+from tillbook.sinks.branch_files import DEFAULT_PREFIX, branch_file_name
+from tillbook.sinks.store import Store
+from tillbook.sinks.workbook import load_template
 from tillbook.sources.tables import Tables
-from tillbook.storage.branch_files import DEFAULT_PREFIX, branch_file_name
 from tillbook.storage.scratch import materialize, scratch_location
-from tillbook.storage.store import Store
-from tillbook.storage.workbook import load_template
 
 
 def daily_sales_report(

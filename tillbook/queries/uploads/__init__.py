@@ -7,11 +7,11 @@ from tillbook.operators.columns import with_doubles
 from tillbook.operators.ranking import value_ranges
 from tillbook.plans import upload_overlaps
 from tillbook.plans import uploads as plans
+from tillbook.sinks.workbook import load_template
 from tillbook.sources import uploads as source
 from tillbook.sources.schemas import NULL_WORDS
 from tillbook.sources.tables import Tables
 from tillbook.storage.scratch import materialize, scratch_location
-from tillbook.storage.workbook import load_template
 
 
 def scan_csv_export(

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
 from tillbook.operators.sizing import spread
-from tillbook.storage import xlsx
-from tillbook.storage.branch_files import DEFAULT_PREFIX, branch_file_name, publish
+from tillbook.sinks import xlsx
+from tillbook.sinks.branch_files import DEFAULT_PREFIX, branch_file_name, publish
+from tillbook.sinks.xlsx import SHEET_NAME, Template, zipped
 from tillbook.storage.files import Folder
-from tillbook.storage.xlsx import SHEET_NAME, Template, zipped
 
 # A template is sent to every executor, so its size is checked.
 LARGEST_TEMPLATE_BYTES = 16 * 1024 * 1024

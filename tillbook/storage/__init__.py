@@ -1 +1 @@
-"""Sinks and scratch space, on any file system that the cluster's Hadoop client reaches."""
+"""Files and scratch space, on any file system that the cluster's Hadoop client reaches."""

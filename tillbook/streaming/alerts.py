@@ -10,9 +10,9 @@ from tillbook.operators.columns import sums
 from tillbook.operators.ordered import Ordering, running_sum
 from tillbook.plans.payments import distinct_payments
 from tillbook.plans.targets import branch_targets
+from tillbook.sinks.store import Store
 from tillbook.sources.schemas import PAYMENT_SCHEMA
 from tillbook.storage.scratch import materialize
-from tillbook.storage.store import Store
 from tillbook.streaming.runner import read_stream, start_stream
 
 ALERTS = "alerts"

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.plans import uploads
 from tillbook.rules import DEFAULT_RULES, SalesRules
+from tillbook.sinks.store import Store
 from tillbook.sources.schemas import UPLOAD_SCHEMA
 from tillbook.storage.scratch import materialize
-from tillbook.storage.store import Store
 from tillbook.streaming.runner import read_stream, start_stream
 
 LEDGER = "ledger"

@@ -13,9 +13,9 @@ from tillbook.functions.dates import whole_timestamp
 from tillbook.operators.columns import sums, zero_fill
 from tillbook.operators.intervals import totals_within_a_day
 from tillbook.plans.payments import distinct_payments
+from tillbook.sinks.store import Store
 from tillbook.sources.schemas import EXPORT_SCHEMA, PAYMENT_SCHEMA
 from tillbook.storage.scratch import materialize
-from tillbook.storage.store import Store
 from tillbook.streaming.runner import read_stream, start_stream
 
 EVENTS = "events"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.sizing import useful_partitions
+from tillbook.sinks.store import Store
 from tillbook.storage.scratch import materialize, scratch_scope
-from tillbook.storage.store import Store
 
 # The ids seen so far never expire, so they are kept on disk rather than on the executors' heap.
 STATE_SETTINGS = {

@@ -1,15 +1,17 @@
 """Daily sales by branch and channel, kept current while export rows stream in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.jobs.incremental_totals import add_new_rows, read_totals
 from tillbook.rules import DEFAULT_RULES, SalesRules
+from tillbook.sinks.store import Store
 from tillbook.sources.schemas import EXPORT_SCHEMA
 from tillbook.streaming.runner import read_stream, start_stream
 
+OUT_OF_SEQUENCE = "out_of_sequence"
+
 
 def start_branch_day_sales(
     spark: SparkSession,
@@ -21,9 +23,16 @@ def start_branch_day_sales(
     """Sum the export as its rows arrive in ``row_id`` order, and quarantine its rejects.
 
     A batch may end in the middle of an order. The values that it hands down are kept in the store
-    rather than in keyed stream state, where a single key would send every row to one task.
+    rather than in keyed stream state, where a single key would send every row to one task. Rows
+    that come again, or after their successors, cannot be counted and are kept in a table apart.
     """
-    add_batch = partial(add_new_rows, keys=("branch", "date", "channel"), rules=rules)
+
+    def add_batch(store: Store, batch: DataFrame) -> None:
+        behind = batch.where(F.col("row_id") <= store.progress.get("last_row_id"))
+        if not behind.isEmpty():
+            store.append(OUT_OF_SEQUENCE, behind)
+        add_new_rows(store, batch, ("branch", "date", "channel"), rules)
+
     export = read_stream(spark, export_inbox, EXPORT_SCHEMA)
     return start_stream(export, store_dir, add_batch, interval)
 

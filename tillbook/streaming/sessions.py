@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.dates import month_key
 from tillbook.operators.intervals import merge_spans
 from tillbook.plans.payments import distinct_payments
+from tillbook.sinks.store import Store, partitions_of
 from tillbook.sources.schemas import PAYMENT_SCHEMA
-from tillbook.storage.store import Store, partitions_of
 from tillbook.streaming.runner import read_stream, start_stream
 
 TILL_SESSIONS = "till_sessions"

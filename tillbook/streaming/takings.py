@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.dates import hour_start, month_key
 from tillbook.plans.payments import distinct_payments, with_report_keys
 from tillbook.rules import DEFAULT_RULES, SalesRules
+from tillbook.sinks.store import Store, partitions_of
 from tillbook.sources.schemas import PAYMENT_SCHEMA
-from tillbook.storage.store import Store, partitions_of
 from tillbook.streaming.runner import read_stream, start_stream
 
 HOURLY_TAKINGS = "hourly_takings"
