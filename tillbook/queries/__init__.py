@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame with money as doubles. Further
-parameters are keyword-only and have defaults. A query that publishes files or keeps a store takes
-a location for them, and uses scratch space without one.
+parameters are keyword-only and have defaults. A query that publishes files or keeps a store puts
+them in scratch space unless it is given a location.
 
 Beside most queries lies a ``.sql`` file that states the same result in plain, sequential DuckDB
 SQL. The tests hold the query against it; see :mod:`tillbook.queries.statements`.

@@ -11,11 +11,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Exports compress about twenty-fold, so even a small file is worth several tasks.
+    # Exports compress about tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # The jobs share most of their stages; keep the compiled code of all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -8,10 +8,9 @@ disappeared drops out of the manifest and is reported, but never deleted.
 import json
 import logging
 import re
-from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,18 +50,11 @@ def write_branch_csv(
     table: DataFrame, output_dir: str, order_by: Sequence[str], prefix: str = DEFAULT_PREFIX
 ) -> list[str]:
     """Write each ``branch`` of the table as one headed CSV file, and return the file names."""
-    folder = Folder(table.sparkSession, output_dir)
     named = table.withColumn("file", branch_file_name(prefix, "csv"))
-    with folder.new_temporary_folder("_staging") as staging:
-        parts = f"{staging}/parts"
-        in_order = spread(named, "file").sortWithinPartitions("file", *order_by)
-        writer = in_order.write.options(**_CSV_OPTIONS, compression="none", maxRecordsPerFile=0)
-        writer.partitionBy("file").csv(folder.child(parts))
-        staged = {}
-        for partition in folder.entries(parts):
-            (part,) = folder.entries(f"{parts}/{partition}")
-            staged[unquote(partition.partition("=")[2])] = f"{parts}/{partition}/{part}"
-        return publish(folder, staged, prefix, "csv", schema=table.schema.jsonValue())
+    in_order = spread(named, "file").sortWithinPartitions("file", *order_by)
+    writer = in_order.write.format("csv").options(**_CSV_OPTIONS)
+    folder = Folder(table.sparkSession, output_dir)
+    return publish(writer, folder, prefix, "csv", schema=table.schema.jsonValue())
 
 
 def read_branch_csv(
@@ -80,13 +72,22 @@ def read_branch_csv(
 
 
 def publish(
-    folder: Folder, staged: Mapping[str, str], prefix: str, extension: str, **details: object
+    writer: DataFrameWriter, folder: Folder, prefix: str, extension: str, **details: object
 ) -> list[str]:
-    """Move staged files to their final names and record them as the current outputs."""
+    """Write one file per value of the ``file`` column, and record these as the current outputs.
+
+    The rows of a file must lie in one partition.
+    """
     manifest = _manifest_name(prefix, extension)
     previous = json.loads(folder.read(manifest))["files"] if folder.exists(manifest) else []
-    for name, source in staged.items():
-        folder.move(source, name, replace=True)
+    with folder.new_temporary_folder("_staging") as staging:
+        parts = f"{staging}/parts"
+        whole_files = writer.options(compression="none", maxRecordsPerFile=0)
+        whole_files.partitionBy("file").save(folder.child(parts))
+        staged = folder.partitions(parts)
+        for name, partition in staged.items():
+            (part,) = folder.entries(partition)
+            folder.move(f"{partition}/{part}", name, replace=True)
     names = sorted(staged)
     folder.write(manifest, json.dumps({"files": names, **details}).encode(), replace=True)
     outdated = sorted(set(previous) - set(names))

@@ -11,7 +11,6 @@ import itertools
 import json
 from collections.abc import Collection, Iterable, Sequence
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,10 +87,7 @@ class Store:
             if rebalance:
                 keyed = keyed.hint("rebalance", _PARTITION)
             keyed.write.partitionBy(_PARTITION).parquet(self._folder.child(target))
-            written = {
-                unquote(name.partition("=")[2]): f"{target}/{name}"
-                for name in self._folder.entries(target)
-            }
+            written = self._folder.partitions(target)
         self._schemas[table] = rows.schema.jsonValue()
         stored = self._folders.setdefault(table, {})
         for key, name in written.items():

@@ -1,13 +1,10 @@
 """Turning tables of cells into XLSX workbooks, one per branch, inside the tasks."""
 
 import posixpath
-import re
 import sys
-import uuid
 import zipfile
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,21 +39,18 @@ def write_branch_workbooks(
     cells: DataFrame, output_dir: str, template: Template, prefix: str = DEFAULT_PREFIX
 ) -> list[str]:
     """Write each ``branch`` of a table of cells into a copy of the template; return the names."""
-    folder = Folder(cells.sparkSession, output_dir)
-    named = spread(cells.withColumn("file", branch_file_name(prefix, "xlsx")), "file")
-    with folder.new_temporary_folder("_staging") as staging:
-        staging_location = folder.child(staging)
 
-        def write_workbook(sheet: pa.Table) -> pa.Table:
-            ((name, content),) = _workbooks(sheet, template).items()
-            # Each attempt has a file of its own, and only that of the successful one is reported.
-            draft = uuid.uuid4().hex
-            _write_file(f"{staging_location}/{draft}", content)
-            return pa.table({"file": [name], "draft": [draft]})
+    def fill(sheet: pa.Table) -> pa.Table:
+        ((name, content),) = _workbooks(sheet, template).items()
+        return pa.table({"file": [name], "content": [content.removesuffix(b"\0")]})
 
-        drafts = named.groupBy("file").applyInArrow(write_workbook, "file string, draft string")
-        staged = {row.file: f"{staging}/{row.draft}" for row in drafts.collect()}
-        return publish(folder, staged, prefix, "xlsx")
+    named = spread(cells.withColumn("file", branch_file_name(prefix, "xlsx")), "file")
+    workbooks = named.groupBy("file").applyInArrow(fill, "file string, content binary")
+    # Spark has no writer for binary files, but its text writer copies bytes as they are and then
+    # adds a line end. The zero byte with which a ZIP archive closes serves as that line end.
+    writer = workbooks.selectExpr("file", "string(content)").write.format("text")
+    folder = Folder(cells.sparkSession, output_dir)
+    return publish(writer.option("lineSep", "\0"), folder, prefix, "xlsx")
 
 
 def workbook_archives(
@@ -82,12 +76,3 @@ def _workbooks(cells: pa.Table, template: Template) -> dict[str, bytes]:
     for file, row, column, number, text in zip(*columns.values()):
         sheets.setdefault(file, {})[row, column] = text if number is None else number
     return {file: template.filled(sheets[file]) for file in sorted(sheets)}
-
-
-def _write_file(location: str, content: bytes) -> None:
-    if location.startswith("file:"):
-        system, path = arrow_fs.LocalFileSystem(), location.removeprefix("file:")
-    else:
-        system, path = arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
-    with system.open_output_stream(path) as stream:
-        stream.write(content)

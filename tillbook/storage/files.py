@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
+    def partitions(self, name: str) -> dict[str, str]:
+        """The subfolder for each value of the one column that a table was partitioned by."""
+        return {unquote(entry.partition("=")[2]): f"{name}/{entry}" for entry in self.entries(name)}
+
     def size(self, name: str) -> int:
         """The length of a file in bytes."""
         return self._fs.getFileStatus(self._path(name)).getLen()
