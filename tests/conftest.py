@@ -26,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # A zone with summer time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.driver.memory": "4g",
             # The inputs are tiny, so the optimizing compiler would never pay for itself.
             "spark.driver.extraJavaOptions": (

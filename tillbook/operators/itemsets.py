@@ -122,7 +122,8 @@ def frequent_itemsets(contents: DataFrame, min_count: int) -> DataFrame:
         singles.selectExpr("array(item) AS items", "baskets"),
         pairs.selectExpr("array(item_a, item_b) AS items", "together AS baskets"),
     ]
-    # Each item of a larger set is in at least two frequent pairs.
+    # Each item of a larger set is in at least two frequent pairs. Only such items are collected,
+    # and there are at most as many of them as ``min_count`` goes into the number of rows.
     linked = pairs.selectExpr("explode(array(item_a, item_b)) AS item").groupBy("item").count()
     projected = (
         contents.join(linked.where("count > 1"), "item", "left_semi")

@@ -144,7 +144,10 @@ class Store:
         self._version = version
 
     def unused_folders(self) -> list[str]:
-        """Locations written by earlier or abandoned runs that no table refers to any more."""
+        """Locations written by earlier or abandoned runs that no table refers to any more.
+
+        Ask only while no job is writing: the folders of an uncommitted run look abandoned too.
+        """
         in_use = {
             "/".join(name.split("/")[:3])
             for partitions in self._folders.values()
