@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import as_csv, frame, line, numbered, order, tuples, write_export
 from tests.workbooks import read_cells
 from tillbook.jobs import uploads, warehouse
-from tillbook.jobs.backfill import backfill_reports, read_reports
+from tillbook.jobs.backfill import backfill_months, read_months
 from tillbook.jobs.incremental_totals import read_totals, update_totals
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.plans import totals, trends
@@ -25,22 +25,22 @@ def test_a_stopped_backfill_builds_only_the_unfinished_months(spark, tmp_path, f
     job = (spark, export, tmp_path / "s", "2020-01", "2020-03")
     failing_commit(skip=2)
     with pytest.raises(InterruptedError):
-        backfill_reports(*job, months_per_commit=1)
-    assert read_reports(spark, tmp_path / "s").count() == 31
+        backfill_months(*job, months_per_commit=1)
+    assert read_months(spark, tmp_path / "s").count() == 31
 
-    assert backfill_reports(*job) == ["2020-02", "2020-03"]
-    assert backfill_reports(*job) == []
-    stored = read_reports(spark, tmp_path / "s")
+    assert backfill_months(*job) == ["2020-02", "2020-03"]
+    assert backfill_months(*job) == []
+    stored = read_months(spark, tmp_path / "s")
     assert stored.count() == 31 + 29 + 31
     assert tuples(stored.where("cash_p + app_total > 0"), "year_month", "cash_p", "app_sales") == [
         ("2020-01", 5, {"BEC": 0}),
         ("2020-03", 0, {"BEC": 5}),
     ]
 
-    other_files = read_reports(spark, tmp_path / "s", ["2020-02", "2020-03"]).inputFiles()
+    other_files = read_months(spark, tmp_path / "s", ["2020-02", "2020-03"]).inputFiles()
     corrected = write_export(tmp_path / "f", numbered([order("a", "8", order_date="2020-01-31")]))
-    backfill_reports(spark, corrected, tmp_path / "s", "2020-01", "2020-01", rebuild=True)
-    rebuilt = read_reports(spark, tmp_path / "s")
+    backfill_months(spark, corrected, tmp_path / "s", "2020-01", "2020-01", rebuild=True)
+    rebuilt = read_months(spark, tmp_path / "s")
     assert rebuilt.agg(F.sum("cash_p"), F.count("*")).first() == (8, 91)
     assert set(other_files) < set(rebuilt.inputFiles())
 

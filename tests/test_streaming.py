@@ -75,7 +75,7 @@ def test_intake_enters_each_upload_once(spark, inbox, store_dir, crash_and_resum
         (0, "accepted", "2021-07", 2, 5),
         (1, "unreadable", "2021-07", None, None),
     ]
-    assert intake.read_upload_reports(spark, store_dir).count() == 2 * 31
+    assert intake.read_upload_sales(spark, store_dir).count() == 2 * 31
     assert tuples(Store(spark, store_dir).read(QUARANTINE), "fault") == [("missing_heading",)]
 
 

@@ -1,4 +1,4 @@
-"""Tillbook: sales reports, audits and analyses of point-of-sale order exports, on Spark."""
+"""Tillbook: sales reporting, audits and analyses of point-of-sale order exports, on Spark."""
 
 from tillbook.rules import DEFAULT_RULES, SalesRules
 

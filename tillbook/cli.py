@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
 from tillbook.jobs import monthly_report, warehouse
-from tillbook.jobs.backfill import backfill_reports
+from tillbook.jobs.backfill import backfill_months
 from tillbook.jobs.incremental_totals import update_totals
 from tillbook.jobs.quarantine import validate_export
 from tillbook.jobs.uploads import merge_uploads, screen_uploads
@@ -68,9 +68,9 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Store the daily reports of a range of months."""
+    """Store the daily sales of a range of months."""
     months = (args.first_month, args.last_month)
-    built = backfill_reports(
+    built = backfill_months(
         spark, args.export, args.store, *months, rebuild=args.rebuild, rules=args.rules
     )
     print(*built, sep="\n")
@@ -172,7 +172,7 @@ def _read_rules(path: str) -> SalesRules:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description="Reports from till exports.")
+    parser = argparse.ArgumentParser(prog="tillbook", description="Sales from till exports.")
     parser.add_argument("--master", help="Spark master, unless spark-submit provides one")
     parser.add_argument(
         "--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON file of business rules"

@@ -1,4 +1,4 @@
-"""A store of daily reports for a range of months, which a stopped run continues to fill."""
+"""A store of daily sales for a range of months, which a stopped run continues to fill."""
 
 from collections.abc import Iterable
 
@@ -15,10 +15,10 @@ from tillbook.sinks.store import Store
 from tillbook.sources.tables import read_export
 from tillbook.storage.scratch import materialize, scratch_scope
 
-REPORTS = "reports"
+DAILY_SALES = "daily_sales"
 
 
-def backfill_reports(
+def backfill_months(
     spark: SparkSession,
     export_location: str,
     store_dir: str,
@@ -50,17 +50,17 @@ def backfill_reports(
         year_month = F.col("year_month")
         for start in range(0, len(pending), months_per_commit):
             months = pending[start : start + months_per_commit]
-            store.replace(REPORTS, days.where(year_month.isin(months)), year_month, only=months)
+            store.replace(DAILY_SALES, days.where(year_month.isin(months)), year_month, only=months)
             finished.update(months)
             store.commit(finished_months=sorted(finished))
     return pending
 
 
-def read_reports(
+def read_months(
     spark: SparkSession, store_dir: str, months: Iterable[str] | None = None
 ) -> DataFrame:
-    """The stored reports, or only some months. ``app_sales`` maps payment types to their sales."""
-    return Store(spark, store_dir).read(REPORTS, months)
+    """The stored days, or only those of some months. ``app_sales`` maps payment types to their sales."""
+    return Store(spark, store_dir).read(DAILY_SALES, months)
 
 
 def _stored_form(report: DailyReport) -> DataFrame:

@@ -29,7 +29,7 @@ def update_totals(
     """Add the rows that follow those already counted; return the changed ``(branch, month)``.
 
     ``export`` may hold the earlier rows too: the scan skips them by ``row_id``. The changes are
-    also recorded in the store's progress, for whoever reissues the reports.
+    also recorded in the store's progress, for whoever reissues the sheets.
     """
     spark = export.sparkSession
     store = Store(spark, store_dir)

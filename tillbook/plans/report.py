@@ -111,7 +111,7 @@ class DailyReport:
         branch: Report only this branch, even if it has no line at all.
         legacy: Show zeros where the spreadsheet tool of earlier years did: for a counter payment
             type unless both product and grooming sales use it, and for an app payment type that
-            grooming uses too. This is only good for matching reports that were already issued.
+            grooming uses too. This is only good for matching sheets that were already issued.
     """
 
     def __init__(

@@ -35,7 +35,7 @@ def with_period(uploads: DataFrame) -> DataFrame:
 
 
 def upload_digest(uploads: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
-    """What validation and reports need from each upload's records, gathered in one pass.
+    """What validation and the report need from each upload's records, gathered in one pass.
 
     Rows with a ``reason`` are the rejects, one per ``record_no``. The others are sums of lines,
     dated only where the date lies in the month that starts on ``first_day``. App sales also keep
@@ -103,7 +103,7 @@ def refused_uploads(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def upload_reports(
+def upload_days(
     digest: DataFrame, verdicts: DataFrame, rules: SalesRules = DEFAULT_RULES
 ) -> DataFrame:
     """The daily sales report of every accepted upload, for the month that it asks for."""
@@ -124,9 +124,9 @@ def upload_reports(
 def upload_cells(
     digest: DataFrame, verdicts: DataFrame, rules: SalesRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The sheets of :func:`upload_reports` as cells. Each upload has its own app columns."""
+    """The sheets of :func:`upload_days` as cells. Each upload has its own app columns."""
     sheet = ["upload_id", "branch"]
-    reports = materialize(upload_reports(digest, verdicts, rules))
+    days = materialize(upload_days(digest, verdicts, rules))
     app_sales = digest.where(F.isnull("reason") & (F.col("channel") == APP))
     appearance = F.struct("app_date", "branch", "app_salesperson", "payment_type")
     # Both collections are bounded by the few dozen payment types that the rules allow.
@@ -143,7 +143,7 @@ def upload_cells(
         .agg(F.map_from_entries(F.collect_list(F.struct("payment_type", "total"))).alias("sales"))
     )
     app_columns = (
-        reports.join(app_types, "upload_id", "left")
+        days.join(app_types, "upload_id", "left")
         .join(sales_by_type, [*sheet, "date"], "left")
         .selectExpr("*", "posexplode(concat(ifnull(types, array()), array(NULL))) AS (at, type)")
         .withColumn("col_idx", F.col("at") + APP_BLOCK.column)
@@ -160,6 +160,6 @@ def upload_cells(
         "col_idx",
         F.ifnull("type", F.lit(APP_TOTAL_HEADING)).alias("text_value"),
     )
-    return layout_cells(reports, FIXED_BLOCKS, sheet, "date").unionByName(
+    return layout_cells(days, FIXED_BLOCKS, sheet, "date").unionByName(
         amounts.unionByName(headings, allowMissingColumns=True)
     )

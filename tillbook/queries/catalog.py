@@ -10,16 +10,16 @@ from tillbook.queries import (
     cleaning_steps,
     customers,
     export,
+    monthly,
     performance,
     products,
     report_steps,
-    reports,
     streams,
     uploads,
 )
 
 TOPICS = (
-    reports,
+    monthly,
     export,
     uploads,
     audits,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs.backfill import backfill_reports, read_reports
+from tillbook.jobs.backfill import backfill_months, read_months
 from tillbook.jobs.incremental_totals import read_totals, update_totals
 from tillbook.jobs.monthly_report import CELLS, WORKBOOK, ReportOptions, ReportRun, write_report
 from tillbook.operators.calendar import Period, daily_series
@@ -80,12 +80,12 @@ def report_backfill(
     last_month: str = "2021-12",
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Store the daily reports of a range of months, and return them as read back."""
-    store_dir = store_dir or scratch_location(spark, "reports")
+    """Store the daily sales of a range of months, and return them as read back."""
+    store_dir = store_dir or scratch_location(spark, "months")
     export_location = Tables(spark, data_dir).export_location
-    backfill_reports(spark, export_location, store_dir, first_month, last_month)
+    backfill_months(spark, export_location, store_dir, first_month, last_month)
     months = Period.month_range(first_month, last_month).month_keys()
-    return with_doubles(read_reports(spark, store_dir, months).drop("app_sales"))
+    return with_doubles(read_months(spark, store_dir, months).drop("app_sales"))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

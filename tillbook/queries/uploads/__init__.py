@@ -47,11 +47,11 @@ def upload_validation(
     return verdicts.select("upload_id", "verdict", "record_count", "rejected_count", "line_count")
 
 
-def upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales report of every accepted upload, for the month that it asks for."""
     uploads = Tables(spark, data_dir).uploads()
     digest = materialize(plans.upload_digest(uploads))
-    return with_doubles(plans.upload_reports(digest, plans.upload_verdicts(uploads, digest)))
+    return with_doubles(plans.upload_days(digest, plans.upload_verdicts(uploads, digest)))
 
 
 def upload_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +92,5 @@ def upload_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_upload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of uploads that share orders, whose reports must never be added together."""
+    """Groups of uploads that share orders, whose sales must never be added together."""
     return upload_overlaps.overlap_groups(Tables(spark, data_dir).uploads())

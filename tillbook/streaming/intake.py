@@ -13,7 +13,7 @@ from tillbook.storage.scratch import materialize
 from tillbook.streaming.runner import read_stream, start_stream
 
 LEDGER = "ledger"
-UPLOAD_REPORTS = "upload_reports"
+UPLOAD_SALES = "upload_sales"
 
 
 def start_upload_intake(
@@ -31,7 +31,7 @@ def start_upload_intake(
         accepted = F.col("verdict") == uploads.ACCEPTED
         figures = [F.when(accepted, F.col(n)).alias(n) for n in ("branch_count", "month_sales")]
         store.append(LEDGER, verdicts.select("upload_id", "verdict", "year_month", *figures))
-        store.append(UPLOAD_REPORTS, uploads.upload_reports(digest, verdicts, rules))
+        store.append(UPLOAD_SALES, uploads.upload_days(digest, verdicts, rules))
         store.append(QUARANTINE, uploads.refused_uploads(verdicts))
 
     new_uploads = read_stream(spark, upload_inbox, UPLOAD_SCHEMA).dropDuplicates(["upload_id"])
@@ -43,6 +43,6 @@ def read_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
     return Store(spark, store_dir).read(LEDGER)
 
 
-def read_upload_reports(spark: SparkSession, store_dir: str) -> DataFrame:
+def read_upload_sales(spark: SparkSession, store_dir: str) -> DataFrame:
     """The daily sales report of every accepted upload."""
-    return Store(spark, store_dir).read(UPLOAD_REPORTS)
+    return Store(spark, store_dir).read(UPLOAD_SALES)
