@@ -12,8 +12,8 @@ import numpy as np
 AGAINST, ABSTAIN, FOR = -1, 0, 1
 
 # What is assumed before any data: the chances of AGAINST, ABSTAIN and FOR on a false and on a true
-# candidate. They count as so many candidates, and decide which class is which.
-_PRIOR_RELIABILITY = np.array([[0.35, 0.50, 0.15], [0.03, 0.32, 0.65]])
+# candidate. They count as so many candidates, and decide what the votes leave open.
+_PRIOR_RELIABILITY = np.array([[0.45, 0.50, 0.05], [0.03, 0.50, 0.47]])
 _PRIOR_CLASSES = np.array([0.7, 0.3])
 _PRIOR_CANDIDATES = 20
 
@@ -41,7 +41,8 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit the model to how often each combination of votes occurs."""
     votes, counts = np.array(list(tallies)), np.array(list(tallies.values()), float)
-    outcomes = np.eye(3)[votes + 1]
+    # A labeler that never votes keeps its prior, under which its silence says nothing.
+    outcomes = np.eye(3)[votes + 1] * votes.any(axis=0)[:, None]
     model = LabelModel(_PRIOR_CLASSES, np.tile(_PRIOR_RELIABILITY, (votes.shape[1], 1, 1)))
     truth = model.posterior(votes)
     for _ in range(max_steps):
