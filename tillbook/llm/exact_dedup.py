@@ -165,13 +165,11 @@ def _combined(entries: Iterable[tuple]) -> Iterator[tuple]:
 
 def _compare_texts(docs: DataFrame, copied: DataFrame) -> None:
     """Raise unless all texts that share an identity with one of ``copied`` are the same."""
-
-    def prefix(checksum: Column) -> Column:
-        return F.shiftrightunsigned(checksum, 64 - _PREFIX_BITS)
-
-    prefixes = copied.select(prefix(F.col("checksum")).alias("prefix")).distinct()
-    suspects = docs.select(whole_text(), row_key()).join(
-        F.broadcast(prefixes), prefix(F.col("row_key.text_hash")) == F.col("prefix"), "left_semi"
+    prefix = F.shiftrightunsigned("checksum", 64 - _PREFIX_BITS).alias("prefix")
+    suspects = (
+        docs.select(whole_text(), *_identity(whole_text()))
+        .select("text", prefix)
+        .join(F.broadcast(copied.select(prefix).distinct()), "prefix", "left_semi")
     )
     variants = suspects.select("text").distinct().groupBy(*_identity(F.col("text"))).count()
     if collision := variants.where("count > 1").first():
