@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.columns import quoted
+
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
@@ -54,7 +56,7 @@ def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     however many copies a text has.
     """
     key, rank = unused_name(docs, "row_key"), unused_name(docs, "row_rank")
-    others = [docs[i] for i, name in enumerate(docs.columns) if name.lower() != "text"]
+    others = [quoted(name) for name in docs.columns if name.lower() != "text"]
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
     return (
         docs.withColumn(key, row_key())
