@@ -7,18 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, line, numbered, order, tuples
+from tests.builders import frame, line, numbered, order, tuples, write_tables
 from tests.comparison import sql_rows
 from tillbook.operators.calendar import Period
 from tillbook.plans.categorizer import suggest_categories
 from tillbook.plans.customer_models import lapse_risk, segment_customers
 from tillbook.plans.forecast import forecast_sales
-from tillbook.plans.identity import resolve_customers
-from tillbook.plans.losses import misuse_scores
 from tillbook.plans.orders import latest_headers
 from tillbook.plans.recommendations import recommend
-from tillbook.queries import customers, performance, products
-from tillbook.sources.schemas import EXPORT_SCHEMA, PRICE_SCHEMA
+from tillbook.queries import audits, customers, performance, products
+from tillbook.sources.schemas import EXPORT_SCHEMA
 from tillbook.sources.tables import Tables
 
 AUTUMN = Period.month_range("2021-10", "2021-12")
@@ -31,10 +29,11 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     assert days.forecast.sum() == pytest.approx(days.actual.sum(), rel=0.3)
 
 
-def test_the_forecast_learns_weekdays_and_closures_but_not_the_future(spark):
+def test_the_forecast_learns_weekdays_and_closures_but_no_bulk_order_and_not_the_future(spark):
     days = [dt.date(2021, 1, 1) + dt.timedelta(n) for n in range(365)]
     rows = [("open", day, 30 if day.weekday() == 4 else 10) for day in days[:-31]]
     rows += [("open", day, 999) for day in days[-31:]]
+    rows += [("open", days[320], 50_000)]
     rows += [("closed", day, 0.001) for day in days[:70]]
     rows += [("refunds", days[333], -5), ("new", days[-1], 1)]
     rows = [(branch, day, Decimal(str(total))) for branch, day, total in rows]
@@ -151,7 +150,7 @@ def test_recommendations_run_out_only_with_the_candidates(spark):
     ]
 
 
-def test_slips_are_linked_but_regulars_and_strangers_are_not(spark):
+def test_slips_are_linked_but_regulars_and_strangers_are_not(spark, tmp_path):
     # Made-up names: the spelling, its branch and number of orders, and whom it should stand for.
     cases = [
         ("Élara Vikmont", "North", 9, "Élara Vikmont", "same"),
@@ -162,14 +161,25 @@ def test_slips_are_linked_but_regulars_and_strangers_are_not(spark):
         ("Clara Vikmont", "West", 1, "Clara Vikmont", "same"),
         ("Member 1207", "North", 9, "Member 1207", "same"),
         ("Member 1208", "North", 1, "Member 1208", "same"),
+        ("Al Wu", "North", 9, "Al Wu", "same"),
+        ("Al Wo", "North", 1, "Al Wu", "typo"),
+        ("Membr 1207", "North", 1, "Member 1207", "typo"),
+        ("Long " * 50 + "Name", "North", 2, "Long " * 50 + "Name", "same"),
+        ("Long " * 50 + "Nmae", "North", 1, "Long " * 50 + "Name", "typo"),
+        *((name, "North", 1, name, "same") for name in ("Maria Lopez", "Mario Lopez", "Dario Lopez")),
         ("No Branch", None, 1, "No Branch", "same"),
     ]
-    rows = [(name, branch) for name, branch, count, *_ in cases for _ in range(count)]
-    resolved = tuples(resolve_customers(frame(spark, rows, "customer string, branch string")))
+    rows = numbered(
+        order(f"{name} {n}", customer=name, pos_name=branch)
+        for name, branch, count, *_ in cases
+        for n in range(count)
+    )
+    data_dir = write_tables(tmp_path, pos_export=rows)
+    resolved = tuples(customers.customer_identity_resolution(spark, data_dir))
     assert resolved == sorted((name, meant, link, count) for name, _, count, meant, link in cases)
 
 
-def test_misuse_is_measured_against_the_own_branch(spark):
+def test_misuse_is_measured_against_the_own_branch(spark, tmp_path):
     def served(person, till, marked, **sign):
         plain = {"salesperson": person, "pos_name": till}
         return [order(f"{person}{n}", **plain, **(sign if n < marked else {})) for n in range(60)]
@@ -182,8 +192,9 @@ def test_misuse_is_measured_against_the_own_branch(spark):
         *served("as generous", "Outlet", 48, discount_pct="20"),
         *served("alone", "Kiosk", 60, quantity="-1"),
     ]
-    prices = frame(spark, [(1, "Treats", dt.date(2020, 1, 1), Decimal(5))], PRICE_SCHEMA)
-    scores = misuse_scores(frame(spark, numbered(rows * 2), EXPORT_SCHEMA), prices).collect()
+    prices = [(1, "Treats", dt.date(2020, 1, 1), Decimal(5))]
+    data_dir = write_tables(tmp_path, pos_export=numbered(rows * 2), product_prices=prices)
+    scores = audits.salesperson_misuse_scores(spark, data_dir).collect()
     assert {row.order_count for row in scores} == {60} and len(scores) == 6
     assert {row.salesperson: row.main_sign for row in scores if row.needs_review} == {
         "undercuts": "override",

@@ -29,7 +29,8 @@ def typo_keys(key: Column) -> Column:
     """Hashes of which two different name keys share one if a single typo lies between them.
 
     A typo is a wrong, missing or extra character, or two neighbours swapped. Each hash stands for
-    the name with a blank at one place. A tab marks the blank, as a name key never holds one.
+    the name with a blank at one place. A tab marks the blank, as a name key never holds one. A
+    different number is no typo, so the name's digits are part of every hash.
     """
     blank = F.lit("\t")
 
@@ -43,4 +44,6 @@ def typo_keys(key: Column) -> Column:
             F.xxhash64(F.concat(head, blank, pair, blank, F.substr(rest, F.lit(3)))),
         )
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(key)), at)))
+    blanked = F.flatten(F.transform(F.sequence(F.lit(0), F.length(key)), at))
+    digits = F.array_repeat(F.regexp_replace(key, "[^0-9]+", ""), 3 * (F.length(key) + 1))
+    return F.array_distinct(F.zip_with(blanked, digits, lambda one, other: F.xxhash64(one, other)))

@@ -1,6 +1,6 @@
 """A forecast of each branch's daily sales, as a basis for its targets."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.calendar import Period
@@ -10,8 +10,8 @@ from tillbook.storage.scratch import materialize
 
 # A day's weight in a branch's level halves with every six weeks of age.
 HALF_LIFE_DAYS = 42
-# Bulk orders are rare and huge, so a day counts at most as much as this quantile of its branch.
-CEILING_QUANTILE = 0.97
+# Bulk orders are rare and huge, so a level is the median over spells of this many days.
+SPELL_DAYS = 14
 # A branch counts as closed once it has been silent this many times its usual gap between sales.
 CLOSED_AFTER_GAPS = 21
 
@@ -25,8 +25,8 @@ def forecast_sales(lines: DataFrame, period: Period) -> DataFrame:
     """
     daily = materialize(daily_sales(lines))
     first_day, last_day = period.bounds()
-    history = _capped_history(daily.where(F.col("date") < first_day)).withColumn(
-        "age", F.datediff(first_day, "date") - 1
+    history = daily.where(F.col("date") < first_day).withColumns(
+        {"sales": F.expr("greatest(double(sales), 0D)"), "age": F.datediff(first_day, "date") - 1}
     )
     last_week = daily.where(F.datediff(first_day, "date").between(1, 7)).selectExpr(
         "branch", "weekday(date) AS weekday", "sales AS baseline"
@@ -43,24 +43,28 @@ def forecast_sales(lines: DataFrame, period: Period) -> DataFrame:
     return zero_fill(days, ["actual", "baseline", "forecast"])
 
 
-def _capped_history(daily: DataFrame) -> DataFrame:
-    sales = F.expr("greatest(double(sales), 0D)")
-    ceiling = F.percentile(sales, CEILING_QUANTILE).over(Window.partitionBy("branch"))
-    return daily.withColumn("sales", F.least(sales, ceiling))
-
-
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    """How the chain's average day of each weekday compares with its average day."""
-    average_day = F.sum("sales") / F.count_distinct("date")
-    weekdays = history.groupBy(F.weekday("date").alias("weekday")).agg(average_day.alias("sales"))
+    """How the chain's median day of each weekday compares with those of all weekdays."""
+    days = history.groupBy("date").agg(F.sum("sales").alias("sales"))
+    weekdays = days.groupBy(F.weekday("date").alias("weekday")).agg(F.median("sales").alias("sales"))
     return weekdays.selectExpr("weekday", "try_divide(sales, avg(sales) OVER ()) AS factor")
 
 
 def _branch_levels(history: DataFrame) -> DataFrame:
-    """Each branch's weighted mean day since it opened. Idle days count as 0."""
-    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    weight_of_all_days = (1 - F.pow(decay, F.max("age") + 1)) / (1 - decay)
-    level = F.sum(F.col("sales") * F.pow(decay, "age")) / weight_of_all_days
+    """The weighted median of each branch's mean days by spell. Idle days count as 0."""
     usual_gap = (F.max("age") - F.min("age") + 1) / F.count("*")
-    is_closed = F.min("age") >= usual_gap * CLOSED_AFTER_GAPS
-    return history.groupBy("branch").agg(F.when(is_closed, 0.0).otherwise(level).alias("level"))
+    branches = history.groupBy("branch").agg(
+        (F.max("age") + 1).alias("days_open"),
+        (F.min("age") >= usual_gap * CLOSED_AFTER_GAPS).alias("is_closed"),
+    )
+    spell_age = F.expr(f"age - age % {SPELL_DAYS}").alias("age")
+    sales = history.groupBy("branch", spell_age).agg(F.sum("sales").alias("sales"))
+    days = f"least({SPELL_DAYS}, days_open - age)"
+    weight = f"bigint(1e6 * {days} * pow(0.5, age / {HALF_LIFE_DAYS}))"
+    level = F.expr(f"percentile(ifnull(sales, 0) / {days}, 0.5, {weight})")
+    return (
+        branches.withColumn("age", F.expr(f"explode(sequence(0, days_open - 1, {SPELL_DAYS}))"))
+        .join(sales, ["branch", "age"], "left")
+        .groupBy("branch", "is_closed")
+        .agg(F.when(F.col("is_closed"), 0.0).otherwise(level).alias("level"))
+    )

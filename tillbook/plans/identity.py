@@ -8,11 +8,9 @@ from tillbook.operators.graph import ancestors
 from tillbook.operators.sizing import spread
 from tillbook.storage.scratch import materialize
 
-# A spelling is only taken for a slip if it was used once, or the other this many times as often.
+# A spelling is only taken for a slip if the other was used this many times as often, or if it was
+# used once and the other repeatedly.
 USUAL_SPELLING_FACTOR = 3
-# Typos are looked for in personal names. In a very short or a numbered name, one character is
-# all that tells two customers apart.
-PERSONAL_NAME = r"\A[^0-9]{6,200}\z"
 
 
 def resolve_customers(orders: DataFrame) -> DataFrame:
@@ -21,7 +19,8 @@ def resolve_customers(orders: DataFrame) -> DataFrame:
     Names that differ only in case, accents or spacing are the same customer (``link`` is
     ``formatting``). A name one typo away from another is that customer too (``typo``), provided
     that it is much rarer and that the other is known in the branch where it is mostly used. Two
-    regulars with similar names therefore stay apart. The most used spelling names the customer.
+    regulars with similar names therefore stay apart, as do two strangers who each came once and
+    names that differ in a number. The most used spelling names the customer.
     """
     typed = materialize(
         orders.groupBy("customer", "branch").count().withColumn("key", name_key(F.col("customer")))
@@ -56,7 +55,7 @@ def _corrections(typed: DataFrame, keys: DataFrame) -> DataFrame:
     can be the one meant. Taking that maximum is exact and needs no comparison of pairs.
     """
     hashed = materialize(
-        spread(keys.where(F.col("key").rlike(PERSONAL_NAME)), "key").select(
+        spread(keys, "key").select(
             "key", "uses", F.explode(typo_keys(F.col("key"))).alias("hash")
         )
     )
@@ -75,7 +74,7 @@ def _corrections(typed: DataFrame, keys: DataFrame) -> DataFrame:
         .join(most_used, ["branch", "hash"])
         .groupBy("key", "uses")
         .agg(F.max("meant").alias("meant"))
-        .where(f"meant.key != key AND (uses = 1 OR meant.uses >= {USUAL_SPELLING_FACTOR} * uses)")
+        .where(f"meant.uses >= if(uses = 1, 2, {USUAL_SPELLING_FACTOR} * uses)")
         .selectExpr("key", "meant.key AS meant")
     )
     ends = slips.selectExpr("meant AS key").distinct()

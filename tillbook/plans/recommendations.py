@@ -12,8 +12,6 @@ from tillbook.storage.scratch import materialize
 
 # Each taste's ranking is steadied by this many customers who buy like the chain as a whole.
 PRIOR_CUSTOMERS = 50
-# A taste shared by fewer customers says too little, so they get the chain's ranking.
-MIN_TASTE_CUSTOMERS = 10
 
 _EVERYONE = ""
 
@@ -39,9 +37,10 @@ def recommend(bought: DataFrame, count: int = 5) -> DataFrame:
     """For each customer of :func:`purchases`, the best products that they had not bought before.
 
     A customer's taste is the word that recurs most in the names of their products, which for a pet
-    shop is usually their animal. They are offered the favourites of that taste, then those of the
-    chain. Someone who owns n products finds ``count`` new ones among the first ``n + count`` of a
-    ranking, so no more than that is ever looked at.
+    shop is usually their animal. A product scores its buyers of that taste plus a prior from the
+    whole chain, so the rarer the taste, the more the chain's best sellers prevail. Someone who
+    owns n products finds ``count`` new ones among the first ``n + count`` of a ranking, so no more
+    than that is ever looked at.
     """
     bought = materialize(bought)
     owned = bought.where("bought_before").select("customer", "product_name")
@@ -54,14 +53,11 @@ def recommend(bought: DataFrame, count: int = 5) -> DataFrame:
     candidates = (
         places.join(materialize(_rankings(owned, customers)), ["taste", "place"])
         .groupBy("customer", "product_name")
-        .agg(
-            F.expr(f"min(if(taste = '{_EVERYONE}', NULL, place)) AS taste_place"),
-            F.min("place").alias("place"),
-        )
+        .agg(F.max("score").alias("score"))
         .join(bought, ["customer", "product_name"], "left")
         .where("bought_before IS NOT TRUE")
     )
-    best_first = [F.asc_nulls_last("taste_place"), "place"]
+    best_first = [F.desc("score"), "product_name"]
     return top_per_group(candidates, ["customer"], best_first, count).selectExpr(
         "customer", "position", "product_name", "bought_later IS TRUE AS bought_later"
     )
@@ -73,7 +69,7 @@ def _tastes(owned: DataFrame) -> DataFrame:
     uses = materialize(owned.select("customer", word).groupBy("customer", "word").count())
     loyalty = uses.groupBy("word").agg((F.sum("count") / F.count("*")).alias("loyalty"))
     return (
-        uses.join(loyalty, "word")
+        uses.join(materialize(loyalty), "word")
         .groupBy("customer")
         .agg(F.max_by("word", F.struct("count", "loyalty", "word")).alias("taste"))
     )
@@ -81,18 +77,17 @@ def _tastes(owned: DataFrame) -> DataFrame:
 
 def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
     """The ``place`` of each product for each taste and for everyone; at most a catalogue each."""
-    overall = owned.groupBy("product_name").agg(F.count("*").alias("buyers"))
-    shared = customers.groupBy("taste").count().where(F.col("count") >= MIN_TASTE_CUSTOMERS)
-    prior = F.col("buyers") * PRIOR_CUSTOMERS / max(customers.count(), 1)
+    prior = F.count("*") * PRIOR_CUSTOMERS / max(customers.count(), 1)
+    overall = materialize(owned.groupBy("product_name").agg(prior.alias("prior")))
     by_taste = (
-        owned.join(customers.join(shared, "taste", "left_semi"), "customer")
+        owned.join(customers.where("taste IS NOT NULL"), "customer")
         .groupBy("taste", "product_name")
         .agg(F.count("*").alias("fans"))
         .join(overall, "product_name")
-        .select("taste", "product_name", (F.col("fans") + prior).alias("score"))
+        .selectExpr("taste", "product_name", "fans + prior AS score")
     )
-    everyone = overall.selectExpr(f"'{_EVERYONE}' AS taste", "product_name", "buyers AS score")
+    everyone = overall.selectExpr(f"'{_EVERYONE}' AS taste", "product_name", "prior AS score")
     best_first = Window.partitionBy("taste").orderBy(F.desc("score"), "product_name")
     return by_taste.unionByName(everyone).select(
-        "taste", "product_name", F.row_number().over(best_first).alias("place")
+        "taste", "product_name", "score", F.row_number().over(best_first).alias("place")
     )
