@@ -105,19 +105,20 @@ def _count_candidates(coded: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(contents: DataFrame, min_count: int) -> DataFrame:
+def frequent_itemsets(contents: DataFrame, min_count: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """All sets of items, of any size, in at least ``min_count`` baskets.
 
     The result has the sorted ``items`` of each set and its number of ``baskets``. Sets grow by one
     item per step. For each frequent set, a basket keeps only the items that still extend it to
     another frequent set, and baskets that have become equal are merged into one weighted row.
+    Items travel as integer codes, and a long basket is shared out in tiles.
     """
     singles = materialize(
         contents.groupBy("item")
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_count)
     )
-    pairs = materialize(frequent_pairs(contents, min_count))
+    pairs = materialize(frequent_pairs(contents, min_count, tile_size))
     found = [
         singles.selectExpr("array(item) AS items", "baskets"),
         pairs.selectExpr("array(item_a, item_b) AS items", "together AS baskets"),
@@ -125,43 +126,66 @@ def frequent_itemsets(contents: DataFrame, min_count: int) -> DataFrame:
     # Each item of a larger set is in at least two frequent pairs. Only such items are collected,
     # and there are at most as many of them as ``min_count`` goes into the number of rows.
     linked = pairs.selectExpr("explode(array(item_a, item_b)) AS item").groupBy("item").count()
-    projected = (
-        contents.join(linked.where("count > 1"), "item", "left_semi")
+    codes = materialize(
+        linked.where("count > 1").select("item", F.monotonically_increasing_id().alias("code"))
+    )
+    baskets = (
+        contents.join(codes, "item")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
         .where("size(rest) > 2")
         .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS weight")
     )
-    projected = _extend_prefixes(projected)
-    frequent = pairs.selectExpr("array(item_a) AS prefix", "item_b AS item")
+    projected = _extend_prefixes(baskets, tile_size)
+    frequent = (
+        pairs.join(codes.toDF("item_a", "a"), "item_a")
+        .join(codes.toDF("item_b", "b"), "item_b")
+        .selectExpr("array(least(a, b)) AS prefix", "greatest(a, b) AS code")
+    )
+    larger = []
     while True:
-        extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        extensions = extensions.where("size(extensions) > 1")
+        extensions = frequent.groupBy("prefix").agg(F.collect_list("code").alias("extensions"))
+        extensions = materialize(extensions.where("size(extensions) > 1"))
         if extensions.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+            break
         narrowed = projected.join(extensions, "prefix").withColumn(
             "rest", F.sort_array(F.array_intersect("extensions", "rest"))
         )
-        projected = materialize(_extend_prefixes(narrowed))
+        projected = _extend_prefixes(narrowed, tile_size)
         frequent = materialize(
-            projected.selectExpr("prefix", "explode(rest) AS item", "weight")
-            .groupBy("prefix", "item")
+            projected.selectExpr("prefix", "explode(rest) AS code", "weight")
+            .groupBy("prefix", "code")
             .agg(F.sum("weight").alias("baskets"))
             .where(F.col("baskets") >= min_count)
         )
-        found.append(frequent.selectExpr("array_append(prefix, item) AS items", "baskets"))
+        larger.append(frequent.selectExpr("array_append(prefix, code) AS codes", "baskets"))
+    if larger:
+        found.append(_decoded(reduce(DataFrame.unionByName, larger), codes))
+    return reduce(DataFrame.unionByName, found)
 
 
-def _extend_prefixes(projected: DataFrame) -> DataFrame:
-    """Move each item of ``rest`` in turn into the ``prefix``, keeping the items after it."""
-    return (
-        projected.groupBy("prefix", "rest")
+def _extend_prefixes(projected: DataFrame, tile_size: int) -> DataFrame:
+    """Move each code of ``rest`` in turn into the ``prefix``, keeping the codes after it.
+
+    Only one row per tile is shuffled and stored; the suffixes are made where they are used.
+    """
+    tiles = materialize(
+        projected.where("size(rest) > 1")
+        .selectExpr("*", f"explode(sequence(1, size(rest) - 1, {tile_size})) AS first")
+        .groupBy("prefix", F.expr("slice(rest, first, size(rest))").alias("rest"))
         .agg(F.sum("weight").alias("weight"))
-        .selectExpr("*", "posexplode(rest) AS (at, item)")
-        .where("at + 1 < size(rest)")
-        .selectExpr(
-            "array_append(prefix, item) AS prefix",
-            "slice(rest, at + 2, size(rest)) AS rest",
-            "weight",
-        )
+    )
+    own_codes = f"slice(rest, 1, least({tile_size}, size(rest) - 1))"
+    return tiles.selectExpr("*", f"posexplode({own_codes}) AS (at, code)").selectExpr(
+        "array_append(prefix, code) AS prefix", "slice(rest, at + 2, size(rest)) AS rest", "weight"
+    )
+
+
+def _decoded(sets: DataFrame, codes: DataFrame) -> DataFrame:
+    return (
+        sets.withColumn("code", F.explode("codes"))
+        .join(codes, "code")
+        .groupBy("codes", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .drop("codes")
     )

@@ -23,7 +23,8 @@ REVIEW_SCORE = 3.9
 def with_list_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the ``list_price`` in force on each line's date; null if there is none.
 
-    The history becomes spans that do not overlap, so a line matches at most one row.
+    The history becomes spans that do not overlap, so a line matches at most one row. They are
+    stored, so Spark knows whether to broadcast them or else to split the lines of a best seller.
     """
     history = Window.partitionBy("product_name").orderBy("valid_from")
     spans = (
@@ -36,7 +37,8 @@ def with_list_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
         "product_name = listed_product AND valid_from <= date"
         " AND (valid_until IS NULL OR date < valid_until)"
     )
-    return lines.join(spans, in_force, "left").drop("listed_product", "valid_from", "valid_until")
+    priced = lines.join(materialize(spans), in_force, "left")
+    return priced.drop("listed_product", "valid_from", "valid_until")
 
 
 def price_overrides(lines: DataFrame, prices: DataFrame) -> DataFrame:
@@ -71,9 +73,9 @@ def match_refunds(export: DataFrame) -> DataFrame:
         .select("row_id", *keys, "date", "direction")
     )
     returns = movements.where("direction < 0")
-    purchases = movements.where("direction > 0").join(
-        returns.select(*keys).distinct(), keys, "left_semi"
-    )
+    # Stored, which lets Spark split the purchases of a much-used key.
+    returned = materialize(returns.select(*keys).distinct())
+    purchases = movements.where("direction > 0").join(returned, keys, "left_semi")
     timeline = materialize(
         returns.unionByName(purchases).selectExpr(
             "*",

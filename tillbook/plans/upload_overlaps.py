@@ -1,4 +1,8 @@
-"""How uploads repeat each other: whole files sent again, and orders that stand in several."""
+"""How uploads repeat each other: whole files sent again, and orders that stand in several.
+
+A text, an order or a group may be shared by a large part of all uploads. Aggregates on these keys
+are stored before they are joined back, which is what lets Spark split such a key.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +30,7 @@ def duplicate_uploads(uploads: DataFrame) -> DataFrame:
         F.count("*").alias("copy_count"),
     )
     return (
-        hashed.join(originals.where("copy_count > 1"), "content")
+        hashed.join(materialize(originals.where("copy_count > 1")), "content")
         .where("upload_id != original.upload_id")
         .selectExpr(
             "upload_id",
@@ -97,7 +101,9 @@ def overlap_groups(uploads: DataFrame) -> DataFrame:
     holdings = materialize(
         scan_uploads(uploads).select("upload_id", "external_id").distinct()
     ).dropna()
-    first_holders = holdings.groupBy("external_id").agg(F.min("upload_id").alias("first_upload"))
+    first_holders = materialize(
+        holdings.groupBy("external_id").agg(F.min("upload_id").alias("first_upload"))
+    )
     links = holdings.join(first_holders, "external_id").select("upload_id", "first_upload")
     components = connected_components(links).toDF("upload_id", "group_id")
     new_orders = first_holders.groupBy("first_upload").count().toDF("upload_id", "orders")
@@ -110,6 +116,6 @@ def overlap_groups(uploads: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.expr("coalesce(sum(orders), 0) AS group_orders")
     )
-    return members.join(groups, "group_id").select(
+    return members.join(materialize(groups), "group_id").select(
         "upload_id", "group_id", "group_size", "group_orders"
     )
