@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,18 +66,69 @@ def payment_pivot(sales: DataFrame, payment_types: Sequence[str]) -> DataFrame:
 def channel_pivots(sales: DataFrame) -> dict[str, DataFrame]:
     """For each channel, its salesperson-days with a column for every payment type found in it."""
     totals = materialize(sum_measures(sales, "channel", *SALESPERSON_DAY, "payment_type"))
-    # The rules allow only a few dozen payment types, however many journals there are.
-    found = sorted(totals.select("channel", "payment_type").distinct().collect())
+    found = payment_types_by_channel(totals)
     pivots = {}
     for channel, table in channel_tables(totals).items():
-        labels = [row.payment_type for row in found if row.channel == channel]
-        columns = label_columns(labels, reserved=[*SALESPERSON_DAY, *MEASURES])
+        names = label_columns(found[channel], reserved=["channel", *SALESPERSON_DAY, *MEASURES])
+        columns = dict(sorted(names.items(), key=lambda named: named[1]))
         pivots[channel] = pivot_sums(
             table, SALESPERSON_DAY, "payment_type", "total", columns, totals=MEASURES
         )
     return pivots
 
 
+def stacked_pivots(sales: DataFrame) -> DataFrame:
+    """:func:`channel_pivots` one below the other, told apart by ``channel``."""
+    keys = ["channel", *SALESPERSON_DAY]
+    stacked = reduce(
+        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
+        (table.withColumn("channel", F.lit(name)) for name, table in channel_pivots(sales).items()),
+    )
+    return stacked.select(*keys, *sorted({*stacked.columns} - {*keys, *MEASURES}), *MEASURES)
+
+
+def payment_types_by_channel(sales: DataFrame) -> dict[str, list[str]]:
+    """The sorted payment types that occur in each channel."""
+    # The rules allow only a few dozen payment types, however many journals there are.
+    found = sorted(sales.select("channel", "payment_type").distinct().collect())
+    return {
+        channel: [row.payment_type for row in found if row.channel == channel]
+        for channel in CHANNEL_SUFFIXES
+    }
+
+
+def channel_payment_table(sales: DataFrame) -> DataFrame:
+    """Each salesperson's day with every channel's measures and its sales by payment type.
+
+    Amounts are 0 where there is no line. Each amount column states in its metadata which
+    ``channel``, ``measure`` and ``payment_type`` it holds.
+    """
+    totals = materialize(sum_measures(sales, *SALESPERSON_DAY, "channel", "payment_type"))
+    columns = []
+    for channel, payment_types in payment_types_by_channel(totals).items():
+        for label, name in label_columns(payment_types, prefix=f"{channel}_sales_").items():
+            meaning = {"channel": channel, "measure": "sales", "payment_type": label}
+            columns.append(sales_paid_by(channel, [label]).alias(name, metadata=meaning))
+        for measure in MEASURES:
+            amount = sum_where(F.col("channel") == channel, measure)
+            meaning = {"channel": channel, "measure": measure}
+            columns.append(amount.alias(f"{channel}_{measure}", metadata=meaning))
+    return totals.groupBy(*SALESPERSON_DAY).agg(*columns)
+
+
+def channel_payment_cells(table: DataFrame) -> DataFrame:
+    """:func:`channel_payment_table` with one row for each ``amount``, labelled by its column."""
+    amounts = [field for field in table.schema if "measure" in field.metadata]
+    labels = {
+        label: F.lit([field.metadata.get(label) for field in amounts]).cast("array<string>")
+        for label in ("channel", "measure", "payment_type")
+    }
+    values = F.array(*(F.col(field.name).cast("decimal(38,8)") for field in amounts))
+    return table.select(*SALESPERSON_DAY, F.posexplode(values).alias("at", "amount")).select(
+        *SALESPERSON_DAY, *(texts[F.col("at")].alias(name) for name, texts in labels.items()), "amount"
+    )
+
+
 def channel_sums(channel: str, measures: Sequence[str] = MEASURES) -> dict[str, Column]:
     """Aggregates of one channel's measures, named with the channel's suffix."""
     chosen = F.col("channel") == channel

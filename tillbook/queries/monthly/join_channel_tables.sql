@@ -6,4 +6,15 @@ SELECT branch, date, salesperson,
     coalesce(COLUMNS('^(total|loyalty|discount|refunds)_g$'), 0),
     total_app IS NOT NULL AS has_app,
     coalesce(COLUMNS('^(total|loyalty|discount|refunds)_app$'), 0)
-FROM joined_days
+FROM (
+    SELECT branch, date, salesperson, COLUMNS('total|loyalty|discount|refunds') AS "\0_p"
+    FROM channel_days WHERE channel = 'product'
+)
+FULL JOIN (
+    SELECT branch, date, salesperson, COLUMNS('total|loyalty|discount|refunds') AS "\0_g"
+    FROM channel_days WHERE channel = 'grooming'
+) USING (branch, date, salesperson)
+FULL JOIN (
+    SELECT branch, date, salesperson, COLUMNS('total|loyalty|discount|refunds') AS "\0_app"
+    FROM channel_days WHERE channel = 'app'
+) USING (branch, date, salesperson)

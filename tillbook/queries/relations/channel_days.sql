@@ -1,26 +1,13 @@
 -- uses: lines
+paid AS (
+    SELECT channel, branch, date, salesperson,
+        coalesce(nullif(replace(lower(payment_type), '|', '_'), ''), 'unmatched') AS name,
+        sum(total)::DOUBLE AS sales
+    FROM lines GROUP BY ALL
+),
 channel_days AS (
     SELECT channel, branch, date, salesperson,
-        sum(total) FILTER (payment_type = 'Cash')::DOUBLE AS cash,
-        sum(total) FILTER (payment_type = 'Card')::DOUBLE AS card,
-        sum(total) FILTER (payment_type = 'Credit|Note')::DOUBLE AS credit_note,
         sum(total)::DOUBLE AS total, sum(loyalty)::DOUBLE AS loyalty,
         sum(discount)::DOUBLE AS discount, sum(refunds)::DOUBLE AS refunds
     FROM lines GROUP BY ALL
-),
-shop_days AS (
-    SELECT branch, date, salesperson,
-        p.cash AS cash_p, p.card AS card_p, p.credit_note AS credit_note_p, p.total AS total_p,
-        p.loyalty AS loyalty_p, p.discount AS discount_p, p.refunds AS refunds_p,
-        g.cash AS cash_g, g.card AS card_g, g.credit_note AS credit_note_g, g.total AS total_g,
-        g.loyalty AS loyalty_g, g.discount AS discount_g, g.refunds AS refunds_g
-    FROM (FROM channel_days WHERE channel = 'product') AS p
-    FULL JOIN (FROM channel_days WHERE channel = 'grooming') AS g USING (branch, date, salesperson)
-),
-joined_days AS (
-    SELECT branch, date, salesperson, s.* EXCLUDE (branch, date, salesperson),
-        a.total AS total_app, a.loyalty AS loyalty_app,
-        a.discount AS discount_app, a.refunds AS refunds_app
-    FROM shop_days AS s
-    FULL JOIN (FROM channel_days WHERE channel = 'app') AS a USING (branch, date, salesperson)
 )

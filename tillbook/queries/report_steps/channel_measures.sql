@@ -1,2 +1,2 @@
 -- uses: export_source, channel_days
-SELECT * EXCLUDE (cash, card, credit_note) FROM channel_days
+FROM channel_days

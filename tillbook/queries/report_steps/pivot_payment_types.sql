@@ -1,2 +1,2 @@
 -- uses: export_source, channel_days
-SELECT * EXCLUDE (total, loyalty, discount, refunds) FROM channel_days
+PIVOT paid ON name USING first(sales)
