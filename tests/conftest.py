@@ -40,6 +40,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Change settings of the session for one test."""
+    changed = []
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def failing_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Arrange for one coming commit to fail, as if the job were killed before or after it."""
@@ -60,9 +75,24 @@ def failing_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     return arrange
 
 
+@pytest.fixture
+def opened(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, str]]:
+    """The table and partition of every stored folder that is read from now on."""
+    folders, scan = [], Store._scan
+
+    def recorded(store: Store, table: str, names: list[str]):
+        folders.extend((table, name.rpartition("=")[2]) for name in names)
+        return scan(store, table, names)
+
+    monkeypatch.setattr(Store, "_scan", recorded)
+    return folders
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

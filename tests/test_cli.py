@@ -24,6 +24,18 @@ def test_report_of_one_csv_file_with_own_rules(tmp_path, capsys):
     assert "app_wire,app_total" in (tmp_path / "out" / "R_North.csv").read_text()
 
 
+def test_validation_and_backfill_start_from_imported_csv_files(tmp_path, capsys):
+    (tmp_path / "july.csv").write_text(as_csv([order("a", "12.345"), line("free")]))
+    export, store = tmp_path / "export", tmp_path / "store"
+    assert run("import-csv", tmp_path / "july.csv", export) == 0
+    assert run("validate", export, store) == 0
+    assert run("backfill", export, store, "2021-07", "2021-07") == 0
+    assert run("show", store, "daily_sales", "--rows", 31) == 0
+    assert run("unused-folders", store) == 0
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("2 rows", "bad_number", "12.345", "tables/quarantine/"))
+
+
 def test_a_stream_and_its_stored_table(tmp_path, capsys):
     deliver(tmp_path / "inbox", numbered([order("a", "12.345")]), EXPORT_SCHEMA)
     assert run("stream", "sales", tmp_path / "store", "--export", tmp_path / "inbox") == 0

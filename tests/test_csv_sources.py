@@ -7,9 +7,11 @@ import random
 import pytest
 
 from tests.builders import as_csv, frame, line, order, tuples
-from tillbook.errors import MissingColumnsError
+from tillbook.errors import UnreadableFilesError
+from tillbook.jobs.csv_import import import_csv
 from tillbook.sources.csv_files import read_csv_export
 from tillbook.sources.schemas import EXPORT_COLUMNS, UPLOAD_SCHEMA
+from tillbook.sources.tables import read_export
 from tillbook.sources.uploads import scan_uploads, unreadable_uploads
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -18,7 +20,9 @@ DAMAGE = {
     '"cut off\nmore': "broken_quoting",
     'in"side,in"side': "broken_quoting",
     '"closed"early': "broken_quoting",
+    'stray"\nstray"': "broken_quoting",
     "," * 15: "long_record",
+    '"two\nlines"' + "," * 15: "long_record",
 }
 
 
@@ -49,6 +53,7 @@ def uploads_of(spark, texts):
 
 def write_files(folder, texts):
     for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     return str(folder)
 
@@ -88,32 +93,49 @@ def test_unreadable_uploads_name_their_fault_and_stop_no_other(spark):
     assert tuples(scan_uploads(uploads), "upload_id") == [(len(faults),)] * 2
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-@pytest.mark.usefixtures("tiny_splits")
-def test_files_read_back_in_order_when_split_inside_quoted_fields(spark, tmp_path):
+def test_files_read_back_in_order_when_split_inside_quoted_fields(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 700})
     rows = random_rows(2, 120)
     names = ["a b.csv", "a!b.csv", "a+c%41.csv"]
     export = read_csv_export(spark, write_files(tmp_path, dict(zip(names, in_varied_forms(rows)))))
-    assert export_rows(export.rows, "row_id") == rows
-    assert export.unreadable_files.isEmpty()
-
-
-def test_a_damaged_file_gives_no_rows_and_is_listed(spark, tmp_path):
-    texts = {f"{n}.csv": GOOD_FILE + damage for n, damage in enumerate([*DAMAGE, ""])}
-    export = read_csv_export(spark, write_files(tmp_path, texts))
-    assert [row[1:] for row in tuples(export.unreadable_files)] == [(f, 4) for f in DAMAGE.values()]
-    sources = tuples(export.rows, "source_file", "source_line")
-    assert [(file[-5:], at) for file, at in sources] == [("4.csv", 2), ("4.csv", 3)]
-
-
-@pytest.mark.parametrize("text", ["", GOOD_FILE.replace("Status", "State")])
-def test_a_missing_heading_stops_the_read_and_names_the_file(spark, tmp_path, text):
-    folder = write_files(tmp_path, {"good one.csv": GOOD_FILE, "odd.csv": text})
-    with pytest.raises(MissingColumnsError, match=r"^\S*odd\.csv lacks .*'Status'[^;]*$"):
-        read_csv_export(spark, folder)
+    assert export_rows(export, "row_id") == rows
+
+
+def test_a_field_of_over_a_million_lines_reads_back_whole(spark, tmp_path):
+    rows = [order("a", product_name="\n" * 1_000_100), line("24")]
+    export = read_csv_export(spark, write_files(tmp_path, {"long.csv": as_csv(rows)}))
+    assert export_rows(export, "row_id") == [dict.fromkeys(EXPORT_COLUMNS) | row for row in rows]
+
+
+def test_files_count_whatever_their_names_start_with(spark, tmp_path):
+    names = [".1.csv", "2.csv", "_3 %.csv", "_in/4.csv", "_k=5.csv", "deep/er/_6.csv"]
+    markers = dict.fromkeys(["_SUCCESS", ".gone.csv.crc", "_temporary/0/part.csv"], "no export")
+    folder = write_files(tmp_path, {name: as_csv([order(name)]) for name in names} | markers)
+    found = tuples(read_csv_export(spark, folder), "row_id", "external_id", "source_file")
+    assert [row[1:] for row in found] == [(name, f"file:{folder}/{name}") for name in names]
+    assert tuples(read_csv_export(spark, f"{folder}/.1.csv"), "external_id") == [(".1.csv",)]
+
+
+def test_every_unreadable_file_is_named_with_its_fault(spark, tmp_path):
+    faults = {GOOD_FILE + damage: f"{fault} on line 4" for damage, fault in DAMAGE.items()}
+    faults[GOOD_FILE.replace("Status", "State")] = "missing_heading ['Status']"
+    faults[""] = "missing_heading ['External ID', "
+    texts = {f"{n:02d}.csv": text for n, text in enumerate([*faults, *faults, GOOD_FILE])}
+    with pytest.raises(UnreadableFilesError) as stopped:
+        read_csv_export(spark, write_files(tmp_path, texts))
+    assert len(stopped.value.faults) == 2 * len(faults)
+    for file, fault in stopped.value.faults.items():
+        assert fault.startswith(faults[texts[file[-6:]]]) and file in str(stopped.value)
+
+
+def test_an_import_replaces_the_stored_export_unless_a_file_is_unreadable(spark, tmp_path):
+    rows = [*random_rows(3, 60), dict.fromkeys(EXPORT_COLUMNS)]
+    source, store_dir = tmp_path / "in", tmp_path / "store"
+    import_csv(spark, write_files(source, {"0.csv": GOOD_FILE}), store_dir)
+    texts = {f"{n}.csv": text for n, text in enumerate(in_varied_forms(rows))}
+    import_csv(spark, write_files(source, texts), store_dir)
+    with pytest.raises(UnreadableFilesError):
+        import_csv(spark, write_files(source, {"9.csv": "junk"}), store_dir)
+    stored = read_export(spark, store_dir)
+    assert export_rows(stored, "row_id") == rows
+    assert tuples(stored, "row_id") == [(n,) for n in range(1, 62)]

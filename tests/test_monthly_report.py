@@ -2,12 +2,13 @@
 
 import csv
 import io
+import zipfile
 
 import pytest
 
 from tests.builders import as_csv, line, numbered, order, tuples, write_export
 from tests.workbooks import read_cells
-from tillbook.errors import MissingColumnsError, RejectedRowsError
+from tillbook.errors import MissingColumnsError, RejectedRowsError, UnreadableFilesError
 from tillbook.jobs.monthly_report import (
     CELLS,
     WORKBOOK,
@@ -16,10 +17,11 @@ from tillbook.jobs.monthly_report import (
     write_report,
     write_report_from_csv,
 )
-from tillbook.jobs.quarantine import QUARANTINE, UNREADABLE_FILES
+from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.operators.layout import Block
+from tillbook.queries import monthly
 from tillbook.rules import SalesRules
-from tillbook.sinks.branch_files import read_branch_csv
+from tillbook.sinks.branch_files import CELLS_SUFFIX, BranchFiles
 from tillbook.sinks.xlsx import Formula, Template
 from tillbook.sources.schemas import EXPORT_COLUMNS
 
@@ -76,7 +78,7 @@ def figures(report):
 def test_one_file_per_branch_with_the_expected_figures(spark, export, tmp_path):
     run = write_report(spark, export, tmp_path, "2021-07")
     assert run.files == ["DSR_North.csv", "DSR_South.csv", "DSR_West.csv"]
-    written = read_branch_csv(spark, tmp_path)
+    written = BranchFiles(tmp_path).read_csv(spark)
     assert written.count() == 3 * 31
     assert written.columns[-5:] == APP_COLUMNS
     assert figures(written) == FIGURES
@@ -87,7 +89,7 @@ def test_one_file_per_branch_with_the_expected_figures(spark, export, tmp_path):
 
 def test_the_legacy_switch_zeroes_payment_types_that_channels_do_not_share(spark, export, tmp_path):
     run = write_report(spark, export, tmp_path, "2021-07", "OLD_", ReportOptions(legacy=True))
-    written = read_branch_csv(spark, tmp_path, "OLD_")
+    written = BranchFiles(tmp_path, "OLD_").read_csv(spark)
     zeroed = ("card_p", "credit_note_p", "app_credit_talabat")
     assert written.columns[-5:] == APP_COLUMNS
     assert figures(written) == {
@@ -103,22 +105,21 @@ def test_csv_files_cut_in_mid_order_give_the_same_report(spark, tmp_path):
     source.mkdir()
     (source / "1.csv").write_text(as_csv(ROWS[:2]))
     (source / "2.csv").write_text(as_csv([line("1d"), *ROWS[2:]], EXPORT_COLUMNS[::-1]))
-    (source / "3.csv").write_text(as_csv(ROWS) + '"cut off')
     write_report_from_csv(spark, source, output, "2021-07")
-    assert figures(read_branch_csv(spark, output)) == FIGURES
+    (source / "3.csv").write_text(as_csv(ROWS) + '"cut off')
+    with pytest.raises(UnreadableFilesError, match="3.csv has broken_quoting"):
+        write_report_from_csv(spark, source, output, "2021-07")
+    assert figures(BranchFiles(output).read_csv(spark)) == FIGURES
     store = quarantine_store(spark, output)
     ((file, *details),) = tuples(store.read(QUARANTINE), "source_file", "source_line", "subtotal")
     assert file.endswith("2.csv") and details == [2, "1d"]
-    assert tuples(store.read(UNREADABLE_FILES), "fault") == [("broken_quoting",)]
-    with pytest.raises(RejectedRowsError, match="3.csv"):
-        write_report_from_csv(spark, source, output, "2021-07", options=ReportOptions(strict=True))
 
 
 def test_an_unknown_branch_gets_a_sheet_of_zeros_with_all_app_columns(spark, export, tmp_path):
     options = ReportOptions(form=CELLS, branch="north")
     run = write_report(spark, export, tmp_path, "2020-02", options=options)
-    assert run.files == ["DSR_north.csv"]
-    cells = tuples(read_branch_csv(spark, tmp_path))
+    assert run.files == ["DSR_north~cells.csv"]
+    cells = tuples(BranchFiles(tmp_path, suffix=CELLS_SUFFIX).read_csv(spark))
     assert cells == tuples(run.report.cells())
     assert len(cells) == 13 * 29 + 5 * 30
     assert {number for *_, number, _ in cells} == {None, 0}
@@ -135,6 +136,18 @@ def test_workbooks_have_totals_and_room_for_targets(spark, export, tmp_path):
     expected |= {"D35": Formula("SUM(D4:D34)"), "B38": None, "C38": Formula("D35+E35+F35")}
     assert {address: cells[address] for address in expected} == expected
 
+    only_north = write_export(tmp_path / "north", numbered(ROWS[:3]))
+    write_report(spark, only_north, tmp_path, "2021-07", options=ReportOptions(WORKBOOK))
+    assert [path.name for path in tmp_path.rglob("*.xlsx")] == ["DSR_North.xlsx"]
+
+
+def test_workbooks_use_the_template_of_the_data_folder(spark, small_dir, tmp_path):
+    listed = monthly.branch_workbooks(spark, small_dir, output_dir=str(tmp_path)).collect()
+    assert {row.file_name for row in listed} == {path.name for path in tmp_path.glob("*.xlsx")}
+    with zipfile.ZipFile(tmp_path / listed[0].file_name) as workbook:
+        assert b'name="Targets"' in workbook.read("xl/workbook.xml")
+        assert sum(b"2021-07-31" in workbook.read(name) for name in workbook.namelist()) == 1
+
 
 def test_template_layout_and_rules_are_parameters(spark, export, tmp_path):
     options = ReportOptions(

@@ -41,11 +41,10 @@ def test_scans_do_not_depend_on_the_blocks(spark, block_bits):
     assert tuples(ordered.running_sum(table, ["x", "y"], ordering)) == summed
 
 
-def test_large_tables_are_filled_across_the_whole_range_of_ids(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "UNGROUPED_BYTES", 0)
+def test_tables_are_filled_across_the_whole_range_of_ids(spark):
     rows = zip([-(2**63), -(2**40), -1, 0, 2**33, 2**63 - 1], [None, "a", None, None, "b", None])
     table = frame(spark, rows, "id bigint, value string").withColumnRenamed("value", "odd.name")
-    ordering = Ordering.by_id(table, "id")
+    ordering = Ordering.by_id("id")
     assert len(ordering.blocks) == 3
     filled = tuples(ordered.fill_down(table, ["odd.name"], ordering))
     assert [value for _, value in filled] == [None, "a", "a", "a", "b", "b"]
@@ -179,7 +178,7 @@ def test_itemsets_of_any_size(spark):
         for size in range(1, 7)
         for subset in itertools.combinations(basket, size)
     )
-    found = tuples(itemsets.frequent_itemsets(contents_of(spark, baskets), 4))
+    found = tuples(itemsets.frequent_itemsets(contents_of(spark, baskets), 4, tile_size=2))
     assert found == sorted((list(subset), n) for subset, n in counts.items() if n >= 4)
     assert max(len(items) for items, _ in found) == 6
 

@@ -1,32 +1,65 @@
 """Properties of the physical plans that matter at scale and that no result would reveal."""
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tillbook.operators import ordered
+from tests.builders import as_csv, line, numbered, order, write_tables
+from tillbook.operators.graph import connected_components
+from tillbook.operators.sizing import thinned
+from tillbook.plans.losses import match_refunds
+from tillbook.plans.upload_overlaps import duplicate_uploads, overlap_groups
 from tillbook.queries.catalog import all_queries
+from tillbook.sources.tables import Tables
+from tillbook.storage.scratch import materialize
+
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.maxMetadataStringLength": 1000,
+}
+# Thresholds as small as the tables, so that a key with a third of the rows stands out.
+TINY_SKEW_LIMITS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 8,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.3",
+}
 
 
 @pytest.fixture
-def plan_at_scale(spark, small_dir, monkeypatch, capsys):
+def plan_at_scale(spark, small_dir, settings, capsys):
     """A query's plan as it would be for an export that is too large to broadcast any part of."""
 
     def explain(name):
         all_queries()[name](spark, small_dir).explain()
         return capsys.readouterr().out
 
-    monkeypatch.setattr(ordered, "UNGROUPED_BYTES", 0)
-    settings = {
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.maxMetadataStringLength": 1000,
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield explain
-    for name in settings:
-        spark.conf.unset(name)
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": False})
+    return explain
+
+
+@pytest.fixture
+def written_plans(settings, monkeypatch, capsys):
+    """The final plan of every table that is written as Parquet, with broadcasts off."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        writer._df.collect()
+        writer._df.explain()
+        plans.append(capsys.readouterr().out.partition("== Initial Plan ==")[0])
+        write(writer, path)
+
+    settings(NO_BROADCASTS)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+def split_keys(plans):
+    """The first key of each join in which Spark split an oversized partition."""
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", "".join(plans)))
 
 
 def test_the_fill_shuffles_rows_once_and_scans_only_twice(plan_at_scale):
@@ -46,10 +79,60 @@ def test_lookups_reach_the_scan(plan_at_scale):
     assert "EqualTo(pos_name,Velmora)" in plan_at_scale("lookup_raw_rows")
 
 
-def test_upload_texts_are_split_once(plan_at_scale):
-    plan = plan_at_scale("scan_csv_export")
+@pytest.mark.parametrize("name", ["scan_csv_export", "upload_validation"])
+def test_upload_texts_are_split_once_where_they_are_read(spark, small_dir, written_plans, name):
+    all_queries()[name](spark, small_dir)
+    plan = "".join(written_plans)
+    assert len(re.findall("ReadSchema: .*csv_text", plan)) == 1
     assert sum("regexp_extract_all(text" in node for node in plan.splitlines()) == 1
     assert sum("split(record" in node for node in plan.splitlines()) == 1
+    assert "Exchange" not in plan[plan.index("split(record") : plan.index("FileScan")]
+
+
+def test_the_quarantine_shuffles_only_a_thinned_export(spark, small_dir, written_plans):
+    all_queries()["daily_sales_report"](spark, small_dir)
+    digest, quarantine = (plan for plan in written_plans if "pos_export" in plan)
+    assert digest[: digest.index("FileScan")].count("Exchange hashpartitioning(_block") == 1
+    rows_path = quarantine[: quarantine.index("FileScan")]
+    assert "Exchange" not in rows_path[rows_path.index("BroadcastHashJoin") :]
+
+
+def test_thinning_keeps_every_wanted_row_and_hardly_any_other(spark):
+    wanted = spark.range(0, 1_000_000, 100)
+    kept = thinned(spark.range(1_000_000), wanted, "id")
+    counts = kept.selectExpr("count_if(id % 100 = 0)", "count_if(id % 100 != 0)").first()
+    assert counts[0] == 10_000 and counts[1] < 10
+
+
+def test_orders_are_stored_with_one_shuffle_by_position(spark, small_dir, written_plans):
+    all_queries()["order_summary"](spark, small_dir)
+    (plan,) = written_plans
+    assert re.findall(r"Exchange \w+\((\w+)", plan[: plan.index("FileScan")]) == ["_block_2"]
+
+
+def test_the_busiest_customer_and_product_is_split(spark, tmp_path, settings, written_plans):
+    rows = [order(f"o{n}", customer=f"c{n}" if n % 3 else "walk-in") for n in range(3000)]
+    data_dir = write_tables(tmp_path, pos_export=numbered([*rows, line(quantity="-1")]))
+    settings(TINY_SKEW_LIMITS)
+    match_refunds(Tables(spark, data_dir).export())
+    assert "customer" in split_keys(written_plans)
+
+
+def test_a_much_shared_text_order_and_group_are_split(spark, tmp_path, settings, written_plans):
+    texts = (as_csv([order(f"o{n}" if n % 3 else "shared")]) for n in range(1500))
+    times = (dt.datetime(2021, 8, 1) + dt.timedelta(seconds=n * n / 7) for n in range(1500))
+    rows = [(n, at, "f", "JUL", "2021", text) for n, (at, text) in enumerate(zip(times, texts))]
+    uploads = Tables(spark, write_tables(tmp_path, export_uploads=rows)).uploads().repartition(3)
+    settings(TINY_SKEW_LIMITS)
+    materialize(duplicate_uploads(uploads))
+    materialize(overlap_groups(uploads))
+    assert {"content", "external_id", "group_id"} <= split_keys(written_plans)
+
+
+def test_the_hub_of_a_graph_is_split(spark, settings, written_plans):
+    settings(TINY_SKEW_LIMITS)
+    connected_components(spark.range(3000).selectExpr("id", "if(id % 3 = 0, 1L, id + 5000)"))
+    assert "low" in split_keys(written_plans)
 
 
 @pytest.mark.parametrize("name", ["top_products", "audit_order_sample"])

@@ -18,6 +18,7 @@ CASES += [
     ("empty_dir", name)
     for name in ("single_branch_report", "report_cells", "grand_total_discount", "customer_value")
 ]
+CASES += [("empty_dir", name) for name in ("channel_payment_table", "upload_sales_report")]
 
 
 @pytest.fixture(scope="module")
@@ -46,11 +47,5 @@ def test_query_matches_its_statement(comparisons, folder, name):
     assert compared_rows > 0 or folder == "empty_dir"
 
 
-@pytest.mark.parametrize("name", ["misbooked_lines", "order_total_mismatches"])
-def test_the_plan_for_large_exports_matches_too(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("tillbook.operators.ordered.UNGROUPED_BYTES", 0)
-    assert_matches_sql(all_queries()[name](spark, awkward_dir), statement(name), awkward_dir)
-
-
 def test_every_statement_belongs_to_a_query():
     assert set(statement_files()) <= set(all_queries())

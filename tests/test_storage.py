@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, tuples
 from tests.workbooks import read_cells, with_parts
 from tillbook.errors import ConcurrentWriteError, TillbookError
-from tillbook.sinks.branch_files import read_branch_csv, write_branch_csv
+from tillbook.sinks.branch_files import CELLS_SUFFIX, RETIRED, BranchFiles
 from tillbook.sinks.store import Store
 from tillbook.sinks.workbook import load_template
 from tillbook.sinks.xlsx import Formula, Template, cell_name
@@ -67,6 +67,14 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert Store(spark, tmp_path).progress == {"writer": "one"}
 
 
+def test_an_upsert_replaces_or_removes_only_the_rows_of_its_keys(spark, tmp_path):
+    store, initial = Store(spark, tmp_path), F.left("month", F.lit(1))
+    store.append("sales", amounts(spark, ("jan", 1), ("jun", 2), ("jul", 3), ("may", 4)), initial)
+    keys = frame(spark, [("jan",), ("jul",)], "month string")
+    store.upsert("sales", amounts(spark, ("jan", 9)), keys, initial)
+    assert tuples(store.read("sales")) == [("jan", 9), ("jun", 2), ("may", 4)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def file_of(table):
         return Path(urlparse(table.inputFiles()[0]).path)
@@ -90,26 +98,43 @@ def test_every_branch_name_reads_back_unchanged(spark, tmp_path, prefix):
     names += ["é" * 300, "é" * 301]
     rows = [(name, day, Decimal("1.5")) for name in names for day in (2, 1)]
     table = frame(spark, rows, "branch string, day int, amount decimal(15,3)")
-    files = write_branch_csv(table, tmp_path, ["day"], prefix)
+    files = BranchFiles(tmp_path, prefix).write_csv(table, ["day"])
     assert len(files) == len(names) and all(name.startswith(prefix) for name in files)
-    assert tuples(read_branch_csv(spark, tmp_path, prefix)) == sorted(rows)
-
-
-def test_a_rerun_replaces_its_outputs_and_nothing_else(spark, tmp_path, caplog):
-    (tmp_path / "notes.txt").write_text("mine")
-    schema = "branch string, day int"
-    write_branch_csv(frame(spark, [("North", 1), ("West", 1)], schema), tmp_path, ["day"])
-    write_branch_csv(frame(spark, [("North", 3), ("North", 2)], schema), tmp_path, ["day"])
-    assert (tmp_path / "DSR_North.csv").read_text() == "branch,day\nNorth,2\nNorth,3\n"
-    assert tuples(read_branch_csv(spark, tmp_path)) == [("North", 2), ("North", 3)]
-    assert "DSR_West.csv" in caplog.text
-    assert (tmp_path / "notes.txt").read_text() == "mine"
+    assert tuples(BranchFiles(tmp_path, prefix).read_csv(spark)) == sorted(rows)
+
+
+def branch_days(spark, *rows):
+    return frame(spark, rows, "branch string, day int")
+
+
+def test_a_rerun_replaces_its_outputs_and_nothing_else(spark, tmp_path):
+    (tmp_path / "DSR_notes.csv").write_text("mine")
+    files = BranchFiles(tmp_path)
+    files.write_csv(branch_days(spark, ("North", 1), ("West", 1)), ["day"])
+    files.write_csv(branch_days(spark, ("North", 3), ("North", 2)), ["day"])
+    assert {path.name: path.read_text() for path in tmp_path.rglob("*.csv")} == {
+        "DSR_North.csv": "branch,day\nNorth,2\nNorth,3\n",
+        "DSR_notes.csv": "mine",
+    }
+    assert tuples(files.read_csv(spark)) == [("North", 2), ("North", 3)]
+    (retired,) = (tmp_path / RETIRED).glob("DSR_*")
+    assert retired.read_text() == "branch,day\nWest,1\n"
     assert not list(tmp_path.glob("_staging*"))
 
 
+def test_a_run_for_one_branch_or_in_another_form_leaves_the_other_files(spark, tmp_path):
+    BranchFiles(tmp_path).write_csv(branch_days(spark, ("North", 1), ("West", 1)), ["day"])
+    cells = frame(spark, [("North", "A4")], "branch string, cell string")
+    BranchFiles(tmp_path, suffix=CELLS_SUFFIX).write_csv(cells, ["cell"])
+    wider = frame(spark, [("North", 7, 2)], "branch string, app int, day int")
+    BranchFiles(tmp_path, complete=False).write_csv(wider, ["day"])
+    assert tuples(BranchFiles(tmp_path).read_csv(spark)) == [("North", 7, 2), ("West", None, 1)]
+    assert tuples(BranchFiles(tmp_path, suffix=CELLS_SUFFIX).read_csv(spark)) == [("North", "A4")]
+
+
 def test_a_prefix_cannot_leave_the_output_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="prefix"):
-        write_branch_csv(frame(spark, [], "branch string"), tmp_path, [], "../up_")
+        BranchFiles(tmp_path, "../up_").write_csv(frame(spark, [], "branch string"), [])
 
 
 def test_cell_names():

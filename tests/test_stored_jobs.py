@@ -7,14 +7,15 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import as_csv, frame, line, numbered, order, tuples, write_export
+from tests.builders import as_csv, frame, line, numbered, order, tuples, write_export, write_tables
 from tests.workbooks import read_cells
 from tillbook.jobs import uploads, warehouse
 from tillbook.jobs.backfill import backfill_months, read_months
 from tillbook.jobs.incremental_totals import read_totals, update_totals
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.plans import totals, trends
-from tillbook.plans.orders import summarize_nested
+from tillbook.plans.orders import summarize_orders
+from tillbook.queries.uploads import upload_workbooks
 from tillbook.sinks.store import Store
 from tillbook.sources.schemas import EXPORT_SCHEMA, UPLOAD_SCHEMA
 
@@ -57,7 +58,7 @@ def test_totals_inherit_across_runs_and_count_nothing_twice(spark, tmp_path, fai
     )
 
     def run(count):
-        return update_totals(frame(spark, rows[:count], EXPORT_SCHEMA), tmp_path)
+        return tuples(update_totals(frame(spark, rows[:count], EXPORT_SCHEMA), tmp_path))
 
     assert run(1) == [("North", "2021-07")]
     assert run(2) == []
@@ -99,6 +100,14 @@ def test_merging_keeps_the_newest_version_in_any_sequence(spark, tmp_path, faili
     assert stored() == [("a", 1, "7"), ("b", 1, "5"), ("kept", 1, "2")]
 
 
+def test_a_small_merge_opens_one_bucket_of_the_index_and_no_order(spark, tmp_path, opened):
+    history = [upload(n, n, [order(f"{n}-{i}") for i in range(20)]) for n in range(1, 12)]
+    uploads.merge_uploads(frame(spark, history, UPLOAD_SCHEMA), tmp_path)
+    uploads.merge_uploads(frame(spark, [upload(12, 12, [order("1-0")])], UPLOAD_SCHEMA), tmp_path)
+    assert [table for table, _ in opened] == [uploads.ORDER_INDEX]
+    assert uploads.read_merged_export(spark, tmp_path).count() == 11 * 20
+
+
 def test_refused_uploads_are_quarantined_with_their_bad_records(spark, tmp_path):
     batch = [
         upload(1, 8, [order("a", salesperson=None), order("b")]),
@@ -118,7 +127,9 @@ def test_each_accepted_upload_gets_an_archive_with_its_own_app_columns(spark, tm
     in_june = order("b", "2", journal="Jebly", order_date="2021-06-30", pos_name="A/B")
     batch = [upload(1, 8, [order("a", journal="BEC"), in_june]), upload(2, 8, [order("a")])]
     batch += [upload(3, 8, [])]
-    stored = uploads.answer_uploads(frame(spark, batch, UPLOAD_SCHEMA), tmp_path)
+    data_dir = write_tables(tmp_path / "data", export_uploads=batch)
+    listed = upload_workbooks(spark, data_dir, store_dir=str(tmp_path))
+    stored = Store(spark, tmp_path).read(uploads.ARCHIVES)
     found = {}
     for upload_id, files, content in tuples(stored):
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -131,6 +142,24 @@ def test_each_accepted_upload_gets_an_archive_with_its_own_app_columns(spark, tm
         (1, "DSR_North.xlsx"): [0, "Jebly", "BEC", 5, "Total"],
         (2, "DSR_North.xlsx"): [5, "Total", None, None, None],
     }
+    assert tuples(listed) == sorted(found)
+
+
+def test_an_uploads_sales_are_read_alone_and_replaced_by_a_rerun(spark, tmp_path):
+    def run(*batch):
+        uploads.store_upload_sales(frame(spark, batch, UPLOAD_SCHEMA), tmp_path)
+
+    far = 50_000
+    run(upload(1, 8, [order("a")]), upload(2, 8, []), upload(far, 8, [order("a", journal="BEC")]))
+    run(upload(1, 8, []), upload(2, 8, [order("a", "7")]))
+    stored = uploads.read_upload_sales(spark, tmp_path)
+    assert tuples(stored.where("day(date) = 1"), "upload_id", "cash_p", "app_sales") == [
+        (2, 7, {}),
+        (far, 0, {"BEC": 5}),
+    ]
+    alone = uploads.read_upload_sales(spark, tmp_path, far)
+    assert alone.count() == 31 and set(alone.inputFiles()) < set(stored.inputFiles())
+    assert tuples(Store(spark, tmp_path).read(QUARANTINE), "upload_id") == [(1,)]
 
 
 def test_stored_lines_are_read_by_month_and_feed_the_plans(spark, tmp_path):
@@ -146,14 +175,14 @@ def test_stored_lines_are_read_by_month_and_feed_the_plans(spark, tmp_path):
     assert payment_columns == {"product": ["cash"], "grooming": [], "app": ["jebly"]}
 
 
-def test_a_huge_order_is_stored_in_parts_and_summarised_whole(spark, tmp_path):
-    rows = numbered([line(), order("huge", None), *[line("1")] * 9000, order("bare", None)])
+def test_orders_of_any_size_and_span_are_stored_in_order_and_summarised_whole(spark, tmp_path):
+    rows = numbered([line(), order("huge", None), *[line("1")] * 9000, line("x"), line(None)])
+    rows += numbered([line("1"), order("bare", None)], start=2**40)
     warehouse.store_orders(spark, write_export(tmp_path / "e", rows[::-1]), tmp_path)
     stored = warehouse.read_orders(spark, tmp_path)
-    parts = [ids for *_, ids in tuples(stored, "order_row", "part", "lines.row_id")]
-    assert max(map(len, parts)) <= 4096
-    assert [row_id for ids in parts for row_id in ids] == list(range(3, 9003))
-    assert tuples(summarize_nested(stored), "external_id", "line_count", "amount") == [
+    first_block = stored.where(f"row_id < {2**40}").select("order_row", "row_id").collect()
+    assert first_block == [(2, row_id) for row_id in range(2, 9003)]
+    assert tuples(summarize_orders(stored), "external_id", "line_count", "amount") == [
         ("bare", 0, 0),
-        ("huge", 9000, 9000),
+        ("huge", 9001, 9001),
     ]

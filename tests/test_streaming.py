@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import as_csv, deliver, frame, line, numbered, order, tuples
 from tillbook.jobs.quarantine import QUARANTINE
+from tillbook.jobs.uploads import read_upload_sales
 from tillbook.sinks.store import Store
 from tillbook.sources.schemas import EXPORT_SCHEMA, PAYMENT_SCHEMA, TARGET_SCHEMA, UPLOAD_SCHEMA
 from tillbook.streaming import alerts, intake, order_payments, sales, sessions, takings
@@ -46,7 +47,7 @@ def crash_and_resume(failing_commit):
     return run
 
 
-def test_sales_stream_fills_across_batches(spark, inbox, store_dir, crash_and_resume):
+def test_sales_stream_fills_across_batches(spark, inbox, store_dir, crash_and_resume, caplog):
     start = partial(sales.start_branch_day_sales, spark, inbox, store_dir)
     rows = numbered([order("a", "1"), line("bad"), line("2"), line("4", journal="BEC")])
     deliver(inbox, rows[:2], EXPORT_SCHEMA)
@@ -61,6 +62,8 @@ def test_sales_stream_fills_across_batches(spark, inbox, store_dir, crash_and_re
     ]
     assert tuples(Store(spark, store_dir).read(QUARANTINE), "row_id") == [(2,)]
     assert tuples(Store(spark, store_dir).read(sales.OUT_OF_SEQUENCE), "row_id") == [(1,)]
+    assert Store(spark, store_dir).progress["uncounted_rows"] == 1
+    assert "1 rows were not counted" in caplog.text
 
 
 def test_intake_enters_each_upload_once(spark, inbox, store_dir, crash_and_resume):
@@ -75,7 +78,7 @@ def test_intake_enters_each_upload_once(spark, inbox, store_dir, crash_and_resum
         (0, "accepted", "2021-07", 2, 5),
         (1, "unreadable", "2021-07", None, None),
     ]
-    assert intake.read_upload_sales(spark, store_dir).count() == 2 * 31
+    assert read_upload_sales(spark, store_dir).count() == 2 * 31
     assert tuples(Store(spark, store_dir).read(QUARANTINE), "fault") == [("missing_heading",)]
 
 
@@ -124,6 +127,24 @@ def test_orders_meet_old_and_new_payments(spark, tmp_path, inbox, store_dir, cra
     ]
 
 
+def test_a_new_day_opens_nothing_of_two_stored_years_but_their_end(spark, tmp_path, inbox, opened):
+    def paid_days_before(days):
+        time = at("12-22 12:00") - dt.timedelta(days)
+        return (days, "a", "North 1", "Cash", Decimal(1), time, time)
+
+    orders = tmp_path / "orders"
+    deliver(orders, numbered([order("a")]), EXPORT_SCHEMA)
+    for days in (range(1, 730, 20), [0]):
+        opened.clear()
+        deliver(inbox, map(paid_days_before, days), PAYMENT_SCHEMA)
+        sessions.start_till_sessions(spark, inbox, tmp_path / "s").awaitTermination()
+        order_payments.start_order_payments(spark, orders, inbox, tmp_path / "o").awaitTermination()
+    assert {(table, partition[:10]) for table, partition in opened} == {
+        (sessions.TILL_SESSIONS, "2021-12"),
+        (order_payments.EVENTS, "2021-12-20"),
+    }
+
+
 def test_an_alert_is_raised_once_in_its_own_batch(spark, inbox, store_dir, crash_and_resume):
     targets = frame(spark, [(1, "North", "JUL", "2021", "app", "10", at("06-01"))], TARGET_SCHEMA)
     start = partial(alerts.start_target_alerts, spark, inbox, targets, store_dir)

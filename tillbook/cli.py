@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.errors import TillbookError
 from tillbook.jobs import monthly_report, warehouse
 from tillbook.jobs.backfill import backfill_months
+from tillbook.jobs.csv_import import import_csv
 from tillbook.jobs.incremental_totals import update_totals
 from tillbook.jobs.quarantine import validate_export
-from tillbook.jobs.uploads import merge_uploads, screen_uploads
+from tillbook.jobs.uploads import merge_uploads, screen_uploads, store_upload_sales
 from tillbook.queries.catalog import all_queries
 from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.session import build_session
@@ -53,6 +54,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _import_csv(spark: SparkSession, args: Arguments) -> None:
+    """Store a CSV file or folder as an export that all other jobs accept."""
+    print(import_csv(spark, args.csv, args.store).count(), "rows")
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Write a month's daily sales as one file per branch."""
     options = monthly_report.ReportOptions(
@@ -92,7 +98,8 @@ def _build_tables(spark: SparkSession, args: Arguments) -> None:
 def _update_totals(spark: SparkSession, args: Arguments) -> None:
     """Add an export's new rows to the stored totals, and list the branch-months that changed."""
     export = read_export(spark, args.export)
-    for branch, year_month in update_totals(export, args.store, args.rules):
+    changed = update_totals(export, args.store, args.rules)
+    for branch, year_month in changed.orderBy("year_month", "branch").toLocalIterator():
         print(year_month, branch)
 
 
@@ -102,6 +109,12 @@ def _screen_uploads(spark: SparkSession, args: Arguments) -> None:
     screen_uploads(uploads, args.store, args.rules).groupBy("verdict").count().show()
 
 
+def _upload_sales(spark: SparkSession, args: Arguments) -> None:
+    """Store the daily sales of each accepted upload, and quarantine the refused ones."""
+    uploads = spark.read.schema(UPLOAD_SCHEMA).parquet(args.uploads)
+    store_upload_sales(uploads, args.store, args.rules)
+
+
 def _merge_uploads(spark: SparkSession, args: Arguments) -> None:
     """Merge uploaded exports into one that holds each order's newest version."""
     merge_uploads(spark.read.schema(UPLOAD_SCHEMA).parquet(args.uploads), args.store)
@@ -136,6 +149,11 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     _deliver(Store(spark, args.store).read(args.table, args.partition), args)
 
 
+def _unused_folders(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a store that no table needs any more. Ask while no job is writing."""
+    print(*Store(spark, args.store).unused_folders(), sep="\n")
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a query on a data folder."""
     query = all_queries().get(args.name)
@@ -187,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
+    command(_import_csv, "csv", "store")
     report = command(_report, "export", "output", "month")
     report.add_argument("--csv", action="store_true", help="the export is a CSV file or folder")
     report.add_argument("--prefix", default=DEFAULT_PREFIX, help="start of the file names")
@@ -204,7 +223,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_build_tables, "export", "store")
     command(_update_totals, "export", "store")
     command(_screen_uploads, "uploads", "store")
+    command(_upload_sales, "uploads", "store")
     command(_merge_uploads, "uploads", "store")
+    command(_unused_folders, "store")
 
     stream = command(_stream)
     stream.add_argument("job", choices=_STREAM_INPUTS)

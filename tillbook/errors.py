@@ -1,16 +1,26 @@
 """Errors that stop a job because of its input or its surroundings."""
 
+from collections.abc import Mapping
+
 
 class TillbookError(Exception):
     """Base class of the errors that an operator can act on."""
 
 
 class MissingColumnsError(TillbookError, ValueError):
-    """An export, or one of its files, lacks required columns."""
+    """An export lacks required columns."""
+
+
+class UnreadableFilesError(TillbookError, ValueError):
+    """CSV files cannot be read as part of an export. ``faults`` has the fault of each file."""
+
+    def __init__(self, faults: Mapping[str, str]) -> None:
+        self.faults = dict(sorted(faults.items()))
+        super().__init__("; ".join(f"{file} has {fault}" for file, fault in self.faults.items()))
 
 
 class RejectedRowsError(TillbookError, ValueError):
-    """A run met rows or files that it cannot report and may not leave out."""
+    """A run met rows that it cannot report and may not leave out."""
 
 
 class ConcurrentWriteError(TillbookError, RuntimeError):

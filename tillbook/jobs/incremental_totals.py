@@ -16,27 +16,28 @@ from tillbook.plans.cleaning import handed_down
 from tillbook.plans.lines import DECIDING_FIELDS, classify_export, rejected_rows, with_raw_text
 from tillbook.plans.totals import TOTALS_KEYS
 from tillbook.rules import DEFAULT_RULES, MEASURES, SalesRules
-from tillbook.sinks.store import Store
+from tillbook.sinks.store import Store, partitions_of
 from tillbook.sources.tables import require_export_columns
 from tillbook.storage.scratch import materialize, scratch_scope
 
 TOTALS = "totals"
+CHANGED_MONTHS = "changed_months"
 
 
 def update_totals(
     export: DataFrame, store_dir: str, rules: SalesRules = DEFAULT_RULES
-) -> list[tuple[str, str]]:
-    """Add the rows that follow those already counted; return the changed ``(branch, month)``.
+) -> DataFrame:
+    """Add the rows that follow those already counted; return the branch-months that changed.
 
     ``export`` may hold the earlier rows too: the scan skips them by ``row_id``. The changes are
-    also recorded in the store's progress, for whoever reissues the sheets.
+    a table of the store until the next run, for whoever reissues the sheets.
     """
     spark = export.sparkSession
     store = Store(spark, store_dir)
     with scratch_scope(spark):
-        changed = add_new_rows(store, export, TOTALS_KEYS, rules)
-    store.commit(last_changed=changed)
-    return changed
+        add_new_rows(store, export, TOTALS_KEYS, rules)
+    store.commit()
+    return store.read(CHANGED_MONTHS)
 
 
 def read_totals(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def read_totals(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def add_new_rows(
     store: Store, export: DataFrame, keys: Sequence[str], rules: SalesRules = DEFAULT_RULES
-) -> list[tuple[str, str]]:
+) -> None:
     """Stage the new rows' sums by ``keys``, their rejects and the progress; the caller commits.
 
     The keys include ``branch`` and ``date``. Only the months with new lines are rewritten.
@@ -66,14 +67,13 @@ def add_new_rows(
 
     added = digest.where("reason IS NULL").drop("reason", "row_id")
     month = month_key(F.col("date"))
-    changed = sorted(map(tuple, added.select("branch", month).distinct().collect()))
-    store.accumulate(TOTALS, added, keys, month, {year_month for _, year_month in changed})
+    store.replace(CHANGED_MONTHS, added.select("branch", month.alias("year_month")).distinct())
+    store.accumulate(TOTALS, added, keys, month, partitions_of(added, month))
 
     (newest_row_id,) = new_rows.agg(F.max("row_id")).first()
     if newest_row_id is not None:
         inherited |= handed_down(new_rows, DECIDING_FIELDS, newest_row_id)
         store.progress.update(last_row_id=newest_row_id, inherited=inherited)
-    return changed
 
 
 def _classify_continuation(

@@ -4,21 +4,20 @@ Every entry point refuses an export that lacks a column, quarantines the rows th
 reported under ``<output_dir>/_quarantine``, and replaces the outputs of an earlier run.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.errors import RejectedRowsError
-from tillbook.jobs.quarantine import UNREADABLE_FILES, publish_quarantine
+from tillbook.jobs.quarantine import publish_quarantine
 from tillbook.jobs.standard_template import standard_template
 from tillbook.operators.calendar import Period
 from tillbook.operators.layout import Block
 from tillbook.plans.lines import classify_export, rejected_rows
 from tillbook.plans.report import SHEET_LAYOUT, DailyReport, report_digest
 from tillbook.rules import DEFAULT_RULES, SalesRules
-from tillbook.sinks.branch_files import DEFAULT_PREFIX, write_branch_csv
+from tillbook.sinks import branch_files
+from tillbook.sinks.branch_files import DEFAULT_PREFIX, BranchFiles
 from tillbook.sinks.store import Store
 from tillbook.sinks.workbook import write_branch_workbooks
 from tillbook.sinks.xlsx import Template
@@ -33,7 +32,11 @@ CELLS = "cells"
 WORKBOOK = "workbook"
 FORMS = (TABLE, CELLS, WORKBOOK)
 
-_LOG = logging.getLogger(__name__)
+_SUFFIXES = {
+    TABLE: branch_files.TABLE_SUFFIX,
+    CELLS: branch_files.CELLS_SUFFIX,
+    WORKBOOK: branch_files.WORKBOOK_SUFFIX,
+}
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,8 @@ class ReportOptions:
     Attributes:
         form: ``table`` is a CSV file with a row per day, ``cells`` a CSV file with a row per sheet
             cell, and ``workbook`` an XLSX file.
-        branch: Report only this branch. The app columns still come from the whole export.
+        branch: Report only this branch, and leave the files of the others as they are. The app
+            columns still come from the whole export.
         legacy: Reproduce the zeros of the earlier tool; see :class:`DailyReport`.
         strict: Stop on a rejected row or an unreadable file instead of reporting without it.
         rules: The business vocabulary.
@@ -83,7 +87,7 @@ def write_report(
     prefix: str = DEFAULT_PREFIX,
     options: ReportOptions = DEFAULT_OPTIONS,
 ) -> ReportRun:
-    """Write a month (``YYYY-MM``) of a Parquet export as files named ``<prefix><branch>``."""
+    """Write a month (``YYYY-MM``) of a stored export as files named ``<prefix><branch>``."""
     period = Period.month(year_month)
     return _write(read_export(spark, export_location), output_dir, period, prefix, options)
 
@@ -99,20 +103,12 @@ def write_report_from_csv(
 ) -> ReportRun:
     """Like :func:`write_report`, for a CSV file or a folder of them.
 
-    Quarantined rows name their file and line. Damaged files are listed beside them, and stop the
-    run if it is strict or if they leave nothing to report.
+    Quarantined rows name their file and line. An unreadable file stops the run before it has
+    changed any output.
     """
     period = Period.month(year_month)
     export = read_csv_export(spark, csv_location, null_words)
-    store = quarantine_store(spark, output_dir)
-    store.replace(UNREADABLE_FILES, export.unreadable_files)
-    store.commit()
-    for file, fault, line in export.unreadable_files.take(1):
-        problem = f"not every file is readable: {file} has {fault} on line {line}"
-        if options.strict or export.rows.isEmpty():
-            raise RejectedRowsError(problem)
-        _LOG.warning(problem)
-    return _write(export.rows, output_dir, period, prefix, options)
+    return _write(export, output_dir, period, prefix, options)
 
 
 def quarantine_store(spark: SparkSession, output_dir: str) -> Store:
@@ -129,13 +125,13 @@ def _write(
 
     sales = digest.where("reason IS NULL")
     report = DailyReport(sales, period, options.rules, branch=options.branch, legacy=options.legacy)
+    output = BranchFiles(output_dir, prefix, _SUFFIXES[options.form], options.branch is None)
     if options.form == TABLE:
-        files = write_branch_csv(report.table(), output_dir, ["date"], prefix)
+        files = output.write_csv(report.table(), ["date"])
     elif options.form == CELLS:
-        cells = report.cells(options.layout)
-        files = write_branch_csv(cells, output_dir, ["row_idx", "col_idx"], prefix)
+        files = output.write_csv(report.cells(options.layout), ["row_idx", "col_idx"])
     else:
         blocks = report.blocks(options.layout)
         template = options.template or standard_template(blocks, options.rules)
-        files = write_branch_workbooks(report.cells(blocks), output_dir, template, prefix)
+        files = write_branch_workbooks(report.cells(blocks), output, template)
     return ReportRun(report, files)

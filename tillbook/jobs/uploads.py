@@ -2,26 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_key
 from tillbook.jobs.quarantine import QUARANTINE, UNREADABLE_FILES
 from tillbook.jobs.standard_template import standard_template
+from tillbook.operators.sizing import thinned
 from tillbook.plans.report import FIXED_BLOCKS
 from tillbook.plans.upload_overlaps import order_versions
-from tillbook.plans.uploads import refused_uploads, upload_cells, upload_digest, upload_verdicts
+from tillbook.plans.uploads import (
+    refused_uploads,
+    upload_cells,
+    upload_days,
+    upload_digest,
+    upload_verdicts,
+)
 from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.sinks.store import Store, partitions_of
 from tillbook.sinks.workbook import workbook_archives
 from tillbook.sinks.xlsx import Template
 from tillbook.sources.schemas import EXPORT_COLUMNS, NULL_WORDS
-from tillbook.sources.uploads import scan_uploads, unreadable_uploads
+from tillbook.sources.uploads import data_records, faulty_files, parse_uploads
 from tillbook.storage.scratch import materialize, scratch_scope
 
 VERDICTS = "verdicts"
 ARCHIVES = "archives"
+UPLOAD_SALES = "upload_sales"
 MERGED_EXPORT = "merged_export"
+ORDER_INDEX = "order_index"
+SUPERSEDED = "superseded"
+
+# Runs of so many upload ids share a partition, so a batch of recent uploads touches only a few.
+_UPLOADS_PER_RUN = 4096
+_UPLOAD_PARTITIONS = 256
+_ORDER_BUCKETS = 32
 
 # These identify a version of an order, and order its versions from old to new.
 _VERSION = ["uploaded_at", "upload_id", "first_record"]
@@ -32,9 +46,10 @@ def read_uploads(
 ) -> DataFrame:
     """Store the list of unreadable uploads with their faults; return the records of the others."""
     store = Store(uploads.sparkSession, store_dir)
-    store.replace(UNREADABLE_FILES, unreadable_uploads(uploads))
+    parsed = materialize(parse_uploads(uploads, null_words))
+    store.replace(UNREADABLE_FILES, faulty_files(parsed))
     store.commit()
-    return scan_uploads(uploads, null_words)
+    return data_records(parsed)
 
 
 def screen_uploads(
@@ -42,12 +57,48 @@ def screen_uploads(
 ) -> DataFrame:
     """Store and return every upload's verdict, and quarantine the refused ones."""
     store = Store(uploads.sparkSession, store_dir)
-    store.replace(VERDICTS, upload_verdicts(uploads, upload_digest(uploads, rules)))
+    store.replace(VERDICTS, upload_verdicts(upload_digest(uploads, rules)))
     store.replace(QUARANTINE, refused_uploads(store.read(VERDICTS)))
     store.commit()
     return store.read(VERDICTS)
 
 
+def store_upload_sales(
+    uploads: DataFrame, store_dir: str, rules: SalesRules = DEFAULT_RULES
+) -> None:
+    """Store each accepted upload's daily sales, and quarantine the refused uploads.
+
+    Whatever the store held for one of these uploads is replaced, also if its verdict has changed.
+    The rows of other uploads stay.
+    """
+    spark = uploads.sparkSession
+    store = Store(spark, store_dir)
+    with scratch_scope(spark):
+        digest = materialize(upload_digest(uploads, rules))
+        verdicts = materialize(upload_verdicts(digest))
+        handled, partition = verdicts.select("upload_id"), upload_partition()
+        store.upsert(UPLOAD_SALES, upload_days(digest, verdicts, rules), handled, partition)
+        store.upsert(QUARANTINE, refused_uploads(verdicts), handled, partition)
+    store.commit()
+
+
+def read_upload_sales(
+    spark: SparkSession, store_dir: str, upload_id: int | None = None
+) -> DataFrame:
+    """The stored daily sales of all accepted uploads, or of one from its partition alone."""
+    store = Store(spark, store_dir)
+    if upload_id is None:
+        return store.read(UPLOAD_SALES)
+    wanted = spark.range(1).select(F.lit(upload_id).alias("upload_id"))
+    rows = store.read(UPLOAD_SALES, partitions_of(wanted, upload_partition()))
+    return rows.where(F.col("upload_id") == upload_id)
+
+
+def upload_partition() -> Column:
+    """The partition of a row with an ``upload_id``."""
+    return F.expr(f"string(pmod(upload_id div {_UPLOADS_PER_RUN}, {_UPLOAD_PARTITIONS}))")
+
+
 def answer_uploads(
     uploads: DataFrame,
     store_dir: str,
@@ -63,7 +114,7 @@ def answer_uploads(
     template = template or standard_template(FIXED_BLOCKS, rules)
     with scratch_scope(spark):
         digest = materialize(upload_digest(uploads, rules))
-        cells = upload_cells(digest, upload_verdicts(uploads, digest), rules)
+        cells = upload_cells(digest, upload_verdicts(digest), rules)
         store.replace(ARCHIVES, workbook_archives(cells, "upload_id", template))
     store.commit()
     return store.read(ARCHIVES)
@@ -73,40 +124,36 @@ def merge_uploads(uploads: DataFrame, store_dir: str) -> None:
     """Upsert the uploads' orders into a stored export that holds each in its newest version.
 
     Every stored row keeps the version that it came from, so batches may come in any order and more
-    than once. The table is partitioned by the month of the upload. New versions are appended, and
-    only the months that hold a superseded version are rewritten.
+    than once. A batch looks its orders up in a narrow index that is bucketed by ``external_id``.
+    It appends their new versions and lists the superseded ones, which readers leave out; stored
+    orders are neither read nor rewritten.
     """
     spark = uploads.sparkSession
     store = Store(spark, store_dir)
-    month = month_key(F.col("uploaded_at"))
+    bucket = F.pmod(F.xxhash64("external_id"), _ORDER_BUCKETS).cast("string")
     with scratch_scope(spark):
         incoming = materialize(order_versions(uploads))
-        stored = store.read(MERGED_EXPORT) if store.has(MERGED_EXPORT) else incoming.limit(0)
-        updates = materialize(_newer_versions(incoming, stored))
-        superseded = updates.where("stored IS NOT NULL").select("stored.*")
-        months = partitions_of(superseded, month)
-        winners = incoming.join(updates.select("incoming.*"), _VERSION, "left_semi")
-        rows = store.with_stored(MERGED_EXPORT, winners, months)
-        current = rows.join(superseded, _VERSION, "left_anti")
-        store.replace(MERGED_EXPORT, current, month, only=months)
+        offered = incoming.where("line_no = 1").select("external_id", *_VERSION)
+        index = store.with_stored(ORDER_INDEX, offered.limit(0), partitions_of(offered, bucket))
+        updates = materialize(
+            _newest(offered, "incoming")
+            .join(_newest(thinned(index, offered, "external_id"), "stored"), "external_id", "left")
+            .where("stored IS NULL OR incoming > stored")
+        )
+        winners = updates.select("external_id", "incoming.*")
+        store.append(MERGED_EXPORT, incoming.join(winners, _VERSION, "left_semi"))
+        store.append(SUPERSEDED, updates.where("stored IS NOT NULL").select("stored.*"))
+        store.append(ORDER_INDEX, winners, bucket)
     store.commit()
 
 
 def read_merged_export(spark: SparkSession, store_dir: str) -> DataFrame:
     """The rows of each order's newest version, numbered by ``line_no`` and otherwise unfilled."""
     others = [name for name in EXPORT_COLUMNS if name != "external_id"]
-    merged = Store(spark, store_dir).read(MERGED_EXPORT)
+    store = Store(spark, store_dir)
+    merged = store.read(MERGED_EXPORT).join(store.read(SUPERSEDED), _VERSION, "left_anti")
     return merged.select("external_id", "line_no", "upload_id", *others)
 
 
-def _newer_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each order's newest ``incoming`` version, if it beats the ``stored`` one or there is none."""
-    version = F.struct(*_VERSION)
-    known = stored.where("line_no = 1").select("external_id", version.alias("stored"))
-    return (
-        incoming.where("line_no = 1")
-        .groupBy("external_id")
-        .agg(F.max(version).alias("incoming"))
-        .join(known, "external_id", "left")
-        .where("stored IS NULL OR incoming > stored")
-    )
+def _newest(versions: DataFrame, name: str) -> DataFrame:
+    return versions.groupBy("external_id").agg(F.max(F.struct(*_VERSION)).alias(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.plans.customers import customer_sketches
 from tillbook.plans.lines import LINE_COLUMNS, classify_export, with_raw_text
-from tillbook.plans.orders import nested_orders
+from tillbook.plans.orders import order_rows
 from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.sinks.store import Store
 from tillbook.sources.tables import read_export
@@ -48,12 +48,12 @@ def read_lines(
 def store_orders(spark: SparkSession, export_location: str, store_dir: str) -> None:
     """Replace the table of orders, each with its lines in export order."""
     store = Store(spark, store_dir)
-    store.replace(ORDERS, nested_orders(read_export(spark, export_location)))
+    store.replace(ORDERS, order_rows(read_export(spark, export_location)))
     store.commit()
 
 
 def read_orders(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored orders, as :func:`tillbook.plans.orders.nested_orders` describes them."""
+    """The stored orders, as :func:`tillbook.plans.orders.order_rows` describes them."""
     return Store(spark, store_dir).read(ORDERS)
 
 

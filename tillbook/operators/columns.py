@@ -28,6 +28,13 @@ def sum_where(condition: Column, name: str) -> Column:
     return F.ifnull(F.sum(F.when(condition, F.expr(quoted(name)))), F.lit(0))
 
 
+def row_sum(names: Iterable[str]) -> Column:
+    """The exact sum of a row's amounts in the named columns; 0 if there are none."""
+    amounts = ["0", *map(quoted, names)]
+    return F.expr(f"""reduce(cast(array({", ".join(amounts)}) AS array<decimal(37,3)>),
+        cast(0 AS decimal(37,3)), (total, amount) -> cast(total + amount AS decimal(37,3)))""")
+
+
 def zero_fill(table: DataFrame, names: Iterable[str]) -> DataFrame:
     """Replace nulls by 0 in the named columns. Unlike ``fillna`` it fails on a misspelt name."""
     return table.withColumns({name: F.expr(f"coalesce({quoted(name)}, 0)") for name in names})

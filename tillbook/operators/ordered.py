@@ -16,14 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.columns import quoted
-from tillbook.operators.sizing import estimated_bytes
 
 # A block spans 2^14 ids, and the two levels of groups above it 2^32 and 2^50. Whatever the ids
 # are, a window then holds at most 16,384 rows or 262,144 summaries.
 ID_BLOCK_BITS = 14
 ID_GROUP_BITS = (50, 32)
-# Up to this size, one task could scan even a summary per row, so no groups are needed.
-UNGROUPED_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -42,10 +39,10 @@ class Ordering:
     within: Sequence[str] = ()
 
     @classmethod
-    def by_id(cls, rows: DataFrame, name: str) -> "Ordering":
+    def by_id(cls, name: str) -> "Ordering":
         """All rows as one sequence, by a unique integer column that may have any gaps."""
-        groups = ID_GROUP_BITS if estimated_bytes(rows) > UNGROUPED_BYTES else ()
-        return cls([name], [F.shiftright(quoted(name), bits) for bits in [*groups, ID_BLOCK_BITS]])
+        levels = (*ID_GROUP_BITS, ID_BLOCK_BITS)
+        return cls([name], [F.shiftright(quoted(name), bits) for bits in levels])
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,13 @@
-"""What the session knows about the size of a table and of the cluster."""
+"""Partitioning and joining with an eye on the size of a table and of the cluster."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Less than this much compressed input is not worth a task of its own.
 _SMALLEST_TASK_BYTES = 32 * 1024
+_LARGEST_BROADCAST_BYTES = 32 * 1024 * 1024
+# A filter of ids has at most 2^22 words of 64 bits.
+_FILTER_WORD_BITS = 22
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -27,3 +31,22 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     """
     worthwhile = estimated_bytes(table) // _SMALLEST_TASK_BYTES + 1
     return table.repartition(min(useful_partitions(table.sparkSession), worthwhile), *keys)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small; a larger one is shuffled."""
+    return F.broadcast(stored) if estimated_bytes(stored) <= _LARGEST_BROADCAST_BYTES else stored
+
+
+def thinned(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and few others, found without shuffling the table.
+
+    The wanted keys each set three bits in one word of a Bloom filter whose size is bounded. With
+    ten million keys it lets about one other row in 500 through; with more it only gets leakier.
+    """
+    hashed = f"xxhash64({key})"
+    word = F.expr(f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(words), is_set, "left_semi")

@@ -41,7 +41,7 @@ def clean_export(
     require_export_columns(export)
     readings = dict(readings or {})
     rows = _blank_rows_without_subtotal(export) if marks else rows_with_subtotal(export)
-    ordering = ordering or Ordering.by_id(export, "row_id")
+    ordering = ordering or Ordering.by_id("row_id")
     filled = fill_fields(rows.withColumns(readings), ordering, also=[*readings, *marks])
     return read_numbers(zero_missing_numbers(rows_with_subtotal(filled) if marks else filled))
 
@@ -67,7 +67,7 @@ def fill_fields(
     rows: DataFrame, ordering: Ordering | None = None, also: Sequence[str] = ()
 ) -> DataFrame:
     """Fill each order and product field down on its own, regardless of where orders end."""
-    return fill_down(rows, [*INHERITED_COLUMNS, *also], ordering or Ordering.by_id(rows, "row_id"))
+    return fill_down(rows, [*INHERITED_COLUMNS, *also], ordering or Ordering.by_id("row_id"))
 
 
 def read_numbers(rows: DataFrame, *, whole_units: bool = True) -> DataFrame:

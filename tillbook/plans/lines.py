@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import sales
 from tillbook.functions.dates import leading_date
 from tillbook.operators.ordered import Ordering
+from tillbook.operators.sizing import thinned
 from tillbook.plans.cleaning import LINE_NUMBERS, clean_export
 from tillbook.rules import DEFAULT_RULES, MEASURES, SalesRules
 
@@ -90,8 +91,9 @@ def with_raw_text(rejects: DataFrame, export: DataFrame) -> DataFrame:
     """Rejected rows as the export states them, each with its ``reason``.
 
     The text is fetched afterwards so that it need not travel through the fill with every row.
+    The export is thinned where it is read, so the join shuffles little more than the rejects.
     """
-    return export.join(rejects.select("row_id", "reason"), "row_id")
+    return thinned(export, rejects, "row_id").join(rejects.select("row_id", "reason"), "row_id")
 
 
 def is_excluded_product(rules: SalesRules = DEFAULT_RULES) -> Column:

@@ -53,7 +53,7 @@ def latest_headers(export: DataFrame, *required: str) -> DataFrame:
 def order_lines(export: DataFrame) -> DataFrame:
     """The rows with a readable subtotal that stand in an order, with their own unfilled values."""
     marked = export.selectExpr(*_LINE_FIELDS, f"if({_OPENS_ORDER}, row_id, NULL) AS order_row")
-    assigned = fill_down(marked, ["order_row"], Ordering.by_id(marked, "row_id"))
+    assigned = fill_down(marked, ["order_row"], Ordering.by_id("row_id"))
     numbers = {name: cleaning.exact_number(name) for name in cleaning.LINE_NUMBERS}
     subtotal = {"subtotal": numbers.pop("subtotal")}
     return (
@@ -86,42 +86,40 @@ def latest_orders(export: DataFrame, *required: str) -> DataFrame:
     return with_line_totals(latest_headers(export, *required), export)
 
 
-def nested_orders(export: DataFrame) -> DataFrame:
-    """Every order with its ``lines`` as an array in export order.
+def order_rows(export: DataFrame) -> DataFrame:
+    """Every order as its opening row and its lines, each with the ``order_row`` and a ``row_id``.
 
-    So that no row grows without bound, an order that spans thousands of row ids continues in
-    further rows. These have the same ``order_row``, a ``part`` above 0 and no header fields.
+    The opening row has the ``header``, and a line has a ``subtotal``; one row may be both. The
+    rows are shuffled once, by position, and stay in export order. An order is never gathered in
+    one place, so it may have any size.
     """
-    part = F.expr("(shiftright(row_id, 11) - shiftright(order_row, 11)) div 2").alias("part")
-    parts = (
-        order_lines(export)
-        .groupBy("order_row", part)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("subtotal").alias("amount"),
-            F.sort_array(F.collect_list(F.struct(*_LINE_FIELDS))).alias("lines"),
-        )
+    marked = export.where(f"{_OPENS_ORDER} OR subtotal IS NOT NULL").withColumn(
+        "order_row", F.expr(f"if({_OPENS_ORDER}, row_id, NULL)")
     )
-    headers = order_headers(export).withColumn("part", F.lit(0).cast("long"))
-    nested = headers.join(parts, ["order_row", "part"], "full")
-    return zero_fill(nested, ["line_count", "amount"]).withColumn(
-        "lines", F.ifnull("lines", F.array())
+    assigned = fill_down(marked, ["order_row"], Ordering.by_id("row_id"))
+    numbers = {name: cleaning.exact_number(name) for name in cleaning.LINE_NUMBERS}
+    fields = (column.alias(name) for name, column in _header_columns().items())
+    header = F.when(F.expr(_OPENS_ORDER), F.struct(*fields))
+    return (
+        with_columns_once(assigned, numbers)
+        .where(f"{_OPENS_ORDER} OR order_row IS NOT NULL AND subtotal IS NOT NULL")
+        .select("order_row", header.alias("header"), *_LINE_FIELDS)
     )
 
 
-def summarize_nested(nested: DataFrame) -> DataFrame:
-    """One row per order of :func:`nested_orders`, with the totals of all its parts."""
-    further = (
-        nested.where("part > 0")
-        .groupBy("order_row")
-        .agg(F.sum("line_count").alias("further_lines"), F.sum("amount").alias("further_amount"))
+def summarize_orders(rows: DataFrame) -> DataFrame:
+    """One row per order of stored :func:`order_rows`, with its header and its lines' totals."""
+    headers = rows.where("row_id = order_row").select("header.*")
+    totals = rows.groupBy("order_row").agg(
+        F.count("subtotal").alias("line_count"), F.expr("ifnull(sum(subtotal), 0) AS amount")
+    )
+    latest = headers.groupBy("external_id").agg(F.max("order_row").alias("order_row"))
+    return (
+        headers.join(totals, "order_row")
+        .join(latest.select("order_row", F.lit(True).alias("is_latest")), "order_row", "left")
+        .fillna({"is_latest": False})
+        .select(*SUMMARY_COLUMNS)
     )
-    totals = {
-        "line_count": F.expr("line_count + ifnull(further_lines, 0)"),
-        "amount": F.expr("amount + ifnull(further_amount, 0)"),
-    }
-    first_parts = nested.where("part = 0").join(further, "order_row", "left")
-    return first_parts.withColumns(totals).select(*SUMMARY_COLUMNS)
 
 
 def sales_lines_with_order(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.calendar import Period, daily_series
-from tillbook.operators.columns import sum_where, sums
+from tillbook.operators.columns import row_sum, sum_where, sums
 from tillbook.operators.layout import Block, layout_cells
 from tillbook.operators.reshape import label_columns
 from tillbook.plans import totals
@@ -21,6 +21,7 @@ from tillbook.rules import (
     PRODUCT,
     SalesRules,
 )
+from tillbook.storage.scratch import materialize
 
 APP_TOTAL = "app_total"
 APP_SHOWN = "app_shown"
@@ -43,8 +44,8 @@ def report_digest(classified: DataFrame, period: Period) -> DataFrame:
     """All that a report needs from the export, gathered in one pass.
 
     Rows with a ``reason`` are the rejects, one per ``row_id``. The others are sums of lines. The
-    branches and app columns come from the whole export, so other periods are not dropped but lose
-    their dates. Only app sales keep date and salesperson, which decide the order of their columns.
+    branches and app columns come from the whole export, so other periods are not dropped but summed
+    under their earliest date. With the salesperson, that decides the order of the app columns.
     """
     is_app = F.col("channel") == APP
     date = F.col("date")
@@ -55,11 +56,12 @@ def report_digest(classified: DataFrame, period: Period) -> DataFrame:
             "channel",
             "payment_type",
             "reason",
-            F.when(is_app | period.holds(date), date).alias("date"),
+            F.when(period.holds(date), date).alias("day_of_period"),
             F.when(is_app, F.col("salesperson")).alias("salesperson"),
             F.expr("if(reason IS NULL, NULL, row_id)").alias("row_id"),
         )
-        .agg(*sums(MEASURES))
+        .agg(F.min(date).alias("date"), *sums(MEASURES))
+        .drop("day_of_period")
     )
 
 
@@ -105,7 +107,7 @@ class DailyReport:
     """The report of a period in its three shapes: summary, full table and sheet cells.
 
     Args:
-        sales: The lines of the whole export, or the sums of :func:`report_digest`.
+        sales: The stored sums of :func:`report_digest`, or the lines of the whole export.
         period: The days to report. Every branch gets all of them, also if it was idle.
         rules: The rules that the lines were made with.
         branch: Report only this branch, even if it has no line at all.
@@ -134,15 +136,15 @@ class DailyReport:
 
         A legacy report ends with ``app_shown``, the amount that its app columns add up to.
         """
-        columns = {**self._counter_columns, APP_TOTAL: app_total()}
+        app_columns = list(self.app_columns.values())
+        days = self.table()
         if self._legacy:
-            columns[APP_SHOWN] = self._app_sales(*self.app_columns)
-        return self._daily(columns)
+            days = days.withColumn(APP_SHOWN, row_sum(app_columns))
+        return days.drop(*app_columns)
 
     def table(self) -> DataFrame:
         """One row per branch and day, with a column per app payment type before ``app_total``."""
-        app_sales = {name: self._app_sales(label) for label, name in self.app_columns.items()}
-        return self._daily({**self._counter_columns, **app_sales, APP_TOTAL: app_total()})
+        return self._days
 
     def cells(self, layout: Sequence[Block] = SHEET_LAYOUT) -> DataFrame:
         """Each branch's sheet as a table of cells."""
@@ -166,6 +168,13 @@ class DailyReport:
         """The column name of each app payment type, in the order of the sheet."""
         return label_columns(self._payment_types[APP], prefix="app_", reserved=[APP_TOTAL])
 
+    @cached_property
+    def _days(self) -> DataFrame:
+        # Stored, so that the period is aggregated once for all shapes.
+        app_sales = {name: self._app_sales(label) for label, name in self.app_columns.items()}
+        columns = {**self._counter_columns, **app_sales, APP_TOTAL: app_total()}
+        return materialize(self._daily(columns))
+
     @cached_property
     def _payment_types(self) -> dict[str, list[str]]:
         # The rules allow only a few dozen payment types, however many journals there are.
@@ -182,9 +191,9 @@ class DailyReport:
         shared = set(self._payment_types[PRODUCT]) & set(self._payment_types[GROOMING])
         return counter_columns(self._rules, zeroed=set(self._rules.shop_payment_types) - shared)
 
-    def _app_sales(self, *payment_types: str) -> Column:
-        zeroed = self._payment_types[GROOMING] if self._legacy else []
-        return totals.sales_paid_by(APP, [name for name in payment_types if name not in zeroed])
+    def _app_sales(self, payment_type: str) -> Column:
+        is_zeroed = self._legacy and payment_type in self._payment_types[GROOMING]
+        return totals.sales_paid_by(APP, [] if is_zeroed else [payment_type])
 
     def _daily(self, columns: dict[str, Column]) -> DataFrame:
         sales = self._sales

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_key, named_month_start
 from tillbook.operators.calendar import fill_calendar
-from tillbook.operators.columns import sum_where, sums, zero_fill
+from tillbook.operators.columns import sum_where, sums
 from tillbook.operators.layout import layout_cells
 from tillbook.plans import report
 from tillbook.plans.lines import MISSING_KEY, classify_export
 from tillbook.plans.report import APP_BLOCK, APP_TOTAL, APP_TOTAL_HEADING, FIXED_BLOCKS
 from tillbook.rules import APP, DEFAULT_RULES, MEASURES, SalesRules
-from tillbook.sources.uploads import IN_FILE_ORDER, describe_uploads, scan_uploads
+from tillbook.sources.uploads import IN_FILE_ORDER, parse_uploads
 from tillbook.storage.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -37,18 +37,23 @@ def with_period(uploads: DataFrame) -> DataFrame:
 def upload_digest(uploads: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """What validation and the report need from each upload's records, gathered in one pass.
 
-    Rows with a ``reason`` are the rejects, one per ``record_no``. The others are sums of lines,
-    dated only where the date lies in the month that starts on ``first_day``. App sales also keep
-    any date and the salesperson, which decide the order of their columns.
+    One row of each upload describes its ``file``, and the other rows with a ``reason`` are the
+    rejects, one per ``record_no``. The rest are sums of lines, dated only where the date lies in
+    the month that starts on ``first_day``. App sales also keep any date and the salesperson, which
+    decide the order of their columns.
     """
     is_app = F.col("channel") == APP
-    records = scan_uploads(with_period(uploads), keep=["first_day"])
+    # A subtotal takes the file's own row through the cleaning, where it has nothing to hand down.
+    rows = parse_uploads(with_period(uploads), keep=["first_day"]).withColumns(
+        {"row_id": F.col("record_no"), "subtotal": F.expr("if(record_no = 0, '0', subtotal)")}
+    )
     return (
-        classify_export(records.withColumn("row_id", F.col("record_no")), rules, IN_FILE_ORDER)
+        classify_export(rows, rules, IN_FILE_ORDER)
         .where("exclusion IS NULL")
         .groupBy(
             "upload_id",
             "first_day",
+            "file",
             "branch",
             "channel",
             "payment_type",
@@ -62,23 +67,23 @@ def upload_digest(uploads: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Data
     )
 
 
-def upload_verdicts(uploads: DataFrame, digest: DataFrame) -> DataFrame:
+def upload_verdicts(digest: DataFrame) -> DataFrame:
     """One row per upload: whether a report can be made from it, and the figures behind that.
 
     The ``verdict`` is the first that applies of ``bad_period``, ``unreadable``, ``bad_rows``,
     ``no_lines`` and ``accepted``. ``bad_records`` lists the records that cause ``bad_rows``.
     """
-    is_line = F.isnull("reason")
-    offending = F.when(F.col("reason") != MISSING_KEY, F.col("record_no"))
-    figures = digest.groupBy("upload_id").agg(
-        sum_where(~is_line, "row_count").alias("rejected_count"),
+    is_line, is_reject = F.isnull("reason"), F.col("record_no") > 0
+    offending = F.when(is_reject & (F.col("reason") != MISSING_KEY), F.col("record_no"))
+    figures = digest.groupBy("upload_id", month_key(F.col("first_day")).alias("year_month")).agg(
+        F.any_value("file", ignoreNulls=True).alias("file"),
+        sum_where(is_reject, "row_count").alias("rejected_count"),
         sum_where(is_line, "row_count").alias("line_count"),
         F.count(offending).alias("bad_count"),
         F.sort_array(F.collect_list(offending)).alias("bad_records"),
         F.size(F.collect_set(F.when(is_line, F.col("branch")))).cast("long").alias("branch_count"),
         sum_where(is_line & F.isnotnull("date"), "total").alias("month_sales"),
     )
-    files = describe_uploads(with_period(uploads), keep=["file_name", "year_month"])
     verdict = (
         F.when(F.isnull("year_month"), "bad_period")
         .when(F.isnotnull("fault"), "unreadable")
@@ -86,9 +91,7 @@ def upload_verdicts(uploads: DataFrame, digest: DataFrame) -> DataFrame:
         .when(F.col("line_count") == 0, "no_lines")
         .otherwise(ACCEPTED)
     )
-    joined = files.join(figures, "upload_id", "left")
-    counted = zero_fill(joined, ["rejected_count", "line_count", "bad_count"])
-    return counted.withColumn("verdict", verdict).drop("bad_count")
+    return figures.select("*", "file.*").withColumn("verdict", verdict).drop("file", "bad_count")
 
 
 def refused_uploads(verdicts: DataFrame) -> DataFrame:
@@ -106,27 +109,16 @@ def refused_uploads(verdicts: DataFrame) -> DataFrame:
 def upload_days(
     digest: DataFrame, verdicts: DataFrame, rules: SalesRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The daily sales report of every accepted upload, for the month that it asks for."""
+    """The daily sales report of every accepted upload, for the month that it asks for.
+
+    ``app_sales`` maps each of the upload's own app payment types, in sheet order, to its sales.
+    """
     columns = {**report.counter_columns(rules), APP_TOTAL: report.app_total()}
     series = ["upload_id", "first_day", "branch"]
-    daily = (
-        digest.where("reason IS NULL")
-        .join(verdicts.where(F.col("verdict") == ACCEPTED), "upload_id", "left_semi")
-        .groupBy(*series, "date")
-        .agg(*(column.alias(name) for name, column in columns.items()))
-    )
-    first_day = F.col("first_day")
-    return fill_calendar(daily, series, first_day, F.last_day(first_day)).select(
-        "upload_id", month_key(first_day).alias("year_month"), "branch", "date", *columns
-    )
+    accepted = verdicts.where(F.col("verdict") == ACCEPTED)
+    sales = digest.where("reason IS NULL").join(accepted, "upload_id", "left_semi")
+    daily = sales.groupBy(*series, "date").agg(*(c.alias(name) for name, c in columns.items()))
 
-
-def upload_cells(
-    digest: DataFrame, verdicts: DataFrame, rules: SalesRules = DEFAULT_RULES
-) -> DataFrame:
-    """The sheets of :func:`upload_days` as cells. Each upload has its own app columns."""
-    sheet = ["upload_id", "branch"]
-    days = materialize(upload_days(digest, verdicts, rules))
     app_sales = digest.where(F.isnull("reason") & (F.col("channel") == APP))
     appearance = F.struct("app_date", "branch", "app_salesperson", "payment_type")
     # Both collections are bounded by the few dozen payment types that the rules allow.
@@ -137,22 +129,38 @@ def upload_cells(
         .agg(F.sort_array(F.collect_list("first"))["payment_type"].alias("types"))
     )
     sales_by_type = (
-        app_sales.groupBy(*sheet, "date", "payment_type")
+        app_sales.groupBy(*series, "date", "payment_type")
         .agg(F.sum("total").alias("total"))
-        .groupBy(*sheet, "date")
+        .groupBy(*series, "date")
         .agg(F.map_from_entries(F.collect_list(F.struct("payment_type", "total"))).alias("sales"))
     )
-    app_columns = (
-        days.join(app_types, "upload_id", "left")
-        .join(sales_by_type, [*sheet, "date"], "left")
-        .selectExpr("*", "posexplode(concat(ifnull(types, array()), array(NULL))) AS (at, type)")
-        .withColumn("col_idx", F.col("at") + APP_BLOCK.column)
+    by_type = F.expr(
+        "map_from_entries(transform(ifnull(types, array()), t -> (t, ifnull(sales[t], 0))))"
     )
+    first_day = F.col("first_day")
+    return (
+        fill_calendar(daily, series, first_day, F.last_day(first_day))
+        .join(sales_by_type, [*series, "date"], "left")
+        .join(app_types, "upload_id", "left")
+        .withColumns({"year_month": month_key(first_day), "app_sales": by_type})
+        .select("upload_id", "year_month", "branch", "date", *columns, "app_sales")
+    )
+
+
+def upload_cells(
+    digest: DataFrame, verdicts: DataFrame, rules: SalesRules = DEFAULT_RULES
+) -> DataFrame:
+    """The sheets of :func:`upload_days` as cells. Each upload has its own app columns."""
+    sheet = ["upload_id", "branch"]
+    days = materialize(upload_days(digest, verdicts, rules))
+    app_columns = days.selectExpr(
+        "*", "posexplode(concat(map_keys(app_sales), array(NULL))) AS (at, type)"
+    ).withColumn("col_idx", F.col("at") + APP_BLOCK.column)
     amounts = app_columns.selectExpr(
         *sheet,
         f"{APP_BLOCK.row} + day(date) AS row_idx",
         "col_idx",
-        f"double(if(type IS NULL, {APP_TOTAL}, ifnull(sales[type], 0))) AS num_value",
+        f"double(if(type IS NULL, {APP_TOTAL}, app_sales[type])) AS num_value",
     )
     headings = app_columns.where("day(date) = 1").select(
         *sheet,

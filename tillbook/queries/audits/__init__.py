@@ -6,10 +6,10 @@ from tillbook.operators.calendar import Period
 from tillbook.operators.columns import with_doubles
 from tillbook.plans import audits, losses, payments
 from tillbook.plans.lines import classify_export, sales_lines
-from tillbook.plans.report import DailyReport
-from tillbook.plans.totals import sum_measures
+from tillbook.plans.report import DailyReport, report_digest
 from tillbook.queries.defaults import MONTH
 from tillbook.sources.tables import Tables
+from tillbook.storage.scratch import materialize
 
 
 def sales_to_sheet_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,8 @@ def overcounted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_sales_report(spark: SparkSession, data_dir: str, *, month: str = MONTH) -> DataFrame:
     """The daily sales report without overcounted orders, and with misbooked lines put right."""
-    lines = audits.corrected_lines(Tables(spark, data_dir).export())
-    sales = sum_measures(lines, "branch", "date", "channel", "payment_type")
-    return with_doubles(DailyReport(sales, Period.month(month)).summary())
+    lines, period = audits.corrected_lines(Tables(spark, data_dir).export()), Period.month(month)
+    return with_doubles(DailyReport(materialize(report_digest(lines, period)), period).summary())
 
 
 def line_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,18 @@
 """What the queries report on unless they are told otherwise."""
 
+from pyspark.sql import SparkSession
+
+from tillbook.sinks.workbook import assemble_template, load_template
+from tillbook.sinks.xlsx import Template
+from tillbook.sources.tables import Tables
+
 MONTH = "2021-07"
 BRANCH = "Velmora"
+
+
+def chosen_template(spark: SparkSession, data_dir: str, location: str | None) -> Template | None:
+    """The XLSX file at ``location``, or else the data folder's own template if it has one."""
+    if location:
+        return load_template(spark, location)
+    parts = Tables(spark, data_dir).template_parts()
+    return None if parts is None else assemble_template(parts)

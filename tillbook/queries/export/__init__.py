@@ -8,7 +8,7 @@ from tillbook.operators.columns import with_doubles
 from tillbook.plans import profiling
 from tillbook.plans.cleaning import clean_export
 from tillbook.plans.lines import LINE_COLUMNS, sales_lines
-from tillbook.plans.orders import summarize_nested
+from tillbook.plans.orders import summarize_orders
 from tillbook.queries.defaults import BRANCH
 from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.sources.tables import Tables
@@ -45,7 +45,7 @@ def order_summary(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     """Store the orders with their lines, and return each with its own header and totals."""
     store_dir = store_dir or scratch_location(spark, "orders")
     warehouse.store_orders(spark, Tables(spark, data_dir).export_location, store_dir)
-    return with_doubles(summarize_nested(warehouse.read_orders(spark, store_dir)))
+    return with_doubles(summarize_orders(warehouse.read_orders(spark, store_dir)))
 
 
 def payment_type_map(

@@ -11,14 +11,15 @@ from tillbook.operators.columns import sums, with_doubles
 from tillbook.operators.ranking import value_ranges
 from tillbook.plans import report, totals
 from tillbook.plans.lines import sales_lines
-from tillbook.queries.defaults import BRANCH, MONTH
+from tillbook.queries.defaults import BRANCH, MONTH, chosen_template
 from tillbook.rules import MEASURES
-from tillbook.sinks.branch_files import DEFAULT_PREFIX, branch_file_name
+from tillbook.sinks.branch_files import DEFAULT_PREFIX, WORKBOOK_SUFFIX, branch_file_name
 from tillbook.sinks.store import Store
-from tillbook.sinks.workbook import load_template
 from tillbook.sources.tables import Tables
 from tillbook.storage.scratch import materialize, scratch_location
 
+CHANNEL_PAYMENTS = "channel_payments"
+
 
 def daily_sales_report(
     spark: SparkSession, data_dir: str, *, month: str = MONTH, output_dir: str | None = None
@@ -64,9 +65,10 @@ def branch_workbooks(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write each branch's month as an XLSX workbook; list the files with their control totals."""
-    options = ReportOptions(WORKBOOK, template=load_template(spark, template) if template else None)
+    options = ReportOptions(WORKBOOK, template=chosen_template(spark, data_dir, template))
     cells = _run(spark, data_dir, month, output_dir, options).report.cells()
-    return cells.groupBy("branch", branch_file_name(DEFAULT_PREFIX, "xlsx").alias("file_name")).agg(
+    file_name = branch_file_name(DEFAULT_PREFIX, WORKBOOK_SUFFIX).alias("file_name")
+    return cells.groupBy("branch", file_name).agg(
         F.count("*").alias("cell_count"),
         F.expr("double(sum(cast(num_value AS decimal(38,8)))) AS control_total"),
     )
@@ -129,10 +131,23 @@ def pivot_with_totals(
     spark: SparkSession,
     data_dir: str,
     *,
-    payment_types: tuple[str, ...] = ("Cash", "Card", "Credit|Note", "Credit", ""),
+    payment_types: tuple[str, ...] | None = ("Cash", "Card", "Credit|Note", "Credit", ""),
+) -> DataFrame:
+    """Each channel's salesperson-days by the given payment types, or else by all that occur."""
+    lines = _lines(spark, data_dir)
+    if not payment_types:
+        return with_doubles(totals.stacked_pivots(lines))
+    return with_doubles(totals.payment_pivot(lines, payment_types))
+
+
+def channel_payment_table(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Each channel's salesperson-days with a sales column per payment type beside the totals."""
-    return with_doubles(totals.payment_pivot(_lines(spark, data_dir), payment_types))
+    """Store all channels and payment types of each salesperson's day, and return the cells."""
+    store = Store(spark, store_dir or scratch_location(spark, "channels"))
+    store.replace(CHANNEL_PAYMENTS, totals.channel_payment_table(_lines(spark, data_dir)))
+    store.commit()
+    return with_doubles(totals.channel_payment_cells(store.read(CHANNEL_PAYMENTS)))
 
 
 def join_channel_tables(spark: SparkSession, data_dir: str) -> DataFrame:

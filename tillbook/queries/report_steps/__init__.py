@@ -13,10 +13,10 @@ from tillbook.functions import dates
 from tillbook.jobs.monthly_report import write_report
 from tillbook.operators import columns
 from tillbook.operators.calendar import Period, daily_series
-from tillbook.operators.columns import sums, with_doubles, zero_fill
+from tillbook.operators.columns import row_sum, sums, with_doubles, zero_fill
 from tillbook.operators.layout import number_sheet_rows
 from tillbook.operators.ordered import Ordering, number_rows
-from tillbook.operators.reshape import join_with_suffixes, label_columns, pivot_sums
+from tillbook.operators.reshape import join_with_suffixes, label_columns
 from tillbook.plans import totals
 from tillbook.plans.lines import classify_export, sales_lines
 from tillbook.plans.report import APP_BLOCK, FIXED_BLOCKS, DailyReport, report_digest
@@ -24,7 +24,7 @@ from tillbook.plans.totals import SALESPERSON_DAY, TOTALS_KEYS
 from tillbook.plans.uploads import with_period
 from tillbook.queries.defaults import BRANCH, MONTH
 from tillbook.rules import APP, CHANNEL_SUFFIXES, DEFAULT_RULES, GROOMING, MEASURES, PRODUCT
-from tillbook.sinks.branch_files import read_branch_csv
+from tillbook.sinks.branch_files import BranchFiles
 from tillbook.sources.tables import Tables
 from tillbook.storage.scratch import materialize, scratch_location
 
@@ -59,27 +59,25 @@ def channel_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's salesperson-days with a sales column per counter payment type."""
-    return with_doubles(_counter_pivot(_lines(spark, data_dir), _CHANNEL_DAY))
+    """Each channel's salesperson-days with a sales column for every payment type that occurs."""
+    return join_pivot_measures(spark, data_dir).drop(*MEASURES)
 
 
 def join_pivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales by counter payment type beside the sums over all payment types."""
-    return with_doubles(_counter_pivot(_lines(spark, data_dir), _CHANNEL_DAY, MEASURES))
+    """The sales by payment type beside the sums over all payment types."""
+    return with_doubles(totals.stacked_pivots(_lines(spark, data_dir)))
 
 
 def join_product_grooming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product and grooming tables side by side; null where a day lacks a channel."""
-    tables = totals.channel_tables(materialize(_order_totals(spark, data_dir)))
-    return with_doubles(_shop_table(tables))
+    return with_doubles(_shop_table(totals.channel_pivots(_lines(spark, data_dir))))
 
 
 def join_shop_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop table and the app table side by side; null where a day lacks a channel."""
-    tables = totals.channel_tables(materialize(_order_totals(spark, data_dir)))
-    app = totals.sum_measures(tables[APP], *SALESPERSON_DAY)
-    suffixes = ("", CHANNEL_SUFFIXES[APP])
-    return with_doubles(join_with_suffixes(_shop_table(tables), app, SALESPERSON_DAY, suffixes))
+    pivots = totals.channel_pivots(_lines(spark, data_dir))
+    shop, suffixes = _shop_table(pivots), ("", CHANNEL_SUFFIXES[APP])
+    return with_doubles(join_with_suffixes(shop, pivots[APP], SALESPERSON_DAY, suffixes))
 
 
 def zero_fill_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,14 +149,15 @@ def prepend_header_cells(spark: SparkSession, data_dir: str, *, month: str = MON
     return _report(spark, data_dir, month).cells([APP_BLOCK])
 
 
-def write_branch_outputs(spark: SparkSession, data_dir: str, *, month: str = MONTH) -> DataFrame:
+def write_branch_outputs(
+    spark: SparkSession, data_dir: str, *, month: str = MONTH, output_dir: str | None = None
+) -> DataFrame:
     """The report as read back from its files, with the app columns summed in ``app_shown``."""
-    output_dir = scratch_location(spark, "report")
+    output_dir = output_dir or scratch_location(spark, "report")
     run = write_report(spark, Tables(spark, data_dir).export_location, output_dir, month)
     app_columns = list(run.report.app_columns.values())
-    app_shown = sum((F.col(name).cast("decimal(28,3)") for name in app_columns), F.lit(0))
-    written = read_branch_csv(spark, output_dir).withColumn("app_shown", app_shown.cast("double"))
-    return with_doubles(written.drop(*app_columns))
+    written = BranchFiles(output_dir).read_csv(spark)
+    return with_doubles(written.withColumn("app_shown", row_sum(app_columns)).drop(*app_columns))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,17 +168,8 @@ def _order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.order_totals(_lines(spark, data_dir))
 
 
-def _counter_pivot(
-    sales: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...] = ()
-) -> DataFrame:
-    return pivot_sums(sales, keys, "payment_type", "total", _COUNTER_COLUMNS, totals=measures)
-
-
-def _shop_table(tables: dict[str, DataFrame]) -> DataFrame:
-    product, grooming = (
-        _counter_pivot(tables[name], SALESPERSON_DAY, MEASURES) for name in (PRODUCT, GROOMING)
-    )
-    return join_with_suffixes(product, grooming, SALESPERSON_DAY, _SHOP_SUFFIXES)
+def _shop_table(pivots: dict[str, DataFrame]) -> DataFrame:
+    return join_with_suffixes(pivots[PRODUCT], pivots[GROOMING], SALESPERSON_DAY, _SHOP_SUFFIXES)
 
 
 def _report(spark: SparkSession, data_dir: str, month: str) -> DailyReport:

@@ -1,62 +1,84 @@
-"""The streaming jobs, caught up on the stored tables in several batches."""
+"""The streaming jobs, caught up on the stored tables in several batches.
+
+With ``store_dir``, which must not hold a stream yet, the result is kept there.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.columns import with_doubles
+from tillbook.sinks.store import Store
 from tillbook.sources.tables import Tables
 from tillbook.storage.scratch import scratch_location
 from tillbook.streaming import alerts, intake, order_payments, sales, sessions, takings
 from tillbook.streaming.replay import Feed, replay
 
 
-def stream_branch_day_sales(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
+def stream_branch_day_sales(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, store_dir: str | None = None
+) -> DataFrame:
     """Every branch's daily sales by channel, kept up to date while export rows stream in."""
-    export, store_dir = _export_feed(spark, data_dir), scratch_location(spark, "sales")
+    export, store_dir = _export_feed(spark, data_dir), _new_store(spark, store_dir)
     replay([export], partial(sales.start_branch_day_sales, spark, export.inbox, store_dir), batches)
     return with_doubles(sales.read_branch_day_sales(spark, store_dir))
 
 
-def stream_upload_intake(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
+def stream_upload_intake(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, store_dir: str | None = None
+) -> DataFrame:
     """The ledger of uploads, each validated and reported as it comes in."""
-    inbox, store_dir = scratch_location(spark, "inbox"), scratch_location(spark, "intake")
+    inbox, store_dir = scratch_location(spark, "inbox"), _new_store(spark, store_dir)
     feed = Feed(Tables(spark, data_dir).uploads(), "uploaded_at", inbox)
     replay([feed], partial(intake.start_upload_intake, spark, inbox, store_dir), batches)
     return with_doubles(intake.read_ledger(spark, store_dir))
 
 
-def stream_hourly_takings(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
+def stream_hourly_takings(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, store_dir: str | None = None
+) -> DataFrame:
     """Hourly takings from a payment feed that delivers late and more than once."""
-    feed, store_dir = _payment_feed(spark, data_dir), scratch_location(spark, "takings")
+    feed, store_dir = _payment_feed(spark, data_dir), _new_store(spark, store_dir)
     replay([feed], partial(takings.start_hourly_takings, spark, feed.inbox, store_dir), batches)
     return with_doubles(takings.read_hourly_takings(spark, store_dir))
 
 
-def stream_till_sessions(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
+def stream_till_sessions(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, store_dir: str | None = None
+) -> DataFrame:
     """Each till's streamed payments grouped into spells of activity."""
-    feed, store_dir = _payment_feed(spark, data_dir), scratch_location(spark, "sessions")
+    feed, store_dir = _payment_feed(spark, data_dir), _new_store(spark, store_dir)
     replay([feed], partial(sessions.start_till_sessions, spark, feed.inbox, store_dir), batches)
     return with_doubles(sessions.read_till_sessions(spark, store_dir))
 
 
-def stream_order_payments(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
+def stream_order_payments(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, store_dir: str | None = None
+) -> DataFrame:
     """What each streamed order received in streamed payments within a day."""
     feeds = [_export_feed(spark, data_dir), _payment_feed(spark, data_dir)]
-    inboxes, store_dir = [feed.inbox for feed in feeds], scratch_location(spark, "receipts")
+    inboxes, store_dir = [feed.inbox for feed in feeds], _new_store(spark, store_dir)
     replay(feeds, partial(order_payments.start_order_payments, spark, *inboxes, store_dir), batches)
     return with_doubles(order_payments.read_order_payments(spark, store_dir))
 
 
-def stream_target_alerts(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
+def stream_target_alerts(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, store_dir: str | None = None
+) -> DataFrame:
     """One alert for each branch-month whose running takings reach its target."""
-    feed, store_dir = _payment_feed(spark, data_dir), scratch_location(spark, "alerts")
+    feed, store_dir = _payment_feed(spark, data_dir), _new_store(spark, store_dir)
     targets = Tables(spark, data_dir).targets()
     start = partial(alerts.start_target_alerts, spark, feed.inbox, targets, store_dir)
     replay([feed], start, batches)
     return with_doubles(alerts.read_target_alerts(spark, store_dir))
 
 
+def _new_store(spark: SparkSession, store_dir: str | None) -> str:
+    if store_dir and Store(spark, store_dir).progress:
+        raise ValueError(f"{store_dir} is in use; the tables would be delivered to it twice")
+    return store_dir or scratch_location(spark, "store")
+
+
 def _export_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(Tables(spark, data_dir).export(), "row_id", scratch_location(spark, "inbox"))
 

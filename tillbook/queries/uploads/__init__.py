@@ -7,7 +7,7 @@ from tillbook.operators.columns import with_doubles
 from tillbook.operators.ranking import value_ranges
 from tillbook.plans import upload_overlaps
 from tillbook.plans import uploads as plans
-from tillbook.sinks.workbook import load_template
+from tillbook.queries.defaults import chosen_template
 from tillbook.sources import uploads as source
 from tillbook.sources.schemas import NULL_WORDS
 from tillbook.sources.tables import Tables
@@ -47,18 +47,19 @@ def upload_validation(
     return verdicts.select("upload_id", "verdict", "record_count", "rejected_count", "line_count")
 
 
-def upload_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sales report of every accepted upload, for the month that it asks for."""
-    uploads = Tables(spark, data_dir).uploads()
-    digest = materialize(plans.upload_digest(uploads))
-    return with_doubles(plans.upload_days(digest, plans.upload_verdicts(uploads, digest)))
+def upload_sales_report(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Store and return the daily sales of every accepted upload, for the month that it asks for."""
+    store_dir = store_dir or scratch_location(spark, "sales")
+    jobs.store_upload_sales(Tables(spark, data_dir).uploads(), store_dir)
+    return with_doubles(jobs.read_upload_sales(spark, store_dir).drop("app_sales"))
 
 
 def upload_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet cells of every accepted upload's report, each upload with its own app columns."""
-    uploads = Tables(spark, data_dir).uploads()
-    digest = materialize(plans.upload_digest(uploads))
-    return plans.upload_cells(digest, plans.upload_verdicts(uploads, digest))
+    digest = materialize(plans.upload_digest(Tables(spark, data_dir).uploads()))
+    return plans.upload_cells(digest, plans.upload_verdicts(digest))
 
 
 def upload_workbooks(
@@ -66,7 +67,7 @@ def upload_workbooks(
 ) -> DataFrame:
     """Store a ZIP archive of branch workbooks for every accepted upload, and list its files."""
     store_dir = store_dir or scratch_location(spark, "archives")
-    workbook = load_template(spark, template) if template else None
+    workbook = chosen_template(spark, data_dir, template)
     archives = jobs.answer_uploads(Tables(spark, data_dir).uploads(), store_dir, workbook)
     return archives.selectExpr("upload_id", "explode(files) AS file_name")
 

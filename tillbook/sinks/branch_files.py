@@ -1,26 +1,32 @@
 """One named file per branch, for people to open.
 
-Tasks write the files to a staging folder; they are then renamed over those of the previous run. A
-manifest, written last, lists the files of the current run. A file of a branch that has since
-disappeared drops out of the manifest and is reported, but never deleted.
+Tasks write the files to a staging folder; they are then renamed over those of the previous run.
+Each form of output has its own file names and its own manifest, which lists the current files. A
+file that the previous manifest lists and the new run does not write is retired: it is kept under
+``_retired``, where nobody takes it for a current one. No other file is touched.
 """
 
 import json
-import logging
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillbook.operators.sizing import spread
-from tillbook.storage.files import Folder
+from tillbook.storage.files import Folder, unique_name
 
 DEFAULT_PREFIX = "DSR_"
+RETIRED = "_retired"
 
-_LOG = logging.getLogger(__name__)
-_LONGEST_STEM = 120
+# How the names of each form end. An encoded branch never holds a tilde, so no two forms can clash.
+TABLE_SUFFIX = ".csv"
+CELLS_SUFFIX = "~cells.csv"
+WORKBOOK_SUFFIX = ".xlsx"
+
+# File systems allow 255 bytes, of which checksum files and retired files need a few.
+_LONGEST_NAME = 230
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -29,8 +35,77 @@ _CSV_OPTIONS = {
 }
 
 
-def branch_file_name(prefix: str, extension: str) -> Column:
-    """``<prefix><branch>.<extension>``, with the branch percent-encoded so that any name is safe.
+@dataclass(frozen=True)
+class BranchFiles:
+    """The files of one form in an output folder, named ``<prefix><branch><suffix>``.
+
+    Attributes:
+        complete: Whether a write covers all branches. If not, the files of the others stay.
+    """
+
+    output_dir: str
+    prefix: str = DEFAULT_PREFIX
+    suffix: str = TABLE_SUFFIX
+    complete: bool = True
+
+    def write_csv(self, table: DataFrame, order_by: Sequence[str]) -> list[str]:
+        """Write each ``branch`` of the table as one headed CSV file, and return the file names."""
+        in_order = spread(with_file_key(table), "file_key")
+        writer = in_order.sortWithinPartitions("file_key", *order_by).write.format("csv")
+        return self.publish(writer.options(**_CSV_OPTIONS), table, schema=table.schema.toDDL())
+
+    def read_csv(self, spark: SparkSession) -> DataFrame:
+        """The rows of the current files. Columns that only some of them have are null elsewhere."""
+        folder = Folder(spark, self.output_dir)
+        manifest = json.loads(folder.read(self._manifest_name))
+        rows = spark.createDataFrame([], manifest["schema"])
+        for schema in {entry["schema"] for entry in manifest["files"].values()}:
+            names = [name for name, entry in manifest["files"].items() if entry["schema"] == schema]
+            # With any null word other than the empty one, a quoted empty field stays empty text.
+            reader = spark.read.schema(schema).options(**_CSV_OPTIONS, nullValue="\0")
+            written = reader.csv([folder.child(name) for name in names], multiLine=True)
+            rows = rows.unionByName(written, allowMissingColumns=True)
+        return rows
+
+    def publish(self, writer: DataFrameWriter, table: DataFrame, **details: str) -> list[str]:
+        """Write a file for each ``branch`` of the table, and record these as current.
+
+        The writer's rows come from :func:`with_file_key`, and those of a key lie in one partition.
+        The manifest has the whole name of each file's branch beside the ``details``.
+        """
+        folder = Folder(table.sparkSession, self.output_dir)
+        name = branch_file_name(self.prefix, self.suffix)
+        branches = with_file_key(table.select("branch").distinct()).select("*", name).collect()
+        with folder.new_temporary_folder("_staging") as staging:
+            whole_files = writer.options(compression="none", maxRecordsPerFile=0)
+            whole_files.partitionBy("file_key").save(folder.child(f"{staging}/parts"))
+            staged = {f"{staging}/parts/file_key={key}": file for _, key, file in branches}
+            folder.move_only_files(staged)
+        written = {file: {"branch": branch, **details} for branch, _, file in branches}
+
+        has_manifest = folder.exists(self._manifest_name)
+        previous = json.loads(folder.read(self._manifest_name))["files"] if has_manifest else {}
+        current = written if self.complete else previous | written
+        if outdated := set(previous).difference(current):
+            folder.make(RETIRED)
+            for file in outdated.intersection(folder.entries()):
+                folder.move(file, f"{RETIRED}/{unique_name(file)}")
+        manifest = json.dumps({"files": current, **details}, sort_keys=True)
+        folder.write(self._manifest_name, manifest.encode(), replace=True)
+        return sorted(written)
+
+    @property
+    def _manifest_name(self) -> str:
+        return f"_{self.prefix}manifest{self.suffix}.json"
+
+
+def with_file_key(table: DataFrame) -> DataFrame:
+    """Add a short ``file_key`` for each ``branch``, under which its file is staged."""
+    return table.withColumn("file_key", F.sha1("branch"))
+
+
+def branch_file_name(prefix: str, suffix: str) -> Column:
+    """``<prefix><branch><suffix>``, with the branch percent-encoded so that any name is safe.
 
     A name too long for a file system is shortened and made unique again by its hash.
     """
@@ -38,63 +113,9 @@ def branch_file_name(prefix: str, extension: str) -> Column:
         raise ValueError(
             f"a prefix is a letter or digit and up to 39 of those or '_. -', not {prefix!r}"
         )
+    room = _LONGEST_NAME - len(prefix) - len(suffix)
     stem = F.replace(F.url_encode("branch"), F.lit("*"), F.lit("%2A"))
-    shortened = F.concat(F.substring(stem, 1, _LONGEST_STEM - 41), F.lit("~"), F.sha1("branch"))
-    fitting = F.when(F.length(stem) <= _LONGEST_STEM, stem).otherwise(shortened)
-    name = F.concat(F.lit(prefix), fitting, F.lit(f".{extension}"))
+    shortened = F.concat(F.substring(stem, 1, room - 41), F.lit("~"), F.sha1("branch"))
+    fitting = F.when(F.length(stem) <= room, stem).otherwise(shortened)
     # Without a prefix, a name could start like a hidden file, which readers skip.
-    return F.regexp_replace(name, r"\A(?=[._])", "~")
-
-
-def write_branch_csv(
-    table: DataFrame, output_dir: str, order_by: Sequence[str], prefix: str = DEFAULT_PREFIX
-) -> list[str]:
-    """Write each ``branch`` of the table as one headed CSV file, and return the file names."""
-    named = table.withColumn("file", branch_file_name(prefix, "csv"))
-    in_order = spread(named, "file").sortWithinPartitions("file", *order_by)
-    writer = in_order.write.format("csv").options(**_CSV_OPTIONS)
-    folder = Folder(table.sparkSession, output_dir)
-    return publish(writer, folder, prefix, "csv", schema=table.schema.jsonValue())
-
-
-def read_branch_csv(
-    spark: SparkSession, output_dir: str, prefix: str = DEFAULT_PREFIX
-) -> DataFrame:
-    """The rows of the files that the latest run wrote."""
-    folder = Folder(spark, output_dir)
-    manifest = json.loads(folder.read(_manifest_name(prefix, "csv")))
-    schema = StructType.fromJson(manifest["schema"])
-    if not manifest["files"]:
-        return spark.createDataFrame([], schema)
-    # With any null word other than the empty one, a quoted empty field stays empty text.
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, nullValue="\0")
-    return reader.csv([folder.child(name) for name in manifest["files"]])
-
-
-def publish(
-    writer: DataFrameWriter, folder: Folder, prefix: str, extension: str, **details: object
-) -> list[str]:
-    """Write one file per value of the ``file`` column, and record these as the current outputs.
-
-    The rows of a file must lie in one partition.
-    """
-    manifest = _manifest_name(prefix, extension)
-    previous = json.loads(folder.read(manifest))["files"] if folder.exists(manifest) else []
-    with folder.new_temporary_folder("_staging") as staging:
-        parts = f"{staging}/parts"
-        whole_files = writer.options(compression="none", maxRecordsPerFile=0)
-        whole_files.partitionBy("file").save(folder.child(parts))
-        staged = folder.partitions(parts)
-        for name, partition in staged.items():
-            (part,) = folder.entries(partition)
-            folder.move(f"{partition}/{part}", name, replace=True)
-    names = sorted(staged)
-    folder.write(manifest, json.dumps({"files": names, **details}).encode(), replace=True)
-    outdated = sorted(set(previous) - set(names))
-    if outdated:
-        _LOG.warning("no longer part of the outputs in %s: %s", folder.location, outdated)
-    return names
-
-
-def _manifest_name(prefix: str, extension: str) -> str:
-    return f"_{prefix}{extension}_manifest.json"
+    return F.regexp_replace(F.concat(F.lit(prefix), fitting, F.lit(suffix)), r"\A(?=[._])", "~")

@@ -110,6 +110,16 @@ class Store:
         self.forget(table, only)
         self.append(table, rows, partition)
 
+    def upsert(self, table: str, rows: DataFrame, keys: DataFrame, partition: Column) -> None:
+        """Put ``rows`` in place of the stored rows that match one of ``keys``.
+
+        The partition follows from the columns of ``keys``, and only theirs are rewritten.
+        """
+        touched = partitions_of(keys, partition)
+        if self.has(table):
+            rows = rows.unionByName(self.read(table, touched).join(keys, keys.columns, "left_anti"))
+        self.replace(table, rows, partition, only=touched)
+
     def accumulate(
         self,
         table: str,

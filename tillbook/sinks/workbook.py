@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.errors import TillbookError
 from tillbook.operators.sizing import spread
 from tillbook.sinks import xlsx
-from tillbook.sinks.branch_files import DEFAULT_PREFIX, branch_file_name, publish
+from tillbook.sinks.branch_files import (
+    DEFAULT_PREFIX,
+    WORKBOOK_SUFFIX,
+    BranchFiles,
+    branch_file_name,
+    with_file_key,
+)
 from tillbook.sinks.xlsx import SHEET_NAME, Template, zipped
 from tillbook.storage.files import Folder
 
@@ -29,28 +35,30 @@ def load_template(spark: SparkSession, location: str, sheet_name: str = SHEET_NA
     folder = Folder(spark, parent or ".")
     if folder.size(name) > LARGEST_TEMPLATE_BYTES:
         raise TillbookError(f"{location} is larger than {LARGEST_TEMPLATE_BYTES} bytes")
-    try:
-        return Template(folder.read(name), sheet_name)
-    except (KeyError, zipfile.BadZipFile) as error:
-        raise TillbookError(f"{location} is no workbook with a sheet {sheet_name}") from error
+    return _checked_template(folder.read(name), location, sheet_name)
+
+
+def assemble_template(parts: DataFrame, sheet_name: str = SHEET_NAME) -> Template:
+    """A workbook from the ``xml_text`` of each ``part_name``; the greatest ``part_id`` counts."""
+    if (parts.selectExpr("sum(octet_length(xml_text))").first()[0] or 0) > LARGEST_TEMPLATE_BYTES:
+        raise TillbookError(f"the template is larger than {LARGEST_TEMPLATE_BYTES} bytes")
+    files = {row.part_name: row.xml_text.encode() for row in sorted(parts.collect())}
+    return _checked_template(zipped(files), "the table of parts", sheet_name)
 
 
-def write_branch_workbooks(
-    cells: DataFrame, output_dir: str, template: Template, prefix: str = DEFAULT_PREFIX
-) -> list[str]:
+def write_branch_workbooks(cells: DataFrame, files: BranchFiles, template: Template) -> list[str]:
     """Write each ``branch`` of a table of cells into a copy of the template; return the names."""
 
     def fill(sheet: pa.Table) -> pa.Table:
-        ((name, content),) = _workbooks(sheet, template).items()
-        return pa.table({"file": [name], "content": [content.removesuffix(b"\0")]})
+        ((key, content),) = _workbooks(sheet, "file_key", template).items()
+        return pa.table({"file_key": [key], "content": [content.removesuffix(b"\0")]})
 
-    named = spread(cells.withColumn("file", branch_file_name(prefix, "xlsx")), "file")
-    workbooks = named.groupBy("file").applyInArrow(fill, "file string, content binary")
+    sheets = spread(with_file_key(cells), "file_key").groupBy("file_key")
+    workbooks = sheets.applyInArrow(fill, "file_key string, content binary")
     # Spark has no writer for binary files, but its text writer copies bytes as they are and then
     # adds a line end. The zero byte with which a ZIP archive closes serves as that line end.
-    writer = workbooks.selectExpr("file", "string(content)").write.format("text")
-    folder = Folder(cells.sparkSession, output_dir)
-    return publish(writer.option("lineSep", "\0"), folder, prefix, "xlsx")
+    writer = workbooks.selectExpr("file_key", "string(content)").write.format("text")
+    return files.publish(writer.option("lineSep", "\0"), cells)
 
 
 def workbook_archives(
@@ -59,20 +67,27 @@ def workbook_archives(
     """For each value of a bigint key, its branches' ``files`` and a ZIP ``archive`` of them."""
 
     def pack(sheets: pa.Table) -> pa.Table:
-        workbooks = _workbooks(sheets, template)
+        workbooks = _workbooks(sheets, "file", template)
         return pa.table(
             {key: sheets[key][:1], "files": [list(workbooks)], "archive": [zipped(workbooks)]}
         )
 
-    named = spread(cells.withColumn("file", branch_file_name(prefix, "xlsx")), key)
+    named = spread(cells.withColumn("file", branch_file_name(prefix, WORKBOOK_SUFFIX)), key)
     return named.groupBy(key).applyInArrow(
         pack, f"{key} bigint, files array<string>, archive binary"
     )
 
 
-def _workbooks(cells: pa.Table, template: Template) -> dict[str, bytes]:
+def _checked_template(content: bytes, origin: str, sheet_name: str) -> Template:
+    try:
+        return Template(content, sheet_name)
+    except (KeyError, zipfile.BadZipFile) as error:
+        raise TillbookError(f"{origin} is no workbook with a sheet {sheet_name}") from error
+
+
+def _workbooks(cells: pa.Table, key: str, template: Template) -> dict[str, bytes]:
     sheets: dict[str, dict] = {}
-    columns = cells.select(["file", "row_idx", "col_idx", "num_value", "text_value"]).to_pydict()
+    columns = cells.select([key, "row_idx", "col_idx", "num_value", "text_value"]).to_pydict()
     for file, row, column, number, text in zip(*columns.values()):
         sheets.setdefault(file, {})[row, column] = text if number is None else number
     return {file: template.filled(sheets[file]) for file in sorted(sheets)}

@@ -1,96 +1,107 @@
 """An export held in CSV files of any size: files in path order, records in file order.
 
-Spark's multi-line CSV reader gives each file to one task. Here files are read as plain lines, in
-splits. A line break is inside a quoted field exactly when an odd number of quotes precedes it, so
-per-split counts are enough to number all lines and to find the few that must be joined again.
+Spark's multi-line CSV reader gives each file to one task. Here files are read once as plain lines,
+in splits. A line break is inside a quoted field exactly when an odd number of quotes precedes it,
+so per-split counts are enough to number all lines and to find the few that must be joined again.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.errors import MissingColumnsError
+from tillbook.errors import MissingColumnsError, UnreadableFilesError
 from tillbook.functions import csv_text
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.sources import records
 from tillbook.sources.schemas import EXPORT_HEADINGS, NULL_WORDS
+from tillbook.sources.text_files import TextFiles
 from tillbook.storage.scratch import materialize
 
-# A quote that stays open for more lines than this is reported as broken quoting.
-LONGEST_RECORD_LINES = 1_000_000
-_FILES_NAMED_IN_ERROR = 10
-_PLACE = ("row_id", "source_file", "source_line", "is_header")
-
-
-@dataclass(frozen=True)
-class CsvExport:
-    """The outcome of reading CSV files.
-
-    Attributes:
-        rows: The export, with each row's ``source_file`` and ``source_line``.
-        unreadable_files: Files that gave no rows, each with its first fault and its line.
-    """
-
-    rows: DataFrame
-    unreadable_files: DataFrame
+_SPLIT = ["uri", "split"]
 
 
 def read_csv_export(
     spark: SparkSession, location: str, null_words: Sequence[str] = NULL_WORDS
-) -> CsvExport:
-    """Read a CSV file, or all files under a folder, as one export.
+) -> DataFrame:
+    """A CSV file, or all files under a folder, as one export.
 
-    Each file has its own header and column order. A file with broken quoting or an overlong
-    record gives no rows and stops no other file.
+    Each file has its own header and column order. Rows also have their ``source_file`` and
+    ``source_line``, and their ids have gaps.
 
     Raises:
-        MissingColumnsError: If a file lacks one of the 15 headings.
+        UnreadableFilesError: If any file lacks a heading, breaks the quoting or has a record with
+            more fields than its header.
     """
-    text = spark.read.text(str(location), lineSep="\n", recursiveFileLookup=True)
-    lines = _numbered_lines(text)
-    continued = materialize(_continued_lines(lines))
-    assembled = materialize(_headers_and_long_records(lines, continued))
-    headers = assembled.where("is_header").select(
-        "source_file", csv_text.split_fields(F.col("record")).alias("header")
+    files = TextFiles(spark, location)
+    if not files.count:
+        raise MissingColumnsError("the export has no files")
+    stored = materialize(_counted_lines(files.lines))
+    splits = materialize(_splits(stored, files))
+    lines = _placed(stored, splits)
+
+    misquoted = _first_faults(lines.where("NOT is_well_quoted"), records.BROKEN_QUOTING)
+    # Between two stray quotes there may be most of a file, which must not become one record.
+    sound = lines.where(~F.col("source_file").isin(list(misquoted)))
+    gathered = materialize(_gathered_records(sound.where("is_header OR is_continued")))
+    layouts = gathered.where("is_header").select("source_file", *_layout(F.col("record")))
+
+    in_sound_files = _placed(stored, materialize(splits.join(layouts, "source_file")))
+    single = in_sound_files.where("NOT (is_header OR is_continued OR is_blank)")
+    all_records = gathered.where("NOT is_header").join(layouts, "source_file")
+    all_records = all_records.unionByName(
+        single.withColumn("record", _without_line_end(F.col("text"))).select(all_records.columns)
     )
-    _require_headings(headers, text.inputFiles())
-
-    single_lines = lines.where("NOT is_blank AND NOT is_header").join(continued, "row_id", "anti")
-    all_records = assembled.unionByName(_as_records(single_lines))
-    parsed = materialize(_parsed(all_records, headers, null_words))
-    unreadable = materialize(
-        parsed.where("fault IS NOT NULL")
-        .groupBy("source_file")
-        .agg(F.min_by("fault", "row_id").alias("fault"), F.min("source_line").alias("source_line"))
+    faults = (
+        _first_faults(all_records.where("width > header_width"), records.LONG_RECORD)
+        | _heading_faults(layouts, files)
+        | misquoted
     )
-    rows = parsed.where("NOT is_header").drop("is_header", "fault")
-    if not unreadable.isEmpty():
-        rows = rows.join(unreadable, "source_file", "left_anti").select(rows.columns)
-    return CsvExport(rows, unreadable)
-
-
-def _decoded_path(uri: Column) -> Column:
-    # Spark spells a local file both as file:/x and as file:///x.
-    plain = F.regexp_replace(uri, r"\Afile:/+", "file:/")
-    return F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
-
-
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Physical lines with their place in the export (``row_id``) and in their file."""
-    # Stored, because the counter is only meaningful within the splits of this one read.
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("text"),
-            F.col("value").isin("", "\r").alias("is_blank"),
-            csv_text.has_open_quote(F.col("value")).alias("open_quote"),
+    if faults:
+        raise UnreadableFilesError(faults)
+    keep = ["row_id", "source_file", "source_line"]
+    return records.export_columns(records.with_fields(all_records), keep, null_words)
+
+
+def _counted_lines(text: DataFrame) -> DataFrame:
+    """Physical lines with counts of the lines and of the open quotes before them in their task.
+
+    The counts only mean something within the splits of one read, so the result must be stored.
+    A line with an open quote takes two ticks of a second counter, which thereby runs ahead of the
+    first by the number of such lines; no window is needed.
+    """
+    line, open_quote = F.col("text"), F.col("open_quote")
+    record = _without_line_end(line)
+
+    def well_quoted(starts_inside: bool) -> Column:
+        ends_inside = open_quote != starts_inside
+        closed = F.when(ends_inside, F.concat(line, F.lit('"'))).otherwise(record)
+        whole = F.concat(F.lit('"'), closed) if starts_inside else closed
+        return ~line.contains('"') | csv_text.is_well_formed(whole)
+
+    return (
+        text.withColumn("counter", F.monotonically_increasing_id())
+        .withColumn("open_quote", csv_text.has_open_quote(line))
+        .withColumn("is_extra", F.expr("explode(if(open_quote, array(false, true), array(false)))"))
+        .withColumn("quote_counter", F.monotonically_increasing_id() - F.col("counter"))
+        .where("NOT is_extra")
+        .drop("is_extra")
+        .withColumns(
+            {
+                "is_blank": record == "",
+                "width": F.size(csv_text.split_fields(record)),
+                "fits_outside": well_quoted(starts_inside=False),
+                "fits_inside": well_quoted(starts_inside=True),
+            }
         )
     )
-    per_split = lines.groupBy("uri", "split").agg(
+
+
+def _splits(lines: DataFrame, files: TextFiles) -> DataFrame:
+    """For each split, what turns its counts into places in the file and in the export."""
+    per_split = lines.groupBy(*_SPLIT).agg(
         F.min("counter").alias("first_counter"),
+        F.min("quote_counter").alias("first_quote_counter"),
         F.expr("min(if(is_blank, NULL, counter)) AS first_filled"),
         F.count("*").alias("lines"),
         F.count_if("open_quote").alias("open_quotes"),
@@ -102,92 +113,75 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
     def before(name: str, window: WindowSpec) -> Column:
         return F.sum(name).over(window) - F.col(name)
 
-    splits = materialize(
-        per_split.withColumn("source_file", _decoded_path(F.col("uri"))).select(
-            "uri",
-            "split",
-            "source_file",
-            (before("lines", in_export) - F.col("first_counter") + 1).alias("row_shift"),
-            (before("lines", in_file) - F.col("first_counter") + 1).alias("line_shift"),
-            before("open_quotes", in_file).alias("earlier_open_quotes"),
-            F.first("first_filled", ignorenulls=True).over(in_file).alias("header_counter"),
-        )
-    )
-    return lines.join(splits, ["uri", "split"]).withColumns(
-        {
-            "row_id": F.expr("counter + row_shift"),
-            "source_line": F.expr("counter + line_shift"),
-            "is_header": F.expr("counter <=> header_counter"),
-        }
+    return per_split.withColumn("source_file", files.path_of(F.col("uri"))).select(
+        *_SPLIT,
+        "source_file",
+        (before("lines", in_export) - F.col("first_counter") + 1).alias("row_shift"),
+        (before("lines", in_file) - F.col("first_counter") + 1).alias("line_shift"),
+        (before("open_quotes", in_file) - F.col("first_quote_counter")).alias("quote_shift"),
+        F.sum("open_quotes").over(Window.partitionBy("source_file")).alias("quotes_in_file"),
+        F.first("first_filled", ignorenulls=True).over(in_file).alias("header_counter"),
     )
 
 
-def _continued_lines(lines: DataFrame) -> DataFrame:
-    """The ``row_id`` of each line of a multi-line record, with the record's ``first_row``."""
-    in_split = Window.partitionBy("uri", "split").orderBy("row_id")
-    quote_no = F.col("earlier_open_quotes") + F.row_number().over(in_split)
-    return (
-        lines.where("open_quote")
-        .withColumn("span", F.shiftright(quote_no - 1, 1))
-        .groupBy("uri", "span")
-        .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
-        .where(f"last_row - first_row < {LONGEST_RECORD_LINES}")
-        .selectExpr("first_row", "explode(sequence(first_row, last_row)) AS row_id")
+def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Lines with their places. Those of one multi-line record are ``is_continued`` in a ``span``."""
+    never_closed = "open_quote AND NOT starts_inside AND quotes_before + 1 = quotes_in_file"
+    return lines.join(broadcast_if_small(splits), _SPLIT).selectExpr(
+        "*",
+        "counter + row_shift AS row_id",
+        "counter + line_shift AS source_line",
+        "counter <=> header_counter AS is_header",
+        "quote_counter + quote_shift AS quotes_before",
+        "quotes_before div 2 AS span",
+        "quotes_before % 2 = 1 AS starts_inside",
+        "starts_inside OR open_quote AS is_continued",
+        f"if(starts_inside, fits_inside, fits_outside) AND NOT ({never_closed}) AS is_well_quoted",
     )
 
 
-def _headers_and_long_records(lines: DataFrame, continued: DataFrame) -> DataFrame:
-    return _as_records(
-        lines.join(continued, "row_id", "left")
-        .where("is_header OR first_row IS NOT NULL")
-        .groupBy("source_file", F.ifnull("first_row", "row_id"))
+def _gathered_records(lines: DataFrame) -> DataFrame:
+    """The records that the given lines make up, each with its number of fields."""
+    pieces = F.sort_array(F.collect_list(F.struct("row_id", "text")))
+    return (
+        lines.groupBy("source_file", F.expr("if(is_continued, span, NULL)").alias("span"))
         .agg(
             F.min("row_id").alias("row_id"),
             F.min("source_line").alias("source_line"),
             F.max("is_header").alias("is_header"),
-            F.sort_array(F.collect_list(F.struct("row_id", "text"))).alias("pieces"),
+            F.array_join(pieces["text"], "\n").alias("text"),
         )
-        .withColumn("text", F.array_join("pieces.text", "\n"))
+        .withColumn("record", _without_line_end(F.col("text")))
+        .withColumn("width", F.size(csv_text.split_fields(F.col("record"))))
+        .drop("span", "text")
     )
 
 
-def _as_records(lines: DataFrame) -> DataFrame:
-    text = F.col("text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.select(*_PLACE, record.alias("record"))
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _parsed(all_records: DataFrame, headers: DataFrame, null_words: Sequence[str]) -> DataFrame:
-    """Each record's export columns, and the ``fault`` that it brings on its file, if any."""
-    layouts = headers.select(
-        "source_file",
-        F.size("header").alias("width"),
-        csv_text.heading_positions(F.col("header"), EXPORT_HEADINGS.values()).alias("positions"),
-    )
-    record = F.col("record")
-    fault = F.when(
-        record.contains('"') & ~csv_text.is_well_formed(record), records.BROKEN_QUOTING
-    ).when(F.size("fields") > F.col("width"), records.LONG_RECORD)
-    split = records.with_fields(all_records.join(materialize(layouts), "source_file"))
-    return records.export_columns(split.withColumn("fault", fault), [*_PLACE, "fault"], null_words)
+def _layout(header_record: Column) -> list[Column]:
+    header, headings = csv_text.split_fields(header_record), EXPORT_HEADINGS.values()
+    return [
+        F.size(header).alias("header_width"),
+        csv_text.heading_positions(header, headings).alias("positions"),
+    ]
 
 
-def _require_headings(headers: DataFrame, uris: Sequence[str]) -> None:
-    """Raise for files whose header lacks a heading, or that have no header at all."""
-    if not uris:
-        raise MissingColumnsError("the export has no files")
-    if headers.count() < len(uris):
-        files = headers.sparkSession.createDataFrame([(uri,) for uri in uris], "uri string")
-        named = files.select(_decoded_path(F.col("uri")).alias("source_file"))
-        headers = named.join(headers, "source_file", "left")
-    missing = csv_text.missing_headings(F.ifnull("header", F.array()), EXPORT_HEADINGS.values())
-    faulty = (
-        headers.select("source_file", missing.alias("missing"))
-        .where("size(missing) > 0")
-        .orderBy("source_file")
-        .take(_FILES_NAMED_IN_ERROR)
-    )
-    if faulty:
-        raise MissingColumnsError(
-            "; ".join(f"{row.source_file} lacks the headings {row.missing}" for row in faulty)
-        )
+def _first_faults(faulty: DataFrame, fault: str) -> dict[str, str]:
+    first_lines = faulty.groupBy("source_file").agg(F.min("source_line"))
+    return {file: f"{fault} on line {line}" for file, line in first_lines.collect()}
+
+
+def _heading_faults(layouts: DataFrame, files: TextFiles) -> dict[str, str]:
+    """The files whose header lacks a heading, or that have no header at all."""
+    if layouts.count() < files.count:
+        layouts = files.listing().join(layouts, "source_file", "left")
+    faulty = layouts.where("positions IS NULL OR array_contains(positions, -1)")
+    headings = list(EXPORT_HEADINGS.values())
+    return {
+        file: f"{records.MISSING_HEADING} "
+        f"{[name for at, name in enumerate(headings) if not positions or positions[at] < 0]}"
+        for file, positions in faulty.select("source_file", "positions").collect()
+    }

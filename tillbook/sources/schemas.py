@@ -58,3 +58,4 @@ TARGET_SCHEMA = (
 TILL_SCHEMA = "till_id bigint, pos_name string, shop_name string, district string"
 CATEGORY_SCHEMA = "category_id bigint, parent_id bigint, category_name string"
 PRICE_SCHEMA = "price_id bigint, product_name string, valid_from date, list_price decimal(15,3)"
+TEMPLATE_SCHEMA = "part_id bigint, part_name string, xml_text string"

@@ -5,7 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import MissingColumnsError
+from tillbook.sinks.store import Store
 from tillbook.sources import schemas
+from tillbook.storage.files import Folder
+
+IMPORTED_EXPORT = "export"
 
 
 def require_export_columns(export: DataFrame) -> None:
@@ -16,11 +20,14 @@ def require_export_columns(export: DataFrame) -> None:
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet export: ``row_id``, which gives the order of rows, and 15 text columns.
+    """An export: ``row_id``, which gives the order of rows, and 15 text columns.
 
-    Further columns are ignored; a missing one raises :class:`MissingColumnsError`.
+    The location is a Parquet table, or a store that CSV files were imported into. Further columns
+    are ignored; a missing one raises :class:`MissingColumnsError`.
     """
-    export = spark.read.parquet(str(location))
+    store = Store(spark, location)
+    is_imported = store.has(IMPORTED_EXPORT)
+    export = store.read(IMPORTED_EXPORT) if is_imported else spark.read.parquet(str(location))
     require_export_columns(export)
     return export.selectExpr(
         "bigint(row_id) AS row_id",
@@ -68,5 +75,11 @@ class Tables:
         """The history of list prices."""
         return self._read("product_prices", schemas.PRICE_SCHEMA)
 
+    def template_parts(self) -> DataFrame | None:
+        """The chain's blank workbook, one row for each part of the file, if the folder has it."""
+        if not Folder(self.spark, self.data_dir).exists("workbook_template.parquet"):
+            return None
+        return self._read("workbook_template", schemas.TEMPLATE_SCHEMA)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")

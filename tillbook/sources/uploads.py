@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_text
+from tillbook.operators.columns import with_columns_once
 from tillbook.operators.ordered import Ordering
-from tillbook.operators.sizing import spread
 from tillbook.sources import records
 from tillbook.sources.schemas import EXPORT_HEADINGS, NULL_WORDS
 
@@ -16,38 +16,57 @@ from tillbook.sources.schemas import EXPORT_HEADINGS, NULL_WORDS
 IN_FILE_ORDER = Ordering(by=["record_no"], within=["upload_id"])
 
 
-def scan_uploads(
+def parse_uploads(
     uploads: DataFrame, null_words: Sequence[str] = NULL_WORDS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The data records of all readable uploads: ``upload_id``, ``record_no`` and the 15 columns.
+    """All that the uploads hold, in one pass where they are read, so no text is ever shuffled.
 
-    Columns are found by heading, so their order may differ from file to file. ``keep`` names
-    further columns of the upload to repeat on its records. The result is partitioned by upload,
-    so later windows and aggregations within an upload need no shuffle.
+    Every upload has a row with ``record_no`` 0, whose ``file`` has its ``file_name``, its ``fault``
+    if it is unreadable, its ``missing_headings`` and its ``record_count``. The records of a
+    readable one follow with the 15 columns. These are found by heading, so their order may differ
+    from file to file. ``keep`` names further columns of the upload to repeat on its rows.
     """
     keys = ["upload_id", *keep]
     readable = F.when(F.isnull("fault"), csv_text.split_records(F.col("text")))
+    described = F.expr(
+        "struct(file_name, fault, missing_headings, bigint(size(records) - 1) AS record_count)"
+    )
     split = (
-        _inspected(uploads)
-        .select(*keys, "positions", F.posexplode(readable).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("record_no", F.expr("bigint(record_no)"))
+        with_columns_once(_inspected(uploads), {"records": F.ifnull(readable, F.lit([""]))})
+        .withColumn("file", described)
+        .select(*keys, "positions", "file", F.posexplode("records").alias("record_no", "record"))
+        .withColumns(
+            {
+                "record_no": F.expr("bigint(record_no)"),
+                "file": F.expr("if(record_no = 0, file, NULL)"),
+                "record": F.expr("if(record_no = 0, NULL, record)"),
+            }
+        )
         .transform(records.with_fields)
     )
-    return records.export_columns(split, [*keys, "record_no"], null_words)
+    return records.export_columns(split, [*keys, "record_no", "file"], null_words)
 
 
-def describe_uploads(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each upload's ``fault``, null if it is readable, and its number of data records."""
-    data_records = F.size(csv_text.split_records(F.col("text"))) - 1
-    record_count = F.when(F.isnull("fault"), data_records).otherwise(0).cast("long")
-    return _inspected(uploads).select(
-        "upload_id", *keep, "fault", "missing_headings", record_count.alias("record_count")
-    )
+def data_records(parsed: DataFrame) -> DataFrame:
+    """The records among the rows of :func:`parse_uploads`."""
+    return parsed.where("record_no > 0").drop("file")
+
+
+def faulty_files(parsed: DataFrame) -> DataFrame:
+    """The uploads that give no records, each with its fault and any headings that it lacks."""
+    files = parsed.where("file.fault IS NOT NULL")
+    return files.select("upload_id", "file.file_name", "file.fault", "file.missing_headings")
+
+
+def scan_uploads(
+    uploads: DataFrame, null_words: Sequence[str] = NULL_WORDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The records of all readable uploads: ``upload_id``, ``record_no`` and the 15 columns."""
+    return data_records(parse_uploads(uploads, null_words, keep))
 
 
 def unreadable_uploads(uploads: DataFrame) -> DataFrame:
-    """The uploads that give no rows, each with its fault and any headings that it lacks."""
+    """The rows of :func:`faulty_files`, without splitting any record."""
     faulty = F.when(F.isnotnull("fault"), F.array(F.struct("fault", "missing_headings")))
     return _inspected(uploads).select("upload_id", "file_name", F.inline(faulty))
 
@@ -63,8 +82,7 @@ def _inspected(uploads: DataFrame) -> DataFrame:
         .otherwise(records.BROKEN_QUOTING)
     )
     return (
-        spread(uploads, "upload_id")
-        .withColumn("text", csv_text.without_byte_order_mark(F.col("csv_text")))
+        uploads.withColumn("text", csv_text.without_byte_order_mark(F.col("csv_text")))
         .withColumn("header", csv_text.first_record(text))
         .withColumn("header", csv_text.split_fields(header))
         .withColumns(

@@ -1,7 +1,10 @@
 """The few file operations that publishing a result needs."""
 
+import os
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -43,6 +46,37 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
+    def hidden_files(self, ignored: re.Pattern) -> list[str]:
+        """The URIs of the files here, at any depth, that Spark skips for their or a folder's name.
+
+        Hidden entries with ``ignored`` names are left out. The location may also be a single file.
+        """
+        root = self._new_path(self.location)
+        if not self._fs.exists(root):
+            return []
+
+        def files_in(status) -> Iterator[str]:
+            if status.isFile():
+                yield status.getPath().toUri().toString()
+            else:
+                for inner in self._fs.listStatus(status.getPath()):
+                    yield from files_in(inner)
+
+        def is_hidden(names: list[str]) -> bool:
+            skipped = any(re.match(r"\.|_[^=]*$", name) for name in names)
+            return skipped and not any(map(ignored.fullmatch, names))
+
+        root_uri = root.toUri().toString()
+        if self._fs.getFileStatus(root).isFile():
+            return [root_uri] if is_hidden([root.getName()]) else []
+        found: set[str] = set()
+        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
+        while len(self._fs.globStatus(self._new_path(f"{level}/*"))):
+            for status in self._fs.globStatus(self._new_path(f"{level}/[._]*")):
+                found.update(files_in(status))
+            level += "/*"
+        return sorted(uri for uri in found if is_hidden(uri.removeprefix(root_uri).split("/")))
+
     def partitions(self, name: str) -> dict[str, str]:
         """The subfolder for each value of the one column that a table was partitioned by."""
         return {unquote(entry.partition("=")[2]): f"{name}/{entry}" for entry in self.entries(name)}
@@ -68,14 +102,16 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, name, replace=replace)
+        if replace or not self._linked(draft, name):
+            self.move(draft, name, replace=replace)
 
     def move(self, source: str, target: str, *, replace: bool = False) -> None:
         """Rename an entry. Only a file can be replaced, and only on request."""
         origin, destination = self._path(source), self._path(target)
         if not self._fs.exists(destination):
             if not self._fs.rename(origin, destination):
-                raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
+                failure = FileExistsError if self._fs.exists(destination) else OSError
+                raise failure(f"{self.child(target)}, so {self.child(source)} was not moved there")
         elif replace and self._fs.getFileStatus(destination).isFile():
             rename = self._hadoop_class("Options$Rename")
             options = self._spark.sparkContext._gateway.new_array(rename, 1)
@@ -85,6 +121,16 @@ class Folder:
         else:
             raise FileExistsError(self.child(target))
 
+    def move_only_files(self, targets: Mapping[str, str]) -> None:
+        """Rename the single file in each of some subfolders over its target, many at a time."""
+
+        def move_only_file(subfolder: str) -> None:
+            (file,) = self.entries(subfolder)
+            self.move(f"{subfolder}/{file}", targets[subfolder], replace=True)
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(move_only_file, targets))
+
     def new_folder_until_exit(self, label: str) -> str:
         """Create a uniquely named subfolder that goes away when the application ends."""
         name = unique_name(label)
@@ -102,6 +148,19 @@ class Folder:
         finally:
             self._fs.delete(self._path(name), True)
 
+    def _linked(self, draft: str, name: str) -> bool:
+        """Give a local draft its name by a hard link, which unlike a rename never overwrites."""
+        if self._fs.getUri().getScheme() != "file":
+            return False
+        try:
+            os.link(*(self._path(entry).toUri().getPath() for entry in (draft, name)))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        self._fs.delete(self._path(draft), False)
+        return True
+
     def _path(self, name: str):
         return self._new_path(self.child(name))
 

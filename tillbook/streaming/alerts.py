@@ -45,7 +45,7 @@ def start_target_alerts(
         takings = added.unionByName(earlier).groupBy(*_KEYS).agg(*sums(["takings"]))
         store.replace(MONTH_TAKINGS, takings.to(added.schema))
 
-    feed = read_stream(spark, payment_inbox, PAYMENT_SCHEMA)
+    feed = read_stream(spark, payment_inbox, PAYMENT_SCHEMA, in_order=True)
     payments = distinct_payments(feed, "pos_name", "amount", "paid_at", "received_at").select(
         branch_of(F.col("pos_name")).alias("branch"),
         month_key(F.col("paid_at")).alias("year_month"),

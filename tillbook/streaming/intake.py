@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.jobs.quarantine import QUARANTINE
+from tillbook.jobs.uploads import UPLOAD_SALES, upload_partition
 from tillbook.plans import uploads
 from tillbook.rules import DEFAULT_RULES, SalesRules
 from tillbook.sinks.store import Store
@@ -13,7 +14,6 @@ from tillbook.storage.scratch import materialize
 from tillbook.streaming.runner import read_stream, start_stream
 
 LEDGER = "ledger"
-UPLOAD_SALES = "upload_sales"
 
 
 def start_upload_intake(
@@ -27,11 +27,11 @@ def start_upload_intake(
 
     def take_in(store: Store, batch: DataFrame) -> None:
         digest = materialize(uploads.upload_digest(batch, rules))
-        verdicts = materialize(uploads.upload_verdicts(batch, digest))
+        verdicts = materialize(uploads.upload_verdicts(digest))
         accepted = F.col("verdict") == uploads.ACCEPTED
         figures = [F.when(accepted, F.col(n)).alias(n) for n in ("branch_count", "month_sales")]
         store.append(LEDGER, verdicts.select("upload_id", "verdict", "year_month", *figures))
-        store.append(UPLOAD_SALES, uploads.upload_days(digest, verdicts, rules))
+        store.append(UPLOAD_SALES, uploads.upload_days(digest, verdicts, rules), upload_partition())
         store.append(QUARANTINE, uploads.refused_uploads(verdicts))
 
     new_uploads = read_stream(spark, upload_inbox, UPLOAD_SCHEMA).dropDuplicates(["upload_id"])
@@ -41,8 +41,3 @@ def start_upload_intake(
 def read_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per upload: its verdict and, if accepted, its branches and the month's sales."""
     return Store(spark, store_dir).read(LEDGER)
-
-
-def read_upload_sales(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The daily sales report of every accepted upload."""
-    return Store(spark, store_dir).read(UPLOAD_SALES)

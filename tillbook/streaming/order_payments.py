@@ -2,18 +2,20 @@
 
 Either stream may run ahead, so both are kept in the store. A batch matches its orders with all
 payments so far, and its payments with the earlier orders. It only appends these partial sums,
-which are added up on reading; nothing is ever rewritten.
+which are added up on reading; nothing is ever rewritten. Events are partitioned by week and by a
+bucket of their id, and a batch opens only the partitions that its own events can reach.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import whole_timestamp
 from tillbook.operators.columns import sums, zero_fill
 from tillbook.operators.intervals import totals_within_a_day
+from tillbook.operators.sizing import thinned
 from tillbook.plans.payments import distinct_payments
-from tillbook.sinks.store import Store
+from tillbook.sinks.store import Store, partitions_of
 from tillbook.sources.schemas import EXPORT_SCHEMA, PAYMENT_SCHEMA
 from tillbook.storage.scratch import materialize
 from tillbook.streaming.runner import read_stream, start_stream
@@ -22,6 +24,7 @@ EVENTS = "events"
 RECEIPTS = "receipts"
 
 _IS_ORDER = "row_id IS NOT NULL"
+_ID_BUCKETS = 2
 
 
 def start_order_payments(
@@ -63,7 +66,7 @@ def read_order_payments(spark: SparkSession, store_dir: str) -> DataFrame:
 def _match_batch(store: Store, batch: DataFrame) -> None:
     events = batch.withColumn("is_new", F.lit(True))
     if store.has(EVENTS):
-        earlier = materialize(_concerned(store.read(EVENTS), batch))
+        earlier = materialize(_concerned(store, batch))
         events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
     # A new payment counts for old and new orders, an old payment only for new ones.
@@ -78,14 +81,17 @@ def _match_batch(store: Store, batch: DataFrame) -> None:
         "row_id", "event_count AS payment_count", "amount AS paid", "first_event AS first_paid_at"
     )
     store.append(RECEIPTS, receipts)
-    store.append(EVENTS, batch)
+    store.append(EVENTS, batch, _partition(F.to_date("time")))
 
 
-def _concerned(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored events that can match the batch. Files from other times are skipped by the scan."""
-    day = F.expr("INTERVAL 24 HOURS")
-    bounds = batch.agg((F.min("time") - day).cast("string"), (F.max("time") + day).cast("string"))
-    earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds.first())
-    return stored.where(F.col("time").between(earliest, latest)).join(
-        batch.select("external_id").distinct(), "external_id", "left_semi"
-    )
+def _concerned(store: Store, batch: DataFrame) -> DataFrame:
+    """The stored events of the batch's ids, from the weeks that lie within a day of its events."""
+    reach = batch.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    touched = partitions_of(reach, _partition(F.date_add(F.to_date("time"), "shift")))
+    ids = materialize(batch.select("external_id").distinct())
+    candidates = thinned(store.read(EVENTS, touched), ids, "external_id")
+    return candidates.join(ids, "external_id", "left_semi")
+
+
+def _partition(day: Column) -> Column:
+    return F.concat_ws("_", F.trunc(day, "week"), F.pmod(F.xxhash64("external_id"), _ID_BUCKETS))

@@ -18,13 +18,23 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
 _settings_lock = threading.Lock()
 
 
-def read_stream(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(str(inbox), recursiveFileLookup=True)
+def read_stream(
+    spark: SparkSession, inbox: str, schema: str, *, in_order: bool = False
+) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder, as a stream.
+
+    A backlog is worked off in batches of a size that suits the cluster. A job that needs its rows
+    ``in_order`` takes all that has arrived, since the files of a delivery come in any order.
+    """
+    reader = spark.readStream.schema(schema)
+    if not in_order:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * useful_partitions(spark))
+    return reader.parquet(str(inbox), recursiveFileLookup=True)
 
 
 def start_stream(

@@ -1,5 +1,7 @@
 """Daily sales by branch and channel, kept current while export rows stream in."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,8 @@ from tillbook.streaming.runner import read_stream, start_stream
 
 OUT_OF_SEQUENCE = "out_of_sequence"
 
+_LOG = logging.getLogger(__name__)
+
 
 def start_branch_day_sales(
     spark: SparkSession,
@@ -24,16 +28,19 @@ def start_branch_day_sales(
 
     A batch may end in the middle of an order. The values that it hands down are kept in the store
     rather than in keyed stream state, where a single key would send every row to one task. Rows
-    that come again, or after their successors, cannot be counted and are kept in a table apart.
+    that come again, or after their successors, cannot be counted. They are kept in a table apart,
+    with a warning, and the store's progress has their number as ``uncounted_rows``.
     """
 
     def add_batch(store: Store, batch: DataFrame) -> None:
         behind = batch.where(F.col("row_id") <= store.progress.get("last_row_id"))
-        if not behind.isEmpty():
+        if count := behind.count():
+            _LOG.warning("%d rows were not counted; see the table %s", count, OUT_OF_SEQUENCE)
+            store.progress["uncounted_rows"] = store.progress.get("uncounted_rows", 0) + count
             store.append(OUT_OF_SEQUENCE, behind)
         add_new_rows(store, batch, ("branch", "date", "channel"), rules)
 
-    export = read_stream(spark, export_inbox, EXPORT_SCHEMA)
+    export = read_stream(spark, export_inbox, EXPORT_SCHEMA, in_order=True)
     return start_stream(export, store_dir, add_batch, interval)
 
 

@@ -24,7 +24,8 @@ def start_till_sessions(
     """Group each till's payments into sessions that pause for at most ``gap_minutes``.
 
     A late payment may extend a stored session or unite two, so no session is ever final. Sessions
-    are stored by the month in which they start, and a batch rewrites only the months it can reach.
+    are stored by the month in which they start, and the store's progress has the month in which
+    each partition ends. A batch opens and rewrites only the partitions that it can reach.
     """
     month = month_key(F.col("first_paid_at"))
 
@@ -36,14 +37,15 @@ def start_till_sessions(
             "1L AS payment_count",
             "cast(amount AS decimal(38,3)) AS takings",
         )
-        months = []
-        if store.has(TILL_SESSIONS):
-            reached = _with_months(spans, gap_minutes).select("month").distinct()
-            stored = _with_months(store.read(TILL_SESSIONS), 0)
-            months = partitions_of(stored.join(reached, "month", "left_semi"), month)
+        ends = store.progress.get("partition_ends", {})
+        reached = _months_within_reach(batch, gap_minutes)
+        months = [start for start, end in ends.items() if any(start <= m <= end for m in reached)]
         known = store.with_stored(TILL_SESSIONS, spans, months)
         sessions = merge_spans(known, ["pos_name"], "first_paid_at", "last_paid_at", gap_minutes)
         store.replace(TILL_SESSIONS, sessions, month, only=months)
+        written = store.read(TILL_SESSIONS, [*months, *reached]).groupBy(month)
+        new_ends = written.agg(month_key(F.max("last_paid_at"))).collect()
+        store.progress["partition_ends"] = ends | dict(new_ends)
 
     feed = read_stream(spark, payment_inbox, PAYMENT_SCHEMA)
     payments = distinct_payments(feed, "pos_name", "paid_at", optional=("amount",))
@@ -55,9 +57,9 @@ def read_till_sessions(spark: SparkSession, store_dir: str) -> DataFrame:
     return Store(spark, store_dir).read(TILL_SESSIONS)
 
 
-def _with_months(spans: DataFrame, margin_minutes: int) -> DataFrame:
-    """Each span once for every ``month`` that it touches when widened by the margin."""
-    margin = F.make_dt_interval(mins=F.lit(margin_minutes))
-    first = F.trunc(F.to_date(F.col("first_paid_at") - margin), "month")
-    last = F.trunc(F.to_date(F.col("last_paid_at") + margin), "month")
-    return spans.withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+def _months_within_reach(payments: DataFrame, gap_minutes: int) -> list[str]:
+    """The months that lie at most the gap away from a payment."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    first, last = (F.trunc(F.to_date(F.col("paid_at") + shift), "month") for shift in (-gap, gap))
+    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    return partitions_of(payments.select(months.alias("month")), month_key(F.col("month")))
