@@ -11,12 +11,13 @@ from tillbook.llm.secret_scan import STRONG_KINDS, find_secrets
 ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "made/Up+9" * 4
 REACH = 30
+PAIR = [("account", "user: bob"), ("passphrase", "pwd=tiger!")]
 LINKS = {
     "user: bob": [],
     "pwd=tiger!": [],
     OPAQUE: [],
     "see https://db.example.org": [],
-    "user: bob\npwd=tiger!": [("account", "user: bob"), ("passphrase", "pwd=tiger!")],
+    "user: bob\npwd=tiger!": PAIR,
     f"\U0001f415 {ACCESS} {OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
     "host=db.example.org:5432 password=madeup123": [
         ("endpoint", "host=db.example.org:5432"),
@@ -26,17 +27,24 @@ LINKS = {
     "[one]\nuser: bob\n[other]\npwd=tiger!": [],
     "user: bob login: alice https://db.example.org": [],
     f"https://example.org {OPAQUE}": [],
-    f"user: bob{' ' * REACH}pwd=tiger!": [("account", "user: bob"), ("passphrase", "pwd=tiger!")],
-    f"pwd=tiger!{' ' * REACH}user: bob": [("passphrase", "pwd=tiger!"), ("account", "user: bob")],
+    f"user: bob{' ' * REACH}pwd=tiger!": PAIR,
+    f"pwd=tiger!{' ' * REACH}user: bob": PAIR[::-1],
     f"user: bob{' ' * REACH} pwd=tiger!": [],
     "token=secret: abcdefghij": [],
-    "user: bob pwd=tiger!\n" * 3000: [("account", "user: bob"), ("passphrase", "pwd=tiger!")] * 3000,
+    "user: bob pwd=tiger!\n" * 3000: PAIR * 3000,
+    "server=postgres://bob:tiger@db.example.org:5432/shop": [
+        ("account", "bob"),
+        ("passphrase", "tiger"),
+        ("endpoint", "db.example.org:5432"),
+    ],
+    "ping 192.0.2.1": [],
+    "on 192.0.2.1 use pwd=tiger!": [("endpoint", "192.0.2.1"), ("passphrase", "pwd=tiger!")],
 }
 
 
 def spans_of(spark, texts):
     found = dict(find_secrets(corpus(spark, enumerate(texts)), REACH).collect())
-    return [found[doc_id] for doc_id in range(len(texts))]
+    return [list(map(tuple, found[doc_id])) for doc_id in range(len(texts))]
 
 
 def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
@@ -46,10 +54,10 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
 
 def test_strong_findings_are_those_of_a_plain_search(spark):
     dice = random.Random(1)
-    pieces = ["TOKEN", "api_key", "secret", "=", ": ", "'", " ", "\n", "AKIA", "ABC12345", "K"]
+    pieces = ["TOKEN", "api_key", "secret", "=", ": ", "'", " ", "\n", "AKIA", "ABC12345", "\u212a"]
     pieces += ["\U0001f415", "0123456789abcdef", "abc", "user="]
     texts = ["".join(dice.choices(pieces, k=60)) for _ in range(400)]
-    strong = [[s for s in map(tuple, spans) if s[0] in STRONG_KINDS] for spans in spans_of(spark, texts)]
+    strong = [[s for s in spans if s[0] in STRONG_KINDS] for spans in spans_of(spark, texts)]
     assert strong == [brute_force.secret_spans(text) for text in texts]
     assert {span[0] for spans in strong for span in spans} == set(STRONG_KINDS)
 

@@ -36,6 +36,15 @@ class PartKind:
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _NAME_START = "(?i)(?<![a-z])"
+_URL_USER = r"[^\s/@:]{1,64}"
+_URL_LOGIN = r"[^\s/@]{1,256}"
+_SCHEME = "[a-z][a-z0-9+]{1,15}://"
+_BEFORE_HOST = (
+    f"(?:host(?:name)?|server|endpoint){_IS_SET_TO}(?:{_SCHEME})?"
+    f"|{_SCHEME}|(?<=@)(?<=://{_URL_LOGIN}@)"
+)
+_HOST = "[a-z0-9._-]*[a-z0-9]"
+_IP_ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
 
 KINDS = (
     PartKind(
@@ -49,7 +58,7 @@ KINDS = (
     PartKind(
         "passphrase",
         rf"""{_NAME_START}(?:pass(?:word|wd|phrase)?|pwd|secret|token|auth|key){_IS_SET_TO}"""
-        r"""[^\s"',;]{4,}""",
+        rf"""[^\s"',;]{{4,}}|(?<=:)(?<=://{_URL_USER}:){_URL_LOGIN}(?=@)""",
         markers=(":", "="),
         complements=("access", "account", "endpoint"),
     ),
@@ -62,15 +71,14 @@ KINDS = (
     PartKind(
         "account",
         f"{_NAME_START}(?:user(?:_?name|_?id)?|login|uid|(?:client|app|account|key)[_-]?s?id)"
-        f"{_IS_SET_TO}[A-Za-z0-9._@-]{{2,}}",
+        f"{_IS_SET_TO}[A-Za-z0-9._@-]{{2,}}|(?<=://){_URL_USER}(?=:{_URL_LOGIN}@)",
         markers=(":", "="),
         complements=("assign", "hex", "passphrase", "opaque"),
     ),
     PartKind(
         "endpoint",
-        f"{_NAME_START}(?:[a-z][a-z0-9+]{{1,15}}://|(?:host(?:name)?|server|endpoint){_IS_SET_TO})"
-        r"(?:[a-z]{2,16}://)?[A-Za-z0-9._-]+(?::[0-9]{1,5})?",
-        markers=(":", "="),
+        f"{_NAME_START}(?:(?:{_BEFORE_HOST})(?!{_SCHEME}|{_URL_LOGIN}@){_HOST}|{_IP_ADDRESS})"
+        "(?::[0-9]{1,5})?",
         complements=("assign", "access", "passphrase"),
     ),
 )
