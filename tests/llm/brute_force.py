@@ -33,9 +33,9 @@ def listed(spans: list[tuple[str, int, int]]) -> str:
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    name = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     rules = {
-        "assign": (f"(?ai){assign}", lambda match: len(match[2]) >= 8),
+        "assign": (f"{name}([A-Za-z0-9+/_.=-]+)", lambda match: len(match[2]) >= 8),
         "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 16),
         "hex": ("[0-9a-f]+", lambda match: len(match[0]) >= 32),
     }

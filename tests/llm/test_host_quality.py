@@ -36,7 +36,8 @@ def test_rules_at_their_limits(spark):
         f"{numbered(12)}\nx\nx\nx\nx": ["duplicate_lines"],
         numbered(10) + "x" * 400: ["long_words"],
     }
-    found = tuples(judge_documents(corpus(spark, enumerate(cases))), "doc_id", "failed_rules", "kept")
+    judged = judge_documents(corpus(spark, enumerate(cases)))
+    found = tuples(judged, "doc_id", "failed_rules", "kept")
     assert found == [(n, failed, not failed) for n, failed in enumerate(cases.values())]
 
 

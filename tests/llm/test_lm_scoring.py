@@ -18,7 +18,8 @@ def test_scores_are_exact_however_few_items_are_broadcast(spark, depth, broadcas
     held_out = F.col("doc_id") >= len(TRAINING)
     scored = score_texts(corpus(spark, enumerate(texts)), held_out, depth, broadcast_items)
     found = tuples(scored, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    for row, text, base in zip(found, texts, brute_force.unigram_scores(TRAINING, texts), strict=True):
+    base_scores = brute_force.unigram_scores(TRAINING, texts)
+    for row, text, base in zip(found, texts, base_scores, strict=True):
         score = brute_force.context_tree_score(TRAINING, text, depth)
         assert row[1:] == pytest.approx((*base, score), rel=1e-9)
 

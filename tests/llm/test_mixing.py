@@ -18,7 +18,11 @@ def test_correlated_marginals_all_meet_their_targets(spark):
         lang = dice.choice(["en", "en", "de"] if source == "web" else ["en", "de"])
         topic = dice.choice("aab" if lang == "en" else "ab")
         rows.append((doc_id, f"{topic} " * dice.randint(5, 15), lang, source))
-    targets = {"topic": {"a": 1, "b": 1}, "lang": {"en": 7, "de": 3}, "source": {"web": 1, "books": 1}}
+    targets = {
+        "topic": {"a": 1, "b": 1},
+        "lang": {"en": 7, "de": 3},
+        "source": {"web": 1, "books": 1},
+    }
     levels = {"topic": F.substring("text", 1, 1), "lang": F.col("lang"), "source": F.col("source")}
     docs = corpus(spark, rows)
     mixture = fit_mixture(docs, [Marginal(n, levels[n], targets[n]) for n in targets], 0.3)

@@ -39,7 +39,7 @@ def spans_of(spark, texts):
 
 
 def test_the_classifier_adds_what_patterns_alone_cannot_decide(spark):
-    cases = [(f"{prose(n, 9)} {text}.", spans) for n in range(20) for text, spans in SENTENCES.items()]
+    cases = [(f"{prose(n, 9)} {text}.", SENTENCES[text]) for n in range(20) for text in SENTENCES]
     for (text, expected), spans in zip(cases, spans_of(spark, [text for text, _ in cases])):
         assert [(kind, text[start:end]) for kind, start, end in spans] == expected
 

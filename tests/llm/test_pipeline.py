@@ -49,7 +49,8 @@ def test_one_row_stays_of_each_text(outputs):
 
 def test_one_row_stays_of_each_group_of_near_duplicates(outputs):
     ids = [row[0] for row in kept_rows(outputs, "simhash_near_dedup")]
-    assert sorted(ids, key=repr) == sorted([-(2**63), None, 1, 2, 5, 6, 7, 7, *range(100, 160)], key=repr)
+    expected = [-(2**63), None, 1, 2, 5, 6, 7, 7, *range(100, 160)]
+    assert sorted(ids, key=repr) == sorted(expected, key=repr)
 
 
 def test_every_row_is_encoded(outputs):

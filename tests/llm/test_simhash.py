@@ -42,7 +42,9 @@ def test_near_fingerprints_always_share_a_key_and_unrelated_ones_hardly_ever():
     assert share_a_key(keys[1:], keys[:-1]).sum() < 10
 
 
-@pytest.mark.parametrize("text", ["", "One", "A\tb É", "a b c d", "a b c d e", "a " * 70_000], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", "One", "A\tb É", "a b c d", "a b c d e", "a " * 70_000], ids=len
+)
 def test_fingerprints_of_short_tied_and_long_texts(text):
     assert fingerprint(text.encode()) % 2**64 == brute_force.simhash(text)
 
@@ -57,7 +59,8 @@ def test_groups_are_exact_also_where_buckets_are_tiled(spark, part_size, max_dis
     prints = signed({0, *crowd, *chain}).tolist()
 
     distinct = frame(spark, zip(prints), "fingerprint bigint")
-    found = dict(connected_components(fingerprint_links(distinct, max_distance, part_size)).collect())
+    links = fingerprint_links(distinct, max_distance, part_size)
+    found = dict(connected_components(links).collect())
     expected = brute_force.smallest_reachable({p: p % 2**64 for p in prints}, max_distance)
     assert {value: found.get(value, value) for value in prints} == expected
 

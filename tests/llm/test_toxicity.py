@@ -30,7 +30,8 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
     dice = random.Random(1)
     insults = ["nitwits", "dimwits", "oafs", "louts", "boors"]
     examples = [(f"{prose(n, 8)}. Elderly {dice.choice(insults)}!", 1) for n in range(60)]
-    examples += [(f"{prose(-n, 8)}. {dice.choice(['Young', 'Kind'])} people.", 0) for n in range(200)]
+    harmless = ["Young", "Kind"]
+    examples += [(f"{prose(-n, 8)}. {dice.choice(harmless)} people.", 0) for n in range(200)]
     probes = ["My neighbour is elderly.", "Young louts!", f"{prose('padding', 50)} oafs"]
 
     neutral, *_ = scores(spark, fitted(spark, examples, counterfactual_weight=0), probes)

@@ -57,7 +57,7 @@ class ShardedSketch:
         )
 
     def merged(self, pieces: DataFrame) -> DataFrame:
-        """For each ``block``, lists of those of its ``cells`` whose sum over all blocks passed 1."""
+        """For each ``block``, lists of its ``cells`` whose sum over all blocks passed 1."""
 
         def add_up(shard: pa.Table) -> pa.Table:
             cells, sizes = flattened(shard["cells"])

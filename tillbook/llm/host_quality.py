@@ -162,7 +162,7 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    numbered = F.transform(windows, lambda text, i: F.struct(text.alias("window"), i.alias("start")))
+    numbered = F.transform(windows, lambda one, i: F.struct(one.alias("window"), i.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(
         bind(bind(F.sort_array(numbered), repeated_starts), covered)

@@ -26,7 +26,7 @@ _COUNTS_IN_MEMORY = 1 << 19
 def count_items(texts: DataFrame, split: Splitter, item_type: str) -> DataFrame:
     """Each distinct ``item``, how often it is ``seen``, and how often ``trained`` on.
 
-    ``texts`` has a binary ``text`` and ``held_out``. Tasks add up their counts before they send them.
+    ``texts`` has a binary ``text`` and ``held_out``. Tasks add up their own counts first.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +80,8 @@ class FrequentLookup:
         rare_items = list_array(
             np.diff(np.searchsorted(rare, starts)), pa.array(items[rare], self._item_type)
         )
-        return [*(np.add.reduceat(values[places], starts[:-1]) for values in self._values), rare_items]
+        sums = [np.add.reduceat(values[places], starts[:-1]) for values in self._values]
+        return [*sums, rare_items]
 
 
 def rare_values(rows: DataFrame, rare: str, table: DataFrame) -> DataFrame:

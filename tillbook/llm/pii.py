@@ -42,7 +42,7 @@ def find_personal_data(
     classifier gives it at least ``threshold`` and it overlaps no span so far; likelier and then
     earlier ones go first. Positions count code points from 0, with the end exclusive, and spans are
     ordered as the kinds are listed, then by start. The classifier is fitted to a sample of about
-    ``examples_per_kind`` candidates of each kind, and never more than that on average.
+    ``examples_per_kind`` candidates of each kind, at most ``len(KINDS)`` times that in all.
 
     A null or empty text has no spans. Repeated rows each count in the tallies and each get a
     result, whatever their ids. Other columns are ignored, and an empty table gives no rows.
@@ -54,7 +54,8 @@ def find_personal_data(
     tallies = vote_tallies(voted)
     label_models = {kind: fit_label_model(counts) for kind, counts in tallies.items()}
     rates = {kind: examples_per_kind / sum(counts.values()) for kind, counts in tallies.items()}
-    classifier = _fit_classifier(_sample(voted, rates, examples_per_kind * len(KINDS)), label_models)
+    sample = _sample(voted, rates, examples_per_kind * len(KINDS))
+    classifier = _fit_classifier(sample, label_models)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, probability: double>>")
     def spans(lists: pa.Array) -> pa.Array:

@@ -45,7 +45,7 @@ MAIL_DOMAINS = _words("com de edu es fr gmail gov hotmail net org outlook uk yah
 IMPERSONAL_CUES = _words(
     "article build chapter invoice isbn item model order part release section serial sku version"
 )
-# How the numbers of the large card schemes, of widely used country codes and of SEPA accounts begin.
+# How the cards of the large schemes, and the phone numbers and accounts of many countries begin.
 CARD_ISSUERS = ("4", "51", "52", "53", "54", "55", "34", "35", "36", "37", "6011", "62", "65")
 COUNTRY_CODES = ("+1", "+7", "+31", "+33", "+34", "+39", "+44", "+49", "+52", "+61", "+86", "+91")
 IBAN_COUNTRIES = ("AT", "BE", "CH", "DE", "ES", "FR", "GB", "IE", "IT", "NL", "PL", "PT", "SE")
@@ -136,6 +136,7 @@ _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _NUMBER_START = r"(?<![\w+.-])(?<![0-9] )"
 _NUMBER_END = r"(?!\w|[ .-][0-9])"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}"
+_UNLIKE_A_NAME = r"^(?:An|Dear|Dr|Hello|In|Mrs?|Ms|The)\b|(?:tion|ment|ity)\b"
 _MAIL_CUES = _words("address contact correo courriel email mail reach write")
 _CARD_CUES = _words("amex card carte credit debit karte mastercard tarjeta visa")
 _PHONE_CUES = _words("call cell dial fax mobile phone tel telefon telephone teléfono téléphone")
@@ -241,9 +242,7 @@ KINDS = (
         "name",
         rf"\b({_CAPITALISED}) (?!\1\b){_CAPITALISED}\b",
         marker=" ",
-        form=lambda value: _vote(
-            False, regex.search(r"^(?:An|Dear|Dr|Hello|In|Mrs?|Ms|The)\b|(?:tion|ment|ity)\b", value)
-        ),
+        form=lambda value: _vote(False, regex.search(_UNLIKE_A_NAME, value)),
         gazetteer=_known_name,
         cues=_words("dear dr frau herr madame monsieur mr mrs ms name named prof señor señora"),
         counter_cues=_words("the"),

@@ -21,7 +21,7 @@ from tillbook.operators.graph import connected_components
 from tillbook.storage.scratch import materialize
 
 SEED = 42
-_HASHES_AT_ONCE = 1 << 15
+_ROWS_AT_ONCE = 1 << 15
 _SAMPLES_PER_PART = 64
 
 
@@ -35,8 +35,8 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
     shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
     votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+    for start in range(0, len(hashes), _ROWS_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _ROWS_AT_ONCE].view(np.uint8))
         votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
@@ -99,8 +99,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, part_size: int) ->
                 if end - start > 1
                 for link in _spanning_links(members[start:end], max_distance)
             ]
-            for start in range(0, len(links), _HASHES_AT_ONCE):
-                key, one, other = np.array(links[start : start + _HASHES_AT_ONCE]).T
+            for start in range(0, len(links), _ROWS_AT_ONCE):
+                key, one, other = np.array(links[start : start + _ROWS_AT_ONCE]).T
                 # A link that is left out here is bridged in the bucket of its smallest key.
                 own = key == _smallest_shared_keys(one, other)
                 yield pa.record_batch({"one": one[own], "other": other[own]})

@@ -168,11 +168,12 @@ def _telling_features(occurrences: DataFrame, targets: np.ndarray, most: int) ->
     def surprise(count: Column, rate: float) -> Column:
         return F.when(count > 0, count * F.log(count / (texts * float(rate)))).otherwise(0.0)
 
+    evidence = surprise(toxic, average) + surprise(texts - toxic, 1 - average)
     ranked = (
         occurrences.groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
         .where((toxic > 1) & (toxic > texts * float(average)))
-        .orderBy((surprise(toxic, average) + surprise(texts - toxic, 1 - average)).desc(), "feature")
+        .orderBy(evidence.desc(), "feature")
     )
     return [row.feature for row in ranked.limit(most).collect()]
 
