@@ -166,7 +166,7 @@ def test_slips_are_linked_but_regulars_and_strangers_are_not(spark, tmp_path):
         ("Membr 1207", "North", 1, "Member 1207", "typo"),
         ("Long " * 50 + "Name", "North", 2, "Long " * 50 + "Name", "same"),
         ("Long " * 50 + "Nmae", "North", 1, "Long " * 50 + "Name", "typo"),
-        *((name, "North", 1, name, "same") for name in ("Maria Lopez", "Mario Lopez", "Dario Lopez")),
+        *((n, "North", 1, n, "same") for n in ("Maria Lopez", "Mario Lopez", "Dario Lopez")),
         ("No Branch", None, 1, "No Branch", "same"),
     ]
     rows = numbered(

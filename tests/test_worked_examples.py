@@ -6,7 +6,15 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import as_csv, line, numbered, order, tuples, write_tables
-from tillbook.queries import audits, customers, monthly, performance, products, report_steps, uploads
+from tillbook.queries import (
+    audits,
+    customers,
+    monthly,
+    performance,
+    products,
+    report_steps,
+    uploads,
+)
 
 GROOMING = {"product_category": "Grooming Service"}
 
@@ -222,7 +230,8 @@ def test_versions_follow_the_time_of_upload_then_its_id(run):
 
 def test_copies_are_equal_to_the_character_and_null_is_no_copy(run):
     files = [upload(1, 2, "x"), upload(2, 1, "x"), upload(3, 1, "x", "AUG"), upload(4, 1, "x\n")]
-    files += [upload(5, 1, "", None), upload(6, 1, "", None), upload(7, 1, None), upload(8, 1, None)]
+    files += [upload(5, 1, "", None), upload(6, 1, "", None)]
+    files += [upload(7, 1, None), upload(8, 1, None)]
     found = tuples(run(uploads.duplicate_uploads, export_uploads=files))
     assert found == [(1, 2, 3, True), (3, 2, 3, False), (6, 5, 2, True)]
 

@@ -59,7 +59,7 @@ def backfill_months(
 def read_months(
     spark: SparkSession, store_dir: str, months: Iterable[str] | None = None
 ) -> DataFrame:
-    """The stored days, or only those of some months. ``app_sales`` maps payment types to their sales."""
+    """The stored days of all or some months. ``app_sales`` maps payment types to their sales."""
     return Store(spark, store_dir).read(DAILY_SALES, months)
 
 

@@ -46,8 +46,8 @@ def forecast_sales(lines: DataFrame, period: Period) -> DataFrame:
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """How the chain's median day of each weekday compares with those of all weekdays."""
     days = history.groupBy("date").agg(F.sum("sales").alias("sales"))
-    weekdays = days.groupBy(F.weekday("date").alias("weekday")).agg(F.median("sales").alias("sales"))
-    return weekdays.selectExpr("weekday", "try_divide(sales, avg(sales) OVER ()) AS factor")
+    weekdays = days.groupBy(F.weekday("date").alias("weekday")).agg(F.median("sales").alias("day"))
+    return weekdays.selectExpr("weekday", "try_divide(day, avg(day) OVER ()) AS factor")
 
 
 def _branch_levels(history: DataFrame) -> DataFrame:

@@ -124,9 +124,9 @@ def channel_payment_cells(table: DataFrame) -> DataFrame:
         for label in ("channel", "measure", "payment_type")
     }
     values = F.array(*(F.col(field.name).cast("decimal(38,8)") for field in amounts))
-    return table.select(*SALESPERSON_DAY, F.posexplode(values).alias("at", "amount")).select(
-        *SALESPERSON_DAY, *(texts[F.col("at")].alias(name) for name, texts in labels.items()), "amount"
-    )
+    cells = table.select(*SALESPERSON_DAY, F.posexplode(values).alias("at", "amount"))
+    own_labels = (texts[F.col("at")].alias(name) for name, texts in labels.items())
+    return cells.select(*SALESPERSON_DAY, *own_labels, "amount")
 
 
 def channel_sums(channel: str, measures: Sequence[str] = MEASURES) -> dict[str, Column]:

@@ -125,7 +125,7 @@ def _splits(lines: DataFrame, files: TextFiles) -> DataFrame:
 
 
 def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Lines with their places. Those of one multi-line record are ``is_continued`` in a ``span``."""
+    """Lines with their places. Those that are ``is_continued`` form one record per ``span``."""
     never_closed = "open_quote AND NOT starts_inside AND quotes_before + 1 = quotes_in_file"
     return lines.join(broadcast_if_small(splits), _SPLIT).selectExpr(
         "*",

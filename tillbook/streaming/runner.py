@@ -33,7 +33,8 @@ def read_stream(
     """
     reader = spark.readStream.schema(schema)
     if not in_order:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * useful_partitions(spark))
+        batch_bytes = BATCH_BYTES_PER_TASK * useful_partitions(spark)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(str(inbox), recursiveFileLookup=True)
 
 
