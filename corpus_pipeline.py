@@ -6,12 +6,15 @@ stage, which draws no text without words. Repeated rows end with the exact dupli
 null id, source or language take part like any other, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import queries
 from tillbook.llm.batches import prefer_small_batches
 from tillbook.llm.exact_dedup import drop_exact_duplicates
 from tillbook.llm.simhash import drop_near_duplicates
+from tillbook.session import build_session
 from tillbook.storage.scratch import materialize
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names, and write the token ids."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
