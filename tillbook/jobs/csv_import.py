@@ -8,7 +8,7 @@ from tillbook.operators.ordered import Ordering, number_rows
 from tillbook.sinks.store import Store
 from tillbook.sources.csv_files import read_csv_export
 from tillbook.sources.schemas import EXPORT_COLUMNS, NULL_WORDS
-from tillbook.sources.tables import IMPORTED_EXPORT
+from tillbook.sources.tables import IMPORTED
 from tillbook.storage.scratch import scratch_scope
 
 
@@ -24,6 +24,6 @@ def import_csv(
     with scratch_scope(spark):
         rows = read_csv_export(spark, csv_location, null_words)
         numbered = number_rows(rows, "position", Ordering.by_id("row_id"))
-        store.replace(IMPORTED_EXPORT, numbered.selectExpr("position AS row_id", *EXPORT_COLUMNS))
+        store.replace(IMPORTED, numbered.selectExpr("position AS row_id", *EXPORT_COLUMNS))
     store.commit()
-    return store.read(IMPORTED_EXPORT)
+    return store.read(IMPORTED)

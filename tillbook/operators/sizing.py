@@ -44,7 +44,7 @@ def thinned(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The wanted keys each set three bits in one word of a Bloom filter whose size is bounded. With
     ten million keys it lets about one other row in 500 through; with more it only gets leakier.
     """
-    hashed = f"xxhash64({key})"
+    hashed = f"xxhash64(cast({key} AS {table.schema[key].dataType.simpleString()}))"
     word = F.expr(f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (0, 6, 12)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

@@ -9,7 +9,7 @@ from tillbook.sinks.store import Store
 from tillbook.sources import schemas
 from tillbook.storage.files import Folder
 
-IMPORTED_EXPORT = "export"
+IMPORTED = "export"
 
 
 def require_export_columns(export: DataFrame) -> None:
@@ -25,9 +25,10 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     The location is a Parquet table, or a store that CSV files were imported into. Further columns
     are ignored; a missing one raises :class:`MissingColumnsError`.
     """
-    store = Store(spark, location)
-    is_imported = store.has(IMPORTED_EXPORT)
-    export = store.read(IMPORTED_EXPORT) if is_imported else spark.read.parquet(str(location))
+    if Folder(spark, location).is_folder() and (store := Store(spark, location)).has(IMPORTED):
+        export = store.read(IMPORTED)
+    else:
+        export = spark.read.parquet(str(location))
     require_export_columns(export)
     return export.selectExpr(
         "bigint(row_id) AS row_id",

@@ -35,6 +35,10 @@ class Folder:
         """Whether the entry exists."""
         return self._fs.exists(self._path(name))
 
+    def is_folder(self) -> bool:
+        """Whether the location exists and is no file."""
+        return self._fs.isDirectory(self._path("."))
+
     def make(self, name: str = ".") -> None:
         """Create a subfolder, or the folder itself."""
         self._fs.mkdirs(self._path(name))
