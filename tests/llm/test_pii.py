@@ -16,10 +16,15 @@ from tillbook.llm.pii_labelers import candidates
 SENTENCES = {
     "Dear Maria Lopez, welcome": [("name", "Maria Lopez")],
     "ask Mrs Olivia Vikmont": [("name", "Olivia Vikmont")],
-    "please call (212) 555-0147 today": [("local_phone", "(212) 555-0147")],
+    "please call (212) 555-0147 today": [("other_phone", "(212) 555-0147")],
     "call +1 (212) 555-0147 today": [("phone", "+1 (212) 555-0147")],
     "write to jo [at] example [dot] org": [("spelled_email", "jo [at] example [dot] org")],
-    "amex 3782 822463 10005": [("short_card", "3782 822463 10005")],
+    "amex 3782 822463 10005": [("other_card", "3782 822463 10005")],
+    "+1 (212) 555-0147 4111111111111111": [
+        ("other_card", "4111111111111111"),
+        ("other_phone", "+1 (212) 555-0147"),
+    ],
+    "4111 1111 1111 1112": [],
     "my ssn is 123-45-6789": [("national_id", "123-45-6789")],
     "iban GB82 WEST 1234 5698 7654 32": [("iban", "GB82 WEST 1234 5698 7654 32")],
     "born on 03.04.1980": [("birth_date", "03.04.1980")],

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import slabs
 from tillbook.llm.documents import doc_id, whole_text
-from tillbook.llm.label_model import FOR, LabelModel, fit_label_model
+from tillbook.llm.label_model import AGAINST, LabelModel, fit_label_model
 from tillbook.llm.logistic import LinearModel, fit_logistic
-from tillbook.llm.pii_labelers import KINDS, candidates
+from tillbook.llm.pii_labelers import KINDS, LABELERS, candidates
 from tillbook.storage.scratch import materialize
 
 CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)
@@ -106,11 +106,11 @@ def _decided(found: list[dict], classifier: LinearModel, threshold: float) -> li
     """The candidates of one text that are spans, each with its probability."""
     spans, doubtful = [], []
     for candidate in found:
-        candidate["probability"] = classifier.probability(candidate["features"])
-        if candidate["kind"] not in CERTAIN_KINDS:
-            doubtful.append(candidate)
-        elif candidate["votes"][0] == FOR:
-            spans.append(candidate)
+        kind = KINDS[_KIND_ORDER[candidate["kind"]]]
+        is_malformed = candidate["votes"][LABELERS.index("regex")] == AGAINST
+        if not (is_malformed and (kind.certain or kind.has_checksum)):
+            candidate["probability"] = classifier.probability(candidate["features"])
+            (spans if kind.certain else doubtful).append(candidate)
 
     taken = {place for span in spans for place in range(span["start"], span["end"])}
     for candidate in sorted(doubtful, key=lambda span: (-span["probability"], span["start"])):

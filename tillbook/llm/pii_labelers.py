@@ -63,7 +63,8 @@ _NOT_DIGIT = regex.compile("[^0-9]")
 class Kind:
     """One kind of personal data. Texts without a match of ``marker`` are not searched for it.
 
-    A match of a ``certain`` kind is a finding if it is well formed, and otherwise never.
+    A match of a ``certain`` kind is a finding if it is well formed, and otherwise never. Nor is
+    a malformed match of a kind that ``has_checksum``, whatever the other labelers say.
     """
 
     name: str
@@ -74,6 +75,7 @@ class Kind:
     cues: frozenset[str]
     counter_cues: frozenset[str] = IMPERSONAL_CUES
     certain: bool = False
+    has_checksum: bool = False
     overlapping: bool = False
 
 
@@ -133,8 +135,8 @@ def _known_name(value: str) -> int:
 
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
-_NUMBER_START = r"(?<![\w+.-])(?<![0-9] )"
-_NUMBER_END = r"(?!\w|[ .-][0-9])"
+_NUMBER_START = r"(?<![\w+.-])"
+_NUMBER_END = r"(?!\w|[.-][0-9])"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}"
 _UNLIKE_A_NAME = r"^(?:An|Dear|Dr|Hello|In|Mrs?|Ms|The)\b|(?:tion|ment|ity)\b"
 _MAIL_CUES = _words("address contact correo courriel email mail reach write")
@@ -188,21 +190,26 @@ KINDS = (
         gazetteer=_known_mail_domain,
         cues=_MAIL_CUES,
     ),
+    # These two also find shorter numbers, and those that run into a neighbouring number.
     Kind(
-        "short_card",
-        f"{_NUMBER_START}[0-9](?:[ -]?[0-9]){{12,14}}{_NUMBER_END}",
+        "other_card",
+        rf"{_NUMBER_START}(?:[0-9]{{13,19}}|[0-9]{{4}}([ -])[0-9]{{4,6}}\1[0-9]{{4,5}}"
+        rf"(?:\1[0-9]{{4}})?){_NUMBER_END}",
         marker="[0-9]",
-        form=lambda value: _verdict(_is_card_number(value, range(13, 16))),
+        form=lambda value: _verdict(_is_card_number(value, range(13, 20))),
         gazetteer=_known_issuer,
         cues=_CARD_CUES,
+        has_checksum=True,
     ),
     Kind(
-        "local_phone",
-        rf"{_NUMBER_START}(?:\([0-9]{{2,5}}\) ?|[0-9]{{2,5}}[ .-])[0-9]{{3,4}}[ .-]?[0-9]{{4}}"
-        + _NUMBER_END,
+        "other_phone",
+        rf"{_NUMBER_START}(?:\+[0-9]{{1,3}} )?(?:\([0-9]{{2,5}}\) ?|[0-9]{{2,5}}[ .-])"
+        rf"[0-9]{{3,4}}[ .-]?[0-9]{{4}}{_NUMBER_END}",
         marker="[0-9]",
-        form=lambda value: _vote(regex.match(r"[(0]|[2-9][0-9]{2}([.-])[2-9][0-9]{2}\1", value)),
-        gazetteer=lambda value: _vote(False, _digits(value).startswith(TOLL_FREE_CODES)),
+        form=lambda value: _vote(regex.match(r"[+(0]|[2-9][0-9]{2}([.-])[2-9][0-9]{2}\1", value)),
+        gazetteer=lambda value: _vote(
+            value.startswith(COUNTRY_CODES), value.lstrip("(").startswith(TOLL_FREE_CODES)
+        ),
         cues=_PHONE_CUES,
     ),
     Kind(
@@ -220,6 +227,7 @@ KINDS = (
         form=lambda value: _verdict(_is_iban(value)),
         gazetteer=lambda value: _vote(value.startswith(IBAN_COUNTRIES)),
         cues=_words("account compte cuenta iban konto transfer"),
+        has_checksum=True,
     ),
     Kind(
         "birth_date",
