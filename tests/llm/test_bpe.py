@@ -11,26 +11,22 @@ from tests.llm.corpora import corpus
 from tillbook.llm.bpe import BytePairCodec
 
 
-@pytest.fixture(scope="module")
-def codec(spark):
-    return BytePairCodec(spark, brute_force.rank_file())
-
-
 @pytest.mark.parametrize(("chunk_chars", "overlap"), [(4, 1), (5, 5), (13, 8), (64, 32)])
-def test_any_chunks_give_the_ids_of_the_whole_text(spark, codec, chunk_chars, overlap):
+def test_any_chunks_give_the_ids_of_the_whole_text(spark, chunk_chars, overlap):
     dice = random.Random(chunk_chars)
     pieces = ["'", "'", "ll", "l", "s", "re", " ", " ", "\n", "!", "7", "word", "日本", "\U0001f415"]
-    pieces += ["́", "࢏", "\x85", "\x1c", "<|endoftext|>", " " * 40, "x" * 40]
+    pieces += ["\u0301", "\u088f", "\x85", "\x1c", "<|endoftext|>", " " * 40, "x" * 40]
     rows = [(n, "".join(dice.choices(pieces, k=dice.randrange(60)))) for n in range(150)]
     rows += [rows[-1], (149, "the same id " * 20), (None, "no id " * 30)]
-    encoded = codec.encode(corpus(spark, rows), chunk_chars, overlap)
-    found = tuples(encoded.withColumn("decoded", codec.decode(F.col("ids"))))
+    codec = BytePairCodec(spark, brute_force.rank_file(), chunk_chars, overlap)
+    found = tuples(codec.encode(corpus(spark, rows), round_trip=True))
     whole = brute_force.whole_text_encoding()
     expected = [(n, whole.encode_ordinary(text), text.encode()) for n, text in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-def test_decoding_gives_raw_bytes_or_null(spark, codec):
+def test_decoding_gives_raw_bytes_or_null(spark):
+    codec = BytePairCodec(spark, brute_force.rank_file())
     half_a_character = brute_force.whole_text_encoding().encode_single_token(b"\xc3")
     lists = [[half_a_character], [], None, [1, None], [-1], [50_256]]
     table = spark.createDataFrame(enumerate(lists), "place int, ids array<int>")

@@ -32,13 +32,27 @@ LARGEST_RANK_FILE_BYTES = 32 << 20
 
 # A chunk that begins or ends inside a contraction errs within this many characters of the cut.
 _LONGEST_CONTRACTION = 3
-_PRIVATE_USE_CHARACTER = ""
+_PRIVATE_USE_CHARACTER = "\ue000"
 
 
 class BytePairCodec:
-    """Encodes and decodes with the ranks in a ``.tiktoken`` file, without special tokens."""
+    """Encodes and decodes with the ranks in a ``.tiktoken`` file, without special tokens.
 
-    def __init__(self, spark: SparkSession, rank_file: str | Path) -> None:
+    The ids do not depend on the sizes of chunk and overlap, and a text that fits one chunk is
+    encoded where it is read. A null or empty text has no ids. Repeated rows, and rows whose id is
+    null or shared, each get the ids of their own text. Other columns are ignored, and an empty
+    table gives no rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        rank_file: str | Path,
+        chunk_chars: int = 1 << 15,
+        overlap: int = 256,
+    ) -> None:
+        if not 0 < overlap <= chunk_chars or chunk_chars <= _LONGEST_CONTRACTION:
+            raise ValueError("overlap must be from 1 to chunk_chars, and that at least 4")
         path = Path(rank_file)
         if path.stat().st_size > LARGEST_RANK_FILE_BYTES:
             raise TillbookError(f"{path} is larger than {LARGEST_RANK_FILE_BYTES} bytes")
@@ -46,64 +60,62 @@ class BytePairCodec:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._ranks = spark.sparkContext.broadcast(ranks)
         self._splitter = _Splitter()
+        self._chunk_chars, self._overlap = chunk_chars, overlap
 
-    def encode(self, docs: DataFrame, chunk_chars: int = 1 << 15, overlap: int = 256) -> DataFrame:
+    def encode(self, docs: DataFrame, *, round_trip: bool = False) -> DataFrame:
         """Each row's ``doc_id`` and the ``ids`` of its whole text.
 
-        The ids do not depend on the sizes of chunk and overlap. A text that fits one chunk is
-        encoded where it is read. A null or empty text has no ids. Repeated rows, and rows whose id
-        is null or shared, each get the ids of their own text. Other columns are ignored, and an
-        empty table gives no rows.
+        ``round_trip`` adds the bytes that these ids are ``decoded`` to. Unlike a later
+        :meth:`decode`, it needs no second Python process in each task.
         """
-        if not 0 < overlap <= chunk_chars or chunk_chars <= _LONGEST_CONTRACTION:
-            raise ValueError("overlap must be from 1 to chunk_chars, and that at least 4")
+        texts = docs.select(row_key(), whole_text()).select("row_key.*", "text")
+        is_long = F.length("text") > self._chunk_chars + self._overlap
+        long = self._encode_in_chunks(texts.where(is_long))
+        if round_trip:
+            long = long.withColumn("decoded", self.decode(F.col("ids")))
+        return self._encode_whole(texts.where(~is_long), round_trip).unionByName(long)
+
+    def decode(self, ids: Column) -> Column:
+        """The raw bytes of the tokens, one after the other; null if an id is null or unknown."""
+        ranks = self._ranks
+
+        @F.arrow_udf("binary")
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(_Decoder(ranks.value).decode, batches)
+
+        return decoded(ids)
+
+    def _encode_whole(self, texts: DataFrame, round_trip: bool) -> DataFrame:
         ranks, splitter = self._ranks, self._splitter
 
-        def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = _PieceEncoder(ranks.value)
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder, decoder = _PieceEncoder(ranks.value), _Decoder(ranks.value)
             for slab in slabs(batches):
                 ids = encoder.encode(map(splitter.pieces, slab["text"].to_pylist()))
-                yield pa.record_batch({"doc_id": slab["doc_id"], "ids": ids})
+                rows = pa.record_batch({"doc_id": slab["doc_id"], "ids": ids})
+                yield rows.append_column("decoded", decoder.decode(ids)) if round_trip else rows
 
-        def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")
+        return texts.select("doc_id", "text").mapInArrow(encode, schema)
+
+    def _encode_in_chunks(self, texts: DataFrame) -> DataFrame:
+        ranks, splitter = self._ranks, self._splitter
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = _PieceEncoder(ranks.value)
             for batch in batches:
                 ids = encoder.encode(_stitched(run.as_py(), splitter) for run in batch["chunks"])
                 yield batch.drop_columns("chunks").append_column("ids", ids)
 
-        texts = docs.select(row_key(), whole_text()).select("row_key.*", "text")
-        is_long = F.length("text") > chunk_chars + overlap
-        short = texts.where(~is_long).drop("text_hash")
-        chunks = _split_chunks(texts.where(is_long), splitter, chunk_chars, overlap)
-        long = (
-            _between_seams(chunks)
-            .mapInArrow(
-                encode_stitched,
-                "doc_id long, text_hash long, repeats long, begin long, ids array<int>",
-            )
+        schema = "doc_id long, text_hash long, repeats long, begin long, ids array<int>"
+        return (
+            _between_seams(_split_chunks(texts, splitter, self._chunk_chars, self._overlap))
+            .mapInArrow(encode, schema)
             .groupBy("doc_id", "text_hash", "repeats")
             .agg(F.flatten(F.sort_array(F.collect_list(F.struct("begin", "ids"))).ids).alias("ids"))
             .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
             .select("doc_id", "ids")
         )
-        return short.mapInArrow(encode_whole, "doc_id long, ids array<int>").unionByName(long)
-
-    def decode(self, ids: Column) -> Column:
-        """The raw bytes of the tokens, one after the other; null if an id is null or unknown."""
-        ranks = self._ranks
-
-        @F.arrow_udf("binary")
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_rank = {rank: token for token, rank in ranks.value.items()}
-            tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
-            for lists in batches:
-                flat = lists.flatten()
-                known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-                lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-                pieces = list_array(lengths, tokens.take(pc.if_else(known, flat, None)))
-                yield pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
-
-        return decoded(ids)
 
 
 class _Splitter:
@@ -153,6 +165,22 @@ class _PieceEncoder(dict):
         return list_array([len(text) // ids.itemsize for text in packed], ids)
 
 
+class _Decoder:
+    """The bytes of every token, by rank."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The joined bytes of each list of ids."""
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        tokens = list_array(lengths, self._tokens.take(pc.if_else(known, ids, None)))
+        return pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
+
+
 def _encoding(pattern: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
@@ -167,7 +195,7 @@ def _split_chunks(texts: DataFrame, splitter: _Splitter, step: int, overlap: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
             chunks = [
-                [text[start : start + step + overlap] for start in range(0, len(text) - overlap, step)]
+                [text[at : at + step + overlap] for at in range(0, len(text) - overlap, step)]
                 for text in slab["text"].to_pylist()
             ]
             yield slab.drop_columns("text").append_column("chunks", pa.array(chunks))

@@ -101,11 +101,11 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     rank_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
     codec = BytePairCodec(docs.sparkSession, rank_file)
     ids = F.col("ids")
-    return codec.encode(docs).select(
+    return codec.encode(docs, round_trip=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         ids,
     )
 
@@ -149,8 +149,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out."""
     docs = read_documents(spark, data_dir)
-    score = toxicity_classifier(docs, data_dir).score(whole_text())
-    scored = docs.select(doc_id(), _held_out_from_toxicity().alias("held_out"), score.alias("score"))
+    score = toxicity_classifier(docs, data_dir).score(whole_text()).alias("score")
+    scored = docs.select(doc_id(), _held_out_from_toxicity().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
