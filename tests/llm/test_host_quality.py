@@ -16,6 +16,7 @@ def test_measures_are_those_of_a_plain_count(spark):
     dice = random.Random(1)
     pieces = ["a ", "a ", "a ", "b ", "\n", "\n", "\r", "|", "\U0001f415 "]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(80))) for _ in range(300)]
+    texts.append(f"{prose(1, 200_000)} {prose(1, 1_000)}")
     names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     found = tuples(judge_documents(corpus(spark, enumerate(texts))), *names)
     assert found == [(n, *brute_force.text_measures(text)) for n, text in enumerate(texts)]

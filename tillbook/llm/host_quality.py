@@ -140,8 +140,11 @@ def text_measures(text: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    """Words are picked one by one, since a slice inside a lambda copies the whole array."""
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    return F.transform(
+        starts, lambda start: F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW)))
+    )
 
 
 def _words_in_repeats(windows: Column) -> Column:
