@@ -14,7 +14,8 @@ from tillbook.llm.count_min import PIECE_SCHEMA, ShardedSketch
 from tillbook.llm.substring_dedup import remove_repeated_passages
 
 
-def test_the_merged_sketch_misses_no_repeat_and_suspects_few_others(spark):
+def test_the_merged_sketch_misses_no_repeat_and_suspects_few_others(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
     blocks = [np.arange(0, 20_000), np.arange(19_000, 39_000), np.array([50_000, 50_000, 50_001])]
     blocks = [keys.astype(np.uint64) for keys in blocks]
     sketch = ShardedSketch(shards=5, width=1 << 16)

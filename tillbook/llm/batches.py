@@ -52,6 +52,6 @@ def list_array(lengths: Sequence[int] | np.ndarray, values: pa.Array | np.ndarra
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
 
 
-def flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of a column of lists, and the length of each list."""
     return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()

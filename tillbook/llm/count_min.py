@@ -6,6 +6,7 @@ shard, and a block gets back only those of its counters that passed 1. The whole
 therefore never in one place, and a key that is everywhere costs one update per block.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,16 +58,31 @@ class ShardedSketch:
         )
 
     def merged(self, pieces: DataFrame) -> DataFrame:
-        """For each ``block``, lists of its ``cells`` whose sum over all blocks passed 1."""
-
-        def add_up(shard: pa.Table) -> pa.Table:
-            cells, sizes = flattened(shard["cells"])
-            passed = np.bincount(cells, flattened(shard["counts"])[0])[cells] > 1
-            origins = np.repeat(np.arange(len(sizes)), sizes)[passed]
-            first_cell = np.int64(shard["shard"][0].as_py() * self.shard_cells)
-            answered, answer_sizes = np.unique(origins, return_counts=True)
-            answers = list_array(answer_sizes, first_cell + cells[passed])
-            return pa.table({"block": shard["block"].take(answered), "cells": answers})
+        """For each ``block``, lists of its ``cells`` whose sum over all blocks passed 1.
+
+        A shard's pieces stream past its counters, so memory does not grow with their number.
+        """
+
+        def add_up(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            first_cell = np.int64(key[0].as_py() * self.shard_cells)
+            totals = np.zeros(self.shard_cells, np.int8)
+            last_block = np.empty(self.shard_cells, np.int64)
+            for batch in batches:
+                cells, sizes = flattened(batch["cells"])
+                blocks = np.repeat(batch["block"].to_numpy(), sizes)
+                touched, places = np.unique(cells, return_inverse=True)
+                # The one earlier block behind a count of 1 is owed an answer now.
+                overdue = touched[totals[touched] == 1]
+                added = np.bincount(places, flattened(batch["counts"])[0])
+                totals[touched] = np.minimum(totals[touched] + added, 2)
+                passed = totals[cells] > 1
+                yield _answers(
+                    np.concatenate((last_block[overdue], blocks[passed])),
+                    first_cell + np.concatenate((overdue, cells[passed])),
+                )
+                last_block[cells] = blocks
 
         return pieces.groupBy("shard").applyInArrow(add_up, "block long, cells array<long>")
 
@@ -84,3 +100,8 @@ class ShardedSketch:
             for row in range(self.depth)
         ]
         return np.array(rows).astype(np.int64)
+
+
+def _answers(blocks: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    distinct, sizes = np.unique(blocks, return_counts=True)
+    return pa.record_batch({"block": distinct, "cells": list_array(sizes, cells[blocks.argsort()])})
