@@ -6,7 +6,7 @@ resulting soft labels train a classifier that also sees a span's words, shape an
 that classifier decides. The texts are read once and never shuffled.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -22,6 +22,7 @@ from tillbook.llm.pii_labelers import KINDS, LABELERS, candidates
 from tillbook.storage.scratch import materialize
 
 CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)
+FEATURES_PER_KIND = 200
 
 _KIND_ORDER = {kind.name: place for place, kind in enumerate(KINDS)}
 _POSITION = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
@@ -92,13 +93,18 @@ def _sample(voted: DataFrame, rates: Mapping[str, float], most: int) -> DataFram
 
 
 def _fit_classifier(sample: DataFrame, label_models: Mapping[str, LabelModel]) -> LinearModel:
-    targets, holders = [], defaultdict(list)
+    """A classifier on the most common features of each kind, fitted to the soft labels."""
+    targets, holders, uses = [], defaultdict(list), defaultdict(Counter)
     for example, (kind, votes, features) in enumerate(sample.collect()):
         targets.append(label_models[kind].posterior(np.array([votes]))[0])
+        uses[kind].update(features)
         for feature in features:
             holders[feature].append(example)
-    common_first = sorted(holders, key=lambda feature: (-len(holders[feature]), feature))
-    columns = {feature: np.array(holders[feature]) for feature in common_first}
+    columns = {
+        feature: np.array(holders[feature])
+        for counts in uses.values()
+        for feature, _ in counts.most_common(FEATURES_PER_KIND)
+    }
     return fit_logistic(columns, np.array(targets), l1=0.02, l2=0.1)
 
 
