@@ -7,7 +7,9 @@ import pytest
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS
+from tillbook.llm.documents import one_row_each, row_key
 from tillbook.llm.queries import read_documents
+from tillbook.storage.scratch import materialize
 
 STAGES = dict(corpus_pipeline.STAGES)
 TOXIC_IDS = range(101, 160, 2)
@@ -53,6 +55,13 @@ def test_one_row_stays_of_each_group_of_near_duplicates(outputs):
     assert sorted(ids, key=repr) == sorted(expected, key=repr)
 
 
+def test_dropping_rows_shuffles_each_side_once(spark, odd_corpus_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = read_documents(spark, odd_corpus_dir)
+    one_row_each(docs, materialize(docs.select(row_key()))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_every_row_is_encoded(outputs):
     assert [len(table) for table in outputs["byte_level_bpe"].result()] == [len(ODD_ROWS), 0]
 

@@ -58,10 +58,11 @@ def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     key, rank = unused_name(docs, "row_key"), unused_name(docs, "row_rank")
     others = [quoted(name) for name in docs.columns if name.lower() != "text"]
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
+    # A join casts struct keys to a common type, and would then not reuse the window's shuffle.
     return (
-        docs.withColumn(key, row_key())
+        docs.withColumn(key, row_key().cast("string"))
         .withColumn(rank, F.row_number().over(repeats))
         .where(F.col(rank) == 1)
-        .join(keys.select(F.col("row_key").alias(key)), key, "left_semi")
+        .join(keys.select(F.col("row_key").cast("string").alias(key)), key, "left_semi")
         .drop(key, rank)
     )
