@@ -127,12 +127,12 @@ class _Splitter:
 
     def __init__(self) -> None:
         self._pattern = regex.compile(SPLIT_PATTERN)
-        classes = r"[\p{L}\p{N}]"
-        ours = regex.findall(classes, "".join(map(chr, range(sys.maxunicode + 1))))
+        classes = r"[\p{L}\p{N}]{1,64}"
+        code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+        ours = "".join(regex.findall(classes, code_points.decode("utf-32-le", "ignore")))
         probe = _encoding(classes, {bytes([byte]): byte for byte in range(256)})
-        newer = set(ours).difference(probe.decode(probe.encode_ordinary("".join(ours))))
-        self._newer = frozenset(newer)
-        self._hiding = dict.fromkeys(map(ord, newer), _PRIVATE_USE_CHARACTER)
+        self._newer = frozenset(ours).difference(probe.decode(probe.encode_ordinary(ours)))
+        self._hiding = dict.fromkeys(map(ord, self._newer), _PRIVATE_USE_CHARACTER)
 
     def pieces(self, text: str) -> list[str]:
         """The matches of the pattern, which together are the whole text."""
