@@ -16,16 +16,16 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import flattened, list_array, offsets, run_starts
-from tillbook.llm.count_min import PIECE_SCHEMA, ShardedSketch
+from tillbook.llm.count_min import PIECE_SCHEMA, ShardedSketch, scrambled
 from tillbook.llm.documents import doc_id, whole_text
 
 _NO_ID_RANK = np.iinfo(np.int64).max
 _HASH_BASE = 0x9E3779B97F4A7C15
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 # Only sizes the sketch. Shorter words make it fuller and the second pass longer, never wrong.
 _BYTES_PER_WORD = 6
 
@@ -87,7 +87,7 @@ class _Block:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self._window = window
         self._ids = rows["doc_id"]
-        self._texts = [b" ".join([*text.split(), b""]) for text in rows["text"].to_pylist()]
+        self._texts = [_spaced(text) for text in rows["text"].to_pylist()]
         self._n_words = np.array([text.count(b" ") for text in self._texts], np.int64)
         self._owner = np.repeat(np.arange(len(self._texts), dtype=np.int32), self._n_words)
 
@@ -101,9 +101,7 @@ class _Block:
         starts = self.window_starts()
         if not len(starts):
             return np.empty(0, np.uint64), np.empty(0, np.int64)
-        hashes = np.concatenate(
-            [np.fromiter(map(xxhash.xxh3_64_intdigest, t.split()), np.uint64) for t in self._texts]
-        )
+        hashes = _word_hashes(*self._joined())
         stretch = (self._window + 1) // 2
         smallest = _sliding_minimum(_sliding_hashes(hashes, stretch), self._window - stretch + 1)
         anchors = smallest[starts]
@@ -158,13 +156,35 @@ class _Block:
 
     def _digests(self, starts: np.ndarray) -> np.ndarray:
         """The two halves of the digest of each window."""
-        joined = b"".join(self._texts)
-        begins = np.append(0, np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")) + 1)
+        joined, begins = self._joined()
         digests = bytearray()
         for begin, end in zip(begins[starts].tolist(), begins[starts + self._window].tolist()):
             digests += blake2b(joined[begin:end], digest_size=16).digest()
         return np.frombuffer(digests, "<i8").reshape(-1, 2).T
 
+    def _joined(self) -> tuple[bytes, np.ndarray]:
+        """All words in one buffer, with where each begins and where the last one ends."""
+        joined = b"".join(self._texts)
+        return joined, np.append(0, np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")) + 1)
+
+
+def _spaced(text: bytes) -> bytes:
+    """The words of a text, each followed by one space."""
+    spaced = text.translate(_TO_SPACES).strip()
+    while b"  " in spaced:
+        spaced = spaced.replace(b"  ", b" ")
+    return spaced and spaced + b" "
+
+
+def _word_hashes(joined: bytes, begins: np.ndarray) -> np.ndarray:
+    """A hash of each word's length and its first and last eight bytes, which is enough to count."""
+    eight_bytes = np.ndarray(len(joined), "<u8", joined + bytes(8), strides=1)
+    lengths = np.diff(begins)
+    beyond_word = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    first = eight_bytes[begins[:-1]] << beyond_word
+    last = eight_bytes[np.maximum(begins[:-1], begins[1:] - 8)] << beyond_word
+    return scrambled(scrambled(first, 0) + last + lengths.astype(np.uint64), 1)
+
 
 def _sliding_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A polynomial hash, modulo 2 ** 64, of every ``length`` consecutive values."""
