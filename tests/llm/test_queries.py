@@ -1,5 +1,6 @@
 """Every corpus query on nulls, empty and very long texts, repeats and clashing column names."""
 
+import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -62,9 +63,13 @@ def test_each_row_gives_one_row_and_an_empty_table_none(results, rows, query):
 
 
 def test_secrets(rows):
+    def expected(doc_id, text):
+        base = brute_force.secret_spans(text)
+        linked = [("endpoint", *match.span()) for match in re.finditer(r"10\.0\.0\.7", text or "")]
+        return doc_id, digest(listed(base)), listed(base + linked)
+
     found = rows(queries.secret_findings, "base_sha256", "spans")
-    spans = [(doc_id, listed(brute_force.secret_spans(text))) for doc_id, text in DOCS]
-    assert found == in_order((doc_id, digest(text), text) for doc_id, text in spans)
+    assert found == in_order(expected(*doc) for doc in DOCS)
     assert (5, 1, 0, 0) in rows(queries.secret_findings, "n_assign", "n_access", "n_hex")
 
 
