@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizing import splittable
 from tillbook.storage.scratch import materialize
 
 
@@ -12,8 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of node ids; nodes that are only linked to themselves are left out.
     This is the alternating large-star and small-star method of Kiveris et al. (2014), which turns
     every component into a star around its smallest node. Neighbourhoods are only aggregated and
-    joined, never collected. The aggregates are stored before they are joined back, which lets
-    Spark split the links of a hub, so a node may have any degree.
+    joined, never collected, and the links of a hub are split, so a node may have any degree.
     """
     ordered = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     links = materialize(ordered.where("high > low").distinct())
@@ -25,13 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    lowest = materialize(links.groupBy("high").agg(F.min("low")).toDF("low", "lowest"))
+    lowest = splittable(links.groupBy("high").agg(F.min("low")).toDF("low", "lowest"))
     return links.join(lowest, "low", "left").selectExpr("high", "ifnull(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of these."""
-    lowest = materialize(links.groupBy("high").agg(F.min("low").alias("lowest")))
+    lowest = splittable(links.groupBy("high").agg(F.min("low").alias("lowest")))
     return (
         links.join(lowest, "high")
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")

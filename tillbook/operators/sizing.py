@@ -38,6 +38,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if estimated_bytes(stored) <= _LARGEST_BROADCAST_BYTES else stored
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined back on its key, dealt out anew.
+
+    Spark splits a hot key only in a join that shuffles both sides itself.
+    """
+    return aggregate.hint("rebalance")
+
+
 def thinned(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``, and few others, found without shuffling the table.
 
