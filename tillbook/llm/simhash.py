@@ -18,6 +18,7 @@ from tillbook.llm import golay
 from tillbook.llm.batches import list_array, runs
 from tillbook.llm.documents import one_row_each, row_key, whole_text
 from tillbook.operators.graph import connected_components
+from tillbook.operators.sizing import splittable
 from tillbook.storage.scratch import materialize
 
 SEED = 42
@@ -63,9 +64,8 @@ def near_duplicate_groups(
             "component", F.coalesce("component", "fingerprint")
         )
     )
-    # Both sides of the last two joins are stored, which lets Spark split a huge group.
-    leaders = materialize(members.groupBy("component").agg(F.min("first").row_key.alias("leader")))
-    groups = materialize(members.join(leaders, "component").select("fingerprint", "leader"))
+    leaders = splittable(members.groupBy("component").agg(F.min("first").row_key.alias("leader")))
+    groups = members.join(leaders, "component").select("fingerprint", "leader")
     return prints.join(groups, "fingerprint").select(
         "row_key.doc_id",
         "fingerprint",
