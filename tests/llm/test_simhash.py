@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pytest
@@ -65,6 +66,19 @@ def test_groups_are_exact_also_where_buckets_are_tiled(spark, part_size, max_dis
     assert {value: found.get(value, value) for value in prints} == expected
 
 
+@pytest.mark.parametrize("bucket_size", [40, 256, 257])
+def test_links_are_found_among_strangers_that_share_a_key(spark, bucket_size):
+    dice = random.Random(bucket_size)
+    strangers = [dice.getrandbits(41) << golay.LENGTH for _ in range(bucket_size - 10)]
+    # These share only the first segment for certain, and the sign bit sorts them far apart.
+    twins = [value ^ (1 << 63 | 0b111 << 30) for value in strangers[:10]]
+    prints = signed(strangers + twins).tolist()
+
+    links = fingerprint_links(frame(spark, zip(prints), "fingerprint bigint"), 4, 1 << 15)
+    expected = [pair for pair in combinations(prints, 2) if (xor(*pair) % 2**64).bit_count() <= 4]
+    assert sorted(map(sorted, links.collect())) == sorted(map(sorted, expected))
+
+
 def test_a_distance_that_the_keys_do_not_cover_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         fingerprint_links(frame(spark, [], "fingerprint bigint"), 5, 16)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import golay
-from tillbook.llm.batches import list_array, runs
+from tillbook.llm.batches import list_array, run_starts, runs
 from tillbook.llm.documents import one_row_each, row_key, whole_text
 from tillbook.operators.graph import connected_components
 from tillbook.operators.sizing import splittable
@@ -24,6 +24,8 @@ from tillbook.storage.scratch import materialize
 SEED = 42
 _ROWS_AT_ONCE = 1 << 15
 _SAMPLES_PER_PART = 64
+# Up to this size, comparing all buckets of a batch at once is faster than a loop over each.
+_SMALL_BUCKET = 256
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -92,11 +94,11 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, part_size: int) ->
         raise ValueError(f"max_distance must be from 0 to {golay.GUARANTEED_DISTANCE}")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, tiles, members in _whole_buckets(batches):
+        for rows in _whole_buckets(batches):
+            keys, tiles, members = rows[:, _may_link(*rows, max_distance)]
             links = [
                 (keys[start], *link)
                 for start, end in runs(keys, tiles)
-                if end - start > 1
                 for link in _spanning_links(members[start:end], max_distance)
             ]
             for start in range(0, len(links), _ROWS_AT_ONCE):
@@ -162,6 +164,29 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield held
 
 
+def _may_link(
+    keys: np.ndarray, tiles: np.ndarray, members: np.ndarray, max_distance: int
+) -> np.ndarray:
+    """A mask that leaves out the members of small tiles that are near to no other member.
+
+    In a large corpus nearly all members are such: they share their key by chance alone.
+    """
+    starts = np.flatnonzero(run_starts(keys, tiles))
+    sizes = np.diff(starts, append=len(members))
+    ends = np.repeat(starts + sizes, sizes)
+    linked = np.repeat(sizes > _SMALL_BUCKET, sizes)
+    places, step = np.flatnonzero(~linked), 1
+    while len(places := places[places + step < ends[places]]):
+        near = places[_distances(members[places], members[places + step]) <= max_distance]
+        linked[near] = linked[near + step] = True
+        step += 1
+    return linked
+
+
+def _distances(one: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+    return np.bitwise_count((one ^ other).view(np.uint64))
+
+
 def _spanning_links(members: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
     """A spanning forest of the links. A member that has been reached is not searched for again."""
     waiting, reached = members, []
@@ -170,7 +195,7 @@ def _spanning_links(members: np.ndarray, max_distance: int) -> Iterator[tuple[in
             current = reached.pop()
         else:
             current, waiting = waiting[0], waiting[1:]
-        near = np.bitwise_count((waiting ^ current).view(np.uint64)) <= max_distance
+        near = _distances(waiting, current) <= max_distance
         if found := waiting[near].tolist():
             yield from zip(repeat(current), found)
             reached += found
