@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import corpus, prose
 from tillbook.llm.count_min import PIECE_SCHEMA, ShardedSketch
 from tillbook.llm.substring_dedup import remove_repeated_passages
+from tillbook.llm.text_blocks import in_blocks
 
 
 def test_the_merged_sketch_misses_no_repeat_and_suspects_few_others(spark, settings):
@@ -49,6 +51,21 @@ def test_the_result_is_exact_for_any_blocks_and_any_sketch(spark, window, sketch
     ]
 
 
+def test_a_row_that_makes_up_a_third_of_the_corpus_overfills_no_block(spark):
+    passage, own = prose("passage", 10), prose("own", 5)
+    rows = [(0, passage), *((n, prose(n, 15)) for n in range(1, 2000))]
+    docs = corpus(spark, rows + [(None, f"{passage} {own}")] * 1001).select("doc_id", "text")
+
+    placed, total_bytes = in_blocks(docs, block_bytes=10_000)
+    sizes = Counter()
+    for _, text, block in placed.collect():
+        sizes[block] += len(text.encode()) + 8
+    assert sizes.total() == total_bytes and max(sizes.values()) < 20_000
+
+    found = remove_repeated_passages(docs, window=10, block_bytes=10_000)
+    assert Counter(found.select("doc_id", "text").collect()) == Counter(rows + [(None, own)] * 1001)
+
+
 def test_the_texts_are_shuffled_once(spark, odd_corpus_dir, capsys):
     result = remove_repeated_passages(spark.read.parquet(f"{odd_corpus_dir}/documents.parquet"))
     result.collect()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import flattened, list_array, offsets, run_starts
 from tillbook.llm.count_min import PIECE_SCHEMA, ShardedSketch, scrambled
 from tillbook.llm.documents import doc_id, whole_text
+from tillbook.llm.text_blocks import in_blocks
 
 _NO_ID_RANK = np.iinfo(np.int64).max
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -50,7 +51,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("window must be at least 1")
     texts = docs.select(doc_id(), whole_text().cast("binary").alias("text"))
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    placed, corpus_bytes = in_blocks(texts, block_bytes)
     words_per_anchor = max(1, window // 4)
     sketch = sketch or ShardedSketch.for_keys(corpus_bytes // _BYTES_PER_WORD // words_per_anchor)
 
@@ -68,8 +69,7 @@ def remove_repeated_passages(
         return _Block(rows, window).without_windows(flattened(lost["starts"])[0])
 
     # All three passes read the same exchange.
-    block = F.pmod(F.xxhash64("doc_id", "text"), corpus_bytes // block_bytes + 1)
-    blocks = texts.withColumn("block", block).repartition("block").groupBy("block")
+    blocks = placed.repartition("block").groupBy("block")
     answers = sketch.merged(blocks.applyInArrow(count, PIECE_SCHEMA))
     claims = blocks.cogroup(answers.groupBy("block")).applyInArrow(claim, _CLAIM_SCHEMA)
     lost = (
