@@ -1,6 +1,7 @@
 """Chunked encoding against tiktoken on whole texts."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,17 @@ def test_any_chunks_give_the_ids_of_the_whole_text(spark, chunk_chars, overlap):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_the_repeats_of_a_long_row_are_shared_out_among_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    text = "one row that is longer than a chunk " * 3
+    codec = BytePairCodec(spark, brute_force.rank_file(), chunk_chars=32, overlap=16)
+    encoded = codec.encode(corpus(spark, [(7, text)] * 1003))
+    found = encoded.withColumn("task", F.spark_partition_id()).collect()
+    ids = brute_force.whole_text_encoding().encode_ordinary(text)
+    assert [(row.doc_id, row.ids) for row in found] == [(7, ids)] * 1003
+    assert max(Counter(row.task for row in found).values()) < 600
+
+
 def test_decoding_gives_raw_bytes_or_null(spark):
     codec = BytePairCodec(spark, brute_force.rank_file())
     half_a_character = brute_force.whole_text_encoding().encode_single_token(b"\xc3")

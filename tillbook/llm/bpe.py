@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillbook.errors import TillbookError
 from tillbook.llm.batches import list_array, slabs
 from tillbook.llm.documents import row_key, whole_text
+from tillbook.llm.text_blocks import each_part, each_repeat
 
 # The pattern that GPT-2 style vocabularies are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,12 +109,15 @@ class BytePairCodec:
                 yield batch.drop_columns("chunks").append_column("ids", ids)
 
         schema = "doc_id long, text_hash long, repeats long, begin long, ids array<int>"
+        # The repeats of a row come back in two steps, so that no one task writes them all.
+        per_part = F.ceil(F.sqrt("repeats"))
         return (
             _between_seams(_split_chunks(texts, splitter, self._chunk_chars, self._overlap))
             .mapInArrow(encode, schema)
-            .groupBy("doc_id", "text_hash", "repeats")
+            .withColumn("part", each_part(per_part))
+            .groupBy("doc_id", "text_hash", "repeats", "part")
             .agg(F.flatten(F.sort_array(F.collect_list(F.struct("begin", "ids"))).ids).alias("ids"))
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+            .withColumn("repeat", each_repeat(per_part))
             .select("doc_id", "ids")
         )
 

@@ -36,16 +36,25 @@ def in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     return whole.unionByName(parts).select("doc_id", "text", block.alias("block")), total_bytes
 
 
+def each_part(per_part: Column) -> Column:
+    """For a row with a count of ``repeats``, a row for every ``per_part`` of them."""
+    return F.explode(F.sequence(F.lit(0), F.col("repeats") - 1, per_part))
+
+
+def each_repeat(per_part: Column) -> Column:
+    """For a ``part`` made by :func:`each_part`, a row for each of its repeats."""
+    return F.explode(F.sequence("part", F.least(F.col("part") + per_part, "repeats") - 1))
+
+
 def _in_parts(texts: DataFrame, part_bytes: int) -> DataFrame:
     """The same rows, the repeats of each cut into parts of at most ``part_bytes`` or one row."""
-    repeats, part = F.col("repeats"), F.col("part")
     per_part = F.greatest(F.floor(part_bytes / _row_bytes()), F.lit(1))
     return (
         texts.groupBy("doc_id", "text")
         .agg(F.count("*").alias("repeats"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), repeats - 1, per_part)))
+        .withColumn("part", each_part(per_part))
         .repartition("doc_id", "part")
-        .withColumn("repeat", F.explode(F.sequence(part, F.least(part + per_part, repeats) - 1)))
+        .withColumn("repeat", each_repeat(per_part))
         .select("doc_id", "text", "part")
     )
 
