@@ -10,6 +10,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, prose
 from tillbook.llm.label_model import fit_label_model
+from tillbook.llm.logistic import fit_logistic
 from tillbook.llm.pii import CERTAIN_KINDS, find_personal_data
 from tillbook.llm.pii_labelers import candidates
 
@@ -38,8 +39,8 @@ SENTENCES = {
 }
 
 
-def spans_of(spark, texts):
-    found = dict(find_personal_data(corpus(spark, enumerate(texts))).collect())
+def spans_of(spark, texts, **options):
+    found = dict(find_personal_data(corpus(spark, enumerate(texts)), **options).collect())
     return [[span[:3] for span in found[doc_id]] for doc_id in range(len(texts))]
 
 
@@ -49,6 +50,38 @@ def test_the_classifier_adds_what_patterns_alone_cannot_decide(spark):
         assert [(kind, text[start:end]) for kind, start, end in spans] == expected
 
 
+def count_found(texts, spans, kind, value):
+    return sum(
+        [(of_kind, text[start:end]) for of_kind, start, end in found] == [(kind, value)]
+        for text, found in zip(texts, spans)
+    )
+
+
+@pytest.mark.parametrize("copied", ["order 123 456 7890", "call (800) 555-0199"])
+def test_copies_change_no_finding(spark, copied):
+    planted = [f"{prose(n, 9)} call (212) 555-0147" for n in range(10)]
+    texts = [*planted, copied, *(prose(n, 3) for n in range(20_000))]
+    spans = spans_of(spark, texts + [copied] * 10_000, examples_per_kind=20)
+    assert count_found(planted, spans, "other_phone", "(212) 555-0147") == 10
+    assert spans[: len(texts)] == spans_of(spark, texts, examples_per_kind=20)
+
+
+def test_rare_votes_are_sampled_beside_a_common_footer(spark):
+    planted = [f"{prose(n, 9)} call (212) 555-0147" for n in range(10)]
+    footed = [f"{prose(n, 9)} order 123 456 7890" for n in range(10_000)]
+    spans = spans_of(spark, planted + footed, examples_per_kind=20)
+    assert count_found(planted, spans, "other_phone", "(212) 555-0147") == 10
+    assert not any(spans[len(planted) :])
+
+
+def test_an_example_that_stands_for_several_weighs_as_much_as_they_do():
+    targets, counts = np.array([0.9, 0.2, 0.1]), np.array([3, 1, 5])
+    weighted = fit_logistic({"a": np.arange(2)}, targets, 0.02, 0.1, counts=counts)
+    repeated = fit_logistic({"a": np.arange(4)}, targets.repeat(counts), 0.02, 0.1)
+    assert weighted.bias == pytest.approx(repeated.bias)
+    assert weighted.weights == pytest.approx(repeated.weights)
+
+
 def test_certain_findings_are_those_of_a_plain_search(spark):
     dice = random.Random(1)
     pieces = ["a", "_", "@", "b.c", ".", ".", "1.", "255.", "256", "007", "+", " ", "-", "(", "é"]

@@ -30,6 +30,7 @@ def fit_logistic(
     l1: float,
     l2: float,
     coupling: Mapping[str, Mapping[str, float]] | None = None,
+    counts: np.ndarray | None = None,
 ) -> LinearModel:
     """Minimise the summed log loss and the penalties by coordinate descent.
 
@@ -37,17 +38,19 @@ def fit_logistic(
     probability. The penalties are ``l1 * |w|``, ``l2 * w² / 2`` and, for a symmetric matrix
     ``coupling``, ``w' * coupling * w / 2``. One imagined example without features and with
     a low target keeps the bias finite, and makes a model without examples predict label 0.
+    ``counts`` says how many examples each one stands for in the loss, by default one.
     """
     coupling = coupling or {}
+    counts = np.append(np.ones(len(targets)) if counts is None else counts, 1.0)
     weights = dict.fromkeys(holders, 0.0)
     with_imagined = np.append(targets, _IMAGINED_TARGET)
-    bias = math.log(with_imagined.sum() / (1 - with_imagined).sum())
+    bias = math.log((counts * with_imagined).sum() / (counts * (1 - with_imagined)).sum())
     logits = np.full(len(targets), bias)
     for _ in range(_MAX_SWEEPS):
         largest_step = 0.0
         for feature, rows in holders.items():
             weight, coupled = weights[feature], coupling.get(feature, {})
-            slope, curvature = _derivatives(logits[rows], targets[rows])
+            slope, curvature = _derivatives(logits[rows], targets[rows], counts[rows])
             slope += l2 * weight + sum(c * weights[other] for other, c in coupled.items())
             curvature += l2 + coupled.get(feature, 0.0)
             aim = weight - slope / curvature
@@ -56,7 +59,7 @@ def fit_logistic(
                 weights[feature] += step
                 logits[rows] += step
                 largest_step = max(largest_step, abs(step))
-        slope, curvature = _derivatives(np.append(logits, bias), with_imagined)
+        slope, curvature = _derivatives(np.append(logits, bias), with_imagined, counts)
         step = _trusted(-slope / curvature)
         bias += step
         logits += step
@@ -65,9 +68,12 @@ def fit_logistic(
     return LinearModel(bias, {feature: weight for feature, weight in weights.items() if weight})
 
 
-def _derivatives(logits: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
+def _derivatives(
+    logits: np.ndarray, targets: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     predicted = _sigmoid(logits)
-    return float((predicted - targets).sum()), float((predicted * (1 - predicted)).sum()) + 1e-9
+    slopes, curvatures = counts * (predicted - targets), counts * predicted * (1 - predicted)
+    return float(slopes.sum()), float(curvatures.sum()) + 1e-9
 
 
 def _trusted(step: float) -> float:

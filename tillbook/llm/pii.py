@@ -6,8 +6,10 @@ resulting soft labels train a classifier that also sees a span's words, shape an
 that classifier decides. The texts are read once and never shuffled.
 """
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,15 @@ _CANDIDATE_SCHEMA = """doc_id long, candidates array<struct<
     kind: string, start: long, end: long, votes: array<int>, features: array<string>>>"""
 
 
+class _Example(NamedTuple):
+    """A sampled candidate, which stands for so many distinct ones of its kind and votes."""
+
+    kind: str
+    votes: tuple[int, ...]
+    features: list[str]
+    stands_for: float
+
+
 def find_personal_data(
     docs: DataFrame, threshold: float = 0.5, examples_per_kind: int = 2_000
 ) -> DataFrame:
@@ -42,20 +53,22 @@ def find_personal_data(
     Well-formed matches of the ``CERTAIN_KINDS`` are always spans. Another candidate is added if the
     classifier gives it at least ``threshold`` and it overlaps no span so far; likelier and then
     earlier ones go first. Positions count code points from 0, with the end exclusive, and spans are
-    ordered as the kinds are listed, then by start. The classifier is fitted to a sample of about
-    ``examples_per_kind`` candidates of each kind, at most ``len(KINDS)`` times that in all.
+    ordered as the kinds are listed, then by start.
+
+    Candidates with equal votes and features count once in the tallies and in training. The
+    classifier is fitted to all of a kind, or to ``examples_per_kind`` if there are more. Such a
+    sample holds every combination of votes, weighted by how many candidates have it.
 
-    A null or empty text has no spans. Repeated rows each count in the tallies and each get a
-    result, whatever their ids. Other columns are ignored, and an empty table gives no rows.
+    A null or empty text has no spans. Repeated rows each get a result, whatever their ids, and
+    change no other row's. Other columns are ignored, and an empty table gives no rows.
     """
     found = materialize(
         docs.select(doc_id(), whole_text()).mapInArrow(_candidate_rows, _CANDIDATE_SCHEMA)
     )
-    voted = found.select(F.inline("candidates"))
-    tallies = vote_tallies(voted)
+    distinct = found.select(F.inline("candidates")).select("kind", "votes", "features").distinct()
+    tallies = vote_tallies(distinct)
     label_models = {kind: fit_label_model(counts) for kind, counts in tallies.items()}
-    rates = {kind: examples_per_kind / sum(counts.values()) for kind, counts in tallies.items()}
-    sample = _sample(voted, rates, examples_per_kind * len(KINDS))
+    sample = _sample(distinct, tallies, examples_per_kind)
     classifier = _fit_classifier(sample, label_models)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, probability: double>>")
@@ -82,20 +95,48 @@ def _candidate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _sample(voted: DataFrame, rates: Mapping[str, float], most: int) -> DataFrame:
-    """Distinct candidates, drawn by hash at each kind's rate so that rare kinds are all there."""
-    rate = F.lit(0.0)
-    for kind, kind_rate in rates.items():
-        rate = F.when(F.col("kind") == kind, kind_rate).otherwise(rate)
+def _sample(
+    distinct: DataFrame, tallies: Mapping[str, Mapping[tuple[int, ...], int]], per_kind: int
+) -> list[_Example]:
+    """Of each kind and combination of votes, its quota of the candidates with the lowest hashes."""
+    quotas = {
+        (kind, votes): quota
+        for kind, sizes in tallies.items()
+        for votes, quota in _quotas(sizes, per_kind).items()
+    }
+    rate = F.when(F.lit(False), 0.0)
+    for (kind, votes), quota in quotas.items():
+        is_member = (F.col("kind") == kind) & (F.col("votes") == F.lit(list(votes)))
+        # The margin keeps an unlucky draw from falling short of the quota.
+        rate = rate.when(is_member, (quota + 6 * math.sqrt(quota) + 30) / tallies[kind][votes])
     draw = F.shiftrightunsigned(F.xxhash64("features"), 11) / float(1 << 53)
-    drawn = voted.where(draw < rate).select("kind", "votes", "features").distinct()
-    return drawn.orderBy(draw / rate).limit(most)
-
-
-def _fit_classifier(sample: DataFrame, label_models: Mapping[str, LabelModel]) -> LinearModel:
+    drawn = defaultdict(list)
+    for _, kind, votes, features in sorted(distinct.where(draw < rate).select(draw, "*").collect()):
+        stratum = kind, tuple(votes)
+        if len(drawn[stratum]) < quotas[stratum]:
+            drawn[stratum].append(features)
+    return [
+        _Example(kind, votes, features, tallies[kind][votes] / len(members))
+        for (kind, votes), members in drawn.items()
+        for features in members
+    ]
+
+
+def _quotas(sizes: Mapping[tuple[int, ...], int], places: int) -> dict[tuple[int, ...], int]:
+    """Equal shares of the places, at least one each. What small groups leave goes to the larger."""
+    quotas = {}
+    for votes in sorted(sizes, key=sizes.get):
+        quotas[votes] = min(sizes[votes], max(1, places // (len(sizes) - len(quotas))))
+        places -= quotas[votes]
+    return quotas
+
+
+def _fit_classifier(
+    sample: Sequence[_Example], label_models: Mapping[str, LabelModel]
+) -> LinearModel:
     """A classifier on the most common features of each kind, fitted to the soft labels."""
     targets, holders, uses = [], defaultdict(list), defaultdict(Counter)
-    for example, (kind, votes, features) in enumerate(sample.collect()):
+    for example, (kind, votes, features, _) in enumerate(sample):
         targets.append(label_models[kind].posterior(np.array([votes]))[0])
         uses[kind].update(features)
         for feature in features:
@@ -105,7 +146,8 @@ def _fit_classifier(sample: DataFrame, label_models: Mapping[str, LabelModel]) -
         for counts in uses.values()
         for feature, _ in counts.most_common(FEATURES_PER_KIND)
     }
-    return fit_logistic(columns, np.array(targets), l1=0.02, l2=0.1)
+    stands_for = np.array([example.stands_for for example in sample])
+    return fit_logistic(columns, np.array(targets), l1=0.02, l2=0.1, counts=stands_for)
 
 
 def _decided(found: list[dict], classifier: LinearModel, threshold: float) -> list[dict]:
