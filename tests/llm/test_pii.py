@@ -74,6 +74,24 @@ def test_rare_votes_are_sampled_beside_a_common_footer(spark):
     assert not any(spans[len(planted) :])
 
 
+def test_rare_votes_are_not_crowded_out_by_common_words(spark):
+    dice, words = random.Random(1), sorted(set(prose("words", 600).split()))
+    planted = [f"{prose(n, 9)} dear Maria Lopez" for n in range(3)]
+    titled = [" ".join(dice.sample(words, 2)).title() for _ in range(1_500)]
+    spans = spans_of(spark, planted + titled)
+    assert count_found(planted, spans, "name", "Maria Lopez") == 3
+    assert not any(spans[len(planted) :])
+
+
+@pytest.mark.parametrize("bound", [0, None])
+def test_votes_decide_with_no_words_or_with_all(spark, bound):
+    texts = ["born on 03.04.1980", "printed on 03.04.1980"]
+    texts = [f"{prose(n, 9)} {text}" for text in texts for n in range(20)]
+    spans = spans_of(spark, texts, features_per_kind=bound)
+    assert count_found(texts[:20], spans, "birth_date", "03.04.1980") == 20
+    assert not any(spans[20:])
+
+
 def test_an_example_that_stands_for_several_weighs_as_much_as_they_do():
     targets, counts = np.array([0.9, 0.2, 0.1]), np.array([3, 1, 5])
     weighted = fit_logistic({"a": np.arange(2)}, targets, 0.02, 0.1, counts=counts)

@@ -8,7 +8,8 @@ that classifier decides. The texts are read once and never shuffled.
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +21,10 @@ from tillbook.llm.batches import slabs
 from tillbook.llm.documents import doc_id, whole_text
 from tillbook.llm.label_model import AGAINST, LabelModel, fit_label_model
 from tillbook.llm.logistic import LinearModel, fit_logistic
-from tillbook.llm.pii_labelers import KINDS, LABELERS, candidates
+from tillbook.llm.pii_labelers import KINDS, LABELERS, candidates, is_vote_feature
 from tillbook.storage.scratch import materialize
 
 CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)
-FEATURES_PER_KIND = 200
 
 _KIND_ORDER = {kind.name: place for place, kind in enumerate(KINDS)}
 _POSITION = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
@@ -46,7 +46,10 @@ class _Example(NamedTuple):
 
 
 def find_personal_data(
-    docs: DataFrame, threshold: float = 0.5, examples_per_kind: int = 2_000
+    docs: DataFrame,
+    threshold: float = 0.5,
+    examples_per_kind: int = 2_000,
+    features_per_kind: int | None = 200,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``, an array of ``(kind, start, end, probability)``.
 
@@ -59,6 +62,10 @@ def find_personal_data(
     classifier is fitted to all of a kind, or to ``examples_per_kind`` if there are more. Such a
     sample holds every combination of votes, weighted by how many candidates have it.
 
+    The classifier always sees a candidate's kind and votes. ``features_per_kind`` bounds only its
+    words and shapes, whose number sets the time of the fit; ``None`` keeps them all. The
+    combinations of votes take turns to pick their most common ones.
+
     A null or empty text has no spans. Repeated rows each get a result, whatever their ids, and
     change no other row's. Other columns are ignored, and an empty table gives no rows.
     """
@@ -69,7 +76,7 @@ def find_personal_data(
     tallies = vote_tallies(distinct)
     label_models = {kind: fit_label_model(counts) for kind, counts in tallies.items()}
     sample = _sample(distinct, tallies, examples_per_kind)
-    classifier = _fit_classifier(sample, label_models)
+    classifier = _fit_classifier(sample, label_models, features_per_kind)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, probability: double>>")
     def spans(lists: pa.Array) -> pa.Array:
@@ -132,24 +139,34 @@ def _quotas(sizes: Mapping[tuple[int, ...], int], places: int) -> dict[tuple[int
 
 
 def _fit_classifier(
-    sample: Sequence[_Example], label_models: Mapping[str, LabelModel]
+    sample: Sequence[_Example], label_models: Mapping[str, LabelModel], per_kind: int | None
 ) -> LinearModel:
-    """A classifier on the most common features of each kind, fitted to the soft labels."""
-    targets, holders, uses = [], defaultdict(list), defaultdict(Counter)
+    """A classifier on the chosen features of each kind, fitted to the soft labels."""
+    targets, holders = [], defaultdict(list)
     for example, (kind, votes, features, _) in enumerate(sample):
         targets.append(label_models[kind].posterior(np.array([votes]))[0])
-        uses[kind].update(features)
         for feature in features:
             holders[feature].append(example)
     columns = {
         feature: np.array(holders[feature])
-        for counts in uses.values()
-        for feature, _ in counts.most_common(FEATURES_PER_KIND)
+        for kind in label_models
+        for feature in _chosen_features((one for one in sample if one.kind == kind), per_kind)
     }
     stands_for = np.array([example.stands_for for example in sample])
     return fit_logistic(columns, np.array(targets), l1=0.02, l2=0.1, counts=stands_for)
 
 
+def _chosen_features(examples: Iterable[_Example], most: int | None) -> list[str]:
+    """All vote features, and ``most`` words and shapes, picked in turn so rare votes get theirs."""
+    of_votes, uses = set(), defaultdict(Counter)
+    for _, votes, features, _ in examples:
+        of_votes.update(filter(is_vote_feature, features))
+        uses[votes].update(feature for feature in features if feature not in of_votes)
+    turns = zip_longest(*(counts.most_common() for counts in uses.values()))
+    picked = dict.fromkeys(feature for feature, _ in filter(None, chain.from_iterable(turns)))
+    return sorted(of_votes) + list(picked)[:most]
+
+
 def _decided(found: list[dict], classifier: LinearModel, threshold: float) -> list[dict]:
     """The candidates of one text that are spans, each with its probability."""
     spans, doubtful = [], []

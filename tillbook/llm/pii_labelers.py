@@ -270,6 +270,11 @@ def candidates(text: str) -> Iterator[dict]:
                 yield _labelled(kind, text, *match.span())
 
 
+def is_vote_feature(feature: str) -> bool:
+    """Whether a feature gives only the kind or a labeler's vote, and not a word or a shape."""
+    return feature.partition(" ")[2].partition("=")[0] in ("any", *LABELERS)
+
+
 def _labelled(kind: Kind, text: str, start: int, end: int) -> dict:
     value = text[start:end]
     before = _lower_words(text[max(0, start - _CONTEXT_CHARS) : start])[-_CONTEXT_WORDS:]
