@@ -15,6 +15,7 @@ from tillbook.jobs.incremental_totals import read_totals, update_totals
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.plans import totals, trends
 from tillbook.plans.orders import summarize_orders
+from tillbook.plans.upload_overlaps import order_versions
 from tillbook.queries.uploads import upload_workbooks
 from tillbook.sinks.store import Store
 from tillbook.sources.schemas import EXPORT_SCHEMA, UPLOAD_SCHEMA
@@ -100,14 +101,33 @@ def test_merging_keeps_the_newest_version_in_any_sequence(spark, tmp_path, faili
     assert stored() == [("a", 1, "7"), ("b", 1, "5"), ("kept", 1, "2")]
 
 
-def test_a_small_merge_opens_one_bucket_of_the_index_and_no_order(spark, tmp_path, opened):
+def test_a_small_merge_opens_the_list_of_uploads_and_no_order(spark, tmp_path, opened):
     history = [upload(n, n, [order(f"{n}-{i}") for i in range(20)]) for n in range(1, 12)]
     uploads.merge_uploads(frame(spark, history, UPLOAD_SCHEMA), tmp_path)
     uploads.merge_uploads(frame(spark, [upload(12, 12, [order("1-0")])], UPLOAD_SCHEMA), tmp_path)
-    assert [table for table, _ in opened] == [uploads.ORDER_INDEX]
+    assert [table for table, _ in opened] == [uploads.MERGED_UPLOADS]
     assert uploads.read_merged_export(spark, tmp_path).count() == 11 * 20
 
 
+def test_an_upload_without_a_time_is_merged_as_the_oldest_and_once(spark, tmp_path):
+    untimed = (2, None, *upload(2, 8, [order("a", "1"), order("b", "2")])[2:])
+    for batch in ([untimed], [untimed, upload(1, 8, [order("a", "3")])]):
+        uploads.merge_uploads(frame(spark, batch, UPLOAD_SCHEMA), tmp_path)
+    merged = uploads.read_merged_export(spark, tmp_path)
+    assert tuples(merged, "external_id", "subtotal") == [("a", "3"), ("b", "2")]
+    assert Store(spark, tmp_path).read(uploads.MERGED_EXPORT).count() == 3
+
+
+def test_the_merged_export_follows_from_the_stored_versions_alone(spark, tmp_path):
+    batch = frame(spark, [upload(n, n, [order("a", str(n))]) for n in (1, 2)], UPLOAD_SCHEMA)
+    store = Store(spark, tmp_path)
+    store.append(uploads.MERGED_EXPORT, order_versions(batch))
+    store.commit()
+    assert tuples(uploads.read_merged_export(spark, tmp_path), "subtotal") == [("2",)]
+    uploads.merge_uploads(batch, tmp_path)
+    assert tuples(uploads.read_merged_export(spark, tmp_path), "subtotal") == [("2",)]
+
+
 def test_refused_uploads_are_quarantined_with_their_bad_records(spark, tmp_path):
     batch = [
         upload(1, 8, [order("a", salesperson=None), order("b")]),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs.quarantine import QUARANTINE, UNREADABLE_FILES
 from tillbook.jobs.standard_template import standard_template
-from tillbook.operators.sizing import thinned
 from tillbook.plans.report import FIXED_BLOCKS
 from tillbook.plans.upload_overlaps import order_versions
 from tillbook.plans.uploads import (
@@ -29,13 +28,11 @@ VERDICTS = "verdicts"
 ARCHIVES = "archives"
 UPLOAD_SALES = "upload_sales"
 MERGED_EXPORT = "merged_export"
-ORDER_INDEX = "order_index"
-SUPERSEDED = "superseded"
+MERGED_UPLOADS = "merged_uploads"
 
 # Runs of so many upload ids share a partition, so a batch of recent uploads touches only a few.
 _UPLOADS_PER_RUN = 4096
 _UPLOAD_PARTITIONS = 256
-_ORDER_BUCKETS = 32
 
 # These identify a version of an order, and order its versions from old to new.
 _VERSION = ["uploaded_at", "upload_id", "first_record"]
@@ -121,39 +118,32 @@ def answer_uploads(
 
 
 def merge_uploads(uploads: DataFrame, store_dir: str) -> None:
-    """Upsert the uploads' orders into a stored export that holds each in its newest version.
+    """Add the uploads' orders to a stored export that is read with each in its newest version.
 
-    Every stored row keeps the version that it came from, so batches may come in any order and more
-    than once. A batch looks its orders up in a narrow index that is bucketed by ``external_id``.
-    It appends their new versions and lists the superseded ones, which readers leave out; stored
-    orders are neither read nor rewritten.
+    Every stored row keeps the version that it came from, so batches may come in any order. An
+    upload that has been merged before adds nothing. Stored orders are neither read nor rewritten.
     """
     spark = uploads.sparkSession
     store = Store(spark, store_dir)
-    bucket = F.pmod(F.xxhash64("external_id"), _ORDER_BUCKETS).cast("string")
+    upload = F.struct("uploaded_at", "upload_id").alias("upload")
+    if store.has(MERGED_EXPORT) and not store.has(MERGED_UPLOADS):
+        # A store without the list of its uploads gets it once, from its rows.
+        store.append(MERGED_UPLOADS, store.read(MERGED_EXPORT).select(upload).distinct())
+    incoming = order_versions(uploads).select("*", upload)
+    if store.has(MERGED_UPLOADS):
+        incoming = incoming.join(store.read(MERGED_UPLOADS), "upload", "left_anti")
     with scratch_scope(spark):
-        incoming = materialize(order_versions(uploads))
-        offered = incoming.where("line_no = 1").select("external_id", *_VERSION)
-        index = store.with_stored(ORDER_INDEX, offered.limit(0), partitions_of(offered, bucket))
-        updates = materialize(
-            _newest(offered, "incoming")
-            .join(_newest(thinned(index, offered, "external_id"), "stored"), "external_id", "left")
-            .where("stored IS NULL OR incoming > stored")
-        )
-        winners = updates.select("external_id", "incoming.*")
-        store.append(MERGED_EXPORT, incoming.join(winners, _VERSION, "left_semi"))
-        store.append(SUPERSEDED, updates.where("stored IS NOT NULL").select("stored.*"))
-        store.append(ORDER_INDEX, winners, bucket)
+        added = materialize(incoming)
+        store.append(MERGED_EXPORT, added.drop("upload"))
+        store.append(MERGED_UPLOADS, added.select("upload").distinct())
     store.commit()
 
 
 def read_merged_export(spark: SparkSession, store_dir: str) -> DataFrame:
     """The rows of each order's newest version, numbered by ``line_no`` and otherwise unfilled."""
     others = [name for name in EXPORT_COLUMNS if name != "external_id"]
-    store = Store(spark, store_dir)
-    merged = store.read(MERGED_EXPORT).join(store.read(SUPERSEDED), _VERSION, "left_anti")
+    # As a struct, a version also matches itself where its upload has no time.
+    rows = Store(spark, store_dir).read(MERGED_EXPORT).withColumn("version", F.struct(*_VERSION))
+    newest = rows.where("line_no = 1").groupBy("external_id").agg(F.max("version").alias("version"))
+    merged = rows.join(newest.select("version"), "version", "left_semi")
     return merged.select("external_id", "line_no", "upload_id", *others)
-
-
-def _newest(versions: DataFrame, name: str) -> DataFrame:
-    return versions.groupBy("external_id").agg(F.max(F.struct(*_VERSION)).alias(name))
