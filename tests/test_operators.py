@@ -50,6 +50,30 @@ def test_tables_are_filled_across_the_whole_range_of_ids(spark):
     assert [value for _, value in filled] == [None, "a", "a", "a", "b", "b"]
 
 
+@pytest.mark.parametrize("bitmap_bytes", [ordered.LARGEST_BITMAP_BYTES, 0])
+def test_ids_with_any_gaps_are_numbered_in_order(spark, monkeypatch, bitmap_bytes):
+    monkeypatch.setattr(ordered, "LARGEST_BITMAP_BYTES", bitmap_bytes)
+    ids = [2**63 - 1, *random.Random(1).sample(range(-9000, 9000), 300), -(2**63)]
+    ids += range(2**33 - 70, 2**33 + 4200)
+    table = frame(spark, [(n,) for n in ids], "id bigint")
+    numbered = ordered.number_rows(table, "place", Ordering.by_id("id"))
+    assert tuples(numbered, "place", "id") == list(enumerate(sorted(ids), 1))
+
+
+@pytest.mark.parametrize("ids", [[5, 5, 7], [None, 5, 7]])
+def test_repeated_and_missing_ids_get_places_of_their_own(spark, ids):
+    table = frame(spark, [(n,) for n in ids], "id bigint")
+    numbered = ordered.number_rows(table, "place", Ordering.by_id("id"))
+    assert tuples(numbered, "place", "id") == list(enumerate(ids, 1))
+
+
+def test_numbering_by_id_leaves_rows_where_they_are(spark):
+    rows = spark.range(0, 90_000, 3, 7).withColumn("origin", F.spark_partition_id())
+    numbered = ordered.number_rows(rows, "place", Ordering.by_id("id"))
+    is_moved, is_wrong = "origin != spark_partition_id()", "place != id / 3 + 1"
+    assert numbered.selectExpr(f"{is_moved} OR {is_wrong} AS fault").where("fault").count() == 0
+
+
 @pytest.mark.parametrize(
     ("month", "days"), [("2021-02", 28), ("2020-02", 29), ("2021-04", 30), ("2021-12", 31)]
 )

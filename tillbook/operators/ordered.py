@@ -12,16 +12,20 @@ With blocks the input is read twice, so it should be a stored table or cheap to
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.columns import quoted
+from tillbook.storage.scratch import materialize
 
 # A block spans 2^14 ids, and the two levels of groups above it 2^32 and 2^50. Whatever the ids
 # are, a window then holds at most 16,384 rows or 262,144 summaries.
 ID_BLOCK_BITS = 14
 ID_GROUP_BITS = (50, 32)
 
+# Bitmaps of this size hold about 350 million ids that lie close together.
+LARGEST_BITMAP_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -32,17 +36,19 @@ class Ordering:
         blocks: Integer expressions, coarsest first. Compared in that order, they must never
             decrease along the sequence. Without any, each sequence is scanned by one task.
         within: Columns that tell sequences apart. With blocks they must not be null.
+        id_column: The integer column that alone orders all rows, if there is one.
     """
 
     by: Sequence[str]
     blocks: Sequence[Column] = ()
     within: Sequence[str] = ()
+    id_column: str | None = None
 
     @classmethod
     def by_id(cls, name: str) -> "Ordering":
         """All rows as one sequence, by a unique integer column that may have any gaps."""
         levels = (*ID_GROUP_BITS, ID_BLOCK_BITS)
-        return cls([name], [F.shiftright(quoted(name), bits) for bits in levels])
+        return cls([name], [F.shiftright(quoted(name), bits) for bits in levels], id_column=name)
 
 
 @dataclass(frozen=True)
@@ -82,10 +88,69 @@ def running_sum(rows: DataFrame, names: Sequence[str], ordering: Ordering) -> Da
 
 
 def number_rows(rows: DataFrame, name: str, ordering: Ordering) -> DataFrame:
-    """Add each row's place in its sequence, counted from 1 without gaps."""
+    """Add each row's place in its sequence, counted from 1 without gaps.
+
+    The place of a unique id is the number of ids up to it. That is looked up in bitmaps of the ids,
+    so the rows are not shuffled. They are scanned like any other sequence if the bitmaps are too
+    large to broadcast, or if an id is null or repeated.
+    """
+    if ordering.id_column:
+        row_id = f"bigint({quoted(ordering.id_column)})"
+        bitmaps = materialize(_id_bitmaps(rows, row_id))
+        suitable = f"bool_and(_is_unique) AND sum(_bytes) <= {LARGEST_BITMAP_BYTES}"
+        if bitmaps.selectExpr(suitable).first()[0]:
+            return _number_by_bitmaps(rows, name, row_id, bitmaps)
     return running_sum(rows.withColumn(name, F.lit(1)), [name], ordering)
 
 
+def _id_bitmaps(rows: DataFrame, row_id: str) -> DataFrame:
+    """One row for each ``_span`` of 64 words of 64 ids that holds any id.
+
+    ``_used`` marks the words that hold one. Only these are listed in ``_bits``, and in ``_before``
+    with the number of ids in the span's earlier words.
+    """
+    words = rows.groupBy(F.expr(f"shiftright({row_id}, 6) AS word")).agg(
+        F.expr(f"{_bitmap_of(row_id)} AS bits"), F.count("*").alias("ids")
+    )
+    in_span = Window.partitionBy("_span").orderBy("word")
+    return (
+        words.withColumn("_span", F.shiftright("word", 6))
+        .withColumn("before", (F.sum("ids").over(in_span) - F.col("ids")).try_cast("short"))
+        .groupBy("_span")
+        .agg(
+            F.expr(f"{_bitmap_of('word')} AS _used"),
+            F.expr("sum(ids) AS _ids"),
+            F.expr("bool_and(ids <=> bit_count(bits)) AS _is_unique"),
+            F.expr("100 + 10 * count(*) AS _bytes"),
+            F.expr("sort_array(collect_list(struct(word, bits, before))) AS words"),
+        )
+        .withColumns({"_bits": F.col("words.bits"), "_before": F.col("words.before")})
+        .drop("words")
+    )
+
+
+def _number_by_bitmaps(rows: DataFrame, name: str, row_id: str, bitmaps: DataFrame) -> DataFrame:
+    ends = running_sum(bitmaps.withColumn("_end", F.col("_ids")), ["_end"], Ordering.by_id("_span"))
+    spans = ends.selectExpr("_span", "_end - _ids AS _start", "_used", "_bits", "_before")
+    at = _bits_up_to("_used", f"shiftright({row_id}, 6)") + " - 1"
+    place = f"_start + _before[{at}] + " + _bits_up_to(f"_bits[{at}]", row_id)
+    return (
+        rows.join(F.broadcast(spans), F.expr(f"shiftright({row_id}, 12) = _span"), "left")
+        .withColumn(name, F.expr(place))
+        .drop(*spans.columns)
+    )
+
+
+def _bitmap_of(value: str) -> str:
+    """SQL for a group's word in which each value sets the bit of its remainder by 64."""
+    return f"bit_or(shiftleft(1L, int({value} & 63)))"
+
+
+def _bits_up_to(bitmap: str, value: str) -> str:
+    """SQL for the number of bits that are set in a word, up to and including a value's own."""
+    return f"bit_count(shiftleft({bitmap}, 63 - int({value} & 63)))"
+
+
 def _scan(
     rows: DataFrame, names: Sequence[str], ordering: Ordering, fold: _Fold, frame_end: str
 ) -> DataFrame:
