@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from tillbook.sources.csv_files import read_csv_export
 from tillbook.sources.schemas import EXPORT_COLUMNS, UPLOAD_SCHEMA
 from tillbook.sources.tables import read_export
 from tillbook.sources.uploads import scan_uploads, unreadable_uploads
+from tillbook.storage.scratch import scratch_location, scratch_scope
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 GOOD_FILE = as_csv([order("o1"), line()])
@@ -139,3 +141,12 @@ def test_an_import_replaces_the_stored_export_unless_a_file_is_unreadable(spark,
     stored = read_export(spark, store_dir)
     assert export_rows(stored, "row_id") == rows
     assert tuples(stored, "row_id") == [(n,) for n in range(1, 62)]
+
+
+def test_the_working_copy_is_a_small_fraction_of_the_files(spark, tmp_path):
+    text = as_csv([order(f"o{n}") for n in range(50_000)])
+    with scratch_scope(spark):
+        assert read_csv_export(spark, write_files(tmp_path, {"a.csv": text})).count() == 50_000
+        scratch = Path(scratch_location(spark, "unused").removeprefix("file:")).parent
+        stored_bytes = sum(file.stat().st_size for file in scratch.rglob("*.parquet"))
+    assert 0 < stored_bytes < len(text) / 20

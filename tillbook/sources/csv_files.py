@@ -36,7 +36,7 @@ def read_csv_export(
     files = TextFiles(spark, location)
     if not files.count:
         raise MissingColumnsError("the export has no files")
-    stored = materialize(_counted_lines(files.lines))
+    stored = materialize(_counted_lines(files.lines), compact=True)
     splits = materialize(_splits(stored, files))
     lines = _placed(stored, splits)
 

@@ -17,6 +17,9 @@ from tillbook.storage.files import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The second version of Parquet stores integers as differences, so a counter takes next to no space.
+_COMPACT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,9 +57,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _current_scope.reset(token)
 
 
-def materialize(table: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute a table once, now, and read it back through ``spark``, by default its own session."""
+def materialize(
+    table: DataFrame, spark: SparkSession | None = None, *, compact: bool = False
+) -> DataFrame:
+    """Compute a table once, now, and read it back through ``spark``, by default its own session.
+
+    ``compact`` suits a large table of free text and counters, which the defaults barely compress.
+    """
     spark = spark or table.sparkSession
     location = scratch_location(spark, "table")
-    table.write.parquet(location)
+    table.write.options(**(_COMPACT_FILES if compact else {})).parquet(location)
     return spark.read.schema(table.schema).parquet(location)
