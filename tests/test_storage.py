@@ -161,6 +161,24 @@ def test_filling_a_template_keeps_its_styles_and_other_cells():
         assert "xl/calcChain.xml" not in archive.namelist()
 
 
+def test_each_fill_compresses_only_the_sheet_and_keeps_no_earlier_value(monkeypatch):
+    template = Template(Template.blank().filled({(1, 1): "Shop", (2, 2): 9.0}))
+    compressed, write = [], zipfile.ZipFile.writestr
+
+    def recorded(archive, entry, *arguments):
+        compressed.append(entry.filename)
+        write(archive, entry, *arguments)
+
+    monkeypatch.setattr(zipfile.ZipFile, "writestr", recorded)
+    fills = [{(2, 2): 1.0, (3, 1): "a"}, {(3, 1): 2.0, (2, 2): None}, {(3, 2): 3.0}]
+    assert [read_cells(template.filled(cells)) for cells in fills] == [
+        {"A1": "Shop", "B2": 1.0, "A3": "a"},
+        {"A1": "Shop", "B2": None, "A3": 2.0},
+        {"A1": "Shop", "B2": 9.0, "B3": 3.0},
+    ]
+    assert compressed == ["xl/worksheets/sheet1.xml"] * 3
+
+
 def test_a_template_needs_the_report_sheet(spark, tmp_path):
     path = tmp_path / "template.xlsx"
     path.write_bytes(Template.blank().filled({(1, 1): "Zürn"}))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import as_csv, deliver, frame, line, numbered, order, tuples
+from tillbook.errors import TillbookError
 from tillbook.jobs.quarantine import QUARANTINE
 from tillbook.jobs.uploads import read_upload_sales
 from tillbook.sinks.store import Store
@@ -127,6 +128,46 @@ def test_orders_meet_old_and_new_payments(spark, tmp_path, inbox, store_dir, cra
     ]
 
 
+def test_copies_of_payments_are_told_without_stream_state(spark, tmp_path, inbox, store_dir):
+    orders = tmp_path / "orders"
+    rows = numbered([order("a"), order("b")])
+    paid = [payment(1, "07-01 12:00"), payment(2, "07-01 12:00", None)]
+    paid += [payment(3, "07-01 12:00", "4", external_id="b")]
+    for row in rows:
+        deliver(orders, [row], EXPORT_SCHEMA)
+        deliver(inbox, paid * 2, PAYMENT_SCHEMA)
+        query = order_payments.start_order_payments(spark, orders, inbox, store_dir)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+    result = order_payments.read_order_payments(spark, store_dir)
+    assert tuples(result, "row_id", "payment_count", "paid") == [(1, 2, 1), (2, 1, 4)]
+
+
+def test_crowded_and_ordinary_order_ids_are_matched_alike(spark, tmp_path, inbox, store_dir):
+    orders, first, day = tmp_path / "orders", at("03-26 02:30"), dt.timedelta(days=1)
+    placed = [(key, first + day * n / 8) for n in range(100) for key in ("busy", f"o{n // 10}")]
+    rows = numbered([order(key, order_date=str(time)) for key, time in placed])
+    paid = [(n, key, "North 1", "Cash", Decimal(n), t, t) for n, (key, t) in enumerate(placed)]
+    for some_rows, some_paid in ((rows[:110], paid[90:]), (rows[110:], paid[:100])):
+        deliver(orders, some_rows, EXPORT_SCHEMA)
+        deliver(inbox, some_paid, PAYMENT_SCHEMA)
+        order_payments.start_order_payments(spark, orders, inbox, store_dir).awaitTermination()
+    expected = []
+    for row_id, (key, time) in enumerate(placed, 1):
+        amounts = [n for n, (k, t) in enumerate(placed) if k == key and time <= t <= time + day]
+        expected.append((row_id, len(amounts), sum(amounts), time))
+    result = order_payments.read_order_payments(spark, store_dir)
+    assert tuples(result, "row_id", "payment_count", "paid", "first_paid_at") == expected
+
+
+def test_stored_payments_without_ids_are_refused(spark, inbox, store_dir):
+    store = Store(spark, store_dir)
+    store.append(order_payments.EVENTS, frame(spark, [("a",)], "external_id string"))
+    store.commit()
+    with pytest.raises(TillbookError, match="no payment ids"):
+        order_payments.start_order_payments(spark, inbox, inbox, store_dir)
+
+
 def test_a_new_day_opens_nothing_of_two_stored_years_but_their_end(spark, tmp_path, inbox, opened):
     def paid_days_before(days):
         time = at("12-22 12:00") - dt.timedelta(days)

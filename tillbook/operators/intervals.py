@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import time_slot
 from tillbook.operators.columns import sums
+from tillbook.operators.sizing import broadcast_if_small
+from tillbook.storage.scratch import materialize
+
+# A key with at most this many anchors and events has at most 16 pairs for each of its rows.
+_MOST_PAIRED_ROWS = 64
 
 
 def merge_spans(
@@ -41,9 +46,47 @@ def totals_within_a_day(anchors: DataFrame, events: DataFrame, keys: Sequence[st
     ``amount``. The result has one row per distinct anchor with an event: the keys, ``time``,
     ``event_count``, ``amount`` and ``first_event``.
 
-    No anchor is joined to its events. Its 24 hours are the rest of its own day and the same part
-    of the next, so two running totals answer all anchors of a day at once. Events are first summed
-    by second, which bounds a window by the seconds of a day.
+    The few rows of an ordinary key are paired by a join. Those of a crowded key go through running
+    totals instead, so the work stays in proportion to the rows. Both inputs are read repeatedly.
+    """
+    hashed = F.xxhash64(*keys)
+    rows = anchors.select(*keys).union(events.select(*keys))
+    sizes = rows.groupBy(hashed.alias("_crowded")).count()
+    crowded = materialize(sizes.where(F.col("count") > _MOST_PAIRED_ROWS).select("_crowded"))
+    if crowded.isEmpty():
+        return _paired_totals(anchors, events, keys)
+
+    def inputs(how: str) -> list[DataFrame]:
+        listed, is_listed = broadcast_if_small(crowded), hashed == F.col("_crowded")
+        return [table.join(listed, is_listed, how) for table in (anchors, events)]
+
+    ordinary = _paired_totals(*inputs("left_anti"), keys)
+    return ordinary.unionByName(_running_totals(*inputs("left_semi"), keys))
+
+
+def _paired_totals(anchors: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # As a struct, a key also matches itself where it holds a null.
+    key = F.struct(*keys).alias("key")
+    starts = anchors.select(key, "time").repartition("key").distinct()
+    return (
+        starts.join(events.select(key, F.col("time").alias("event_time"), "amount"), "key")
+        .where("event_time BETWEEN time AND time + INTERVAL 24 HOURS")
+        .groupBy("key", "time")
+        .agg(
+            F.count("*").alias("event_count"),
+            *sums(["amount"]),
+            F.min("event_time").alias("first_event"),
+        )
+        .select("key.*", "time", "event_count", "amount", "first_event")
+    )
+
+
+def _running_totals(anchors: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The totals without joining any anchor to its events.
+
+    An anchor's 24 hours are the rest of its own day and the same part of the next, so two running
+    totals answer all anchors of a day at once. Events are first summed by second, which bounds a
+    window by the seconds of a day.
     """
     anchor_points = (
         anchors.select(*keys, "time").distinct().select(*keys, "time", *_day_and_tick("time"))

@@ -4,9 +4,11 @@ import posixpath
 import sys
 import zipfile
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.errors import TillbookError
 from tillbook.operators.sizing import spread
@@ -18,12 +20,14 @@ from tillbook.sinks.branch_files import (
     branch_file_name,
     with_file_key,
 )
-from tillbook.sinks.xlsx import SHEET_NAME, Template, zipped
+from tillbook.sinks.xlsx import SHEET_NAME, Cells, Template, zipped
 from tillbook.storage.files import Folder
 
 # A template is sent to every executor, so its size is checked.
 LARGEST_TEMPLATE_BYTES = 16 * 1024 * 1024
 
+_CELL_COLUMNS = ["row_idx", "col_idx", "num_value", "text_value"]
+
 # Tasks receive the code along with their function, so executors need no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(xlsx)
@@ -50,7 +54,8 @@ def write_branch_workbooks(cells: DataFrame, files: BranchFiles, template: Templ
     """Write each ``branch`` of a table of cells into a copy of the template; return the names."""
 
     def fill(sheet: pa.Table) -> pa.Table:
-        ((key, content),) = _workbooks(sheet, "file_key", template).items()
+        content = template.filled(_cell_values(*sheet.select(_CELL_COLUMNS).columns))
+        key = sheet["file_key"][0].as_py()
         return pa.table({"file_key": [key], "content": [content.removesuffix(b"\0")]})
 
     sheets = spread(with_file_key(cells), "file_key").groupBy("file_key")
@@ -67,12 +72,20 @@ def workbook_archives(
     """For each value of a bigint key, its branches' ``files`` and a ZIP ``archive`` of them."""
 
     def pack(sheets: pa.Table) -> pa.Table:
-        workbooks = _workbooks(sheets, "file", template)
+        by_file = dict(zip(sheets["file"].to_pylist(), sheets["cells"]))
+        workbooks = {
+            file: template.filled(_cell_values(*by_file[file].values.flatten()))
+            for file in sorted(by_file)
+        }
         return pa.table(
             {key: sheets[key][:1], "files": [list(workbooks)], "archive": [zipped(workbooks)]}
         )
 
-    named = spread(cells.withColumn("file", branch_file_name(prefix, WORKBOOK_SUFFIX)), key)
+    # A sheet is named, shuffled and sorted as one row, not as hundreds of cells.
+    gathered = cells.groupBy(key, "branch").agg(
+        F.collect_list(F.struct(*_CELL_COLUMNS)).alias("cells")
+    )
+    named = spread(gathered.withColumn("file", branch_file_name(prefix, WORKBOOK_SUFFIX)), key)
     return named.groupBy(key).applyInArrow(
         pack, f"{key} bigint, files array<string>, archive binary"
     )
@@ -85,9 +98,9 @@ def _checked_template(content: bytes, origin: str, sheet_name: str) -> Template:
         raise TillbookError(f"{origin} is no workbook with a sheet {sheet_name}") from error
 
 
-def _workbooks(cells: pa.Table, key: str, template: Template) -> dict[str, bytes]:
-    sheets: dict[str, dict] = {}
-    columns = cells.select([key, "row_idx", "col_idx", "num_value", "text_value"]).to_pydict()
-    for file, row, column, number, text in zip(*columns.values()):
-        sheets.setdefault(file, {})[row, column] = text if number is None else number
-    return {file: template.filled(sheets[file]) for file in sorted(sheets)}
+def _cell_values(*cell_columns: pa.Array | pa.ChunkedArray) -> Cells:
+    """A sheet's values by their places. A cell has its number or, without one, its text."""
+    rows, columns, numbers, texts = cell_columns
+    values = np.where(numbers.is_valid(), np.asarray(numbers), np.asarray(texts, dtype=object))
+    places = zip(np.asarray(rows).tolist(), np.asarray(columns).tolist())
+    return dict(zip(places, values.tolist()))

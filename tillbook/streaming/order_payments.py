@@ -4,12 +4,18 @@ Either stream may run ahead, so both are kept in the store. A batch matches its
 payments so far, and its payments with the earlier orders. It only appends these partial sums,
 which are added up on reading; nothing is ever rewritten. Events are partitioned by week and by a
 bucket of their id, and a batch opens only the partitions that its own events can reach.
+
+The stored events also tell which payments have been counted. A copy has the order id and time of
+its original, so that is among the events which the batch reads anyway; the stream needs no state.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.errors import TillbookError
 from tillbook.functions.dates import whole_timestamp
 from tillbook.operators.columns import sums, zero_fill
 from tillbook.operators.intervals import totals_within_a_day
@@ -34,18 +40,26 @@ def start_order_payments(
     store_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Match orders that state a time of day with their payments of the following 24 hours."""
+    """Match orders that state a time of day with their payments of the following 24 hours.
+
+    Raises:
+        TillbookError: If the store's payments lack their ids, so that copies could not be told.
+    """
+    store = Store(spark, store_dir)
+    if store.has(EVENTS) and "payment_id" not in store.read(EVENTS).columns:
+        raise TillbookError(f"{store_dir} holds no payment ids; stream the inboxes to a new store")
     orders = (
         read_stream(spark, export_inbox, EXPORT_SCHEMA)
         .select("row_id", "external_id", whole_timestamp(F.col("order_date")).alias("time"))
         .dropna()
     )
-    feed = read_stream(spark, payment_inbox, PAYMENT_SCHEMA)
-    payments = distinct_payments(feed, "external_id", "paid_at", optional=("amount",))
-    events = orders.unionByName(
-        payments.selectExpr("external_id", "paid_at AS time", "amount"), allowMissingColumns=True
+    payments = (
+        read_stream(spark, payment_inbox, PAYMENT_SCHEMA)
+        .selectExpr("external_id", "paid_at AS time", "amount", "payment_id")
+        .dropna(subset=["external_id", "time"])
     )
-    return start_stream(events, store_dir, _match_batch, interval, stateful=True)
+    events = orders.unionByName(payments, allowMissingColumns=True)
+    return start_stream(events, store_dir, partial(_match_batch, spark), interval)
 
 
 def read_order_payments(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -63,35 +77,53 @@ def read_order_payments(spark: SparkSession, store_dir: str) -> DataFrame:
     return zero_fill(matched, ["payment_count", "paid"])
 
 
-def _match_batch(store: Store, batch: DataFrame) -> None:
-    events = batch.withColumn("is_new", F.lit(True))
-    if store.has(EVENTS):
-        earlier = materialize(_concerned(store, batch))
-        events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
+def _match_batch(spark: SparkSession, store: Store, batch: DataFrame) -> None:
+    arrived = materialize(batch, spark)
+    earlier = materialize(_concerned(store, arrived)) if store.has(EVENTS) else arrived.limit(0)
+    old_orders, old_payments = _orders_and_payments(earlier)
+    new_orders, delivered = _orders_and_payments(arrived)
+    distinct = distinct_payments(delivered, "external_id", "time", optional=("amount",))
+    new_payments = materialize(distinct.join(old_payments, "payment_id", "left_anti"))
 
     # A new payment counts for old and new orders, an old payment only for new ones.
     keys = ["external_id", "for_new_order"]
-    orders = events.where(_IS_ORDER).selectExpr(
-        "row_id", "external_id", "time", "is_new AS for_new_order"
-    )
-    payments = events.where(f"NOT {_IS_ORDER}").withColumn(
-        "for_new_order", F.expr("explode(if(is_new, array(true, false), array(true)))")
+    orders = _marked(new_orders, old_orders)
+    payments = _marked(
+        new_payments.unionByName(old_payments),
+        new_payments.join(old_orders, "external_id", "left_semi"),
     )
     receipts = orders.join(totals_within_a_day(orders, payments, keys), [*keys, "time"]).selectExpr(
         "row_id", "event_count AS payment_count", "amount AS paid", "first_event AS first_paid_at"
     )
     store.append(RECEIPTS, receipts)
-    store.append(EVENTS, batch, _partition(F.to_date("time")))
+    added = new_orders.unionByName(new_payments, allowMissingColumns=True)
+    store.append(EVENTS, added, _partition(F.to_date("time"), _id_bucket()))
+
+
+def _orders_and_payments(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    orders = events.where(_IS_ORDER).select("row_id", "external_id", "time")
+    return orders, events.where(f"NOT {_IS_ORDER}").drop("row_id")
+
+
+def _marked(for_new_orders: DataFrame, for_old_orders: DataFrame) -> DataFrame:
+    return for_new_orders.withColumn("for_new_order", F.lit(True)).unionByName(
+        for_old_orders.withColumn("for_new_order", F.lit(False))
+    )
 
 
 def _concerned(store: Store, batch: DataFrame) -> DataFrame:
     """The stored events of the batch's ids, from the weeks that lie within a day of its events."""
-    reach = batch.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-    touched = partitions_of(reach, _partition(F.date_add(F.to_date("time"), "shift")))
+    days = batch.select(F.to_date("time").alias("day"), _id_bucket().alias("bucket")).distinct()
+    reach = days.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    touched = partitions_of(reach, _partition(F.date_add("day", "shift"), F.col("bucket")))
     ids = materialize(batch.select("external_id").distinct())
     candidates = thinned(store.read(EVENTS, touched), ids, "external_id")
     return candidates.join(ids, "external_id", "left_semi")
 
 
-def _partition(day: Column) -> Column:
-    return F.concat_ws("_", F.trunc(day, "week"), F.pmod(F.xxhash64("external_id"), _ID_BUCKETS))
+def _id_bucket() -> Column:
+    return F.pmod(F.xxhash64("external_id"), _ID_BUCKETS)
+
+
+def _partition(day: Column, bucket: Column) -> Column:
+    return F.concat_ws("_", F.trunc(day, "week"), bucket)
