@@ -15,7 +15,7 @@ from tests.workbooks import read_cells, with_parts
 from tillbook.errors import ConcurrentWriteError, TillbookError
 from tillbook.sinks.branch_files import CELLS_SUFFIX, RETIRED, BranchFiles
 from tillbook.sinks.store import Store
-from tillbook.sinks.workbook import load_template
+from tillbook.sinks.workbook import load_template, workbook_archives
 from tillbook.sinks.xlsx import Formula, Template, cell_name
 from tillbook.storage.scratch import checkpoint_root, materialize, scratch_scope
 
@@ -179,6 +179,34 @@ def test_each_fill_compresses_only_the_sheet_and_keeps_no_earlier_value(monkeypa
     assert compressed == ["xl/worksheets/sheet1.xml"] * 3
 
 
+@pytest.mark.parametrize("interleaved", [False, True])
+def test_archives_are_whole_without_grouping_single_cells(spark, settings, interleaved):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    owners, branches = [None, *range(70)], ["North", "South"]
+    values = [(1, 1, None, "Shop"), (2, 1, None, None)]
+    rows = [
+        (owner, branch, *cell)
+        for n, owner in enumerate(owners)
+        for branch in reversed(branches)
+        for cell in [*values, (3, 1, float(n), "unused"), (3, 2, None, branch)]
+    ]
+    if interleaved:
+        rows.sort(key=lambda row: row[2:4])
+    cell_schema = "row_idx int, col_idx int, num_value double, text_value string"
+    cells = spark.createDataFrame(rows, f"id bigint, branch string, {cell_schema}")
+    archives = workbook_archives(cells, "id", Template.blank())
+    found = sorted(archives.collect(), key=lambda row: owners.index(row.id))
+    assert [row.id for row in found] == owners
+    for n, row in enumerate(found):
+        with zipfile.ZipFile(io.BytesIO(row.archive)) as archive:
+            assert archive.namelist() == row.files == ["DSR_North.xlsx", "DSR_South.xlsx"]
+            assert [read_cells(archive.read(name)) for name in row.files] == [
+                {"A1": "Shop", "A2": None, "A3": n, "B3": branch} for branch in branches
+            ]
+    plan = archives._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "FlatMapGroups" not in plan
+
+
 def test_a_template_needs_the_report_sheet(spark, tmp_path):
     path = tmp_path / "template.xlsx"
     path.write_bytes(Template.blank().filled({(1, 1): "Zürn"}))

@@ -3,9 +3,13 @@
 import posixpath
 import sys
 import zipfile
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +24,15 @@ from tillbook.sinks.branch_files import (
     branch_file_name,
     with_file_key,
 )
-from tillbook.sinks.xlsx import SHEET_NAME, Cells, Template, zipped
+from tillbook.sinks.xlsx import SHEET_NAME, CellValue, Template, zipped
 from tillbook.storage.files import Folder
 
 # A template is sent to every executor, so its size is checked.
 LARGEST_TEMPLATE_BYTES = 16 * 1024 * 1024
 
 _CELL_COLUMNS = ["row_idx", "col_idx", "num_value", "text_value"]
+# So many runs of cells, or archives, are Python objects at a time.
+_ROWS_AT_A_TIME = 64
 
 # Tasks receive the code along with their function, so executors need no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,7 +60,7 @@ def write_branch_workbooks(cells: DataFrame, files: BranchFiles, template: Templ
     """Write each ``branch`` of a table of cells into a copy of the template; return the names."""
 
     def fill(sheet: pa.Table) -> pa.Table:
-        content = template.filled(_cell_values(*sheet.select(_CELL_COLUMNS).columns))
+        content = template.filled(dict(_cell_values(*sheet.select(_CELL_COLUMNS).columns)))
         key = sheet["file_key"][0].as_py()
         return pa.table({"file_key": [key], "content": [content.removesuffix(b"\0")]})
 
@@ -69,24 +75,32 @@ def write_branch_workbooks(cells: DataFrame, files: BranchFiles, template: Templ
 def workbook_archives(
     cells: DataFrame, key: str, template: Template, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
-    """For each value of a bigint key, its branches' ``files`` and a ZIP ``archive`` of them."""
-
-    def pack(sheets: pa.Table) -> pa.Table:
-        by_file = dict(zip(sheets["file"].to_pylist(), sheets["cells"]))
-        workbooks = {
-            file: template.filled(_cell_values(*by_file[file].values.flatten()))
-            for file in sorted(by_file)
-        }
-        return pa.table(
-            {key: sheets[key][:1], "files": [list(workbooks)], "archive": [zipped(workbooks)]}
-        )
-
-    # A sheet is named, shuffled and sorted as one row, not as hundreds of cells.
-    gathered = cells.groupBy(key, "branch").agg(
-        F.collect_list(F.struct(*_CELL_COLUMNS)).alias("cells")
-    )
+    """For each value of a bigint key, its branches' ``files`` and a ZIP ``archive`` of them.
+
+    Cells may come in any order. Those of a sheet that follow each other are shuffled and sorted
+    as one row, a run.
+    """
+
+    def archives(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for owner, runs in groupby(_unpacked_runs(batches, key), itemgetter(0)):
+            workbooks = {
+                file: template.filled(dict(chain.from_iterable(map(itemgetter(2), sheet))))
+                for file, sheet in groupby(runs, itemgetter(1))
+            }
+            # Workbooks are compressed already.
+            archive = zipped(workbooks, method=zipfile.ZIP_STORED)
+            yield {key: owner, "files": list(workbooks), "archive": archive}
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = {key: pa.int64(), "files": pa.list_(pa.string()), "archive": pa.binary()}
+        rows = archives(batches)
+        while some := list(islice(rows, _ROWS_AT_A_TIME)):
+            yield pa.RecordBatch.from_pylist(some, pa.schema(types))
+
+    listed = cells.select(key, "branch", *(F.array(name).alias(name) for name in _CELL_COLUMNS))
+    gathered = cells.select(*listed.columns).mapInArrow(_packed_runs, listed.schema.toNullable())
     named = spread(gathered.withColumn("file", branch_file_name(prefix, WORKBOOK_SUFFIX)), key)
-    return named.groupBy(key).applyInArrow(
+    return named.sortWithinPartitions(key, "file").mapInArrow(
         pack, f"{key} bigint, files array<string>, archive binary"
     )
 
@@ -98,9 +112,34 @@ def _checked_template(content: bytes, origin: str, sheet_name: str) -> Template:
         raise TillbookError(f"{origin} is no workbook with a sheet {sheet_name}") from error
 
 
-def _cell_values(*cell_columns: pa.Array | pa.ChunkedArray) -> Cells:
-    """A sheet's values by their places. A cell has its number or, without one, its text."""
+def _packed_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring cells that agree in the first two columns, as one row of arrays."""
+    for batch in filter(len, batches):
+        sheet = batch.columns[:2]
+        differs = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in sheet))
+        bounds = np.flatnonzero(np.r_[True, np.asarray(differs.fill_null(True)), True])
+        offsets = pa.array(bounds, pa.int32())
+        names = [column.take(offsets[:-1]) for column in sheet]
+        arrays = [pa.ListArray.from_arrays(offsets, batch[name]) for name in _CELL_COLUMNS]
+        yield pa.record_batch([*names, *arrays], names=batch.schema.names)
+
+
+def _unpacked_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, str, list]]:
+    """The key, the file and the placed values of each run."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_A_TIME):
+            runs = batch.slice(start, _ROWS_AT_A_TIME)
+            values = _cell_values(*(runs[name].flatten() for name in _CELL_COLUMNS))
+            sizes = runs["row_idx"].value_lengths().to_pylist()
+            for owner, file, size in zip(runs[key].to_pylist(), runs["file"].to_pylist(), sizes):
+                yield owner, file, list(islice(values, size))
+
+
+def _cell_values(
+    *cell_columns: pa.Array | pa.ChunkedArray,
+) -> Iterator[tuple[tuple[int, int], CellValue]]:
+    """The place and value of each cell. A cell has its number or, without one, its text."""
     rows, columns, numbers, texts = cell_columns
     values = np.where(numbers.is_valid(), np.asarray(numbers), np.asarray(texts, dtype=object))
     places = zip(np.asarray(rows).tolist(), np.asarray(columns).tolist())
-    return dict(zip(places, values.tolist()))
+    return zip(places, values.tolist())
