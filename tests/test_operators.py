@@ -220,3 +220,19 @@ def test_spans_unite_up_to_the_exact_gap(spark):
         (at(260.001), at(261), 1),
         (at(400), at(400), 1),
     ]
+
+
+@pytest.mark.parametrize("hours", [5, 40])
+def test_totals_within_a_day_tell_anchors_of_one_time_apart(spark, hours):
+    times = [dt.datetime(2021, 7, 1) + dt.timedelta(hours=n) for n in range(hours)]
+    points = [(key, time) for key in ("a", None) for time in times] + [("b", times[0])]
+    rows = [(n, *point) for n, point in enumerate(points * 2)]
+    anchors = frame(spark, rows, "id bigint, key string, time timestamp_ntz")
+    paid = [(*point, 2) for point in points]
+    events = frame(spark, paid, "key string, time timestamp_ntz, amount bigint")
+    expected = []
+    for n, key, time in rows:
+        count = sum(k == key and time <= t <= time + dt.timedelta(1) for k, t in points)
+        expected.append((n, count, 2 * count, time))
+    totals = intervals.totals_within_a_day(anchors, events, ["key"], keep=["id"])
+    assert tuples(totals, "id", "event_count", "amount", "first_event") == expected

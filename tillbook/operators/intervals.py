@@ -39,12 +39,14 @@ def merge_spans(
     )
 
 
-def totals_within_a_day(anchors: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def totals_within_a_day(
+    anchors: DataFrame, events: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Sum the events from each anchor's time to 24 hours later, both ends included.
 
-    Both inputs have the keys and a ``time``; anchor times are whole seconds, and events have an
-    ``amount``. The result has one row per distinct anchor with an event: the keys, ``time``,
-    ``event_count``, ``amount`` and ``first_event``.
+    Both inputs have the keys, of the same types, and a ``time``; anchor times are whole seconds,
+    and events have an ``amount``. The result has one row per distinct anchor with an event: the
+    keys, ``time``, its columns named in ``keep``, ``event_count``, ``amount`` and ``first_event``.
 
     The few rows of an ordinary key are paired by a join. Those of a crowded key go through running
     totals instead, so the work stays in proportion to the rows. Both inputs are read repeatedly.
@@ -54,30 +56,38 @@ def totals_within_a_day(anchors: DataFrame, events: DataFrame, keys: Sequence[st
     sizes = rows.groupBy(hashed.alias("_crowded")).count()
     crowded = materialize(sizes.where(F.col("count") > _MOST_PAIRED_ROWS).select("_crowded"))
     if crowded.isEmpty():
-        return _paired_totals(anchors, events, keys)
+        return _paired_totals(anchors, events, keys, keep)
 
     def inputs(how: str) -> list[DataFrame]:
         listed, is_listed = broadcast_if_small(crowded), hashed == F.col("_crowded")
         return [table.join(listed, is_listed, how) for table in (anchors, events)]
 
-    ordinary = _paired_totals(*inputs("left_anti"), keys)
-    return ordinary.unionByName(_running_totals(*inputs("left_semi"), keys))
+    busy_anchors, busy_events = inputs("left_semi")
+    busy = _running_totals(busy_anchors, busy_events, keys)
+    if keep:
+        start = F.struct(*keys, "time").alias("_start")
+        kept = busy_anchors.select(start, *keep).distinct()
+        busy = busy.select("*", start).join(kept, "_start").drop("_start")
+    return _paired_totals(*inputs("left_anti"), keys, keep).unionByName(busy)
 
 
-def _paired_totals(anchors: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # As a struct, a key also matches itself where it holds a null.
-    key = F.struct(*keys).alias("key")
-    starts = anchors.select(key, "time").repartition("key").distinct()
+def _paired_totals(
+    anchors: DataFrame, events: DataFrame, keys: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    # As a struct, a key also matches itself where it holds a null. Its hash is quicker to sort by.
+    key = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    starts = anchors.withColumns(key).select(*key, "time", *keep).repartition(*key).distinct()
+    points = events.withColumns(key).select(*key, F.col("time").alias("event_time"), "amount")
     return (
-        starts.join(events.select(key, F.col("time").alias("event_time"), "amount"), "key")
+        starts.join(points, list(key))
         .where("event_time BETWEEN time AND time + INTERVAL 24 HOURS")
-        .groupBy("key", "time")
+        .groupBy(*key, "time", *keep)
         .agg(
             F.count("*").alias("event_count"),
             *sums(["amount"]),
             F.min("event_time").alias("first_event"),
         )
-        .select("key.*", "time", "event_count", "amount", "first_event")
+        .select("_key.*", "time", *keep, "event_count", "amount", "first_event")
     )
 
 

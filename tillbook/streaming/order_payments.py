@@ -46,7 +46,7 @@ def start_order_payments(
         TillbookError: If the store's payments lack their ids, so that copies could not be told.
     """
     store = Store(spark, store_dir)
-    if store.has(EVENTS) and "payment_id" not in store.read(EVENTS).columns:
+    if store.has(EVENTS) and "payment_id" not in store.read(EVENTS, partitions=[]).columns:
         raise TillbookError(f"{store_dir} holds no payment ids; stream the inboxes to a new store")
     orders = (
         read_stream(spark, export_inbox, EXPORT_SCHEMA)
@@ -92,7 +92,7 @@ def _match_batch(spark: SparkSession, store: Store, batch: DataFrame) -> None:
         new_payments.unionByName(old_payments),
         new_payments.join(old_orders, "external_id", "left_semi"),
     )
-    receipts = orders.join(totals_within_a_day(orders, payments, keys), [*keys, "time"]).selectExpr(
+    receipts = totals_within_a_day(orders, payments, keys, keep=["row_id"]).selectExpr(
         "row_id", "event_count AS payment_count", "amount AS paid", "first_event AS first_paid_at"
     )
     store.append(RECEIPTS, receipts)
@@ -116,9 +116,9 @@ def _concerned(store: Store, batch: DataFrame) -> DataFrame:
     days = batch.select(F.to_date("time").alias("day"), _id_bucket().alias("bucket")).distinct()
     reach = days.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
     touched = partitions_of(reach, _partition(F.date_add("day", "shift"), F.col("bucket")))
-    ids = materialize(batch.select("external_id").distinct())
+    ids = batch.select("external_id")
     candidates = thinned(store.read(EVENTS, touched), ids, "external_id")
-    return candidates.join(ids, "external_id", "left_semi")
+    return candidates.join(ids.distinct(), "external_id", "left_semi")
 
 
 def _id_bucket() -> Column:
