@@ -150,3 +150,27 @@ def test_the_working_copy_is_a_small_fraction_of_the_files(spark, tmp_path):
         scratch = Path(scratch_location(spark, "unused").removeprefix("file:")).parent
         stored_bytes = sum(file.stat().st_size for file in scratch.rglob("*.parquet"))
     assert 0 < stored_bytes < len(text) / 20
+
+
+def test_the_working_copy_holds_the_values_that_a_column_repeats_once(spark, tmp_path):
+    dice = random.Random(4)
+    # Made-up values, 16 to a column: a field carries half a byte of information.
+    values = {name: [dice.randbytes(3).hex() for _ in range(16)] for name in EXPORT_COLUMNS}
+    rows = [{name: dice.choice(some) for name, some in values.items()} for _ in range(20_000)]
+    with scratch_scope(spark):
+        export = read_csv_export(spark, write_files(tmp_path, {"a.csv": as_csv(rows)}))
+        assert export_rows(export, "row_id") == rows
+        scratch = Path(scratch_location(spark, "unused").removeprefix("file:")).parent
+        stored_bytes = sum(file.stat().st_size for file in scratch.rglob("*.parquet"))
+    assert 0 < stored_bytes < len(rows) * len(EXPORT_COLUMNS)
+
+
+def test_short_and_wide_records_and_commas_inside_a_field_read_back_whole(spark, tmp_path):
+    rows = [order("a"), line(product_name="x\r\n" + "," * 40 + "\r\n,y,\nz"), line(None)]
+    extras = [f"Extra {n}" for n in range(20)]
+    layouts = [[*extras[:count], *EXPORT_COLUMNS] for count in (0, 1, 2, 20)]
+    texts = {f"{n}.csv": as_csv(rows, columns, "\r\n") for n, columns in enumerate(layouts)}
+    texts["short.csv"] = as_csv([]) + "b,\r\n"
+    expected = [*rows * len(layouts), {"external_id": "b"}]
+    found = export_rows(read_csv_export(spark, write_files(tmp_path, texts)), "row_id")
+    assert found == [dict.fromkeys(EXPORT_COLUMNS) | row for row in expected]

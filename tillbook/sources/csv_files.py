@@ -3,6 +3,9 @@
 Spark's multi-line CSV reader gives each file to one task. Here files are read once as plain lines,
 in splits. A line break is inside a quoted field exactly when an odd number of quotes precedes it,
 so per-split counts are enough to number all lines and to find the few that must be joined again.
+
+The working copy holds each line cut at its commas, one column for each piece. Values that a column
+repeats are then stored once, and the pieces of a line without quotes already are its fields.
 """
 
 from collections.abc import Sequence
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import MissingColumnsError, UnreadableFilesError
 from tillbook.functions import csv_text
+from tillbook.operators.columns import with_columns_once
 from tillbook.operators.sizing import broadcast_if_small
 from tillbook.sources import records
 from tillbook.sources.schemas import EXPORT_HEADINGS, NULL_WORDS
@@ -19,6 +23,8 @@ from tillbook.sources.text_files import TextFiles
 from tillbook.storage.scratch import materialize
 
 _SPLIT = ["uri", "split"]
+# One piece for each heading, and a last one for all the rest of a longer line.
+_PIECES = [f"piece_{index}" for index in range(len(EXPORT_HEADINGS) + 1)]
 
 
 def read_csv_export(
@@ -48,19 +54,19 @@ def read_csv_export(
 
     in_sound_files = _placed(stored, materialize(splits.join(layouts, "source_file")))
     single = in_sound_files.where("NOT (is_header OR is_continued OR is_blank)")
-    all_records = gathered.where("NOT is_header").join(layouts, "source_file")
-    all_records = all_records.unionByName(
-        single.withColumn("record", _without_line_end(F.col("text"))).select(all_records.columns)
-    )
+    joined = gathered.where("NOT is_header").join(layouts, "source_file")
+    widths = joined.drop("record").unionByName(single.select(joined.drop("record").columns))
     faults = (
-        _first_faults(all_records.where("width > header_width"), records.LONG_RECORD)
+        _first_faults(widths.where("width > header_width"), records.LONG_RECORD)
         | _heading_faults(layouts, files)
         | misquoted
     )
     if faults:
         raise UnreadableFilesError(faults)
     keep = ["row_id", "source_file", "source_line"]
-    return records.export_columns(records.with_fields(all_records), keep, null_words)
+    needed = [*keep, "fields", "positions"]
+    split = records.with_fields(joined).select(needed).union(_with_fields(single).select(needed))
+    return records.export_columns(split, keep, null_words)
 
 
 def _counted_lines(text: DataFrame) -> DataFrame:
@@ -70,8 +76,9 @@ def _counted_lines(text: DataFrame) -> DataFrame:
     A line with an open quote takes two ticks of a second counter, which thereby runs ahead of the
     first by the number of such lines; no window is needed.
     """
-    line, open_quote = F.col("text"), F.col("open_quote")
+    line, open_quote, pieces = F.col("text"), F.col("open_quote"), F.col("pieces")
     record = _without_line_end(line)
+    is_plain = ~line.contains('"') & (F.size(pieces) < len(_PIECES))
 
     def well_quoted(starts_inside: bool) -> Column:
         ends_inside = open_quote != starts_inside
@@ -85,18 +92,29 @@ def _counted_lines(text: DataFrame) -> DataFrame:
         .withColumn("is_extra", F.expr("explode(if(open_quote, array(false, true), array(false)))"))
         .withColumn("quote_counter", F.monotonically_increasing_id() - F.col("counter"))
         .where("NOT is_extra")
-        .drop("is_extra")
+        .withColumn("pieces", F.split(record, ",", len(_PIECES)))
         .withColumns(
             {
                 "is_blank": record == "",
-                "width": F.size(csv_text.split_fields(record)),
+                "is_plain": is_plain,
+                "width": F.size(F.when(is_plain, pieces).otherwise(csv_text.split_fields(record))),
                 "fits_outside": well_quoted(starts_inside=False),
                 "fits_inside": well_quoted(starts_inside=True),
+                "line_end": F.when(line.endswith("\r"), F.right(line, F.lit(1))),
+                **{name: F.get(pieces, index) for index, name in enumerate(_PIECES)},
             }
         )
+        .drop("is_extra", "text", "pieces")
     )
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of stored lines that each are a whole record."""
+    split_anew = csv_text.split_fields(F.concat_ws(",", *_PIECES))
+    fields = F.when(F.col("is_plain"), F.array(*_PIECES)).otherwise(split_anew)
+    return with_columns_once(lines, {"fields": fields})
+
+
 def _splits(lines: DataFrame, files: TextFiles) -> DataFrame:
     """For each split, what turns its counts into places in the file and in the export."""
     per_split = lines.groupBy(*_SPLIT).agg(
@@ -142,14 +160,15 @@ def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 def _gathered_records(lines: DataFrame) -> DataFrame:
     """The records that the given lines make up, each with its number of fields."""
-    pieces = F.sort_array(F.collect_list(F.struct("row_id", "text")))
+    text = F.concat_ws("", F.concat_ws(",", *_PIECES), "line_end").alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("row_id", text)))
     return (
         lines.groupBy("source_file", F.expr("if(is_continued, span, NULL)").alias("span"))
         .agg(
             F.min("row_id").alias("row_id"),
             F.min("source_line").alias("source_line"),
             F.max("is_header").alias("is_header"),
-            F.array_join(pieces["text"], "\n").alias("text"),
+            F.array_join(in_order["text"], "\n").alias("text"),
         )
         .withColumn("record", _without_line_end(F.col("text")))
         .withColumn("width", F.size(csv_text.split_fields(F.col("record"))))
